@@ -35,8 +35,13 @@ def has_sql(name: str) -> bool:
 
 
 def sql(name: str) -> str:
-    """A plan's result stated independently in DuckDB SQL. `{{other}}` stands for that file's query."""
-    return _INCLUDE.sub(lambda found: f"(\n{sql(found[1])})", _sql_file(name).read_text(encoding="utf-8"))
+    """A plan's result stated independently, in DuckDB SQL over the tables of a data folder."""
+    return expand_sql(_sql_file(name).read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """Put the query of the file `sql/<name>.sql` in the place of each `{{name}}`."""
+    return _INCLUDE.sub(lambda found: f"(\n{sql(found[1])})", text)
 
 
 def _sql_file(name: str):
