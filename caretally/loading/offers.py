@@ -25,6 +25,13 @@ class Offer:
     rows_invalid: int = 0
     example_violation: str | None = None
 
+    @property
+    def objection(self) -> str | None:
+        """Why no table can take this offer, whatever it holds already."""
+        if not self.rows_invalid:
+            return None
+        return f"{self.rows_invalid} row(s) do not fit their columns, such as {self.example_violation}"
+
 
 def prepare_offer(records: DataFrame, table: Table, order: Sequence[str], rules: CleaningRules = STANDARD) -> Offer:
     """Clean one input. Among the surviving records of a key, the first in `order` is offered."""

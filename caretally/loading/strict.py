@@ -69,9 +69,8 @@ class PendingLoad:
         outcome, inserted, cause = LOADED, 0, None
         if self.skip:
             outcome, cause = SKIPPED, "the caregivers of this export were refused"
-        elif offer.rows_invalid:
-            outcome = REFUSED
-            cause = f"{offer.rows_invalid} row(s) do not fit their columns, such as {offer.example_violation}"
+        elif offer.objection:
+            outcome, cause = REFUSED, offer.objection
         elif offer.rows is not None:
             new_rows = absent_from(offer.rows, stored_keys(self._transaction, table), table.key)
             self._new_rows = self._transaction.append(table.name, new_rows)

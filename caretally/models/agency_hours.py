@@ -1,7 +1,9 @@
 """Each agency's care hours in the coming weeks, by exponential smoothing.
 
-A smoothed level is a weighted mean of past weeks, so all agencies are fitted by one aggregate. How
-fast old weeks fade is chosen by forecasting the last weeks before the cutoff from those before them.
+Booked hours are smoothed, because missed visits and overruns make worked hours noisier, and then
+scaled by the share of its booked hours that the agency usually works. A smoothed level is a weighted
+mean of past weeks, so all agencies are fitted by one aggregate. How fast old weeks fade is chosen by
+forecasting the last weeks before the cutoff from those before them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ FADES = (0.2, 0.35, 0.5, 0.65, 0.8)
 """The candidates for the weight of a week relative to the week after it."""
 
 LEFT_RUNNING_HOURS = 4
-"""Time beyond the schedule and this margin is a forgotten clock-out, which says nothing about demand."""
+"""Time beyond the schedule and this margin is a forgotten clock-out, and is not learned from."""
+
+PRIOR_HOURS = 100
+"""How many hours at the overall share worked are mixed into each agency's own."""
 
 
 def forecast_agency_hours(visits: DataFrame, cutoff: date, horizon_weeks: int = 4) -> DataFrame:
@@ -29,42 +34,48 @@ def forecast_agency_hours(visits: DataFrame, cutoff: date, horizon_weeks: int =
     """
     if cutoff.weekday() != 0:
         raise ValueError(f"The cutoff must be a Monday, not {cutoff:%A %d %B %Y}.")
-    longest = F.greatest(visit.scheduled_length(), F.lit(0)) + LEFT_RUNNING_HOURS * HOUR
     weekly = materialize(
         visits.withColumn("actual", F.greatest(visit.duration(), F.lit(0)))
-        .withColumn("demand", F.least("actual", longest))
+        .withColumn("booked", F.greatest(visit.scheduled_length(), F.lit(0)))
+        .withColumn("worked", F.least("actual", F.col("booked") + LEFT_RUNNING_HOURS * HOUR))
         .groupBy("agency_id", (F.datediff(visit.visit_week(), F.lit(cutoff)) / 7).cast("int").alias("week"))
-        .agg(*[in_hours(exact_sum(name)).alias(name) for name in ("actual", "demand")]),
+        .agg(*[exact_sum(name).alias(name) for name in ("actual", "booked", "worked")]),
         "agency-weeks",
     )
     trial = _forecasts(weekly, -horizon_weeks, horizon_weeks)
-    errors = trial.agg(
-        *[F.zeroifnull(F.sum(F.abs(F.get("levels", at) - F.col("demand")))) for at in range(len(FADES))]
-    ).first()
-    best = min(range(len(FADES)), key=lambda at: round(errors[at], 3))
+    misses = [F.abs(F.get("forecasts", at) - in_hours(F.zeroifnull("worked"))) for at in range(len(FADES))]
+    errors = trial.agg(*[F.zeroifnull(_repeatable_sum(miss)) for miss in misses]).first()
     return _forecasts(weekly, 0, horizon_weeks).select(
         "agency_id",
         F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"),
-        F.get("levels", best).alias("forecast_hours"),
-        F.col("actual").alias("actual_hours"),
+        F.get("forecasts", errors.index(min(errors))).alias("forecast_hours"),
+        in_hours(F.zeroifnull("actual")).alias("actual_hours"),
     )
 
 
 def _forecasts(weekly: DataFrame, first_week: int, weeks: int) -> DataFrame:
-    """Per agency and week from `first_week` on: the `levels` of the weeks before, and the true hours."""
+    """Per agency and week from `first_week` on: a forecast per fade from the weeks before, and the facts."""
     age = first_week - 1 - F.col("week")
+    past = weekly.where(age >= 0)
+    totals = [in_hours(F.sum(name)).alias(name) for name in ("worked", "booked")]
+    overall_share = past.agg(*totals).select(F.zeroifnull(F.try_divide("worked", "booked"))).scalar()
+    share = (F.col("worked") + PRIOR_HOURS * overall_share) / (F.col("booked") + PRIOR_HOURS)
     return (
-        weekly.where(age >= 0)
-        .groupBy("agency_id")
-        .agg(F.array(*[_level(age, fade) for fade in FADES]).alias("levels"))
+        past.groupBy("agency_id")
+        .agg(F.array(*[_level(age, fade) for fade in FADES]).alias("levels"), *totals)
+        .withColumn("share", share)
+        .select("agency_id", F.transform("levels", lambda level: level * F.col("share")).alias("forecasts"))
         .withColumn("week", F.explode(F.sequence(F.lit(first_week), F.lit(first_week + weeks - 1))))
         .join(weekly, ["agency_id", "week"], "left")
-        .fillna(0.0, ["actual", "demand"])
     )
 
 
 def _level(age: Column, fade: float) -> Column:
     # Weeks without visits have no row, but count as 0 from the agency's first week on.
     all_weights = (1 - F.pow(F.lit(fade), F.max(age) + 1)) / (1 - fade)
-    weighted = (F.col("demand") * F.pow(F.lit(fade), age)).cast("decimal(24,6)")
-    return F.sum(weighted).cast("double") / all_weights
+    return _repeatable_sum(in_hours(F.col("booked")) * F.pow(F.lit(fade), age)) / all_weights
+
+
+def _repeatable_sum(hours: Column) -> Column:
+    """A sum in decimals, which unlike one in floating point does not depend on the order of the rows."""
+    return F.sum(hours.cast("decimal(24,6)")).cast("double")

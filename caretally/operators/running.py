@@ -40,7 +40,7 @@ def totals_before(
     if not keys:
         # Always 0, but not a literal, which Catalyst would fold into a join without a condition.
         rows, keys = rows.withColumn("_group", F.hash(*order).bitwiseAND(0)), ["_group"]
-    sliced = _slice(rows, keys, order, slice_rows)
+    sliced = slice_groups(rows, keys, order, slice_rows)
     place = [*keys, "_slice"]
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +60,7 @@ def totals_before(
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Number each row's slice within its group.
 
     The cuts are rows picked by hash, so a group is cut in proportion to its size however its values

@@ -18,8 +18,8 @@ from caretally.workspace import materialize
 HLL_PRECISION = 14
 """A distinct-count sketch takes at most 16 kB and has a standard error of 0.8%."""
 
-MERGE_GROUPS = 256
-"""Per-task sketches are merged in this many groups first, so that no task receives them all."""
+SKETCHED_PARTS = 256
+"""The tasks' sketches are merged into this many, so no task receives them all and the candidates are bounded."""
 
 
 def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -85,14 +85,14 @@ def stock_notes(visits: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     notes = visits.where(visit.is_documented()).select(F.trim("documentation").alias("note"))
     notes = notes.withColumn("hash", F.xxhash64("note"))
-    # The sketch overcounts by under half of `min_share`, so its top 2 / `min_share` miss no frequent note.
+    # A frequent note is frequent in at least one part of the table. There the sketch is off by under
+    # half of `min_share`, so the note is among that part's top 2 / `min_share`.
     wanted = math.ceil(2 / min_share)
-    tracked = 4 * wanted
     candidates = (
-        notes.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(hash, {tracked}) AS sketch"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(f"explode(approx_top_k_estimate(sketch, {wanted}).item) AS hash", "true AS is_candidate")
+        notes.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCHED_PARTS)))
+        .agg(F.expr(f"approx_top_k(hash, {wanted}, {4 * wanted}) AS frequent"))
+        .select(F.explode("frequent.item").alias("hash"), F.lit(True).alias("is_candidate"))
+        .distinct()
     )
     counts = (
         notes.join(F.broadcast(candidates), "hash", "left")

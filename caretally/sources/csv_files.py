@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     numbered = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
     if not splits.where("opens_quotes").isEmpty():
         numbered = materialize(_join_broken_records(numbered), "csv-records")
-    records = numbered.select(*FILE_ORDER, F.rtrim("text", F.lit("\r\n")).alias("text"))
+    records = numbered.select(*FILE_ORDER, F.expr(r"trim(TRAILING '\r\n' FROM text) AS text"))
     records = records.where(~csv.is_blank(F.col("text")))
 
     files = materialize(_check_files(records, table), "csv-headers")

@@ -13,7 +13,7 @@ from caretally.schema import Table
 
 UPLOAD_ORDER = ("file_id", "record_no")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
