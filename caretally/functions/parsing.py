@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from caretally.functions.exact import MINUTE, interval
 from caretally.functions.text import WHITE_SPACE, is_white_space
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
-_ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
-_ISO_TIMESTAMP = rf"\A{_DATE}(?:[T ]{_TIME}{_ZONE}?)?\z"
+# Only the shape; the cast that follows knows which dates and times exist.
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d(?::\d\d(?:\.\d{1,9}+)?+)?+"
+_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
+_ISO_TIMESTAMP = rf"\A{_DATE}(?:[T ]{_TIME}{_ZONE}?+)?+\z"
 _MONTH_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})((?: [0-9]{2}:[0-9]{2})?)\z"
 _LEADING_INTEGER = rf"\A{WHITE_SPACE}*+([+-]?[0-9]++)"
 

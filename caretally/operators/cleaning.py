@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,15 @@ def inspect(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -
     """Every record with its fields typed, and with four columns that describe it.
 
     - `raw`: the fields as they came.
-    - `dropped`: why cleaning drops the record (reason, column_name, raw_value), or null.
+    - `dropped`: why cleaning drops the record (reason, column_name), or null.
     - `bad_integer`: whether an integer field was filled in but unreadable.
     - `violation`: the first column constraint that it breaks (see `violations`), or null.
 
     Other columns pass through. Catalyst prunes whatever the caller does not use.
     """
-    typed = records.withColumn("raw", F.struct(*table.columns))
-    if rules.lenient:
-        temporal = [field.name for field in table.fields if field.is_temporal]
-        typed = typed.withColumns({name: parsing.month_first_as_iso(F.col(name)) for name in temporal})
-    return typed.withColumns(_typed_columns(table, rules)).withColumns(_findings(table, rules))
+    parsed = _parsed_columns(table, rules)
+    typed = records.withColumns(parsed).withColumns(_typed_columns(table, rules))
+    return typed.withColumns(_findings(table, rules)).drop("_times", "_integers")
 
 
 def kept(inspected: DataFrame) -> DataFrame:
@@ -62,9 +62,15 @@ def cut_to_limits(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(_cut_columns(table))
 
 
+def raw_value(table: Table, column_name: Column) -> Column:
+    """The raw field of an inspected record that `column_name` names."""
+    return F.map_from_arrays(F.lit(table.columns), F.array("raw.*"))[column_name]
+
+
+# The expressions below are large and the same for every export or micro-batch, so they are built once.
 @cache
 def violations(table: Table, rules: CleaningRules = STANDARD) -> tuple[Column, ...]:
-    """Per constrained column of an inspected record: (reason, column_name, raw_value), or null.
+    """Per column constraint: (reason, column_name) if an inspected record breaks it, or null.
 
     The reason is 'null' for an absent identifier, 'too_long' for text over its limit once trailing
     spaces are gone, and 'bad_integer' for an integer that is unreadable or outside 32 bits.
@@ -77,62 +83,74 @@ def violations(table: Table, rules: CleaningRules = STANDARD) -> tuple[Column, .
             found.append(_finding(_raw(field).isNull(), "null", field))
         if field.limit:
             # Counting bytes is free, and rules out nearly all text before characters are counted.
-            is_long = F.octet_length(_raw(field)) > field.limit
-            found.append(_finding(is_long & (F.length(F.rtrim(_raw(field))) > field.limit), "too_long", field))
+            text = f"raw.{field.name}"
+            is_too_long = F.expr(f"octet_length({text}) > {field.limit} AND length(rtrim({text})) > {field.limit}")
+            found.append(_finding(is_too_long, "too_long", field))
     return tuple(found)
 
 
-# The expressions below are large and the same for every export or micro-batch, so they are built once.
+@cache
+def _parsed_columns(table: Table, rules: CleaningRules) -> dict[str, Column]:
+    """The raw fields, and all times and all integers parsed as one array each.
+
+    A copy of the parser per column would make Spark generate a method too large for the JVM to
+    compile, which then runs several times slower. The constraints are searched as an array for the same reason.
+    """
+    times = F.array(*[F.col(field.name) for field in table.fields if field.is_temporal])
+    if rules.lenient:
+        times = F.transform(times, parsing.month_first_as_iso)
+    integers = [parsing.null_if_any(F.col(field.name), field.null_marks) for field in table.fields if field.type == "int"]
+    return {
+        "raw": F.struct(*table.columns),
+        "_times": F.transform(times, lambda text: parsing.parse_timestamp(text, rules.source_zone)),
+        "_integers": F.transform(F.array(*integers), parsing.parse_integer),
+    }
+
+
 @cache
 def _typed_columns(table: Table, rules: CleaningRules) -> dict[str, Column]:
-    return {field.name: _typed(field, rules) for field in table.fields}
+    typed, times, integers = {}, count(), count()
+    for field in table.fields:
+        if field.is_temporal:
+            typed[field.name] = F.expr(f"CAST(_times[{next(times)}] AS {field.type})")
+        elif field.type == "int":
+            typed[field.name] = F.expr(f"_integers[{next(integers)}]")
+        elif field.type == "boolean":
+            typed[field.name] = parsing.parse_flag(F.col(field.name), any_case=rules.lenient)
+        else:
+            marks = field.null_marks + (field.lenient_null_marks if rules.lenient else ())
+            typed[field.name] = parsing.null_if_any(F.col(field.name), marks)
+    return typed
 
 
 @cache
 def _cut_columns(table: Table) -> dict[str, Column]:
-    return {field.name: F.substring(field.name, 1, field.limit) for field in table.fields if field.limit}
+    return {field.name: F.expr(f"left({field.name}, {field.limit})") for field in table.fields if field.limit}
 
 
 @cache
 def _findings(table: Table, rules: CleaningRules) -> dict[str, Column]:
     temporal = [field for field in table.fields if field.is_temporal]
     invalid = [
-        _finding(F.col(field.name).isNull() & ~parsing.is_missing_time(_raw(field)), "invalid_date", field)
+        _finding(F.isnull(field.name) & ~parsing.is_missing_time(_raw(field)), "invalid_date", field)
         for field in temporal
         if field.required or not rules.lenient
     ]
-    unscheduled = [
-        _finding(F.col(field.name).isNull(), "missing_schedule", field) for field in temporal if field.required
-    ]
-    bad_integer = F.lit(False)
-    for field in table.fields:
-        if field.type == "int":
-            bad_integer |= _is_bad_integer(field)
+    unscheduled = [_finding(F.isnull(field.name), "missing_schedule", field) for field in temporal if field.required]
     return {
         "dropped": F.coalesce(*invalid, *unscheduled),
-        "bad_integer": bad_integer,
-        "violation": F.coalesce(*violations(table, rules)),
+        "bad_integer": reduce(or_, [_is_bad_integer(field) for field in table.fields if field.type == "int"]),
+        "violation": F.get(F.filter(F.array(*violations(table, rules)), F.isnotnull), 0),
     }
 
 
-def _typed(field: Field, rules: CleaningRules) -> Column:
-    text = F.col(field.name)
-    if field.is_temporal:
-        return parsing.parse_timestamp(text, rules.source_zone).cast(field.type)
-    if field.type == "boolean":
-        return parsing.parse_flag(text, any_case=rules.lenient)
-    value = parsing.null_if_any(text, field.null_marks + (field.lenient_null_marks if rules.lenient else ()))
-    return parsing.parse_integer(value) if field.type == "int" else value
-
-
 def _raw(field: Field) -> Column:
     return F.col(f"raw.{field.name}")
 
 
 def _is_bad_integer(field: Field) -> Column:
-    return F.col(field.name).isNull() & parsing.null_if_any(_raw(field), field.null_marks).isNotNull()
+    return F.isnull(field.name) & parsing.null_if_any(_raw(field), field.null_marks).isNotNull()
 
 
 def _finding(applies: Column, reason: str, field: Field) -> Column:
-    finding = f"named_struct('reason', '{reason}', 'column_name', '{field.name}', 'raw_value', raw.{field.name})"
-    return F.when(applies, F.expr(finding))
+    return F.when(applies, F.expr(f"named_struct('reason', '{reason}', 'column_name', '{field.name}')"))

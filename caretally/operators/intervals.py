@@ -52,7 +52,7 @@ def split_by_week(spans: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(spans: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+def daily_peaks(spans: DataFrame, keys: Sequence[str], span_id: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per group and `day` that a span touches: the `peak` number open at once, first reached at `peak_at`."""
     # A step of nothing at each midnight inside a span gives every day a reading, even a quiet one.
     # Spans are first reduced to the furthest day reached from each day, so long ones expand only once.
@@ -62,18 +62,14 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_R
         .groupBy(*keys, "first_day")
         .agg(F.datediff(F.max("last_day"), "first_day").alias("nights"))
         .withColumn("night", F.explode(F.sequence(F.lit(1), "nights")))
-        .select(*keys, F.date_add("first_day", "night").cast("timestamp_ntz").alias("at"), F.lit(0).alias("step"))
+        .select(*keys, "night", F.date_add("first_day", "night").cast("timestamp_ntz"), F.lit(0))
     )
-    steps = (
-        spans.select(*keys, F.expr("stack(2, begins, 1, ends, -1) AS (at, step)"))
-        .unionByName(midnights)
-        .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("step"))
-    )
-    levels = totals_before(steps, keys, ["at"], sums=["step"], slice_rows=slice_rows)
+    edges = spans.select(*keys, F.hash(span_id).alias("tie"), F.expr("stack(2, begins, 1, ends, -1) AS (at, step)"))
+    # Within one instant the ends come first, so no reading after them overshoots.
+    levels = totals_before(edges.union(midnights), keys, ["at", "step", "tie"], sums=["step"], slice_rows=slice_rows)
     open_spans = F.col("step_before") + F.col("step")
     return (
-        levels.where(open_spans > 0)
+        levels.where(F.col("step") >= 0)
         .groupBy(*keys, F.col("at").cast("date").alias("day"))
         .agg(F.min(F.struct((-open_spans).alias("most_first"), "at")).alias("best"))
         .select(*keys, "day", (-F.col("best.most_first")).alias("peak"), F.col("best.at").alias("peak_at"))

@@ -33,7 +33,7 @@ def totals_before(
     """Add `<name>_before` for each named column: its sum or maximum over the group's earlier rows.
 
     A sum over no rows is 0 and a maximum is null. `keys` may be empty, for one group of all rows.
-    `keys` and `order` must hold no nulls and together identify a row.
+    `keys` and `order` must hold no nulls. Rows that tie on both stay in one slice, in any order.
     """
     measures = {**{name: F.sum for name in sums}, **{name: F.max for name in maxima}}
     columns = rows.columns

@@ -1,4 +1,16 @@
-"""An exact edit-distance self-join that never compares everything in a block with everything else."""
+"""An exact edit-distance self-join that never compares everything in a block with everything else.
+
+Distinct texts are joined on signatures that any two close texts must share, and only those
+candidates are measured. There are two kinds of signature:
+
+- Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Cut a text into k + 1 segments, and k edits
+  leave one of them whole. That is a dozen signatures per text, but a common first name is one too.
+- Shortened forms. Two texts within k edits become equal once up to k characters are deleted from
+  each. That is a hundred signatures or more per text, but only nearly equal texts share one.
+
+Segments do the work, except where one is crowded; its texts are matched by their shortened forms. So
+the work per text is bounded however large its block is, and no pair is missed.
+"""
 
 from __future__ import annotations
 
@@ -9,71 +21,115 @@ from pyspark.sql import functions as F
 
 from caretally.workspace import materialize
 
+CROWDED_ABOVE = 256
+"""A segment that more texts of a block have than this is no longer a useful signature."""
+
 TILE_ROWS = 1_000
 """Rows that share a text are paired in tiles of about this many, so no task pairs them all."""
 
 
 def similar_pairs(
-    rows: DataFrame, row_id: str, block: Sequence[str], text: str, max_edits: int, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    row_id: str,
+    block: Sequence[str],
+    text: str,
+    max_edits: int,
+    crowded_above: int = CROWDED_ABOVE,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The pairs (`id_a` < `id_b`) within a block whose texts are at most `max_edits` apart, with the `distance`.
-
-    Two such texts become equal once up to `max_edits` characters are deleted from each. Distinct
-    texts are therefore joined on their shortened forms, which only nearly equal texts share, and just
-    those candidates are measured. The work per text does not grow with the size of its block.
-    """
+    """The pairs (`id_a` < `id_b`) within a block whose texts are at most `max_edits` apart, with the `distance`."""
     distinct = rows.groupBy(*block, text).agg(F.count("*").alias("copies"))
     texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()), "texts")
     texts = texts.withColumn("tiles", F.ceil(F.col("copies") / tile_rows))
+    hashed = texts.select("text_id", F.xxhash64(*block).alias("block"), F.col(text).alias("text"))
+    repeated = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(0))
 
     def side(name: str) -> DataFrame:
-        return texts.select(F.col("text_id").alias(f"text_{name}"), F.struct(*block, text, "tiles").alias(name))
+        return texts.select("text_id", F.struct(*block), "tiles").toDF(f"text_{name}", f"block_{name}", f"tiles_{name}")
 
-    repeated = texts.where(F.col("copies") > 1).select(F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"))
-    matches = (
-        _candidates(texts, block, text, max_edits)
-        .unionByName(repeated)
+    tile_pairs = (
+        materialize(_close_texts(hashed, max_edits, crowded_above).union(repeated), "close-texts")
         .join(side("a"), "text_a")
         .join(side("b"), "text_b")
-        .where(F.struct(*[f"a.{name}" for name in block]) == F.struct(*[f"b.{name}" for name in block]))
-        .withColumn("distance", F.levenshtein(f"a.{text}", f"b.{text}"))
-        .where(F.col("distance") <= max_edits)
-        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("a.tiles") - 1)))
-        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("b.tiles") - 1)))
+        .where(F.col("block_a") == F.col("block_b"))
+        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
     )
     members = rows.join(texts, [*block, text]).select("text_id", F.pmod(F.xxhash64(row_id), "tiles"), row_id)
     return (
-        matches.join(members.toDF("text_a", "tile_a", "row_a"), ["text_a", "tile_a"])
+        tile_pairs.join(members.toDF("text_a", "tile_a", "row_a"), ["text_a", "tile_a"])
         .join(members.toDF("text_b", "tile_b", "row_b"), ["text_b", "tile_b"])
         .where((F.col("text_a") != F.col("text_b")) | (F.col("row_a") < F.col("row_b")))
-        .select(
-            F.least("row_a", "row_b").alias("id_a"),
-            F.greatest("row_a", "row_b").alias("id_b"),
-            *[f"a.{name}" for name in block],
-            "distance",
-        )
+        .selectExpr("least(row_a, row_b) AS id_a", "greatest(row_a, row_b) AS id_b", "block_a.*", "distance")
+    )
+
+
+def _close_texts(texts: DataFrame, max_edits: int, crowded_above: int) -> DataFrame:
+    """The pairs of different texts (`text_a`, `text_b`) that are close enough, with their `distance`."""
+    probes = _segments(texts, max_edits)
+    own = probes.where("is_own")
+    crowded = materialize(own.groupBy("signature").count().where(F.col("count") > crowded_above), "crowded-segments")
+    pairs = _verified(_sharing_a_signature(own.join(crowded, "signature", "left_anti"), probes), max_edits)
+    if not crowded.isEmpty():
+        in_crowds = probes.join(crowded, "signature", "left_semi").select(*texts.columns).distinct()
+        forms = _shortened_forms(in_crowds, max_edits)
+        candidates = forms.toDF("signature", "id_a").join(forms.toDF("signature", "id_b").hint("merge"), "signature")
+        candidates = candidates.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+        spelled = texts.select("text_id", "text")
+        candidates = candidates.join(spelled.toDF("id_a", "a"), "id_a").join(spelled.toDF("id_b", "b"), "id_b")
+        pairs = pairs.union(_verified(candidates, max_edits))
+    return pairs.distinct()
+
+
+def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text's own segments, and its substrings that could be a segment of a close text that is no longer."""
+    # Some segment is whole that has at most as many edits before it, and after it, as there are segments.
+    places = [
+        f"{shorter_by}, {segment}, {shift}"
+        for shorter_by in range(max_edits + 1)
+        for segment in range(max_edits + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= max_edits - segment
+    ]
+    first, end = (f"CAST((size - shorter_by) * {nth} DIV {max_edits + 1} AS INT)" for nth in ("segment", "(segment + 1)"))
+    substring = f"substring(text, {first} + shift + 1, {end} - {first})"
+    return (
+        texts.withColumn("size", F.length("text"))
+        .selectExpr("*", f"stack({len(places)}, {', '.join(places)}) AS (shorter_by, segment, shift)")
+        .withColumn("signature", F.expr(f"xxhash64(block, size - shorter_by, segment, {substring})"))
+        .select(*texts.columns, "signature", F.expr("shorter_by = 0 AND shift = 0 AS is_own"))
     )
 
 
-def _candidates(texts: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
-    """The pairs of different texts that have a shortened form in common."""
-    shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
-    forms = texts.join(materialize(shared_blocks, "blocks"), list(block), "left_semi")
+def _shortened_forms(texts: DataFrame, max_edits: int) -> DataFrame:
     # Each text is about to become a hundred rows or more, so they are spread over all tasks first.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = forms.repartition(partitions, "text_id").select(
-        "text_id", F.xxhash64(*block).alias("block"), F.col(text).alias("form"), F.lit(1).alias("at")
-    )
+    forms = texts.repartition(partitions, "text_id").withColumn("start", F.lit(1))
     for _ in range(max_edits):
-        # Deleting left to right makes each choice once; the place after the end deletes nothing.
-        forms = forms.withColumn("at", F.explode(F.sequence("at", F.length("form") + 1))).withColumn(
-            "form", F.overlay("form", F.lit(""), "at", 1)
+        # Deleting left to right, and only the first of equal neighbours, avoids most repeats.
+        # The place after the end deletes nothing.
+        forms = (
+            forms.withColumn("at", F.explode(F.sequence("start", F.length("text") + 1)))
+            .where("at = start OR substring(text, at, 1) != substring(text, at - 1, 1)")
+            .withColumns({"text": F.overlay("text", F.lit(""), "at", 1), "start": F.col("at")})
         )
-    signed = forms.select(F.xxhash64("block", "form").alias("signature"), "text_id").repartition("signature").distinct()
+    return forms.select(F.xxhash64("block", "text").alias("signature"), "text_id")
+
+
+def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    # The hint stops a broadcast, which the planner would choose by the size before the signatures were made.
+    columns = ("signature", "text_id", "text")
+    right = right.select(*columns).toDF("signature", "id_b", "b").hint("merge")
+    return left.select(*columns).toDF("signature", "id_a", "a").join(right, "signature")
+
+
+def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
     return (
-        signed.toDF("signature", "text_a")
-        .join(signed.toDF("signature", "text_b").hint("merge"), "signature")
-        .where(F.col("text_a") < F.col("text_b"))
-        .select("text_a", "text_b")
-        .distinct()
+        candidates.where(F.col("id_a") != F.col("id_b"))
+        .select(
+            F.least("id_a", "id_b").alias("text_a"),
+            F.greatest("id_a", "id_b").alias("text_b"),
+            F.levenshtein("a", "b", max_edits).alias("distance"),
+        )
+        .where(F.col("distance") >= 0)
     )

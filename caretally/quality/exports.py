@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caretally.functions.parsing import is_missing_time, month_first_as_iso, parse_timestamp
 from caretally.functions.text import is_white_space
 from caretally.functions.visits import visit_day
-from caretally.operators.cleaning import STANDARD, CleaningRules, clean, inspect, kept, violations
+from caretally.operators.cleaning import STANDARD, CleaningRules, clean, inspect, kept, raw_value, violations
 from caretally.operators.keys import first_per_key, latest_per_key
 from caretally.operators.rows import labels_that_apply, where_computed
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, Table
@@ -54,17 +54,19 @@ def timestamp_outcomes(records: DataFrame, table: Table, rules: CleaningRules =
 def dropped_rows(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
     """The records that cleaning drops, each with the reason and the field to blame."""
     dropped = where_computed(inspect(records, table, rules), F.col("dropped").isNotNull())
-    return dropped.select("row_no", F.col(table.key).alias("record_key"), "dropped.*")
+    blamed = raw_value(table, F.col("dropped.column_name"))
+    return dropped.select("row_no", F.col(table.key).alias("record_key"), "dropped.*", blamed.alias("raw_value"))
 
 
 def column_violations(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
     """Every value of a surviving record that breaks a not-null, length or integer constraint."""
     offending = F.col("dropped").isNull() & F.col("violation").isNotNull()
+    blamed = raw_value(table, F.col("found.column_name"))
     return (
         where_computed(inspect(records, table, rules), offending)
-        .select("row_no", F.explode(F.array(*violations(table, rules))).alias("found"))
+        .withColumn("found", F.explode(F.array(*violations(table, rules))))
         .where(F.col("found").isNotNull())
-        .select("row_no", "found.column_name", F.col("found.reason").alias("violation"), "found.raw_value")
+        .select("row_no", "found.column_name", F.col("found.reason").alias("violation"), blamed.alias("raw_value"))
     )
 
 

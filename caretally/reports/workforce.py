@@ -122,5 +122,5 @@ def onboarding_retention(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
 
 def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
     """The most visits that each booking agency has under way at once on each day, and when that first is."""
-    peaks = daily_peaks(clocked_spans(visits, "agency_id"), ["agency_id"])
+    peaks = daily_peaks(clocked_spans(visits, "agency_id", "carelog_id"), ["agency_id"], "carelog_id")
     return peaks.withColumnsRenamed({"day": "visit_day", "peak": "peak_visits"})

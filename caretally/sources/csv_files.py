@@ -148,17 +148,19 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
 def _check_files(records: DataFrame, table: Table) -> DataFrame:
     """Per file that has a record: its verdict, and where its header puts the table's columns."""
     text = F.col("text")
-    totals = records.groupBy("file").agg(
-        F.min("line").alias("line"),
-        F.bool_and(csv.is_well_quoted(text)).alias("well_quoted"),
-        F.max(csv.count_fields(text)).alias("most_fields"),
-    )
     return (
-        records.join(materialize(totals, "csv-files"), list(FILE_ORDER))
-        .withColumn("names", csv.header_names(text))
+        records.select(*FILE_ORDER, text, csv.is_well_quoted(text).alias("sound"), csv.count_fields(text).alias("fields"))
+        .groupBy("file")
+        .agg(
+            F.min("line").alias("header_line"),
+            F.min_by("text", "line").alias("header"),
+            F.bool_and("sound").alias("well_quoted"),
+            F.max("fields").alias("most_fields"),
+        )
+        .withColumn("names", csv.header_names(F.col("header")))
         .select(
             "file",
-            F.col("line").alias("header_line"),
+            "header_line",
             csv.verdict(F.col("well_quoted"), F.col("names"), F.col("most_fields")).alias("verdict"),
             csv.column_places(F.col("names"), table.columns).alias("places"),
         )

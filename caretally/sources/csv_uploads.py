@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions import csv
@@ -47,10 +45,12 @@ def malformed_files(parsed: DataFrame) -> DataFrame:
 
 def upload_records(parsed: DataFrame, table: Table) -> DataFrame:
     """The text records of the readable files meant for `table`, numbered from 1 within each file."""
+    # Exploding the bare column would make Catalyst add a filter that parses every file over again.
+    body = F.coalesce("body", F.array())
     records = (
         parsed.where(F.col("kind") == table.name)
         .withColumn("places", csv.column_places(F.col("names"), table.columns))
-        .select("file_id", "places", F.posexplode("body").alias("index", "text"))
+        .select("file_id", "places", F.posexplode(body).alias("index", "text"))
         .withColumn("record_no", F.col("index").cast("bigint") + 1)
     )
     return bind_by_header(records, table, UPLOAD_ORDER)
@@ -61,13 +61,7 @@ def bind_by_header(records: DataFrame, table: Table, keep: tuple[str, ...]) -> D
 
     A column that the header lacks is null. A field missing from the end of a short record is ''.
     """
-    return records.withColumn("fields", csv.split_fields(F.col("text"))).select(*keep, *_bound_columns(table))
-
-
-@cache
-def _bound_columns(table: Table) -> tuple[Column, ...]:
-    bound = []
-    for index, name in enumerate(table.columns):
-        field = F.expr(f"IF(places[{index}] >= 0, coalesce(get(fields, places[{index}]), ''), NULL)")
-        bound.append(csv.unquote(field).alias(name))
-    return tuple(bound)
+    fields = records.withColumn("fields", csv.split_fields(F.col("text")))
+    placed = F.transform("places", lambda place: F.when(place >= F.size("fields"), "").otherwise(F.get("fields", place)))
+    values = fields.withColumn("bound", F.transform(placed, csv.unquote))
+    return values.selectExpr(*keep, *[f"bound[{at}] AS {name}" for at, name in enumerate(table.columns)])

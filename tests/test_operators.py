@@ -101,7 +101,7 @@ class TestIntervals:
         for (key, hour), count in sorted(self.open_spans().items(), key=lambda item: (item[1], -item[0][1])):
             peaks[key, self.time(hour).date()] = (count, self.time(hour))
         expected = sorted((*day, *peak) for day, peak in peaks.items())
-        assert rows_of(intervals.daily_peaks(spans, ["key"], slice_rows=15)) == expected
+        assert rows_of(intervals.daily_peaks(spans, ["key"], "id", slice_rows=15)) == expected
 
     def test_sessions(self, spans):
         sessions = []
@@ -151,15 +151,15 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_similar_pairs(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "crowded_above"), [(1, 3), (2, 0), (2, 3), (2, 1000), (3, 1000)])
+def test_similar_pairs(spark, max_edits, crowded_above):
     random = Random(6)
     texts = ["".join(random.choices("ab é\N{GRINNING FACE}", k=random.randrange(1, 7))) for _ in range(150)]
     texts += ["same"] * 12 + ["sane"] * 9 + ["x" * 90, "x" * 92, "y" + "x" * 88 + "y", "x" * 40 + "yyy" + "x" * 47]
     rows = [(nth, random.choice([1, 1, 1, 2]) if nth < 150 else 1, text) for nth, text in enumerate(texts)]
     distances = [(a[0], b[0], a[1], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1]]
     table = small_table(spark, rows, "id int, office int, name string")
-    found = similar_pairs(table, "id", ["office"], "name", max_edits, tile_rows=4)
+    found = similar_pairs(table, "id", ["office"], "name", max_edits, crowded_above, tile_rows=4)
     assert rows_of(found) == [pair for pair in distances if pair[3] <= max_edits]
 
 
