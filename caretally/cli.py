@@ -13,14 +13,18 @@ from caretally import plans
 from caretally.loading import layout
 from caretally.loading.csv_job import read_inputs, run_loads
 from caretally.loading.database_job import load_records
-from caretally.loading.tolerant import fate_counts, load_with_quarantine
+from caretally.loading.strict import export_receipts
+from caretally.loading.tolerant import fate_counts, load_with_quarantine, retry_quarantined
+from caretally.loading.uploads import load_uploads
+from caretally.loading.upsert import upsert_visits
 from caretally.operators.cleaning import CleaningRules
 from caretally.reports.publishing import STANDARD_REPORTS, load_and_publish, publish_reports
 from caretally.schema import CAREGIVERS, CARELOGS
 from caretally.session import get_session
 from caretally.sources.csv_files import FILE_ORDER, UnreadableInput
 from caretally.sources.database import Database, LoadRefused
-from caretally.sources.store import Store
+from caretally.sources.store import MissingTable, Store
+from caretally.sources.tables import DataFolder
 from caretally.streaming.inbox import catch_up, read_inbox
 from caretally.streaming.loads import load_visits
 
@@ -35,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return arguments.command(get_session(arguments.master), arguments) or 0
-    except (UnreadableInput, LoadRefused) as error:
+    except (UnreadableInput, LoadRefused, MissingTable) as error:
         print(f"FAILED: {error}", file=sys.stderr)
         return 1
 
@@ -55,8 +59,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a folder that holds caregivers.csv and carelogs.csv into a relational database."""
-    database = Database.configured(spark) or Database.from_environment(spark)
-    inserted = load_records(database, read_inputs(spark, arguments.input), FILE_ORDER, _rules(arguments))
+    inserted = load_records(_database(spark), read_inputs(spark, arguments.input), FILE_ORDER, _rules(arguments))
     for name, rows in inserted.items():
         print(f"{name}: {rows:,} inserted")
 
@@ -67,11 +70,45 @@ def _load_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catch_up(load_visits(records, Store(spark, arguments.store), _rules(arguments)))
 
 
+def _load_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the uploaded CSV files of a data folder into a store, and give a receipt per file."""
+    uploads = DataFolder(spark, arguments.data).uploads
+    _deliver(load_uploads(Store(spark, arguments.store), uploads, _rules(arguments)), arguments)
+
+
+def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the exported visits of a data folder into a store, so that corrections take effect."""
+    records = DataFolder(spark, arguments.data).exported(CARELOGS)
+    upsert_visits(Store(spark, arguments.store), records, _rules(arguments))
+
+
+def _retry(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Offer a store's quarantined records again."""
+    fates = retry_quarantined(Store(spark, arguments.store), _rules(arguments))
+    fate_counts(fates).orderBy("table_name", "fate").show()
+
+
+def _receipts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show what became of each dated export that a store has settled."""
+    _deliver(export_receipts(Store(spark, arguments.store).snapshot()), arguments)
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run one of the nine standard reports on a store."""
+    """Run one of the nine standard reports on a store or on the relational database."""
+    if arguments.store:
+        snapshot = Store(spark, arguments.store).snapshot()
+        tables = [snapshot.read(table.name) for table in (CARELOGS, CAREGIVERS)]
+    else:
+        tables = [_database(spark).read(table) for table in (CARELOGS, CAREGIVERS)]
+    _deliver(STANDARD_REPORTS[arguments.name](*tables), arguments)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over one snapshot of a store's tables."""
     snapshot = Store(spark, arguments.store).snapshot()
-    report = STANDARD_REPORTS[arguments.name]
-    _deliver(report(snapshot.read(CARELOGS.name), snapshot.read(CAREGIVERS.name)), arguments)
+    for name in snapshot.tables:
+        snapshot.read(name).createOrReplaceTempView(name)
+    _deliver(spark.sql(arguments.query), arguments)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,8 +134,14 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     layout.compact(Store(spark, arguments.store), arguments.table)
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the folders that a store no longer uses. They can be deleted while no job is running."""
+    for folder in Store(spark, arguments.store).unused_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a plan on a folder of Parquet tables."""
+    """Run a plan on a data folder. Plans that only read the two stored tables also run on a store."""
     _deliver(plans.catalog()[arguments.plan](spark, arguments.data), arguments)
 
 
@@ -109,6 +152,10 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=60)
 
 
+def _database(spark: SparkSession) -> Database:
+    return Database.configured(spark) or Database.from_environment(spark)
+
+
 def _rules(arguments: argparse.Namespace) -> CleaningRules:
     return CleaningRules(arguments.source_zone, arguments.lenient)
 
@@ -116,6 +163,8 @@ def _rules(arguments: argparse.Namespace) -> CleaningRules:
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder of the stored tables")
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="the folder of Parquet tables")
     cleaning = argparse.ArgumentParser(add_help=False)
     cleaning.add_argument("--source-zone", default="UTC", help="the time zone of times that are written without one")
     cleaning.add_argument("--lenient", action="store_true", help="turn unreadable values into null")
@@ -137,15 +186,23 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", action="store_true", help="set bad records aside instead of refusing the table")
     add("load-database", _load_database, cleaning).add_argument("input")
     add("load-stream", _load_stream, store, cleaning).add_argument("inbox")
-    add("report", _report, store, output).add_argument("name", choices=STANDARD_REPORTS)
+    add("load-uploads", _load_uploads, data, store, cleaning, output)
+    add("upsert", _upsert, data, store, cleaning)
+    add("retry", _retry, store, cleaning)
+    add("receipts", _receipts, store, output)
+    report = add("report", _report, output)
+    report.add_argument("name", choices=STANDARD_REPORTS)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="the folder of the stored tables")
+    source.add_argument("--database", action="store_true", help="read the tables of the relational database")
+    add("sql", _sql, store, output).add_argument("query")
     publish = add("publish", _publish, store)
     publish.add_argument("reports", help="the folder of the published reports")
     publish.add_argument("--exports", help="a folder with caregivers_raw.parquet and carelogs_raw.parquet")
     add("read", _read, store, output).add_argument("table")
     add("archive", _archive, store).add_argument("--retention-days", type=int, default=layout.RETENTION_DAYS)
     add("compact", _compact, store).add_argument("table")
-    run = add("run", _run, output)
-    run.add_argument("plan", choices=plans.catalog(), metavar="plan")
-    run.add_argument("--data", required=True, help="the folder of Parquet tables")
+    add("unused", _unused, store)
+    add("run", _run, data, output).add_argument("plan", choices=plans.catalog(), metavar="plan")
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)
     return parser

@@ -42,24 +42,14 @@ def split_records(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(text, F.lit(record), 1), lambda found: ~is_blank(found))
 
 
-def split_fields(record: Column) -> Column:
-    """A well-quoted record's fields as they are written; see `unquote`."""
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def split_values(record: Column) -> Column:
+    """A well-quoted record's fields, without their enclosing quotes and with doubled quotes made single."""
+    return F.when(record.contains('"'), F.transform(_written_fields(record), _unquote)).otherwise(F.split(record, ","))
 
 
 def count_fields(record: Column) -> Column:
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(split_fields(record))).otherwise(commas + 1)
-
-
-def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def header_names(record: Column) -> Column:
-    return F.transform(split_fields(record), unquote)
+    return F.when(record.contains('"'), F.size(_written_fields(record))).otherwise(commas + 1)
 
 
 def verdict(well_quoted: Column, names: Column, most_fields: Column) -> Column:
@@ -75,3 +65,12 @@ def verdict(well_quoted: Column, names: Column, most_fields: Column) -> Column:
 def column_places(names: Column, columns: Sequence[str]) -> Column:
     """For each wanted column, its zero-based place in the header, or -1."""
     return F.transform(F.lit(list(columns)), lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+
+def _written_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -18,12 +18,17 @@ WIDE_INTEGER = "decimal(32,0)"
 """Holds any sum of microseconds. A bigint would overflow at 2.5 billion hours."""
 
 
+def epoch_micros(timestamp: str) -> Column:
+    """A zoneless timestamp column as microseconds since 1970, whatever the session's time zone.
+
+    A cast would apply that zone. `to_timestamp_ltz` with a format, which it ignores here, applies none.
+    """
+    return F.unix_micros(F.to_timestamp_ltz(timestamp, F.lit("yyyy")))
+
+
 def elapsed(start: str, end: str) -> Column:
-    """Signed microseconds between two zoneless timestamp columns, whatever the session's time zone."""
-    gap = f"(`{end}` - `{start}`)"
-    seconds = f"CAST({gap} AS BIGINT)"
-    fraction = f"CAST(({gap} - {seconds} * INTERVAL '1' SECOND) * {SECOND} AS BIGINT)"
-    return F.expr(f"{seconds} * {SECOND} + {fraction}")
+    """Signed microseconds between two zoneless timestamp columns."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def interval(micros: int) -> Column:

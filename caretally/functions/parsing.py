@@ -37,7 +37,10 @@ def parse_flag(text: Column, any_case: bool = False) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that the text begins with, so that '2.0' and ' 2 visits' are both 2."""
-    return F.nullif(F.regexp_extract(text, _LEADING_INTEGER, 1), F.lit("")).try_cast("int")
+    # Most values are plain one-digit codes, which need no pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    leading = F.nullif(F.regexp_extract(text, _LEADING_INTEGER, 1), F.lit(""))
+    return F.when(is_digit, text).otherwise(leading).try_cast("int")
 
 
 def is_missing_time(text: Column) -> Column:

@@ -16,3 +16,9 @@ def is_white_space(text: Column) -> Column:
 def has_content(text: Column) -> Column:
     """Whether the text holds anything other than spaces; false for null."""
     return text.isNotNull() & (F.trim(text) != "")
+
+
+def is_too_long(column: str, limit: int) -> Column:
+    """Whether a column's text has more than `limit` characters, not counting trailing spaces."""
+    # Counting bytes is free, and rules out nearly all text before characters are counted.
+    return F.expr(f"octet_length({column}) > {limit} AND length(rtrim({column})) > {limit}")

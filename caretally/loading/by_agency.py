@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, stored_keys, with_match_flag
+from caretally.loading.common import commit_insert, create_tables, stored_keys
 from caretally.loading.offers import account, reduce_to_keys, surviving
 from caretally.loading.strict import LOADED, REFUSED, SKIPPED
 from caretally.operators.cleaning import STANDARD, CleaningRules
+from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
 from caretally.operators.keys import absent_from, first_per_key
 from caretally.operators.rows import union_all
 from caretally.schema import CAREGIVERS, TABLES, Table
@@ -41,11 +42,14 @@ def load_agencies(
     key it is stored once, and where they claim one caregiver_id for different profiles one is refused.
     """
     create_tables(store)
-    spark = store.spark
-    offered = concurrently(spark, lambda table: reduce_to_keys(inputs[table], table, order, ["agency_id"], rules), TABLES)
+
+    def offer(table: Table) -> DataFrame:
+        return reduce_to_keys(inputs[table], table, order, ["agency_id"], rules)
+
+    dealt_to = F.pmod(F.xxhash64("agency_id"), F.lit(writers))
     receipts: dict[Table, DataFrame] = {}
-    for table, keyed in zip(TABLES, offered):
-        shares = [keyed.where(F.pmod(F.xxhash64("agency_id"), F.lit(writers)) == writer) for writer in range(writers)]
+    for table, keyed in zip(TABLES, concurrently(store.spark, offer, TABLES)):
+        shares = [keyed.where(dealt_to == writer) for writer in range(writers)]
         receipts[table] = _load_side_by_side(store, table, shares, order, receipts.get(table.parent))
     return union_all(receipts.values())
 
@@ -69,17 +73,12 @@ def _check(
     transaction: Transaction, table: Table, keyed: DataFrame, order: Sequence[str], parent_receipts: DataFrame | None
 ) -> _Checked:
     """Decide every agency's outcome, and write the new rows of those that load."""
-    agencies = keyed.groupBy("agency_id").agg(*account()).withColumn("is_skipped", F.lit(False))
-    if parent_receipts is not None:
-        refused = parent_receipts.where(F.col("outcome") == REFUSED).select(F.col("agency_id").alias("parent"), "outcome")
-        agencies = agencies.join(refused, F.col("agency_id").eqNullSafe(F.col("parent")), "left")
-        agencies = agencies.withColumn("is_skipped", F.col("outcome").isNotNull()).drop("parent", "outcome")
-    agencies = materialize(agencies, "agency-offers")
-
+    agencies = materialize(_agency_accounts(keyed, parent_receipts), "agency-accounts")
     sound = agencies.where(~F.col("is_skipped") & (F.col("rows_invalid") == 0))
     new_rows = absent_from(surviving(keyed), stored_keys(transaction, table), table.key)
     ids = new_rows.select("agency_id", table.key, "caregiver_id", *order).join(sound, "agency_id", "left_semi")
-    offences = _caregiver_id_offences(materialize(ids, "agency-ids"), table, order, transaction.read(CAREGIVERS.name))
+    offences = _key_offences(materialize(ids, "agency-ids"), table, order, transaction.read(CAREGIVERS.name))
+
     cause = F.when(~F.col("is_skipped"), F.coalesce("example_violation", "offence"))
     verdicts = agencies.join(offences, "agency_id", "left").select(
         "agency_id",
@@ -96,13 +95,27 @@ def _check(
     return _Checked(transaction, inserted, verdicts.join(counts, "agency_id", "left").fillna({"rows_inserted": 0}))
 
 
-def _caregiver_id_offences(ids: DataFrame, table: Table, order: Sequence[str], caregivers: DataFrame) -> DataFrame:
-    """Per agency with a new row that breaks the unique or the foreign key: an example of the `offence`."""
-    checked = with_match_flag(ids, caregivers, "caregiver_id", "is_stored")
+def _agency_accounts(keyed: DataFrame, parent_receipts: DataFrame | None) -> DataFrame:
+    """The counts of each agency's records, and whether it `is_skipped` because its caregivers were refused."""
+    accounts = keyed.groupBy("agency_id").agg(*account())
+    if parent_receipts is None:
+        return accounts.withColumn("is_skipped", F.lit(False))
+    parents = parent_receipts.select(F.col("agency_id").alias("parent"), "outcome")
+    return (
+        accounts.join(parents, F.col("agency_id").eqNullSafe(F.col("parent")), "left")
+        .withColumn("is_skipped", F.col("outcome").eqNullSafe(REFUSED))
+        .drop("parent", "outcome")
+    )
+
+
+def _key_offences(ids: DataFrame, table: Table, order: Sequence[str], caregivers: DataFrame) -> DataFrame:
+    """Per agency with a new row that breaks the unique or the foreign key: an example of the `offence`.
+
+    Of several new profiles with one caregiver_id, the earliest may have it.
+    """
+    claims = caregiver_claims(ids, caregivers, F.min_by(table.key, F.struct(*order)).alias("earliest"))
+    offending = ids.join(materialize(claims.where(is_offending_claim(table)), "offending-claims"), "caregiver_id")
     if table.unique:
-        holders = ids.groupBy("caregiver_id").agg(F.min_by(table.key, F.struct(*order)).alias("holder"))
-        offending = checked.join(holders, "caregiver_id").where(F.col("is_stored") | (F.col(table.key) != F.col("holder")))
-    else:
-        offending = checked.where(~F.col("is_stored"))
-    problem = "caregiver_id held by another profile: " if table.unique else "unknown caregiver: "
-    return offending.groupBy("agency_id").agg(F.concat(F.lit(problem), F.min("caregiver_id")).alias("offence"))
+        offending = offending.where(F.col("is_stored") | (F.col(table.key) != F.col("earliest")))
+    offence = F.format_string(f"new row(s) {describe_offence(table)}, such as '%s'", F.min("caregiver_id"))
+    return offending.groupBy("agency_id").agg(offence.alias("offence"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caretally.operators.keys import touched_by
 from caretally.operators.rows import union_all
@@ -40,13 +39,6 @@ def stored_keys(transaction: Transaction, table: Table) -> DataFrame:
     return union_all(transaction.read(name).select(table.key) for name in names)
 
 
-def with_match_flag(rows: DataFrame, stored: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add `flag`: whether a row's `column` is among the unique values of that column in `stored`."""
-    matches = touched_by(stored.select(column), rows.select(column).distinct(), [column])
-    flagged = rows.join(matches.withColumn(flag, F.lit(True)), column, "left")
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
-
-
 def commit_insert(transaction: Transaction, table: Table, inserted: DataFrame) -> bool:
     """Commit a load of new rows, unless another writer has meanwhile taken one of their keys.
 
@@ -62,5 +54,6 @@ def commit_insert(transaction: Transaction, table: Table, inserted: DataFrame) -
         rivals = latest.written_since(transaction.base, table.name)
         for column in filter(None, (table.key, table.unique)):
             if not touched_by(rivals, inserted, [column]).isEmpty():
+                transaction.abandon()
                 return False
         transaction.base = latest

@@ -18,7 +18,7 @@ from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.schema import TABLES, Table
 from caretally.sources.csv_files import FILE_ORDER, UnreadableInput, read_csv
 from caretally.sources.store import Store
-from caretally.workspace import concurrently
+from caretally.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +76,7 @@ def run_load(spark: SparkSession, input_folder: str, store_path: str, rules: Cle
     return run_loads(spark, [input_folder], store_path, rules)[0]
 
 
+@scratch_scope()
 def run_loads(
     spark: SparkSession, input_folders: Sequence[str], store_path: str, rules: CleaningRules = STANDARD
 ) -> list[RunReport]:
@@ -83,13 +84,12 @@ def run_loads(
 
     Reading and cleaning do not depend on the store, so they are done for all folders side by side.
     """
-    reports = []
-    for folder, (report, offers) in zip(input_folders, concurrently(spark, partial(_prepare, spark, rules), input_folders)):
+    prepared = concurrently(spark, partial(_prepare, spark, rules), input_folders)
+    for folder, (report, offers) in zip(input_folders, prepared):
         if not report.failure:
             _load(Store(spark, store_path), offers, report)
         log.info("Load of %s\n%s", folder, report)
-        reports.append(report)
-    return reports
+    return [report for report, _ in prepared]
 
 
 def _prepare(spark: SparkSession, rules: CleaningRules, input_folder: str) -> tuple[RunReport, dict[Table, Offer]]:

@@ -58,7 +58,7 @@ def reduce_to_keys(
     group = [*by, table.key]
     carried = [name for name in dict.fromkeys([*table.columns, *order]) if name not in group]
     survives = F.col("dropped").isNull()
-    violation = F.when(survives, F.concat("violation.reason", F.lit(" in "), "violation.column_name"))
+    violation = F.when(survives, F.expr("concat(violations[0].reason, ' in ', violations[0].column_name)"))
     keyed = (
         cut_to_limits(inspect(records, table, rules), table)
         .select(*group, *carried, survives.alias("survives"), violation.alias("violation"))

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, stored_keys, with_match_flag
+from caretally.loading.common import commit_insert, create_tables, stored_keys
 from caretally.loading.offers import Offer, prepare_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
+from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
 from caretally.operators.keys import absent_from
+from caretally.operators.rows import small_table
 from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.store import Snapshot, Store
-from caretally.workspace import concurrently
+from caretally.workspace import concurrently, scratch_scope
 
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
@@ -76,13 +78,15 @@ class PendingLoad:
             self._new_rows = self._transaction.append(table.name, new_rows)
             inserted, cause = _check_caregiver_ids(self._new_rows, table, self._transaction.read(CAREGIVERS.name))
             if cause:
-                outcome, inserted = REFUSED, 0
+                self._transaction.abandon()
                 self._transaction, self._new_rows = self.store.begin(), None
+                outcome, inserted = REFUSED, 0
         self.receipt = Receipt(table.name, offer.rows_read, offer.rows_dropped, outcome, inserted, cause)
 
     def _try_commit(self) -> bool:
         settled = self.store.snapshot().marks.get(self.label)
         if settled:
+            self._transaction.abandon()
             self.receipt = Receipt(**settled)
             return True
         if self.label:
@@ -95,16 +99,14 @@ class PendingLoad:
 
 def _check_caregiver_ids(new_rows: DataFrame, table: Table, caregivers: DataFrame) -> tuple[int, str | None]:
     """Count the new rows, and describe those that break the unique or the foreign key."""
-    claims = new_rows.groupBy("caregiver_id").agg(F.count("*").alias("copies"))
-    claims = with_match_flag(claims, caregivers, "caregiver_id", "is_stored")
-    offends = F.col("is_stored") | (F.col("copies") > 1) if table.unique else ~F.col("is_stored")
-    rows, offenders, example = claims.agg(
-        F.zeroifnull(F.sum("copies")),
-        F.sum(F.when(offends, F.col("copies"))),
+    offends = is_offending_claim(table)
+    totals = caregiver_claims(new_rows, caregivers).agg(
+        F.zeroifnull(F.sum("claims")),
+        F.sum(F.when(offends, F.col("claims"))),
         F.min(F.when(offends, F.col("caregiver_id"))),
-    ).first()
-    problem = "claim a caregiver_id that another profile holds" if table.unique else "name an unknown caregiver"
-    return rows, f"{offenders} new row(s) {problem}, such as {example!r}" if offenders else None
+    )
+    rows, offenders, example = totals.first()
+    return rows, f"{offenders} new row(s) {describe_offence(table)}, such as {example!r}" if offenders else None
 
 
 def load_offers(store: Store, offers: Mapping[Table, Offer]) -> Iterator[Receipt]:
@@ -116,6 +118,7 @@ def load_offers(store: Store, offers: Mapping[Table, Offer]) -> Iterator[Receipt
         yield receipt
 
 
+@scratch_scope()
 def load_exports(store: Store, exports: Mapping[Table, DataFrame], rules: CleaningRules = STANDARD) -> list[Receipt]:
     """Load every export that is not settled yet, oldest first. A refusal does not stop later ones."""
     return [load.commit() for load in pending_exports(store, exports, rules)]
@@ -158,3 +161,10 @@ def settled_exports(snapshot: Snapshot, table: Table) -> dict[date, Receipt]:
         for label, receipt in snapshot.marks.items()
         if label.startswith(prefix)
     }
+
+
+def export_receipts(snapshot: Snapshot) -> DataFrame:
+    """What became of every export that the store has settled, per table, with the cause of each refusal."""
+    counts = "rows_read bigint, rows_dropped bigint, outcome string, rows_inserted bigint"
+    rows = [(day, *astuple(receipt)) for table in TABLES for day, receipt in settled_exports(snapshot, table).items()]
+    return small_table(snapshot.spark, sorted(rows), f"export_date date, table_name string, {counts}, cause string")

@@ -10,9 +10,10 @@ from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.operators.keys import absent_from, latest_per_key
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import materialize
+from caretally.workspace import scratch_scope, side_by_side
 
 
+@scratch_scope()
 def upsert_visits(store: Store, records: DataFrame, rules: CleaningRules = STANDARD) -> None:
     """Merge exported visits into the store: each visit's latest usable record replaces its whole row.
 
@@ -23,12 +24,14 @@ def upsert_visits(store: Store, records: DataFrame, rules: CleaningRules = STAND
 
     def merge(transaction: Transaction) -> None:
         screened = reject_orphans(screen(records, CARELOGS, rules), transaction.read(CAREGIVERS.name))
-        screened = materialize(screened, "carelogs-screened")
         latest = latest_per_key(usable(screened), [CARELOGS.key], EXPORT_ORDER)
         if archive_name(CARELOGS) in transaction.base.tables:
             latest = absent_from(latest, transaction.read(archive_name(CARELOGS)), CARELOGS.key)
         transaction.set_schema(CARELOGS.name, f"{CARELOGS.schema}, source_row_no bigint")
-        transaction.merge(CARELOGS.name, latest.withColumnRenamed("row_no", "source_row_no"))
-        set_aside(transaction, screened, CARELOGS, EXPORT_ORDER)
+        side_by_side(
+            store.spark,
+            lambda: transaction.merge(CARELOGS.name, latest.withColumnRenamed("row_no", "source_row_no")),
+            lambda: set_aside(transaction, screened, CARELOGS, EXPORT_ORDER),
+        )
 
     store.transact(merge)

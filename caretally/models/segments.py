@@ -24,7 +24,7 @@ def working_patterns(visits: DataFrame) -> DataFrame:
             (F.count_if(visit.is_missed()) / visit_count).alias("missed_share"),
             (F.count_if(visit.is_late()) / visit_count).alias("late_share"),
             (F.count_if(visit.is_documented()) / visit_count).alias("documented_share"),
-            in_hours(exact_sum("duration").cast("double") / F.greatest(F.count("duration"), F.lit(1))).alias("mean_hours"),
+            F.zeroifnull(F.try_divide(in_hours(exact_sum("duration")), F.count("duration"))).alias("mean_hours"),
         )
     )
 

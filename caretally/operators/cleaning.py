@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, reduce
-from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions import parsing
+from caretally.functions.text import is_too_long
 from caretally.operators.rows import where_computed
 from caretally.schema import Field, Table
 
@@ -36,15 +37,17 @@ def inspect(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -
     """Every record with its fields typed, and with four columns that describe it.
 
     - `raw`: the fields as they came.
-    - `dropped`: why cleaning drops the record (reason, column_name), or null.
+    - `dropped`: why cleaning drops the record, as (reason, column_name), or null. The reason is
+      'invalid_date' or 'missing_schedule'.
     - `bad_integer`: whether an integer field was filled in but unreadable.
-    - `violation`: the first column constraint that it breaks (see `violations`), or null.
+    - `violations`: the column constraints that it breaks, each as (reason, column_name), or null. The
+      reason is 'null' for an absent identifier, 'too_long' for text over its limit once trailing
+      spaces are gone, and 'bad_integer' for an integer that is unreadable or outside 32 bits.
 
     Other columns pass through. Catalyst prunes whatever the caller does not use.
     """
-    parsed = _parsed_columns(table, rules)
-    typed = records.withColumns(parsed).withColumns(_typed_columns(table, rules))
-    return typed.withColumns(_findings(table, rules)).drop("_times", "_integers")
+    parsed = records.withColumns(_parsed_arrays(table, rules))
+    return parsed.withColumns(_inspected_columns(table, rules)).drop("_times", "_integers")
 
 
 def kept(inspected: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def kept(inspected: DataFrame) -> DataFrame:
 
 def clean(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
     """Typed rows with their `bad_integer` flag, less those with an invalid date or no schedule."""
-    return kept(inspect(records, table, rules)).drop("raw", "dropped", "violation")
+    return kept(inspect(records, table, rules)).drop("raw", "dropped", "violations")
 
 
 def cut_to_limits(rows: DataFrame, table: Table) -> DataFrame:
@@ -69,88 +72,79 @@ def raw_value(table: Table, column_name: Column) -> Column:
 
 # The expressions below are large and the same for every export or micro-batch, so they are built once.
 @cache
-def violations(table: Table, rules: CleaningRules = STANDARD) -> tuple[Column, ...]:
-    """Per column constraint: (reason, column_name) if an inspected record breaks it, or null.
-
-    The reason is 'null' for an absent identifier, 'too_long' for text over its limit once trailing
-    spaces are gone, and 'bad_integer' for an integer that is unreadable or outside 32 bits.
-    """
-    found = []
-    for field in table.fields:
-        if field.type == "int" and not rules.lenient:
-            found.append(_finding(_is_bad_integer(field), "bad_integer", field))
-        if field.type == "string" and field.required:
-            found.append(_finding(_raw(field).isNull(), "null", field))
-        if field.limit:
-            # Counting bytes is free, and rules out nearly all text before characters are counted.
-            text = f"raw.{field.name}"
-            is_too_long = F.expr(f"octet_length({text}) > {field.limit} AND length(rtrim({text})) > {field.limit}")
-            found.append(_finding(is_too_long, "too_long", field))
-    return tuple(found)
-
-
-@cache
-def _parsed_columns(table: Table, rules: CleaningRules) -> dict[str, Column]:
-    """The raw fields, and all times and all integers parsed as one array each.
+def _parsed_arrays(table: Table, rules: CleaningRules) -> dict[str, Column]:
+    """All times and all integers of a record, parsed as one array each.
 
     A copy of the parser per column would make Spark generate a method too large for the JVM to
-    compile, which then runs several times slower. The constraints are searched as an array for the same reason.
+    compile, which then runs several times slower.
     """
-    times = F.array(*[F.col(field.name) for field in table.fields if field.is_temporal])
+    times = F.array(*[field.name for field in table.times])
     if rules.lenient:
         times = F.transform(times, parsing.month_first_as_iso)
-    integers = [parsing.null_if_any(F.col(field.name), field.null_marks) for field in table.fields if field.type == "int"]
     return {
-        "raw": F.struct(*table.columns),
         "_times": F.transform(times, lambda text: parsing.parse_timestamp(text, rules.source_zone)),
-        "_integers": F.transform(F.array(*integers), parsing.parse_integer),
+        "_integers": F.transform(F.array(*[_filled(field, rules) for field in table.integers]), parsing.parse_integer),
     }
 
 
 @cache
-def _typed_columns(table: Table, rules: CleaningRules) -> dict[str, Column]:
-    typed, times, integers = {}, count(), count()
-    for field in table.fields:
-        if field.is_temporal:
-            typed[field.name] = F.expr(f"CAST(_times[{next(times)}] AS {field.type})")
-        elif field.type == "int":
-            typed[field.name] = F.expr(f"_integers[{next(integers)}]")
-        elif field.type == "boolean":
-            typed[field.name] = parsing.parse_flag(F.col(field.name), any_case=rules.lenient)
-        else:
-            marks = field.null_marks + (field.lenient_null_marks if rules.lenient else ())
-            typed[field.name] = parsing.null_if_any(F.col(field.name), marks)
-    return typed
+def _inspected_columns(table: Table, rules: CleaningRules) -> dict[str, Column]:
+    typed = {field: _typed(field, table, rules) for field in table.fields}
+    bad_integers = {field: typed[field].isNull() & _filled(field, rules).isNotNull() for field in table.integers}
+    return {field.name: value for field, value in typed.items()} | {
+        "raw": F.struct(*table.columns),
+        "dropped": _reason_to_drop({field: typed[field] for field in table.times}, rules),
+        "bad_integer": reduce(or_, bad_integers.values()),
+        "violations": _violations(table, {} if rules.lenient else bad_integers),
+    }
 
 
 @cache
 def _cut_columns(table: Table) -> dict[str, Column]:
-    return {field.name: F.expr(f"left({field.name}, {field.limit})") for field in table.fields if field.limit}
+    cut = "if(octet_length({0.name}) > {0.limit}, left({0.name}, {0.limit}), {0.name})"
+    return {field.name: F.expr(cut.format(field)) for field in table.fields if field.limit}
 
 
-@cache
-def _findings(table: Table, rules: CleaningRules) -> dict[str, Column]:
-    temporal = [field for field in table.fields if field.is_temporal]
+def _filled(field: Field, rules: CleaningRules) -> Column:
+    """A raw field, or null if it is one of the spellings of "no value"."""
+    marks = field.null_marks + (field.lenient_null_marks if rules.lenient else ())
+    return parsing.null_if_any(F.col(field.name), marks)
+
+
+def _typed(field: Field, table: Table, rules: CleaningRules) -> Column:
+    if field in table.times:
+        return F.col("_times")[table.times.index(field)].cast(field.type)
+    if field in table.integers:
+        return F.col("_integers")[table.integers.index(field)]
+    if field in table.flags:
+        return parsing.parse_flag(F.col(field.name), any_case=rules.lenient)
+    return _filled(field, rules)
+
+
+def _reason_to_drop(times: Mapping[Field, Column], rules: CleaningRules) -> Column:
     invalid = [
-        _finding(F.isnull(field.name) & ~parsing.is_missing_time(_raw(field)), "invalid_date", field)
-        for field in temporal
+        F.when(time.isNull() & ~parsing.is_missing_time(F.col(field.name)), _finding("invalid_date", field))
+        for field, time in times.items()
         if field.required or not rules.lenient
     ]
-    unscheduled = [_finding(F.isnull(field.name), "missing_schedule", field) for field in temporal if field.required]
-    return {
-        "dropped": F.coalesce(*invalid, *unscheduled),
-        "bad_integer": reduce(or_, [_is_bad_integer(field) for field in table.fields if field.type == "int"]),
-        "violation": F.get(F.filter(F.array(*violations(table, rules)), F.isnotnull), 0),
-    }
-
-
-def _raw(field: Field) -> Column:
-    return F.col(f"raw.{field.name}")
+    unscheduled = [
+        F.when(time.isNull(), _finding("missing_schedule", field)) for field, time in times.items() if field.required
+    ]
+    return F.coalesce(*invalid, *unscheduled, F.lit(None).cast("struct<reason: string, column_name: string>"))
 
 
-def _is_bad_integer(field: Field) -> Column:
-    return F.isnull(field.name) & parsing.null_if_any(_raw(field), field.null_marks).isNotNull()
+def _violations(table: Table, bad_integers: Mapping[Field, Column]) -> Column:
+    tests = {}
+    for field in table.fields:
+        if field in bad_integers:
+            tests["bad_integer", field] = bad_integers[field]
+        if field.type == "string" and field.required:
+            tests["null", field] = F.isnull(field.name)
+        if field.limit:
+            tests["too_long", field] = is_too_long(field.name, field.limit)
+    findings = F.array(*[F.when(test, _finding(*violation)) for violation, test in tests.items()])
+    return F.when(reduce(or_, tests.values()), F.filter(findings, F.isnotnull))
 
 
-def _finding(applies: Column, reason: str, field: Field) -> Column:
-    return F.when(applies, F.expr(f"named_struct('reason', '{reason}', 'column_name', '{field.name}')"))
+def _finding(reason: str, field: Field) -> Column:
+    return F.expr(f"named_struct('reason', '{reason}', 'column_name', '{field.name}')")

@@ -62,7 +62,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     latest, finished, before = materialize(first_step, "links"), [], None
     while (unfinished := latest.where(~is_finished).count()) not in (0, before):
         ahead = union_all([*finished, latest]).withColumnRenamed("node", "reached")
-        waiting = latest.where(~is_finished).select("node", F.col("root").alias("reached"), F.col("depth").alias("steps"))
+        waiting = latest.where(~is_finished).selectExpr("node", "root AS reached", "depth AS steps")
         jumped = waiting.join(ahead, "reached").select(
             "node", "root", (F.col("steps") + F.col("depth")).alias("depth"), "status"
         )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.exact import elapsed, interval, whole_quotient
+from caretally.functions.exact import epoch_micros, interval, whole_quotient
 from caretally.operators.running import SLICE_ROWS, totals_before
 
 _LAST_DAY = "CAST(ends - INTERVAL 1 MICROSECOND AS DATE)"
@@ -83,15 +83,13 @@ def sessions(spans: DataFrame, keys: Sequence[str], gap: int, weight: str) -> Da
     """
     # Spans that begin within one gap-wide cell of the time line always share a session. Merging them
     # first leaves the window a few rows per day, however many spans a group has.
-    since_origin = spans.withColumn("origin", F.expr("TIMESTAMP_NTZ '1970-01-01'")).withColumn(
-        "offset", elapsed("origin", "begins")
-    )
-    cell = whole_quotient(F.col("offset") - F.pmod("offset", F.lit(gap)), gap)
+    offset = epoch_micros("begins")
+    cell = whole_quotient(offset - F.pmod(offset, F.lit(gap)), gap)
     merged = [F.min("begins").alias("begins"), F.max("ends").alias("ends"), F.sum(weight).alias(weight)]
     in_order = Window.partitionBy(*keys).orderBy("begins")
     latest_end = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        since_origin.groupBy(*keys, cell.alias("cell"))
+        spans.groupBy(*keys, cell.alias("cell"))
         .agg(*merged)
         .withColumn("follows_gap", F.col("begins") >= latest_end + interval(gap))
         .withColumn("session", F.count_if("follows_gap").over(in_order))

@@ -40,3 +40,9 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key is not stored. The batch is read twice, so it should be cheap."""
     present = touched_by(stored.select(key), batch, [key])
     return batch.join(present, key, "left_anti").select(*batch.columns)
+
+
+def with_match_flag(rows: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`: whether a row's key is stored. Both sides must hold each key once."""
+    matches = touched_by(stored.select(key), rows, [key]).withColumn(flag, F.lit(True))
+    return rows.join(matches, key, "left").withColumn(flag, F.col(flag).isNotNull())

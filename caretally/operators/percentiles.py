@@ -1,77 +1,151 @@
-"""Exact percentiles without sorting a group or holding its values in one task.
+"""Exact percentiles of whole numbers, without sorting them all or holding a group's values in one task.
 
-A first pass counts values in logarithmic buckets, which shows the bucket that each wanted rank falls
-in. A second pass ranks the distinct values of those few buckets only.
+A first pass counts the values in logarithmic buckets, which shows the bucket that each wanted rank
+falls in. After that only the values of those few buckets matter.
+
+Percentile P lies at zero-based position P/100 * (count - 1). Its floor and ceiling are the values on
+either side of that position, and allow exact tests: one of the values is below the percentile if it
+is below the ceiling, and above the percentile if it is above the floor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from caretally.functions.exact import exact_sum, whole_quotient
+from caretally.operators.running import totals_before
 from caretally.workspace import materialize
 
 BUCKETS_PER_E_FOLD = 64
 """Buckets are 1.6% wide, so all 64-bit values fall into fewer than 6,000 of them."""
 
+PARTS = 2_048
+"""How many parts a bucket is cut into when it is looked at more closely."""
+
+
+class Distribution(NamedTuple):
+    """The size and sum of a column, and the floor and ceiling of each wanted percent if it is not empty."""
+
+    count: int
+    total: int
+    floors: dict[int, int]
+    ceilings: dict[int, int]
+
+
+class _Range(NamedTuple):
+    """The values from `low` to `high`, among which the wanted one has the zero-based `rank`."""
+
+    low: int
+    high: int
+    rank: int
+
+
+def distribution(rows: DataFrame, value: str, percents: Sequence[int]) -> Distribution:
+    """Find the percentiles of a whole column, which must hold no nulls, by narrowing histograms.
+
+    Every pass is a scan and a count of a bounded number of buckets; no value is shuffled. Each makes
+    the ranges 2,048 times narrower, so visit lengths take two or three passes and nothing over seven.
+    """
+    buckets = _histogram(rows.withColumn("bucket", _bucket(value)), ["bucket"], value, exact_sum(value).alias("total"))
+    count, total = sum(bucket.size for bucket in buckets), sum(int(bucket.total) for bucket in buckets)
+    if not count:
+        return Distribution(0, 0, {}, {})
+    floors = {percent: percent * (count - 1) // 100 for percent in percents}
+    ceilings = {percent: (percent * (count - 1) + 99) // 100 for percent in percents}
+    ranges = {rank: _locate(rank, buckets) for rank in (*floors.values(), *ceilings.values())}
+    while wide := sorted({(low, high) for low, high, _ in ranges.values() if low < high}):
+        parts = _look_closer(rows, value, wide)
+        for rank, (low, high, rank_within) in ranges.items():
+            if low < high:
+                ranges[rank] = _locate(rank_within, (part for part in parts if low <= part.low <= high))
+    return Distribution(
+        count,
+        total,
+        {percent: ranges[rank].low for percent, rank in floors.items()},
+        {percent: ranges[rank].low for percent, rank in ceilings.items()},
+    )
+
 
-def exact_percentiles(
+def percentiles_per_group(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     percents: Sequence[int],
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per group, with its `count` and three columns for each whole percent P.
-
-    `pP` is the percentile, interpolated at zero-based position P/100 * (count - 1). `pP_floor` and
-    `pP_ceiling` are the values on either side of that position, and allow exact tests: a value of the
-    group is below the percentile if it is below the ceiling, and above it if above the floor.
+    """One row per group, with its `count` and, for each percent P, `pP` (interpolated), `pP_floor` and `pP_ceiling`.
 
-    `value` must be a whole number, and neither it nor `keys` null. `totals` names further aggregates
-    that add up over parts of a group, such as counts and sums; they cost no pass of their own.
+    Neither `value` nor `keys` may be null. `totals` names further aggregates that add up over parts of
+    a group, such as counts and sums; they cost no pass of their own.
     """
     totals = {"count": F.count("*"), **(totals or {})}
-    bucket = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)
-    bucketed = rows.withColumn("_bucket", bucket.cast("int"))
-    place = [*keys, "_bucket"]
     ranks = {}
     for percent in percents:
         ranks[f"p{percent}_floor"] = F.expr(f"{percent} * (count - 1) DIV 100")
         ranks[f"p{percent}_ceiling"] = F.expr(f"({percent} * (count - 1) + 99) DIV 100")
 
-    histogram = bucketed.groupBy(*place).agg(*[total.alias(name) for name, total in totals.items()])
-    group = Window.partitionBy(*keys or [F.col("_bucket").bitwiseAND(0)])
+    bucketed = rows.withColumn("_bucket", _bucket(value))
+    group = Window.partitionBy(*keys)
     reached = F.sum("count").over(group.orderBy("_bucket"))
-    spans = histogram.select(
-        *place,
-        (reached - F.col("count")).alias("_first_rank"),
-        (reached - 1).alias("_last_rank"),
-        *[F.sum(name).over(group).alias(name) for name in totals],
+    wanted = (
+        bucketed.groupBy(*keys, "_bucket")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+        .select(
+            *keys,
+            "_bucket",
+            (reached - F.col("count")).alias("_first_rank"),
+            (reached - 1).alias("_last_rank"),
+            *[F.sum(name).over(group).alias(name) for name in totals],
+        )
+        .where(F.greatest(*[rank.between(F.col("_first_rank"), F.col("_last_rank")) for rank in ranks.values()]))
     )
-    holds_rank = [rank.between(F.col("_first_rank"), F.col("_last_rank")) for rank in ranks.values()]
-    wanted = spans.where(F.greatest(*holds_rank)).drop("_last_rank")
-    # A single group has at most one bucket per rank; with many groups the planner goes by the size.
-    wanted = materialize(wanted, "percentile-buckets") if keys else F.broadcast(wanted)
-
+    # Going by a bucket's first rank instead of its number frees the join to have a hot bucket split.
     distinct = (
-        bucketed.select(*place, value)
-        .join(wanted, place)
-        .groupBy(*place, "_first_rank", *totals, value)
-        .agg(F.count("*").alias("_copies"))
-    )
-    ranked = distinct.withColumn(
-        "_next_rank", F.col("_first_rank") + F.sum("_copies").over(Window.partitionBy(*place).orderBy(value))
+        bucketed.select(*keys, "_bucket", value)
+        .join(materialize(wanted, "percentile-buckets"), [*keys, "_bucket"])
+        .groupBy(*keys, "_first_rank", *totals, value)
+        .agg(F.count("*").alias("copies"))
     )
+    ranked = totals_before(materialize(distinct, "percentile-values"), [*keys, "_first_rank"], [value], ["copies"])
+    next_rank = F.col("_first_rank") + F.col("copies_before") + F.col("copies")
     found = ranked.groupBy(*keys).agg(
         *[F.max(name).alias(name) for name in totals],
-        *[F.min(F.when(F.col("_next_rank") > rank, F.col(value))).alias(name) for name, rank in ranks.items()],
+        *[F.min(F.when(next_rank > rank, F.col(value))).alias(name) for name, rank in ranks.items()],
     )
     return found.withColumns({f"p{percent}": _interpolated(percent) for percent in percents})
 
 
+def _bucket(value: str) -> Column:
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)).cast("int")
+
+
+def _histogram(rows: DataFrame, bucket: Sequence[str], value: str, *aggregates: Column) -> list[Row]:
+    """The `low`, `high` and `size` of each of a bounded number of buckets, in ascending order."""
+    extent = [F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size")]
+    return sorted(rows.groupBy(*bucket).agg(*extent, *aggregates).drop(*bucket).collect())
+
+
+def _look_closer(rows: DataFrame, value: str, ranges: Sequence[tuple[int, int]]) -> list[Row]:
+    """A histogram of the values in the given ranges, which do not overlap, with `PARTS` buckets for each."""
+    inside = {(low, high): F.col(value).between(low, high) for low, high in ranges}
+    origin = F.coalesce(*[F.when(test, low) for (low, _), test in inside.items()])
+    width = F.coalesce(*[F.when(test, (high - low) // PARTS + 1) for (low, high), test in inside.items()])
+    parts = rows.select(value, origin.alias("origin"), whole_quotient(F.col(value) - origin, width).alias("part"))
+    return _histogram(parts.where(F.col("origin").isNotNull()), ["origin", "part"], value)
+
+
+def _locate(rank: int, buckets: Iterable[Row]) -> _Range:
+    for bucket in buckets:
+        if rank < bucket.size:
+            return _Range(bucket.low, bucket.high, rank)
+        rank -= bucket.size
+    raise RuntimeError("The rows changed between two passes over them.")
+
+
 def _interpolated(percent: int) -> Column:
     floor, ceiling = F.col(f"p{percent}_floor"), F.col(f"p{percent}_ceiling")
     hundredths = (F.col("count") - 1) * percent % 100

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = 1_000
 """The mean size of a slice, until the number of cuts reaches its bound."""
 
-CUTS_PER_PARTITION = 4
+CUTS_PER_PARTITION = 16
 MAX_CUTS = 65_535
 
 _SMALLEST_HASH = -(2**63)
@@ -68,18 +68,20 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sli
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_cuts = min(partitions * CUTS_PER_PARTITION - 1, MAX_CUTS)
-    position = F.struct(*order)
+    placed = rows.withColumn("_position", F.struct(*order))
+    # Each drawn row competes for one of `max_cuts` places, which bounds what is broadcast.
     cuts = (
-        rows.select(*keys, position.alias("_cut"), F.xxhash64(*keys, *order).alias("_draw"))
+        placed.withColumn("_draw", F.xxhash64(*keys, *order))
         .where(F.col("_draw") <= _SMALLEST_HASH + (2**64 - 1) // slice_rows)
-        .orderBy("_draw", *keys, "_cut")
-        .limit(max_cuts)
+        .groupBy(F.pmod("_draw", F.lit(max_cuts)))
+        .agg(F.min(F.struct("_draw", *keys, "_position")).alias("_cut"))
+        .select("_cut.*")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    located = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
+    located = placed.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
-    for bit in reversed(range(max_cuts.bit_length())):
-        is_past = F.expr(f"get(_cuts, _slice + {2**bit - 1})") <= position
-        located = located.withColumn("_slice", F.col("_slice") + F.when(is_past, 2**bit).otherwise(0))
-    return located.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    for step in (2**bit for bit in reversed(range(max_cuts.bit_length()))):
+        further = F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)")
+        located = located.withColumn("_slice", further)
+    return located.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.operators.keys import touched_by
 from caretally.workspace import materialize
 
 CROWDED_ABOVE = 256
@@ -38,6 +39,9 @@ def similar_pairs(
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The pairs (`id_a` < `id_b`) within a block whose texts are at most `max_edits` apart, with the `distance`."""
+    # Most rows are alone in their block, and need no signatures at all.
+    shared_blocks = materialize(rows.groupBy(*block).count().where(F.col("count") > 1), "shared-blocks")
+    rows = materialize(touched_by(rows, shared_blocks, block), "block-members")
     distinct = rows.groupBy(*block, text).agg(F.count("*").alias("copies"))
     texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()), "texts")
     texts = texts.withColumn("tiles", F.ceil(F.col("copies") / tile_rows))
@@ -91,7 +95,7 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment
     ]
-    first, end = (f"CAST((size - shorter_by) * {nth} DIV {max_edits + 1} AS INT)" for nth in ("segment", "(segment + 1)"))
+    first, end = (f"CAST((size - shorter_by) * (segment + {step}) DIV {max_edits + 1} AS INT)" for step in (0, 1))
     substring = f"substring(text, {first} + shift + 1, {end} - {first})"
     return (
         texts.withColumn("size", F.length("text"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,13 @@ from pyspark.sql import functions as F
 
 from caretally.operators.cleaning import LENIENT, CleaningRules, clean
 from caretally.operators.rows import union_all
-from caretally.quality import exports
+from caretally.quality import exports, values
 from caretally.schema import CAREGIVERS, CARELOGS, Table
-from caretally.sources.csv_uploads import file_verdicts, malformed_files, parse_uploads, upload_records
+from caretally.sources.csv_uploads import file_verdicts, parse_uploads, read_uploads
 from caretally.sources.tables import DataFolder
-from caretally.workspace import scratch_folder
 
 SOURCE_ZONE = "America/New_York"
 
-log = logging.getLogger(__name__)
-
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded CSV files are unreadable, and why."""
@@ -28,22 +24,37 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of all readable caregiver uploads."""
-    return _read_uploads(DataFolder(spark, data_dir), CAREGIVERS)
+    return read_uploads(DataFolder(spark, data_dir).uploads, CAREGIVERS)
 
 
 def csv_read_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of all readable visit uploads."""
-    return _read_uploads(DataFolder(spark, data_dir), CARELOGS)
+    return read_uploads(DataFolder(spark, data_dir).uploads, CARELOGS)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, placeholder and distinct values of every field of every export."""
-    return _for_both_tables(DataFolder(spark, data_dir), exports.column_profile)
+    return _for_both_tables(DataFolder(spark, data_dir), values.column_profile)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported date field as missing, valid or invalid, with its UTC value."""
-    return _for_both_tables(DataFolder(spark, data_dir), exports.timestamp_outcomes)
+    return _for_both_tables(DataFolder(spark, data_dir), values.timestamp_outcomes)
+
+
+def parse_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported integer field as missing, valid, truncated or invalid, with its value."""
+    return _for_both_tables(DataFolder(spark, data_dir), values.integer_outcomes)
+
+
+def parse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported flag as missing, valid, in the wrong case or invalid, with its value."""
+    return _for_both_tables(DataFolder(spark, data_dir), values.flag_outcomes)
+
+
+def nulled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that cleaning silently turns into null, and how many records have each."""
+    return _for_both_tables(DataFolder(spark, data_dir), values.nulled_values)
 
 
 def clean_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +67,12 @@ def clean_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(DataFolder(spark, data_dir).exported(CARELOGS), CARELOGS).drop("export_date")
 
 
+def clean_caregivers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported caregivers cleaned by the forgiving rules, which keep every one of them."""
+    cleaned = clean(DataFolder(spark, data_dir).exported(CAREGIVERS), CAREGIVERS, LENIENT)
+    return cleaned.drop("export_date", "bad_integer")
+
+
 def clean_carelogs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported visits cleaned by the forgiving rules, which lose fewer of them."""
     return clean(DataFolder(spark, data_dir).exported(CARELOGS), CARELOGS, LENIENT).drop("export_date", "bad_integer")
@@ -64,7 +81,7 @@ def clean_carelogs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times of exported visits in UTC, for a source that writes New York time without a zone."""
     cleaned = clean(DataFolder(spark, data_dir).exported(CARELOGS), CARELOGS, CleaningRules(source_zone=SOURCE_ZONE))
-    return cleaned.select("row_no", CARELOGS.key, *[field.name for field in CARELOGS.fields if field.is_temporal])
+    return cleaned.select("row_no", CARELOGS.key, *[field.name for field in CARELOGS.times])
 
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +129,3 @@ def _for_both_tables(data: DataFolder, check: Callable[[DataFrame, Table], DataF
         check(records, table).select(F.lit(table.name).alias("table_name"), "*")
         for table, records in data.exports.items()
     )
-
-
-def _read_uploads(data: DataFolder, table: Table) -> DataFrame:
-    """Read one kind of upload, and report the files that had to be left out."""
-    parsed = parse_uploads(data.uploads.where(F.col("kind") == table.name))
-    listing = f"{scratch_folder(data.spark, 'malformed-uploads')}/{table.name}"
-    malformed = malformed_files(parsed).drop("content")
-    malformed.write.parquet(listing)
-    if left_out := data.spark.read.schema(malformed.schema).parquet(listing).count():
-        log.warning("Left out %d malformed %s file(s); they are listed in %s", left_out, table.name, listing)
-    return upload_records(parsed, table)

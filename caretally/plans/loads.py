@@ -9,7 +9,7 @@ from caretally.functions.visits import START, visit_month
 from caretally.loading import by_agency, database_job, history, layout, strict, tolerant, uploads, upsert, weekly_hours
 from caretally.loading.common import archive_name, create_tables, trial_store
 from caretally.loading.offers import prepare_offer
-from caretally.operators.cleaning import clean
+from caretally.operators.cleaning import LENIENT, clean
 from caretally.operators.rows import small_table, union_all
 from caretally.quality.exports import new_rows
 from caretally.reports.publishing import load_and_publish
@@ -36,6 +36,14 @@ def load_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CARELOGS.name)
 
 
+def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each export and table in the standard load, with the cause of every refusal."""
+    data = DataFolder(spark, data_dir)
+    store = trial_store(spark, data)
+    strict.load_exports(store, data.exports)
+    return strict.export_receipts(store.snapshot())
+
+
 def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts for loading the earliest export into an empty store, and for loading it again."""
     data = DataFolder(spark, data_dir)
@@ -47,8 +55,8 @@ def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no in (1, 2):
         create_tables(store)
         for receipt in strict.load_offers(store, dict(zip(TABLES, offers))):
-            stored = store.read(receipt.table_name).count()
-            rows.append((run_no, receipt.table_name, receipt.rows_offered, receipt.outcome, receipt.rows_inserted, stored))
+            account = receipt.rows_offered, receipt.outcome, receipt.rows_inserted
+            rows.append((run_no, receipt.table_name, *account, store.read(receipt.table_name).count()))
     counts = "rows_offered bigint, outcome string, rows_inserted bigint, rows_stored bigint"
     return small_table(spark, rows, f"run_no int, table_name string, {counts}")
 
@@ -74,6 +82,14 @@ def etl_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tolerant.load_with_quarantine(trial_store(spark, data), data.exports, EXPORT_ORDER).drop("export_date")
 
 
+def retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new fate of each record that a tolerant load quarantined, when offered again by the forgiving rules."""
+    data = DataFolder(spark, data_dir)
+    store = trial_store(spark, data)
+    tolerant.load_with_quarantine(store, data.exports, EXPORT_ORDER)
+    return tolerant.retry_quarantined(store, LENIENT)
+
+
 def csv_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every uploaded CSV file, after loading them all."""
     data = DataFolder(spark, data_dir)
@@ -109,8 +125,9 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with configured_or_trial_database(spark) as database:
         database_job.load_database(database, data.caregivers, stored_visits_of(data.caregivers))
+        offered_visits = new_visits.unionByName(stored_visits_of(new_caregivers))
         for _ in range(2):
-            database_job.load_database(database, new_caregivers, new_visits.unionByName(stored_visits_of(new_caregivers)))
+            database_job.load_database(database, new_caregivers, offered_visits)
         return materialize(database_job.database_digest(database), "database-digest")
 
 

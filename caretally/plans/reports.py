@@ -1,4 +1,4 @@
-"""Plans that report on the stored tables."""
+"""Plans that report on the stored tables. They also take the folder of a store as their `data_dir`."""
 
 from __future__ import annotations
 
@@ -183,6 +183,12 @@ def split_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_visits.split_visit_totals(DataFolder(spark, data_dir).visits)
 
 
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each not-null, length, unique and foreign-key constraint."""
+    data = DataFolder(spark, data_dir)
+    return stored.store_integrity(data.visits, data.caregivers)
+
+
 def tenant_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits booked under another tenant than their caregiver's."""
     data = DataFolder(spark, data_dir)

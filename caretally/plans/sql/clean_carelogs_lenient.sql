@@ -1,16 +1,4 @@
-WITH times AS (
-    SELECT row_no, map(list(column_name), list(coalesce(utc_value, month_first))) AS t
-    FROM (
-        SELECT *, if(
-            regexp_full_match(raw_value, '\d\d/\d\d/\d{4}( ([01]\d|2[0-3]):[0-5]\d)?') AND raw_value NOT LIKE '%/0000%',
-            try_strptime(raw_value, ['%m/%d/%Y', '%m/%d/%Y %H:%M']),
-            NULL
-        ) AS month_first
-        FROM {{raw_times}}
-        WHERE table_name = 'carelogs'
-    )
-    GROUP BY 1
-)
+WITH times AS (SELECT row_no, t FROM {{lenient_times}} WHERE table_name = 'carelogs')
 SELECT typed.* EXCLUDE (export_date, bad_integer, kept) REPLACE (
     if(typed.parent_id IN ('None', '0'), NULL, typed.parent_id) AS parent_id,
     t['start_datetime'] AS start_datetime,

@@ -5,52 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.parsing import is_missing_time, month_first_as_iso, parse_timestamp
-from caretally.functions.text import is_white_space
 from caretally.functions.visits import visit_day
-from caretally.operators.cleaning import STANDARD, CleaningRules, clean, inspect, kept, raw_value, violations
-from caretally.operators.keys import first_per_key, latest_per_key
+from caretally.operators.cleaning import STANDARD, CleaningRules, clean, inspect, kept, raw_value
+from caretally.operators.keys import first_per_key, latest_per_key, touched_by
 from caretally.operators.rows import labels_that_apply, where_computed
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, Table
 from caretally.workspace import materialize
 
 
-def column_profile(records: DataFrame, table: Table) -> DataFrame:
-    """Per export and field: how many values are absent or placeholders, how many differ, and the longest."""
-    value, copies = F.col("value"), F.col("copies")
-    kinds = {
-        "null_values": value.isNull(),
-        "empty_values": value == "",
-        "blank_values": (value != "") & is_white_space(value),
-        "none_values": value == "None",
-    }
-    # Counting each distinct value first means that it is tested once, however often it occurs.
-    return (
-        records.unpivot("export_date", table.columns, "column_name", "value")
-        .groupBy("export_date", "column_name", "value")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("export_date", "column_name")
-        .agg(
-            F.sum(copies).alias("total_rows"),
-            *[F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in kinds.items()],
-            F.count(value).alias("distinct_values"),
-            F.max(F.length(value)).alias("max_length"),
-        )
-    )
-
-
-def timestamp_outcomes(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Per record and date field: whether it is 'missing', 'valid' or 'invalid', and its UTC value."""
-    temporal = [field.name for field in table.fields if field.is_temporal]
-    text = month_first_as_iso(F.col("text")) if rules.lenient else F.col("text")
-    outcome = F.when(F.col("utc_value").isNotNull(), "valid").when(is_missing_time(text), "missing").otherwise("invalid")
-    return (
-        records.unpivot("row_no", temporal, "column_name", "text")
-        .withColumn("utc_value", parse_timestamp(text, rules.source_zone))
-        .select("row_no", "column_name", outcome.alias("outcome"), "utc_value")
-    )
-
-
 def dropped_rows(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
     """The records that cleaning drops, each with the reason and the field to blame."""
     dropped = where_computed(inspect(records, table, rules), F.col("dropped").isNotNull())
@@ -60,20 +22,23 @@ def dropped_rows(records: DataFrame, table: Table, rules: CleaningRules = STANDA
 
 def column_violations(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
     """Every value of a surviving record that breaks a not-null, length or integer constraint."""
-    offending = F.col("dropped").isNull() & F.col("violation").isNotNull()
     blamed = raw_value(table, F.col("found.column_name"))
     return (
-        where_computed(inspect(records, table, rules), offending)
-        .withColumn("found", F.explode(F.array(*violations(table, rules))))
-        .where(F.col("found").isNotNull())
+        inspect(records, table, rules)
+        .withColumn("found", F.explode(F.when(F.col("dropped").isNull(), F.col("violations"))))
         .select("row_no", "found.column_name", F.col("found.reason").alias("violation"), blamed.alias("raw_value"))
     )
 
 
 def duplicate_keys(records: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Keys that one export holds more than once: which record wins, and how many versions there are."""
+    """Keys that one export holds more than once: which record wins, and how many versions there are.
+
+    The keys are counted first, so only the records of repeated ones are cleaned and compared.
+    """
+    key = ["export_date", table.key]
+    repeated = materialize(records.groupBy(*key).count().where(F.col("count") > 1), "repeated-keys")
     return (
-        kept(inspect(records.where(F.col(table.key).isNotNull()), table, rules))
+        kept(inspect(touched_by(records, repeated, key), table, rules))
         .select(*EXPORT_ORDER, "raw.*")
         .groupBy("export_date", *table.columns)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
@@ -129,9 +94,16 @@ def orphan_visits(
     )
 
 
-def skipped_corrections(records: DataFrame, stored: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Stored rows whose latest re-sent version differs, with the names of the columns that changed."""
-    latest = latest_per_key(clean(records, table, rules), [table.key], EXPORT_ORDER)
+def skipped_corrections(
+    records: DataFrame, stored: DataFrame, table: Table, rules: CleaningRules = STANDARD
+) -> DataFrame:
+    """Stored rows whose latest re-sent version differs, with the names of the columns that changed.
+
+    The keys are matched first, so only the re-sent records are cleaned and only their rows are fetched.
+    """
+    key = [table.key]
+    resent = materialize(touched_by(stored.select(key), records.select(key).distinct(), key), "resent-keys")
+    latest = latest_per_key(clean(touched_by(records, resent, key), table, rules), key, EXPORT_ORDER)
     differs = {
         name: ~F.col(f"sent.{name}").eqNullSafe(F.col(f"stored.{name}"))
         for name in sorted(table.columns)
@@ -139,7 +111,7 @@ def skipped_corrections(records: DataFrame, stored: DataFrame, table: Table, rul
     }
     return (
         latest.alias("sent")
-        .join(stored.alias("stored"), table.key)
+        .join(touched_by(stored, resent, key).alias("stored"), key)
         .select(table.key, "row_no", labels_that_apply(differs).alias("changed_columns"))
         .where(F.col("changed_columns") != "")
     )
@@ -158,7 +130,7 @@ def export_quality(
         .agg(
             F.count("*").alias("rows_read"),
             F.count("dropped").alias("rows_dropped"),
-            F.count_if(survives & F.col("violation").isNotNull()).alias("rows_invalid"),
+            F.count_if(survives & F.col("violations").isNotNull()).alias("rows_invalid"),
             F.count_if(survives & is_late).alias("rows_late"),
         )
         .withColumn("alert", unusable * 100 > F.col("rows_read") * alert_percent)

@@ -1,15 +1,52 @@
-"""Stored visits that distort the reports: doubtful times, copied clock times and wrong tenants."""
+"""Stored rows that distort the reports: broken constraints, doubtful or copied times and wrong tenants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import HOUR, interval
+from caretally.functions.text import is_too_long
+from caretally.operators.integrity import caregiver_claims, is_offending_claim
 from caretally.operators.intervals import overlap_counts
-from caretally.operators.rows import one_row_per_label
+from caretally.operators.rows import one_row_per_label, union_all
 from caretally.reports.common import clocked_spans
+from caretally.schema import CAREGIVERS, CARELOGS, Table
+
+
+def store_integrity(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
+    """Per table, `rule` and column: how many stored rows break that constraint.
+
+    Loads keep all of these at 0, but Parquet enforces none, so check tables before adopting them.
+    """
+    return union_all(
+        check.select(F.lit(table.name).alias("table_name"), "rule", "column_name", "violations")
+        for table, rows in ((CAREGIVERS, caregivers), (CARELOGS, visits))
+        for check in (_column_checks(rows, table), *_key_checks(rows, table, caregivers))
+    )
+
+
+def _column_checks(rows: DataFrame, table: Table) -> DataFrame:
+    tests = {("not_null", field.name): F.isnull(field.name) for field in table.fields if field.required}
+    tests |= {("length", field.name): is_too_long(field.name, field.limit) for field in table.fields if field.limit}
+    counts = [F.struct(*_check_result(*constraint, F.count_if(test))) for constraint, test in tests.items()]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _key_checks(rows: DataFrame, table: Table, caregivers: DataFrame) -> Iterator[DataFrame]:
+    for column in filter(None, (table.key, table.unique)):
+        repeated = rows.groupBy(column).agg(F.count(column).alias("copies")).where(F.col("copies") > 1)
+        yield repeated.agg(*_check_result("unique", column, F.sum("copies")))
+    if table.parent:
+        unknown = caregiver_claims(rows.dropna(subset="caregiver_id"), caregivers.select("caregiver_id").distinct())
+        yield unknown.where(is_offending_claim(table)).agg(*_check_result("known", "caregiver_id", F.sum("claims")))
+
+
+def _check_result(rule: str, column: str, violations: Column) -> list[Column]:
+    return [F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.zeroifnull(violations).alias("violations")]
 
 
 def visit_time_audit(visits: DataFrame, left_running_hours: int = 12) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import MINUTE, in_minutes, rounded_percent
-from caretally.operators.percentiles import exact_percentiles
+from caretally.operators.percentiles import percentiles_per_group
 from caretally.reports.common import IDENTITY, with_identity
 
 
@@ -79,7 +79,7 @@ def arrival_delay_distribution(visits: DataFrame, grace_minutes: float = visit.G
         "on_time": F.count_if(F.col("delay") <= 0),
         "late_arrivals": F.count_if(F.col("delay") > round(grace_minutes * MINUTE)),
     }
-    return exact_percentiles(arrivals, ["agency_id", "visit_month"], "delay", [50, 90], counts).select(
+    return percentiles_per_group(arrivals, ["agency_id", "visit_month"], "delay", [50, 90], counts).select(
         "agency_id",
         "visit_month",
         F.col("count").alias("arrivals"),

@@ -86,7 +86,10 @@ def documentation_audit(visits: DataFrame, short_below: int = 10, long_above: in
 
 def normalized_note() -> Column:
     """The note in lower case with single spaces, so that a pasted copy equals its original."""
-    return F.lower(F.trim(F.regexp_replace("documentation", r"[\t\r\n][ \t\r\n]*+| [ \t\r\n]++", " ")))
+    # Looking for a few fixed strings is far cheaper than the pattern, which most notes do not need.
+    note = F.col("documentation")
+    has_odd_spacing = F.greatest(*map(note.contains, ("  ", "\t", "\r", "\n")))
+    return F.lower(F.trim(F.when(has_odd_spacing, F.regexp_replace(note, _GAP, " ")).otherwise(note)))
 
 
 def copied_notes(visits: DataFrame, min_length: int = 10, min_days: int = 3) -> DataFrame:

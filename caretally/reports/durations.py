@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import HOUR, MINUTE, exact_sum, in_hours, in_minutes, rounded_ratio
-from caretally.operators.percentiles import exact_percentiles
+from caretally.operators.percentiles import distribution, percentiles_per_group
 from caretally.reports.common import IDENTITY, valid_visits, with_duration, with_identity
 from caretally.workspace import materialize
 
@@ -50,16 +52,9 @@ def duration_outliers(visits: DataFrame, caregivers: DataFrame, low: int = 10, h
     The percentiles and the mean cover visits of unknown caregivers too; only known ones are listed.
     """
     valid = valid_visits(visits).select("carelog_id", "caregiver_id", visit.START, "duration")
-    system = (
-        exact_percentiles(valid, [], "duration", [low, high], {"worked": exact_sum("duration")})
-        .select(
-            F.col(f"p{low}_ceiling").alias("low"),
-            F.col(f"p{high}_floor").alias("high"),
-            rounded_ratio(F.col("worked"), F.col("count"), MINUTE).alias("mean"),
-        )
-        .first()
-    )
-    outliers = valid.where(~F.col("duration").between(system.low, system.high))
+    system = distribution(valid, "duration", [low, high])
+    shortest, longest = system.ceilings.get(low), system.floors.get(high)
+    outliers = valid.where(~F.col("duration").between(shortest, longest))
     return (
         with_identity(outliers, caregivers)
         .select(
@@ -67,9 +62,9 @@ def duration_outliers(visits: DataFrame, caregivers: DataFrame, low: int = 10, h
             "caregiver_name",
             "agency_id",
             rounded_ratio(F.col("duration"), unit=MINUTE).alias("actual_duration_minutes"),
-            duration_category(F.col("duration"), system.low, system.high).alias("duration_category"),
+            duration_category(F.col("duration"), shortest, longest).alias("duration_category"),
             visit.START,
-            F.lit(system.mean).cast("double").alias("system_avg_duration"),
+            rounded_ratio(F.lit(Decimal(system.total)), system.count, MINUTE).alias("system_avg_duration"),
         )
         .orderBy("actual_duration_minutes", "carelog_id")
     )
@@ -82,7 +77,7 @@ def agency_duration_outliers(visits: DataFrame, caregivers: DataFrame, low: int
     """
     measured = with_identity(valid_visits(visits).select("carelog_id", "caregiver_id", "duration"), caregivers)
     measured = materialize(measured.select("carelog_id", "agency_id", "duration"), "agency-durations")
-    cutoffs = materialize(exact_percentiles(measured, ["agency_id"], "duration", [low, high]), "agency-cutoffs")
+    cutoffs = materialize(percentiles_per_group(measured, ["agency_id"], "duration", [low, high]), "agency-cutoffs")
     category = duration_category(F.col("duration"), F.col(f"p{low}_ceiling"), F.col(f"p{high}_floor"))
     return (
         measured.join(cutoffs, "agency_id")

@@ -24,7 +24,8 @@ SKETCHED_PARTS = 256
 
 def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The 10th, 50th and 90th percentile of visit length per booking agency and overall, in one pass."""
-    percentiles = F.percentile_approx("duration", [0.1, 0.5, 0.9], math.ceil(1 / rank_error))
+    percents = (10, 50, 90)
+    percentiles = F.percentile_approx("duration", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (
         valid_visits(visits)
         .rollup("agency_id")
@@ -37,7 +38,7 @@ def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) ->
             "level",
             "agency_id",
             "valid_visits",
-            *[in_minutes(F.get("estimates", at)).alias(f"p{percent}_minutes") for at, percent in enumerate((10, 50, 90))],
+            *[in_minutes(F.get("estimates", at)).alias(f"p{percent}_minutes") for at, percent in enumerate(percents)],
         )
     )
 
@@ -73,7 +74,10 @@ def approx_working_caregivers(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("*", f"{periods} AS (grain, period_start)")
         .groupBy("franchisor_id", "grain", "period_start")
-        .agg(F.sum("visits").alias("visits"), F.hll_sketch_estimate(F.hll_union_agg("staff")).alias("working_caregivers"))
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.hll_sketch_estimate(F.hll_union_agg("staff")).alias("working_caregivers"),
+        )
     )
 
 

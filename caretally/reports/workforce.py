@@ -70,7 +70,9 @@ def idle_caregivers(visits: DataFrame, caregivers: DataFrame, idle_after_days: i
     """Active caregivers who never clocked in, or not in the `idle_after_days` before the latest visit."""
     report_date = visits.agg(F.max(visit.START).cast("date")).scalar()
     last_worked = (
-        visits.where(~visit.is_missed()).groupBy("caregiver_id").agg(F.max(visit.START).cast("date").alias("last_worked"))
+        visits.where(~visit.is_missed())
+        .groupBy("caregiver_id")
+        .agg(F.max(visit.START).cast("date").alias("last_worked"))
     )
     return (
         caregivers.where(F.col("status") == "active")
@@ -103,9 +105,10 @@ def onboarding_retention(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     members = caregivers.where(F.col("onboarding_date").isNotNull()).select(
         "caregiver_id", F.trunc(F.col("onboarding_date").cast("date"), "month").alias("cohort_month")
     )
-    months_worked = visits.where(~visit.is_missed()).select("caregiver_id", visit.visit_month().alias("month")).distinct()
+    months_worked = visits.where(~visit.is_missed()).select("caregiver_id", visit.visit_month().alias("month"))
     return (
-        months_worked.join(members, "caregiver_id")
+        months_worked.distinct()
+        .join(members, "caregiver_id")
         .where(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("working_caregivers"))

@@ -26,10 +26,6 @@ class Field:
     null_marks: tuple[str, ...] = ("",)
     lenient_null_marks: tuple[str, ...] = ()
 
-    @property
-    def is_temporal(self) -> bool:
-        return self.type in ("date", "timestamp_ntz")
-
 
 @dataclass(frozen=True)
 class Table:
@@ -45,6 +41,18 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def times(self) -> list[Field]:
+        return [field for field in self.fields if field.type in ("date", "timestamp_ntz")]
+
+    @property
+    def integers(self) -> list[Field]:
+        return [field for field in self.fields if field.type == "int"]
+
+    @property
+    def flags(self) -> list[Field]:
+        return [field for field in self.fields if field.type == "boolean"]
+
     @property
     def schema(self) -> str:
         """The typed columns, as Spark DDL."""

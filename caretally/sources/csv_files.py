@@ -21,6 +21,9 @@ from caretally.workspace import materialize
 
 FILE_ORDER = ("file", "line")
 
+# The widths of records whose fields are not counted.
+_BLANK, _BADLY_QUOTED = 0, -1
+
 
 class UnreadableInput(ValueError):
     """A CSV input is missing or malformed."""
@@ -32,13 +35,12 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Blank records are skipped. Bad quotes, a repeated header name or a record with more fields than
     its header raise `UnreadableInput` here and now, as does a missing input.
     """
-    lines = materialize(_scan_lines(spark, path), "csv-lines")
+    lines = materialize(_with_width(_scan_lines(spark, path)), "csv-lines")
     splits = materialize(_describe_splits(lines), "csv-splits")
-    numbered = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
+    records = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
     if not splits.where("opens_quotes").isEmpty():
-        numbered = materialize(_join_broken_records(numbered), "csv-records")
-    records = numbered.select(*FILE_ORDER, F.expr(r"trim(TRAILING '\r\n' FROM text) AS text"))
-    records = records.where(~csv.is_blank(F.col("text")))
+        records = materialize(_with_width(_join_broken_records(records)), "csv-records")
+    records = records.where(F.col("width") != _BLANK).select(*FILE_ORDER, "text", "width")
 
     files = materialize(_check_files(records, table), "csv-headers")
     malformed = files.where(F.col("verdict") != csv.OK).orderBy("file").first()
@@ -57,31 +59,43 @@ def write_csv(records: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their own line ends, and whether each ends in quotes when begun `outside` or `inside`."""
+    """Each line's `text` and `ending`, and whether it ends in quotes when begun `outside` or `inside` them."""
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True) if Location(spark, path).exists() else None
     if scan is None or not scan.inputFiles():
         raise UnreadableInput(f"No CSV input at {path}")
-    text = F.col("text")
-    at_each_break = F.when(F.col("value").contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
+    # The scan only breaks at LF, because its other line ends could not be told apart afterwards.
+    value, text = F.col("value"), F.col("text")
+    pieces = F.when(value.contains("\r"), F.split(value, "\r")).otherwise(F.array(value))
+    to_come = F.col("last") - F.col("nth")
     has_quote = text.contains('"')
     return (
         scan.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.concat("value", F.lit("\n")).alias("text"),
-            "value",
+            value.endswith("\r").alias("is_crlf"),
+            pieces.alias("pieces"),
         )
-        .select("file", "split", F.explode(at_each_break).alias("text"))
-        .withColumns(
-            {
-                "id": F.monotonically_increasing_id(),
-                "outside": has_quote & csv.ends_in_quotes(text),
-                "inside": ~has_quote | csv.ends_in_quotes(F.concat(F.lit('"'), text)),
-            }
+        .withColumn("last", F.size("pieces") - 1 - F.col("is_crlf").cast("int"))
+        .select("file", "split", "is_crlf", "last", F.posexplode_outer("pieces").alias("nth", "text"))
+        .where(to_come >= 0)
+        .select(
+            "file",
+            "split",
+            F.monotonically_increasing_id().alias("id"),
+            text,
+            F.when(to_come > 0, "\r").when(F.col("is_crlf"), "\r\n").otherwise("\n").alias("ending"),
+            (has_quote & csv.ends_in_quotes(text)).alias("outside"),
+            (~has_quote | csv.ends_in_quotes(F.concat(F.lit('"'), text))).alias("inside"),
         )
     )
 
 
+def _with_width(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    width = F.when(csv.is_blank(text), _BLANK).when(~csv.is_well_quoted(text), _BADLY_QUOTED)
+    return records.withColumn("width", width.otherwise(csv.count_fields(text)))
+
+
 def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add `begins_inside` to consecutive pieces of a file, of which the first begins outside quotes.
 
@@ -136,10 +150,12 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     home = F.when(F.col("id") <= F.col("continues_until"), F.col("continues_split")).otherwise(F.col("split"))
     in_order = Window.partitionBy("file", "home").orderBy("line")
     first_line = F.max(F.when(~F.col("begins_inside"), F.col("line"))).over(in_order)
+    goes_on = F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
+    piece = F.when(goes_on, F.concat("text", "ending")).otherwise(F.col("text"))
     return (
         _with_quote_state(lines.withColumn("home", home), in_order)
-        .withColumn("first_line", first_line)
-        .groupBy("file", "home", "first_line")
+        .withColumns({"first_line": first_line, "text": piece})
+        .groupBy("first_line", "file", "home")
         .agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("pieces"))
         .select("file", F.col("first_line").alias("line"), F.array_join("pieces.text", "").alias("text"))
     )
@@ -147,21 +163,19 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
 
 def _check_files(records: DataFrame, table: Table) -> DataFrame:
     """Per file that has a record: its verdict, and where its header puts the table's columns."""
-    text = F.col("text")
+    well_quoted = ~F.array_contains("widths", _BADLY_QUOTED)
     return (
-        records.select(*FILE_ORDER, text, csv.is_well_quoted(text).alias("sound"), csv.count_fields(text).alias("fields"))
-        .groupBy("file")
+        records.groupBy("file")
         .agg(
             F.min("line").alias("header_line"),
             F.min_by("text", "line").alias("header"),
-            F.bool_and("sound").alias("well_quoted"),
-            F.max("fields").alias("most_fields"),
+            F.collect_set("width").alias("widths"),
         )
-        .withColumn("names", csv.header_names(F.col("header")))
+        .withColumn("names", csv.split_values(F.col("header")))
         .select(
             "file",
             "header_line",
-            csv.verdict(F.col("well_quoted"), F.col("names"), F.col("most_fields")).alias("verdict"),
+            csv.verdict(well_quoted, F.col("names"), F.array_max("widths")).alias("verdict"),
             csv.column_places(F.col("names"), table.columns).alias("places"),
         )
     )

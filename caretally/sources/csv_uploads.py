@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,20 @@ UPLOAD_ORDER = ("file_id", "record_no")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+log = logging.getLogger(__name__)
+
+
+def read_uploads(uploads: DataFrame, table: Table) -> DataFrame:
+    """The text records of the uploads meant for `table`. Malformed files are left out, with a warning.
+
+    The warning gives their number and an example per verdict; `malformed_files` lists them all.
+    """
+    parsed = parse_uploads(uploads.where(F.col("kind") == table.name))
+    left_out = malformed_files(parsed).groupBy("verdict").agg(F.count("*"), F.min("file_id"))
+    for verdict, files, example in sorted(left_out.collect()):
+        log.warning("Left out %d %s file(s) as malformed (%s), such as file %d", files, table.name, verdict, example)
+    return upload_records(parsed, table)
+
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Per file: its `verdict`, its header's `names`, and the records of its `body` if it is 'ok'.
@@ -26,7 +42,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.withColumn("text", text)
         .withColumn("lines", csv.split_records(F.col("text")))
-        .withColumn("names", csv.header_names(F.get("lines", 0)))
+        .withColumn("names", csv.split_values(F.get("lines", 0)))
         .withColumn("verdict", csv.verdict(csv.is_well_quoted(F.col("text")), F.col("names"), most_fields))
         .withColumn("body", F.when(is_ok, F.slice("lines", 2, F.size("lines"))))
         .select("file_id", "kind", "verdict", "names", "body", F.when(~is_ok, content).alias("content"))
@@ -51,17 +67,19 @@ def upload_records(parsed: DataFrame, table: Table) -> DataFrame:
         parsed.where(F.col("kind") == table.name)
         .withColumn("places", csv.column_places(F.col("names"), table.columns))
         .select("file_id", "places", F.posexplode(body).alias("index", "text"))
-        .withColumn("record_no", F.col("index").cast("bigint") + 1)
+        .withColumns({"record_no": F.col("index").cast("bigint") + 1, "width": csv.count_fields(F.col("text"))})
     )
     return bind_by_header(records, table, UPLOAD_ORDER)
 
 
 def bind_by_header(records: DataFrame, table: Table, keep: tuple[str, ...]) -> DataFrame:
-    """Turn each record's `text` into the table's columns, going by its file's header `places`.
+    """Turn each record's `text`, of `width` fields, into the table's columns, going by its header's `places`.
 
     A column that the header lacks is null. A field missing from the end of a short record is ''.
     """
-    fields = records.withColumn("fields", csv.split_fields(F.col("text")))
-    placed = F.transform("places", lambda place: F.when(place >= F.size("fields"), "").otherwise(F.get("fields", place)))
-    values = fields.withColumn("bound", F.transform(placed, csv.unquote))
-    return values.selectExpr(*keep, *[f"bound[{at}] AS {name}" for at, name in enumerate(table.columns)])
+    lacking = F.array_max("places") + 1 - F.col("width")
+    return (
+        records.withColumn("text", F.concat("text", F.repeat(F.lit(","), lacking)))
+        .withColumn("values", csv.split_values(F.col("text")))
+        .selectExpr(*keep, *[f"get(values, places[{at}]) AS {name}" for at, name in enumerate(table.columns)])
+    )

@@ -8,6 +8,7 @@ database applies its constraints to that statement, which succeeds as a whole or
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
@@ -114,6 +115,8 @@ class Database:
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """An embedded Derby database for trying loads out. Only a single-process (local) session can use it."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Executors cannot reach an embedded database. Set {_SETTING_PREFIX}url.")
     folder = scratch_folder(spark, "database").removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     url = f"jdbc:derby:{folder}/tables"

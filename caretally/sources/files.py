@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,12 +50,20 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that did not exist before, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def rename(self, target: Location) -> bool:
         return self._system.rename(self._path, target._path)
+
+    def new_folder(self, prefix: str = "") -> OwnFolder:
+        """Name a folder in this one that nobody has used before. It appears when something is written to it."""
+        return OwnFolder(self._spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
+
+
+class OwnFolder(Location):
+    """A folder that this run named and filled itself. Nothing else can be removed."""
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self.make_folder()
+        self._system.deleteOnExit(self._path)

@@ -6,8 +6,9 @@ to a new folder, and only counts once a small numbered manifest lists that folde
     <store>/_versions/0000000007/manifest.json
     <store>/carelogs/<write id>/part-*.parquet
 
-Readers see exactly one manifest, a stopped job leaves nothing visible, and of two writers that race
-for a number only one gets it. Files are never changed or removed; Spark does all reading and writing.
+Readers see exactly one manifest, and a stopped job leaves nothing visible. Of two writers that race
+for a number only one gets it, provided that the file system renames folders atomically, as HDFS does.
+Spark does all reading and writing, and committed files are never changed or removed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.operators.keys import latest_per_key
-from caretally.sources.files import Location
+from caretally.sources.files import Location, OwnFolder
 
 DELETED = "_deleted"
 """A boolean column that makes a merged row remove its key from the table."""
@@ -44,15 +45,24 @@ class WriteConflict(RuntimeError):
     """Another writer changed something that a transaction depends on."""
 
 
+class MissingTable(LookupError):
+    """The store has no table of that name."""
+
+
 @dataclass(frozen=True)
 class TableState:
-    """Where a table's rows lie. Rows in `merges` take the place of earlier ones with the same `key`."""
+    """Where a table's rows lie.
+
+    Rows in `merges` take the place of earlier ones with the same `key`. `replaced` lists the partitions
+    that no longer count, each as `<write id>/partition=<name>`.
+    """
 
     schema: str
     key: list[str] = field(default_factory=list)
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -65,8 +75,8 @@ class Snapshot:
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = _scan(self.spark, table.schema, table.folders)
+        table = self.table(name)
+        rows = _scan(self.spark, table.schema, table.folders, table.replaced)
         if not table.merges:
             return rows
         merged = _merged_rows(self.spark, table)
@@ -75,14 +85,19 @@ class Snapshot:
 
     def read_partition(self, name: str, value: Any) -> DataFrame:
         """The rows of one partition. No other partition's files are listed or opened."""
-        table = self.tables[name]
-        suffix = _partition_suffix(self.spark, value)
-        return _scan(self.spark, table.schema, [path for path in table.folders if path.endswith(suffix)])
+        table = self.table(name)
+        return _scan(self.spark, table.schema, _partition_folders(self.spark, table, _subfolder(self.spark, value)))
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows that were written to a table after an earlier snapshot was taken."""
-        now, before = self.tables[name], earlier.tables[name]
-        return _scan(self.spark, now.schema, sorted({*now.folders, *now.merges} - {*before.folders, *before.merges}))
+        now, before = self.table(name), earlier.table(name)
+        folders = {*now.folders, *now.merges} - {*before.folders, *before.merges}
+        return _scan(self.spark, now.schema, sorted(folders), now.replaced)
+
+    def table(self, name: str) -> TableState:
+        if name not in self.tables:
+            raise MissingTable(f"The store has no table {name}; it has: {', '.join(sorted(self.tables)) or 'none'}.")
+        return self.tables[name]
 
 
 class Store:
@@ -95,6 +110,7 @@ class Store:
         self._latest: Snapshot | None = None
 
     def snapshot(self) -> Snapshot:
+        """The current version. It stays readable, and the same, whatever is committed later."""
         known = self._latest or self._load(max(map(int, filter(str.isdigit, self._versions.children())), default=0))
         version = known.version
         while self._manifest(version + 1).exists():
@@ -112,18 +128,32 @@ class Store:
         """Do `work` in a transaction and commit it, starting over if another writer got in its way."""
         for _ in range(MAX_ATTEMPTS):
             transaction = self.begin()
-            result = work(transaction)
+            try:
+                result = work(transaction)
+            except Exception:
+                transaction.abandon()
+                raise
             with suppress(WriteConflict):
                 transaction.commit()
                 return result
+            transaction.abandon()
         raise WriteConflict(f"Other writers got in the way {MAX_ATTEMPTS} times in a row.")
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that the current version does not use, such as those of earlier versions.
+
+        They are only listed, because a running job may still read them or be about to commit them.
+        """
+        tables = self.snapshot().tables
+        used = {folder for table in tables.values() for folder in (*table.folders, *table.merges)}
+        homes = [Location(self.spark, f"{self.path}/{name}") for name in tables]
+        return sorted({f"{home.path}/{child}" for home in homes for child in home.children()} - used)
+
     def publish(self, snapshot: Snapshot) -> bool:
         """Make a snapshot current, unless another writer has taken its version number."""
-        writer = uuid.uuid4().hex
         tables = {name: asdict(table) for name, table in snapshot.tables.items()}
-        text = json.dumps({"writer": writer, "tables": tables, "marks": snapshot.marks}, indent=1)
-        draft = self._versions / f"draft-{writer}"
+        text = json.dumps({"writer": uuid.uuid4().hex, "tables": tables, "marks": snapshot.marks}, indent=1)
+        draft = self._versions.new_folder("draft-")
         (draft / "manifest.json").create(text)
         # Renaming a folder never replaces the manifest of an existing one, but may still report
         # success, so the winner is found by reading it back.
@@ -151,6 +181,7 @@ class Transaction:
         self._edits: list[tuple[str, Callable[[TableState], TableState]]] = []
         self._marks: dict[str, Any] = {}
         self._used: set[str] = set()
+        self._unpublished: list[OwnFolder] = []
 
     def create(
         self, name: str, schema: str, key: Sequence[str] = (), partition_by: str | None = None, adopt: str | None = None
@@ -170,23 +201,25 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows under keys that the table has never held, and return them as written."""
-        written = self._write(name, rows)
-        self._edits.append((name, lambda table: replace(table, folders=table.folders + written)))
-        return _scan(self.store.spark, self._state(name).schema, written)
+        written = self._write(name, rows).path
+        self._edits.append((name, lambda table: replace(table, folders=[*table.folders, written])))
+        return _scan(self.store.spark, self._state(name).schema, [written])
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        written = self._write(name, rows)
-        self._edits.append((name, lambda table: replace(table, folders=written, merges=[])))
+        """Swap all of a table's rows."""
+        written = self._write(name, rows).path
+        self._edits.append((name, lambda table: replace(table, folders=[written], merges=[], replaced=[])))
 
     def replace_partition(self, name: str, value: Any, rows: DataFrame) -> None:
         """Swap one partition's rows, which may be none, and leave all other partitions alone."""
-        suffix = _partition_suffix(self.store.spark, value)
-        written = self._write(name, rows)
-        if not all(path.endswith(suffix) for path in written):
+        spark = self.store.spark
+        subfolder, written = _subfolder(spark, value), self._write(name, rows)
+        if any(child != subfolder for child in written.children() if not child.startswith(("_", "."))):
             raise ValueError(f"Some rows do not belong to partition {value!r} of {name}.")
+        earlier = [_partition_id(folder) for folder in _partition_folders(spark, self._state(name), subfolder)]
 
         def swap(table: TableState) -> TableState:
-            return replace(table, folders=[path for path in table.folders if not path.endswith(suffix)] + written)
+            return replace(table, folders=[*table.folders, written.path], replaced=table.replaced + earlier)
 
         self._edits.append((name, swap))
 
@@ -205,9 +238,9 @@ class Transaction:
         if len(earlier) >= MAX_MERGES:
             rows = latest_per_key(rows.unionByName(_merged_rows(self.store.spark, state)), state.key, ["_version"])
             earlier = []
-        folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        self._edits.append((name, lambda table: replace(table, merges=[*earlier, folder])))
+        written = self._new_folder(name).path
+        rows.write.parquet(written)
+        self._edits.append((name, lambda table: replace(table, merges=[*earlier, written])))
 
     def set_schema(self, name: str, schema: str) -> None:
         """Change a table's columns. Rows written earlier have null in the ones that are new."""
@@ -219,6 +252,8 @@ class Transaction:
 
     def commit(self) -> Snapshot:
         """Publish the writes. Other writers' changes are no obstacle unless they touch what was used here."""
+        # Once a manifest may list these folders, even after an error, they must never be removed.
+        folders, self._unpublished = self._unpublished, []
         while True:
             latest = self.store.snapshot()
             if not (self._created or self._edits or self._marks):
@@ -226,12 +261,19 @@ class Transaction:
             changed = [name for name in self._used if latest.tables.get(name) != self.base.tables.get(name)]
             changed += [label for label in self._marks if latest.marks.get(label) != self.base.marks.get(label)]
             if changed:
+                self._unpublished = folders
                 raise WriteConflict(f"Another writer changed {', '.join(sorted(changed))}.")
             marks = {**latest.marks, **self._marks}
             following = Snapshot(latest.spark, latest.version + 1, self._applied_to(latest), marks)
             if self.store.publish(following):
                 return following
 
+    def abandon(self) -> None:
+        """Give the transaction up, and remove the folders that it wrote but did not publish."""
+        for folder in self._unpublished:
+            folder.remove()
+        self._created, self._edits, self._marks, self._unpublished = {}, [], {}, []
+
     def _applied_to(self, snapshot: Snapshot) -> dict[str, TableState]:
         tables = {**self._created, **snapshot.tables}
         for name, edit in self._edits:
@@ -240,30 +282,36 @@ class Transaction:
 
     def _state(self, name: str) -> TableState:
         self._used.add(name)
-        before = self.base.tables.get(name) or self._created[name]
+        before = self._created.get(name) or self.base.table(name)
         return replace(before, schema=self._applied_to(self.base)[name].schema)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.store.path}/{name}/{uuid.uuid4().hex}"
+    def _new_folder(self, name: str) -> OwnFolder:
+        folder = Location(self.store.spark, f"{self.store.path}/{name}").new_folder()
+        self._unpublished.append(folder)
+        return folder
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame) -> Location:
         state, folder = self._state(name), self._new_folder(name)
         rows = _conform(rows, state.schema)
-        if not state.partition_by:
-            rows.write.parquet(folder)
-            return [folder]
-        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, _folder_name(F.expr(state.partition_by)))
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
-        children = Location(self.store.spark, folder).children()
-        return [f"{folder}/{child}" for child in children if child.startswith(f"{_PARTITION}=")]
+        if state.partition_by:
+            # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+            labelled = rows.withColumn(_PARTITION, _safe_name(F.expr(state.partition_by)))
+            labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
+        return folder
 
 
-def _scan(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, schema: str, folders: Sequence[str], replaced: Sequence[str] = ()) -> DataFrame:
     if not folders:
         # The filter tells the optimizer that this is empty, so that joins with it disappear.
         return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    if not replaced:
+        return rows
+    # Spark applies a filter on file paths while it lists the files, so replaced ones are never opened.
+    partition_id = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+    return rows.where(~partition_id.isin(*replaced))
 
 
 def _merged_rows(spark: SparkSession, table: TableState) -> DataFrame:
@@ -275,11 +323,20 @@ def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.to(StructType.fromDDL(schema))
 
 
-def _folder_name(value: Column) -> Column:
+def _safe_name(value: Column) -> Column:
     """A name that is safe on any file system, and that differs for '', other cases and other spellings."""
     text = value.cast("string")
     return F.when(text.rlike(r"\A[a-z0-9-]{1,63}\z"), text).otherwise(F.sha2(text, 256))
 
 
-def _partition_suffix(spark: SparkSession, value: Any) -> str:
-    return f"/{_PARTITION}={spark.sql('VALUES 0').select(_folder_name(F.lit(value))).first()[0]}"
+def _subfolder(spark: SparkSession, value: Any) -> str:
+    return f"{_PARTITION}={spark.sql('VALUES 0').select(_safe_name(F.lit(value))).first()[0]}"
+
+
+def _partition_id(folder: str) -> str:
+    return "/".join(folder.split("/")[-2:])
+
+
+def _partition_folders(spark: SparkSession, table: TableState, subfolder: str) -> list[str]:
+    folders = [f"{folder}/{subfolder}" for folder in table.folders]
+    return [path for path in folders if _partition_id(path) not in table.replaced and Location(spark, path).exists()]

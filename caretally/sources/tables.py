@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.schema import CAREGIVERS, CARELOGS, TABLES, Table
+from caretally.sources.store import Snapshot, Store
 
 UPLOADS_SCHEMA = "file_id bigint, kind string, content string"
 
@@ -16,7 +18,8 @@ class DataFolder:
     """A folder with the stored tables and the input that has not been loaded yet.
 
     It holds `caregivers.parquet` and `carelogs.parquet` (typed), `caregivers_raw.parquet` and
-    `carelogs_raw.parquet` (exported records, as text) and `csv_uploads.parquet` (whole files).
+    `carelogs_raw.parquet` (exported records, as text) and `csv_uploads.parquet` (whole files). If the
+    folder is a store instead, both typed tables come from one snapshot of it.
     """
 
     spark: SparkSession
@@ -26,6 +29,8 @@ class DataFolder:
         return f"{self.path.rstrip('/')}/{name}.parquet"
 
     def stored(self, table: Table) -> DataFrame:
+        if self._snapshot.version:
+            return self._snapshot.read(table.name).select(*table.columns)
         return self._read(table.name, table.schema)
 
     def exported(self, table: Table) -> DataFrame:
@@ -47,5 +52,9 @@ class DataFolder:
     def uploads(self) -> DataFrame:
         return self._read("csv_uploads", UPLOADS_SCHEMA)
 
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return Store(self.spark, self.path).snapshot()
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name))

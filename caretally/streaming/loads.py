@@ -13,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from caretally.loading.common import create_tables, stored_keys
 from caretally.loading.quarantine import reject_orphans, screen, set_aside, usable
 from caretally.operators.cleaning import STANDARD, CleaningRules, inspect
-from caretally.operators.keys import first_per_key, latest_per_key, touched_by
+from caretally.operators.keys import absent_from, first_per_key, latest_per_key, touched_by
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
 from caretally.sources.store import Store, Transaction
 from caretally.streaming.sinks import apply_once
-from caretally.workspace import materialize
+from caretally.workspace import materialize, side_by_side
 
 ROSTER = "roster"
 HELD_VISITS = "held_visits"
@@ -37,11 +37,14 @@ def load_visits(records: DataFrame, store: Store, rules: CleaningRules = STANDAR
     create_tables(store)
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        screened = materialize(reject_orphans(batch, transaction.read(CAREGIVERS.name)), "carelogs-screened")
-        known = touched_by(stored_keys(transaction, CARELOGS), screened.select(CARELOGS.key).distinct(), [CARELOGS.key])
+        screened = reject_orphans(batch, transaction.read(CAREGIVERS.name))
         firsts = first_per_key(usable(screened), [CARELOGS.key], EXPORT_ORDER)
-        transaction.append(CARELOGS.name, firsts.join(known, CARELOGS.key, "left_anti"))
-        set_aside(transaction, screened, CARELOGS, EXPORT_ORDER)
+        new_visits = absent_from(firsts, stored_keys(transaction, CARELOGS), CARELOGS.key)
+        side_by_side(
+            batch.sparkSession,
+            lambda: transaction.append(CARELOGS.name, new_visits),
+            lambda: set_aside(transaction, screened, CARELOGS, EXPORT_ORDER),
+        )
 
     return apply_once(screen(records, CARELOGS, rules), store, CARELOGS.name, load)
 
@@ -102,14 +105,18 @@ def hold_orphan_visits(
 
         held = transaction.read(HELD_VISITS).where(F.col("outcome") != RELEASED)
         undecided = held.unionByName(unknown.where("is_visit").select(*_HELD_VISIT), allowMissingColumns=True)
-        transaction.merge(HELD_VISITS, _new_outcomes(undecided, earlier.unionByName(newcomers), latest_export, wait_days))
+        arrivals = earlier.unionByName(newcomers)
+        transaction.merge(HELD_VISITS, _new_outcomes(undecided, arrivals, latest_export, wait_days))
 
     store.transact(create)
     # A dropped record names nobody, but its export date still moves the clock on.
     named = F.when(F.col("dropped").isNull(), F.col("caregiver_id")).alias("caregiver_id")
-    visits = inspect(visit_records, CARELOGS, rules).select(*EXPORT_ORDER, "carelog_id", named, F.lit(True).alias("is_visit"))
-    profiles = inspect(caregiver_records, CAREGIVERS, rules).select("export_date", named, F.lit(False).alias("is_visit"))
-    return apply_once(visits.unionByName(profiles, allowMissingColumns=True), store, HELD_VISITS, settle)
+    visits = inspect(visit_records, CARELOGS, rules).select(*EXPORT_ORDER, "carelog_id", named)
+    profiles = inspect(caregiver_records, CAREGIVERS, rules).select("export_date", named)
+    events = visits.withColumn("is_visit", F.lit(True)).unionByName(
+        profiles.withColumn("is_visit", F.lit(False)), allowMissingColumns=True
+    )
+    return apply_once(events, store, HELD_VISITS, settle)
 
 
 def _new_outcomes(visits: DataFrame, arrivals: DataFrame, latest_export: str | None, wait_days: int) -> DataFrame:

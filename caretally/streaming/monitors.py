@@ -61,7 +61,9 @@ def track_overtime_weeks(
     return keep_up_to_date(weeks, store, OVERTIME_WEEKS, ["caregiver_id", "week_start"])
 
 
-def reliability_alerts(visits: DataFrame, caregivers: DataFrame, grace_minutes: float = visit.GRACE_MINUTES) -> DataFrame:
+def reliability_alerts(
+    visits: DataFrame, caregivers: DataFrame, grace_minutes: float = visit.GRACE_MINUTES
+) -> DataFrame:
     """An alert for each way in which a known caregiver's visit went wrong, addressed to their agency."""
     issues = {"missed": visit.is_missed(), "late": visit.is_late(grace_minutes), "cancelled": visit.is_cancelled()}
     minutes_late = F.when(F.col("issue") == "late", in_minutes(visit.arrival_delay()))
@@ -102,8 +104,9 @@ def track_work_stretches(visits: DataFrame, store: Store, rest_hours: float = 8)
             after.join(counted_before, ["caregiver_id", "begins"], "full")
             .where(~F.col("visits").eqNullSafe(F.col("visits_before")))
             .withColumn(DELETED, F.col("visits").isNull())
+            .withColumnsRenamed({"begins": "stretch_start", "ends": "stretch_end"})
         )
-        transaction.merge(WORK_STRETCHES, changed.withColumnsRenamed({"begins": "stretch_start", "ends": "stretch_end"}))
+        transaction.merge(WORK_STRETCHES, changed)
 
     spans = clocked_spans(visits, "caregiver_id").withColumn("visits", F.lit(1))
     return apply_once(spans, store, WORK_STRETCHES, merge)

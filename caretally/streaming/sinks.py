@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from caretally.sources.store import DELETED, Store, Transaction
+from caretally.workspace import scratch_scope
 
 
 def apply_once(
@@ -20,6 +21,7 @@ def apply_once(
     """
     label = f"stream/{name}"
 
+    @scratch_scope()
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         def work(transaction: Transaction) -> None:
             if batch_id > transaction.base.marks.get(label, -1):

@@ -6,9 +6,10 @@ Intermediate results go to the folder named by `spark.checkpoint.dir`, so they o
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may do without one."""
@@ -33,12 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the shared space. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/caretally-{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """Make a new folder in the shared space. It lasts until the `scratch_scope` or the application ends."""
+    folder = Location(spark, shared_folder(spark)).new_folder(f"caretally-{purpose}-")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends, so a long-lived job does not pile them up.
+
+    No DataFrame that reads them may be used afterwards. This also works as a decorator.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into the shared space, and read them back.
 
@@ -54,5 +71,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for each item at the same time, and return the results in the items' order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit different jobs at the same time, and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,17 +11,39 @@ from caretally.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import write_folder
 
+BULKY_EVENTS = [
+    "SparkListenerTaskStart",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(event_log: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run thousands of short jobs, for which the JVM's quick compiler is the better one.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_log),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, so that any result that depends on the session's zone is caught.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session("local[*]", settings)
+    # The second number lets a failed task run once more, as it would on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

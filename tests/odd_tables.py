@@ -12,7 +12,8 @@ from caretally.schema import CAREGIVERS, CARELOGS, Table
 from tests.support import EXPORTS, caregiver, caregiver_record, visit_record
 
 AGENCIES = ["a", "a", "a", "A", "a ", "", "007", "7", "x/y=%41", "é" * 255]
-STAFF = ["shared", "", "c1", "C1", "c1 ", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}", *[f"c{n}" for n in range(2, 70)]]
+STAFF = ["shared", "", "c1", "C1", "c1 ", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"]
+STAFF += [f"c{nth}" for nth in range(2, 70)]
 NAMES = ["Ann", "ANN", " Ann ", "Anne", "An", "Änn", "Nan", "A", "\N{GRINNING FACE}nn", "", " ", None]
 NOTES = [
     None,
@@ -83,7 +84,9 @@ def _stored_caregiver(random: Random, caregiver_id: str) -> dict:
         first_name=random.choice(NAMES),
         last_name=random.choice(["Lee", "Lee", "Le", "lee ", "Leigh", "e" * 255, None]),
         email=random.choice([f" P{random.randrange(12)}@example.com", "none@example.com", "no address", None]),
-        phone_number=random.choice([f"+1 (000) 555-01{random.randrange(10, 40)}", f"00055501{random.randrange(10, 40)}", "12"]),
+        phone_number=random.choice(
+            [f"+1 (000) 555-01{random.randrange(10, 40)}", f"00055501{random.randrange(10, 40)}", "12"]
+        ),
         applicant=random.choice([True, False, None]),
         birthday_date=random.choice([date(1900, 1, 1), date(1900, 1, 1), date(1990, 5, 1), None]),
         onboarding_date=random.choice([datetime(2024, 12, 31, 23, 59), datetime(2025, 3, 20), None]),
@@ -98,13 +101,16 @@ def _stored_visit(random: Random, nth: int) -> dict:
     end = start + timedelta(hours=random.choice([-1, 0, 1, 2, 8, 8, 24]))
     tick = timedelta(microseconds=random.choice([0, 0, 0, 1, 1000, 300_000]))
     clock_in = start + timedelta(minutes=random.choice([-5, 0, 0, 30, 45, 600])) + tick
-    clock_out = clock_in + timedelta(hours=random.choice([-50, -1, 0, 0.005, 0.5, 1, 2, 8, 8, 10, 20, 40, 400 * (nth < 9)]))
+    hours = random.choice([-50, -1, 0, 0.005, 0.5, 1, 2, 8, 8, 10, 20, 40, 400 * (nth < 9)])
+    clock_out = clock_in + timedelta(hours=hours)
     parents = [None] * 8 + [f"v{nth - 1}", f"v{nth}", f"v{nth + 1}", "v200", "absent", ""]
     return {
         "franchisor_id": random.choice(["f", "g", ""]),
         "agency_id": random.choice(AGENCIES),
         "carelog_id": f"v{nth}",
-        "caregiver_id": random.choice(["shared", random.choice(STAFF[:8]), random.choice([*STAFF[:50], "unknown", "new3"])]),
+        "caregiver_id": random.choice(
+            ["shared", random.choice(STAFF[:8]), random.choice([*STAFF[:50], "unknown", "new3"])]
+        ),
         "parent_id": f"v{nth - 1}" if 100 < nth < 140 else random.choice(parents),
         "start_datetime": start,
         "end_datetime": end,
@@ -169,8 +175,8 @@ def _visit_record(random: Random, dirty: bool) -> dict:
         parent_id=random.choice(["", "None", "0", "v1", None]),
         split=random.choice(FLAGS),
         documentation=random.choice([*NOTES, "None", "\r", '"', '",\n"', "#\0"]),
-        **{field.name: _time(random) for field in CARELOGS.fields if field.is_temporal},
-        **{field.name: random.choice(READABLE_INTEGERS) for field in CARELOGS.fields if field.type == "int"},
+        **{field.name: _time(random) for field in CARELOGS.times},
+        **{field.name: random.choice(READABLE_INTEGERS) for field in CARELOGS.integers},
     )
     faults = {
         "carelog_id": [None, "k" * 256],
@@ -191,7 +197,8 @@ def _spoiled(random: Random, record: dict, faults: dict[str, list]) -> dict:
 def _upload(random: Random, file_id: int) -> dict:
     table, make = random.choice([(CAREGIVERS, _caregiver_record), (CARELOGS, _visit_record)])
     content = csv_text(random, table, [make(random, dirty=True) for _ in range(random.randrange(8))])
-    content = random.choice([content] * 12 + ["", "\n \n", content + '"cut off', content + '"a"b', content + "," * 30 + "x"])
+    damaged = ["", "\n \n", content + '"cut off', content + '"a"b', content + "," * 30 + "x"]
+    content = random.choice([content] * 12 + damaged)
     return {"file_id": file_id, "kind": random.choice([table.name] * 15 + ["invoices"]), "content": content}
 
 

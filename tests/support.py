@@ -41,7 +41,8 @@ def sample_folder(scale: str) -> str:
 
 
 def caregiver(caregiver_id: str, **values) -> dict:
-    return {"franchisor_id": "f", "agency_id": "a", "profile_id": f"p-{caregiver_id}", "caregiver_id": caregiver_id} | values
+    ids = {"franchisor_id": "f", "agency_id": "a", "profile_id": f"p-{caregiver_id}", "caregiver_id": caregiver_id}
+    return ids | values
 
 
 def visit(carelog_id: str, caregiver_id: str, start: datetime = MONDAY, hours: float | None = 1, **values) -> dict:
@@ -86,7 +87,8 @@ def write_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), _arrow_schema(schema)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(list(tables.get(name, [])), _arrow_schema(schema))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 

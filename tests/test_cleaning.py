@@ -42,7 +42,9 @@ def test_an_invalid_date_is_blamed_before_a_missing_schedule(spark):
 
 def test_lenient_rules_keep_what_they_can(spark):
     records = [
-        visit_record("a", "c", start_datetime="03/10/2025 08:15", clock_in_actual_datetime="?", split="TRUE", parent_id="0"),
+        visit_record(
+            "a", "c", start_datetime="03/10/2025 08:15", clock_in_actual_datetime="?", split="TRUE", parent_id="0"
+        ),
         visit_record("b", "c", start_datetime="13/10/2025"),
     ]
     cleaned = clean(exported(spark, CARELOGS, records), CARELOGS, LENIENT)

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from caretally.cli import main
+from caretally.sources.database import trial_database
 from caretally.sources.store import Store
-from tests.support import rows_of
+from tests.support import numbered, rows_of, visit_record, write_folder
 
 CAREGIVERS_CSV = "caregiver_id,profile_id,agency_id,franchisor_id,first_name,last_name\nc1,p1,a,f,Ann,Lee\nc2,p1,a,f\n"
 VISITS_HEADER = "franchisor_id,agency_id,carelog_id,caregiver_id,start_datetime,end_datetime,documentation\n"
@@ -37,6 +38,10 @@ def test_loading_twice_and_reporting(spark, store, tmp_path, capsys):
 
     assert main(["report", "visit_completion", "--store", store.path, "--output", str(tmp_path / "out")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("c1", "Ann Lee", "a", 0, 1, 0.0)]
+    assert main(["run", "caregiver_scorecard", "--data", store.path]) == 0
+    assert "Ann Lee" in capsys.readouterr().out
+    assert main(["sql", "SELECT upper(last_name) FROM caregivers", "--store", store.path]) == 0
+    assert "LEE" in capsys.readouterr().out
 
 
 def test_refused_visits_fail_the_run_but_leave_the_caregivers_loaded(store, tmp_path, capsys):
@@ -60,6 +65,37 @@ def test_an_unreadable_input_stops_the_run_before_any_write(spark, tmp_path, cap
     assert Store(spark, str(tmp_path / "store")).snapshot().version == 0
 
 
+def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
+    visits = [visit_record("v1", "c1", status="7"), visit_record("v3", "c1", start_datetime="09/01/2025")]
+    files = [{"file_id": 1, "kind": "caregivers", "content": CAREGIVERS_CSV}]
+    data = write_folder(tmp_path / "data", carelogs_raw=numbered(visits), csv_uploads=files)
+
+    def output_of(*command: str) -> str:
+        assert main([*command, "--store", store.path]) == 0
+        return capsys.readouterr().out
+
+    assert "ok" in output_of("load-uploads", "--data", data)
+    assert "weekly_overtime" in output_of("publish", str(tmp_path / "reports"), "--exports", data)
+    assert "2025-03-17" in output_of("receipts")
+    output_of("upsert", "--data", data)
+    assert output_of("unused") == ""
+    assert "inserted" in output_of("retry", "--lenient")
+    output_of("compact", "carelogs")
+    output_of("archive")
+    assert f"{store.path}/carelogs/" in output_of("unused")
+    assert rows_of(store.read("carelogs"), "carelog_id") == [("v3",)]
+    assert rows_of(store.read("carelogs_archive"), "carelog_id", "status") == [("v1", 7)]
+    assert main(["read", "absent", "--store", store.path]) == 1
+
+
+def test_loading_and_reporting_on_a_database(spark, configure, tmp_path, capsys):
+    with trial_database(spark) as database:
+        configure({"spark.caretally.database.url": database.url})
+        assert main(["load-database", input_folder(tmp_path, caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV)]) == 0
+        assert main(["report", "reliability_issues", "--database"]) == 0
+    assert "Ann Lee" in capsys.readouterr().out
+
+
 def test_plans_can_be_listed_and_run(odd_folder, capsys):
     assert main(["plans"]) == 0
     assert "weekly_overtime" in capsys.readouterr().out

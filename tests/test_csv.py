@@ -36,6 +36,10 @@ def parse_plainly(content: str, table: Table) -> tuple[str, list[tuple]]:
     return "ok", [tuple(record.get(name) for name in table.columns) for record in records]
 
 
+def quoted_if_needed(value: str) -> str:
+    return '"' + value.replace('"', '""') + '"' if set(value) & set('",\r\n') else value
+
+
 def in_file_order(records) -> list[tuple]:
     return [tuple(row)[2:] for row in records.orderBy(*FILE_ORDER).collect()]
 
@@ -45,7 +49,8 @@ def in_file_order(records) -> list[tuple]:
 def test_uploads_of_arbitrary_text(spark, random):
     starts = ["", "a,b\n", "\N{BYTE ORDER MARK}b,c,a\r\n", '"a"\n']
     contents = [random.choice(starts) + "".join(random.choices(PIECES, k=random.randrange(14))) for _ in range(1500)]
-    parsed = parse_uploads(small_table(spark, [(nth, "pairs", text) for nth, text in enumerate(contents)], UPLOADS_SCHEMA))
+    files = [(nth, "pairs", text) for nth, text in enumerate(contents)]
+    parsed = parse_uploads(small_table(spark, files, UPLOADS_SCHEMA))
     expected = [parse_plainly(text, PAIRS) for text in contents]
     assert rows_of(file_verdicts(parsed), "file_id", "verdict", "records") == [
         (nth, verdict, len(records) if verdict == "ok" else None) for nth, (verdict, records) in enumerate(expected)
@@ -64,10 +69,11 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 @pytest.mark.parametrize("split_bytes", [61, 300, 1 << 20])
 def test_files_read_the_same_wherever_they_are_split(spark, configure, tmp_path, split_bytes):
     random, expected = Random(split_bytes), []
-    for name, header, line_end in [("1", ["b", "two\nlines", "a"], "\r\n"), ("2", ["a"], "\n"), ("3", ["a", "b"], "\r")]:
+    layouts = [("1", ["b", "two\nlines", "a"], "\r\n"), ("2", ["a"], "\n"), ("3", ["a", "b"], "\r")]
+    for name, header, line_end in layouts:
         rows = [["".join(random.choices(PIECES, k=random.randrange(6))) for _ in header] for _ in range(70)]
         rows[20][0] = "a long note\n" * 40
-        written = [[f'"{value.replace('"', '""')}"' if set(value) & set('",\r\n') else value for value in row] for row in [header, *rows]]
+        written = [map(quoted_if_needed, row) for row in [header, *rows]]
         content = "\N{BYTE ORDER MARK}\n" + line_end.join(",".join(row) for row in written) + f'{line_end}5" wide'
         (tmp_path / f"{name}.csv").write_bytes(content.encode())
         expected += parse_plainly(content, PAIRS)[1]
@@ -78,7 +84,8 @@ def test_files_read_the_same_wherever_they_are_split(spark, configure, tmp_path,
 
 def test_records_carry_the_line_on_which_they_begin(spark, tmp_path):
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b'a,b\n\n1,"x\ny"\n , \n2\n'))
-    assert rows_of(read_csv(spark, str(tmp_path / "in.csv.gz"), PAIRS), "line", "a", "b") == [(3, "1", "x\ny"), (6, "2", "")]
+    records = read_csv(spark, str(tmp_path / "in.csv.gz"), PAIRS)
+    assert rows_of(records, "line", "a", "b") == [(3, "1", "x\ny"), (6, "2", "")]
 
 
 @pytest.mark.parametrize("content", ["", "a,b\n", "\n,,\n"])

@@ -22,7 +22,9 @@ def database(spark):
 
 def test_values_survive_unchanged_and_known_keys_are_skipped(spark, database):
     staff = [
-        caregiver("c", last_name="\N{GRINNING FACE}" * 255, first_name="", birthday_date=date(1900, 1, 1), applicant=False),
+        caregiver(
+            "c", last_name="\N{GRINNING FACE}" * 255, first_name="", birthday_date=date(1900, 1, 1), applicant=False
+        ),
         caregiver("c ", locations_id=-1),
     ]
     moment = datetime(2025, 3, 9, 2, 30, 0, 123_000)
@@ -74,5 +76,6 @@ def test_the_postgresql_statements_work_on_an_engine_with_that_grammar():
         for table in TABLES:
             engine.execute(dialect.create_table(table))
         engine.execute(dialect.create_staging(CAREGIVERS, "staged"))
-        engine.execute("INSERT INTO staged (franchisor_id, agency_id, profile_id, caregiver_id) VALUES ('f', 'a', 'p', 'c')")
+        ids = "franchisor_id, agency_id, profile_id, caregiver_id"
+        engine.execute(f"INSERT INTO staged ({ids}) VALUES ('f', 'a', 'p', 'c')")
         assert [engine.execute(dialect.insert_new(CAREGIVERS, "staged")).fetchone() for _ in range(2)] == [(1,), (0,)]

@@ -53,7 +53,8 @@ def test_flags(spark):
 
 
 def test_integers(spark):
-    readable = {"3.9": 3, " 12abc": 12, "+5": 5, "-0": 0, "1e3": 1, "0x1A": 0, "0" * 30 + "7": 7, "-2147483648": -(2**31)}
+    readable = {"0": 0, "9": 9, "3.9": 3, " 12abc": 12, "+5": 5, "-0": 0, "1e3": 1, "0x1A": 0}
+    readable |= {"0" * 30 + "7": 7, "-2147483648": -(2**31)}
     unreadable = dict.fromkeys(["2147483648", "9" * 40, "None", " ", "", "- 1", ".5", "\N{FULLWIDTH DIGIT ONE}", None])
     assert applied(spark, parsing.parse_integer, readable | unreadable) == readable | unreadable
 

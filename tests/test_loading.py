@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -11,10 +12,12 @@ from caretally.loading import history, layout, strict, weekly_hours
 from caretally.loading.by_agency import load_agencies
 from caretally.loading.common import create_tables
 from caretally.loading.offers import prepare_offer
-from caretally.loading.tolerant import load_with_quarantine
+from caretally.loading.tolerant import load_with_quarantine, retry_quarantined
 from caretally.loading.uploads import load_uploads
 from caretally.loading.upsert import upsert_visits
+from caretally.operators.cleaning import LENIENT
 from caretally.operators.rows import small_table
+from caretally.quality.stored import store_integrity
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
 from caretally.sources.store import Store, Transaction
 from caretally.sources.tables import UPLOADS_SCHEMA, DataFolder
@@ -70,12 +73,17 @@ def test_each_export_loads_whole_or_not_at_all(store, inputs):
         *in_export(4, visit_record("v3", "old"), visit_record("v4", "c2")),
     ]
     receipts = strict.load_exports(store, inputs(caregivers, visits))
-    assert [receipt.outcome for receipt in receipts] == ["loaded"] * 2 + ["refused", "skipped"] * 3 + ["loaded", "refused"]
+    outcomes = ["loaded"] * 2 + ["refused", "skipped"] * 3 + ["loaded", "refused"]
+    assert [receipt.outcome for receipt in receipts] == outcomes
+    assert rows_of(strict.export_receipts(store.snapshot()), "export_date", "table_name", "outcome", "cause") == [
+        (EXPORTS[nth // 2], receipt.table_name, receipt.outcome, receipt.cause) for nth, receipt in enumerate(receipts)
+    ]
     for at, cause in {2: "too_long in gender", 4: "'c1'", 6: "'twin'", 9: "unknown caregiver, such as 'c2'"}.items():
         assert cause in receipts[at].cause
     assert (receipts[0].rows_read, receipts[0].rows_offered, receipts[0].rows_inserted) == (3, 2, 1)
     assert rows_of(store.read("caregivers"), "profile_id", "caregiver_id") == [("", ""), ("p-old", "old"), ("p1", "c1")]
     assert keys(store, CARELOGS) == ["v-old", "v1"]
+    assert store.unused_folders() == []
 
 
 def test_a_restart_finishes_the_series_without_retrying_settled_exports(spark, store, inputs):
@@ -152,10 +160,11 @@ def test_agencies_load_independently(store, inputs, writers):
 def test_bad_records_are_quarantined_once_with_their_raw_fields(store, inputs):
     records = inputs(
         [caregiver_record("p1", "c1"), caregiver_record("p2", "c1"), caregiver_record(" ", "c3")],
-        [visit_record("v1", "c1"), visit_record("v1", "c1"), visit_record("v2", "c3"), visit_record("v3", "c1", status="x")],
+        [*[visit_record("v1", "c1")] * 2, visit_record("v2", "c3"), visit_record("v3", "c1", status="x")],
     )
     first = rows_of(load_with_quarantine(store, records, EXPORT_ORDER), "table_name", "row_no", "fate")
-    assert [row[2] for row in first] == ["inserted", "id_clash", "blank_key", "inserted", "duplicate", "orphan", "invalid"]
+    fates = ["inserted", "id_clash", "blank_key", "inserted", "duplicate", "orphan", "invalid"]
+    assert [row[2] for row in first] == fates
     assert ("inserted",) not in rows_of(load_with_quarantine(store, records, EXPORT_ORDER), "fate")
     assert (keys(store, CAREGIVERS), keys(store, CARELOGS)) == (["p-old", "p1"], ["v-old", "v1"])
     assert rows_of(store.read("caregivers_quarantine"), "position", "reason") == [(2, "id_clash"), (3, "blank_key")]
@@ -165,6 +174,56 @@ def test_bad_records_are_quarantined_once_with_their_raw_fields(store, inputs):
     ]
 
 
+def test_quarantined_records_go_in_once_they_can(store, inputs):
+    assert retry_quarantined(store).isEmpty()
+    visits = [
+        visit_record("early", "c1"),
+        visit_record("month-first", "old", start_datetime="03/10/2025"),
+        visit_record("twice-wrong", "nobody", status="x"),
+        visit_record("v-old", "old", status="x"),
+    ]
+    load_with_quarantine(store, inputs(visits=visits), EXPORT_ORDER)
+    load_with_quarantine(store, inputs([caregiver_record("p1", "c1")]), EXPORT_ORDER)
+    record_ids = set(rows_of(store.read("carelogs_quarantine"), "record_id"))
+
+    fates = rows_of(retry_quarantined(store), "position", "fate")
+    assert fates == [(1, "inserted"), (2, "dropped"), (3, "invalid"), (4, "invalid")]
+    fates = rows_of(retry_quarantined(store, LENIENT), "position", "earlier_fate", "fate")
+    assert fates == [(2, "dropped", "inserted"), (3, "invalid", "orphan"), (4, "invalid", "already_stored")]
+    assert keys(store, CARELOGS) == ["early", "month-first", "v-old"]
+    assert rows_of(store.read("carelogs_quarantine"), "position", "reason", "status") == [(3, "orphan", "x")]
+    assert set(rows_of(store.read("carelogs_quarantine"), "record_id")) < record_ids
+
+
+def test_a_retry_accounts_for_every_quarantined_record_and_breaks_no_constraint(spark, store, odd_folder):
+    def size(*names: str) -> int:
+        return sum(store.read(name).count() for name in names)
+
+    tables, quarantines = ("caregivers", "carelogs"), ("caregivers_quarantine", "carelogs_quarantine")
+    load_with_quarantine(store, DataFolder(spark, odd_folder).exports, EXPORT_ORDER)
+    stored, held = size(*tables), size(*quarantines)
+    fates = Counter(fate for (fate,) in rows_of(retry_quarantined(store, LENIENT), "fate"))
+    assert fates.total() == held
+    assert size(*tables) == stored + fates["inserted"] > stored
+    assert size(*quarantines) == held - fates["inserted"] - fates["already_stored"] - fates["duplicate"]
+    assert store_integrity(store.read("carelogs"), store.read("caregivers")).where("violations > 0").isEmpty()
+
+
+def test_broken_constraints_of_stored_tables_are_counted(spark):
+    staff = [caregiver("c"), caregiver("c", profile_id="twin", gender="x" * 51), caregiver("d", agency_id=None)]
+    calls = [visit("v", "c"), visit("v", "C"), visit("w", None, end_datetime=None)]
+    found = store_integrity(frame(spark, CARELOGS.schema, calls), frame(spark, CAREGIVERS.schema, staff))
+    assert rows_of(found.where("violations > 0")) == [
+        ("caregivers", "length", "gender", 1),
+        ("caregivers", "not_null", "agency_id", 1),
+        ("caregivers", "unique", "caregiver_id", 2),
+        ("carelogs", "known", "caregiver_id", 1),
+        ("carelogs", "not_null", "caregiver_id", 1),
+        ("carelogs", "not_null", "end_datetime", 1),
+        ("carelogs", "unique", "carelog_id", 2),
+    ]
+
+
 def test_malformed_uploads_are_kept_whole_and_a_second_upload_adds_nothing(spark, store):
     good = "franchisor_id,agency_id,profile_id,caregiver_id\nf,a,p1,c1\nf,a,,c2\n"
     files = [(1, "caregivers", good), (2, "caregivers", good), (3, "carelogs", 'a\n"cut'), (4, "invoices", "")]
@@ -178,7 +237,7 @@ def test_malformed_uploads_are_kept_whole_and_a_second_upload_adds_nothing(spark
 
 
 def test_an_upsert_can_be_repeated_and_followed_by_a_plain_load(spark, store, inputs):
-    records = [visit_record("v-old", "old", status="1"), visit_record("v-old", "old", status="2"), visit_record("v-old", "?")]
+    records = [*[visit_record("v-old", "old", status=status) for status in "12"], visit_record("v-old", "?")]
     for _ in range(2):
         upsert_visits(store, exported(spark, CARELOGS, records))
         assert rows_of(store.read("carelogs"), "status", "clock_in_actual_datetime", "source_row_no") == [(2, None, 2)]

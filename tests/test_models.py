@@ -44,7 +44,8 @@ def test_estimated_lengths_beat_the_schedule(spark, folder, visits):
     assert sorted(found.carelog_id) == sorted(wanted.carelog_id)
     assert (found.estimated_minutes >= 0).all()
     known = found.dropna().merge(visits, on="carelog_id")
-    errors = [(guess - known.actual_minutes).abs().median() for guess in (known.estimated_minutes, known.scheduled / 6e7)]
+    guesses = known.estimated_minutes, known.scheduled / 6e7
+    errors = [(guess - known.actual_minutes).abs().median() for guess in guesses]
     assert errors[0] < 0.9 * errors[1]
 
 
@@ -109,7 +110,8 @@ def test_segments_are_compact_and_settled(spark, folder, visits):
 
 @pytest.mark.parametrize("hours", [[1], [1, 1], [1, 1, None]])
 def test_fewer_patterns_than_segments(spark, hours):
-    visits = frame(spark, CARELOGS.schema, [visit(f"v{nth}", f"c{nth}", hours=length) for nth, length in enumerate(hours)])
+    rows = [visit(f"v{nth}", f"c{nth}", hours=length) for nth, length in enumerate(hours)]
+    visits = frame(spark, CARELOGS.schema, rows)
     assert {row.segment for row in segments.caregiver_segments(visits).collect()} == set(range(len(set(hours))))
 
 
@@ -117,7 +119,8 @@ def test_overrun_coefficients_are_the_least_squares_fit(spark, folder, visits):
     minutes = (visits.micros - visits.scheduled) / 6e7
     used = visits[(visits.micros > 0) & (visits.scheduled > 0) & (minutes.abs() <= 120)]
     start = used.start_datetime.dt
-    terms = [np.ones(len(used)), used.scheduled / 3.6e9, start.weekday >= 5, ~start.hour.between(6, 22), used.split.eq(True)]
+    flags = [start.weekday >= 5, ~start.hour.between(6, 22), used.split.eq(True)]
+    terms = [np.ones(len(used)), used.scheduled / 3.6e9, *flags]
     expected = np.linalg.lstsq(np.column_stack(terms).astype(float), minutes[used.index])[0]
     found = models.overrun_drivers(spark, folder).toPandas()
     assert tuple(found.term) == overrun.TERMS and set(found.visits_used) == {len(used)}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretally.functions.exact import HOUR
 from caretally.operators import intervals
 from caretally.operators.graphs import connected_components, trace_roots
-from caretally.operators.percentiles import exact_percentiles
+from caretally.operators.percentiles import distribution, percentiles_per_group
 from caretally.operators.rows import small_table
 from caretally.operators.running import slice_groups, totals_before
 from caretally.operators.sampling import stratified_sample
@@ -43,21 +43,37 @@ def test_a_hot_group_is_sliced_even_if_all_its_rows_share_one_time(spark):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 60_000
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_exact_percentiles(spark, keys):
-    random = Random(2)
-    values = [0, 0, 1, -1, 7, 10**15, -(10**15), *[10**9 + nth for nth in range(30)]]
-    rows = [(size, random.choice(values)) for size in (*range(1, 23), 400) for _ in range(size)]
-    percents = [0, 10, 50, 90, 100]
-    found = exact_percentiles(small_table(spark, rows, "key int, value bigint"), keys, "value", percents).collect()
-    assert len(found) == (23 if keys else 1)
-    for group in found:
-        ordered = sorted(value for key, value in rows if not keys or key == group.key)
-        for percent in percents:
-            position = Fraction(percent, 100) * (len(ordered) - 1)
-            low, high = ordered[math.floor(position)], ordered[math.ceil(position)]
-            assert (group[f"p{percent}_floor"], group[f"p{percent}_ceiling"]) == (low, high)
-            assert group[f"p{percent}"] == pytest.approx(float(low + (high - low) * (position % 1)), rel=1e-14)
+class TestPercentiles:
+    percents = (0, 10, 50, 90, 100)
+    values = (0, 0, 1, -1, 7, 10**15, -(10**15), *range(10**9, 10**9 + 30))
+
+    @staticmethod
+    def by_sorting(values: list[int], percent: int) -> tuple[int, int, float]:
+        position = Fraction(percent, 100) * (len(values) - 1)
+        low, high = (sorted(values)[rank] for rank in (math.floor(position), math.ceil(position)))
+        return low, high, float(low + (high - low) * (position % 1))
+
+    def test_per_group(self, spark):
+        random = Random(2)
+        groups = {size: random.choices(self.values, k=size) for size in (*range(1, 23), 400)}
+        groups[0] = [10**9 + random.randrange(10**5) for _ in range(8_000)]
+        rows = small_table(spark, [(key, value) for key in groups for value in groups[key]], "key int, value bigint")
+        found = percentiles_per_group(rows, ["key"], "value", self.percents).collect()
+        assert len(found) == len(groups)
+        for group in found:
+            for percent in self.percents:
+                low, high, between = self.by_sorting(groups[group.key], percent)
+                assert (group[f"p{percent}_floor"], group[f"p{percent}_ceiling"]) == (low, high)
+                assert group[f"p{percent}"] == pytest.approx(between, rel=1e-14)
+
+    @pytest.mark.parametrize("size", [1, 2, 11, 653])
+    def test_of_a_whole_column(self, spark, size):
+        ever_closer = [10**18 + 3**power for power in range(33)]
+        values = Random(size).choices([*self.values, *ever_closer], k=size)
+        found = distribution(small_table(spark, list(zip(values)), "value bigint"), "value", self.percents)
+        assert (found.count, found.total) == (size, sum(values))
+        for percent in self.percents:
+            assert (found.floors[percent], found.ceilings[percent]) == self.by_sorting(values, percent)[:2]
 
 
 class TestIntervals:
@@ -122,7 +138,8 @@ def test_connected_components(spark):
     for a, b in links:
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
-    found = connected_components(small_table(spark, links, "a int, b int")).groupBy("component").agg(F.collect_list("node"))
+    labels = connected_components(small_table(spark, links, "a int, b int"))
+    found = labels.groupBy("component").agg(F.collect_list("node"))
     expected = {tuple(sorted(group)) for group in groups.values() if len(group) > 1}
     assert sorted(tuple(sorted(nodes)) for _, nodes in found.collect()) == sorted(expected)
 
@@ -165,9 +182,11 @@ def test_similar_pairs(spark, max_edits, crowded_above):
 
 def test_a_sample_has_exact_sizes_and_ignores_row_order(spark):
     sizes = {"hot": 30_000, "": 1, "fifty": 50, "fifty-one": 51}
-    table = small_table(spark, [(key, f"{key}{nth}") for key, size in sizes.items() for nth in range(size)], "key string, id string")
+    rows = [(key, f"{key}{nth}") for key, size in sizes.items() for nth in range(size)]
+    table = small_table(spark, rows, "key string, id string")
     sample = rows_of(stratified_sample(table, ["key"], "id", 50))
-    assert Counter((key, size) for key, _, size in set(sample)) == {item: math.ceil(item[1] / 50) for item in sizes.items()}
+    quotas = {(key, size): math.ceil(size / 50) for key, size in sizes.items()}
+    assert Counter((key, size) for key, _, size in set(sample)) == quotas
     assert rows_of(stratified_sample(table.orderBy(F.desc("id")).repartition(5), ["key"], "id", 50)) == sample
     assert rows_of(stratified_sample(table, ["key"], "id", 50, seed=1)) != sample
     in_first_half = sum(int(row_id[3:]) < 15_000 for key, row_id, _ in sample if key == "hot")

@@ -1,15 +1,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretally.loading import layout
 from caretally.operators.rows import small_table
 from caretally.sources import store as store_module
-from caretally.sources.store import DELETED, Store, WriteConflict
-from caretally.workspace import materialize, shared_folder
+from caretally.sources.store import DELETED, MissingTable, Store, WriteConflict
 from tests.support import rows_of
 
 SCHEMA = "key string, value int"
@@ -21,6 +21,10 @@ def pairs(spark, store):
     return lambda *rows: small_table(spark, rows, SCHEMA)
 
 
+def opened_files(rows: DataFrame) -> set[tuple]:
+    return set(rows_of(rows.select(F.input_file_name().alias("file"))))
+
+
 def test_writes_are_invisible_until_the_commit_and_snapshots_never_change(spark, store, pairs):
     before, transaction = store.snapshot(), store.begin()
     transaction.append("pairs", pairs(("a", 1)))
@@ -43,6 +47,24 @@ def test_only_writers_of_the_same_table_conflict(store, pairs):
     assert store.read("other").isEmpty()
 
 
+def test_a_failed_transaction_removes_its_own_files_and_nothing_else(store, pairs):
+    def fail_after_writing(transaction):
+        transaction.replace("pairs", pairs(("b", 2)))
+        transaction.read("absent")
+
+    committed = store.begin()
+    committed.append("pairs", pairs(("a", 1)))
+    first = committed.commit()
+    committed.abandon()
+    with pytest.raises(MissingTable, match="no table absent; it has: pairs"):
+        store.transact(fail_after_writing)
+    assert store.unused_folders() == []
+
+    layout.compact(store, "pairs")
+    assert store.unused_folders() == first.tables["pairs"].folders
+    assert rows_of(first.read("pairs")) == rows_of(store.read("pairs")) == [("a", 1)]
+
+
 def test_racing_commits_are_all_kept(spark, store):
     def mark_often(writer: int) -> None:
         own = Store(spark, store.path)
@@ -79,24 +101,15 @@ def test_partitions_keep_their_exact_values_and_are_replaced_alone(spark, store)
     transaction = store.begin()
     transaction.create("parts", SCHEMA, partition_by="key")
     transaction.append("parts", small_table(spark, [(key, 1) for key in keys], SCHEMA))
-    files = set(transaction.commit().read("parts").inputFiles())
+    files = opened_files(transaction.commit().read("parts"))
 
+    store.transact(lambda swap: swap.replace_partition("parts", "", small_table(spark, [("", 9)], SCHEMA)))
     store.transact(lambda swap: swap.replace_partition("parts", "", small_table(spark, [("", 2)], SCHEMA)))
+    assert rows_of(store.snapshot().read_partition("parts", "")) == [("", 2)]
     store.transact(lambda swap: swap.replace_partition("parts", "7", small_table(spark, [], SCHEMA)))
     assert dict(rows_of(store.read("parts"))) == {key: 1 for key in keys if key != "7"} | {"": 2}
-    assert len(files & set(store.read("parts").inputFiles())) == len(keys) - 2
+    assert len(files & opened_files(store.read("parts"))) == len(keys) - 2
     one = store.snapshot().read_partition("parts", "007")
     assert (rows_of(one), len(one.inputFiles())) == ([("007", 1)], 1)
     with pytest.raises(ValueError, match="do not belong"):
         store.begin().replace_partition("parts", "a", small_table(spark, [("A", 3)], SCHEMA))
-
-
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark) in path for path in materialize(spark.range(3), "numbers").inputFiles())
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)) == "hdfs:///x"
-    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

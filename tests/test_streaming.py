@@ -13,7 +13,17 @@ from caretally.sources.store import Transaction
 from caretally.sources.tables import DataFolder
 from caretally.streaming import loads, monitors
 from caretally.streaming.inbox import catch_up, read_inbox
-from tests.support import EXPORTS, MONDAY, caregiver, caregiver_record, frame, rows_of, visit, visit_record, write_folder
+from tests.support import (
+    EXPORTS,
+    MONDAY,
+    caregiver,
+    caregiver_record,
+    frame,
+    rows_of,
+    visit,
+    visit_record,
+    write_folder,
+)
 
 
 class Inbox:
@@ -65,7 +75,8 @@ def at(nth_export: int, row_no: int, record: dict) -> dict:
 
 def test_a_repeated_batch_raises_no_alert_twice(spark, store, visits, crash_after_commit):
     staff = frame(spark, CAREGIVERS.schema, [caregiver("c")])
-    crash_after_commit(monitors.raise_reliability_alerts(visits.deliver(visit("v1", "c", hours=None, status=0)), staff, store))
+    cancelled = visit("v1", "c", hours=None, status=0)
+    crash_after_commit(monitors.raise_reliability_alerts(visits.deliver(cancelled), staff, store))
     catch_up(monitors.raise_reliability_alerts(visits.deliver(visit("v2", "c", hours=None)), staff, store))
     alerts = rows_of(store.read(monitors.RELIABILITY_ALERTS), "carelog_id", "issue")
     assert alerts == [("v1", "cancelled"), ("v1", "missed"), ("v2", "missed")]
@@ -83,14 +94,17 @@ def test_a_late_visit_joins_two_stretches(store, visits):
     def hour(nth):
         return MONDAY + timedelta(hours=nth)
 
-    catch_up(monitors.track_work_stretches(visits.deliver(*[visit(f"v{nth}", "c", hour(nth)) for nth in (0, 9, 99)]), store))
+    apart = [visit(f"v{nth}", "c", hour(nth)) for nth in (0, 9, 99)]
+    catch_up(monitors.track_work_stretches(visits.deliver(*apart), store))
     assert store.read(monitors.WORK_STRETCHES).count() == 3
-    catch_up(monitors.track_work_stretches(visits.deliver(visit("between", "c", hour(4)), visit("before", "c", hour(-2))), store))
+    late = [visit("between", "c", hour(4)), visit("before", "c", hour(-2))]
+    catch_up(monitors.track_work_stretches(visits.deliver(*late), store))
     assert rows_of(store.read(monitors.WORK_STRETCHES)) == [("c", hour(-2), hour(10), 4), ("c", hour(99), hour(100), 1)]
 
 
 def test_an_older_record_that_arrives_later_leaves_the_roster_alone(store, caregiver_records):
-    for export, row_no, status, winner in [(1, 5, "first", "first"), (0, 9, "older", "first"), (1, 6, "newer", "newer")]:
+    arrivals = [(1, 5, "first", "first"), (0, 9, "older", "first"), (1, 6, "newer", "newer")]
+    for export, row_no, status, winner in arrivals:
         record = at(export, row_no, caregiver_record("p", "c", status=status))
         catch_up(loads.track_roster(caregiver_records.deliver(record), store))
         assert rows_of(store.read(loads.ROSTER), "status") == [(winner,)]
@@ -115,6 +129,6 @@ def test_held_visits_wait_across_restarts(spark, store, visit_records, caregiver
     held = [at(0, nth, visit_record(name, name)) for nth, name in enumerate(["in-time", "lagging", "too-late"])]
     assert outcomes(held, []) == [("waiting", None)] * 3
     released = ("released", EXPORTS[1])
-    assert outcomes([], [at(1, 1, caregiver_record("p", "in-time"))]) == [released, ("expired", None), ("expired", None)]
+    assert outcomes([], [at(1, 1, caregiver_record("p", "in-time"))]) == [released, *[("expired", None)] * 2]
     rest = [at(1, 2, caregiver_record("q", "lagging")), at(2, 3, caregiver_record("r", "too-late"))]
     assert outcomes([], rest) == [released, released, ("expired", None)]
