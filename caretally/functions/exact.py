@@ -22,8 +22,9 @@ def epoch_micros(timestamp: str) -> Column:
     """A zoneless timestamp column as microseconds since 1970, whatever the session's time zone.
 
     A cast would apply that zone. `to_timestamp_ltz` with a format, which it ignores here, applies none.
+    Arithmetic on these numbers is several times faster than Spark's calendar functions.
     """
-    return F.unix_micros(F.to_timestamp_ltz(timestamp, F.lit("yyyy")))
+    return F.expr(f"unix_micros(to_timestamp_ltz(`{timestamp}`, 'yyyy'))")
 
 
 def elapsed(start: str, end: str) -> Column:
@@ -31,9 +32,14 @@ def elapsed(start: str, end: str) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
-def interval(micros: int) -> Column:
-    """A length of time as an interval that can be added to a timestamp."""
-    return F.expr(f"INTERVAL {int(micros)} MICROSECONDS")
+def day_of(micros: Column) -> Column:
+    """The date on which `epoch_micros` fall."""
+    return F.date_from_unix_date(floor_quotient(micros, DAY).cast("int"))
+
+
+def hour_of(micros: Column) -> Column:
+    """The hour of the day in which `epoch_micros` fall."""
+    return whole_quotient(F.pmod(micros, F.lit(DAY)), HOUR)
 
 
 def exact_sum(micros: str) -> Column:
@@ -59,6 +65,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def floor_quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division that rounds down, also below zero."""
+    return whole_quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
+
+
 def rounded_ratio(numerator: Column, denominator: Column | int = 1, unit: int = 1) -> Column:
     """`numerator / (denominator * unit)` to two decimals, halves away from zero; null over zero.
 

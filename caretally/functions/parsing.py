@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.exact import MINUTE, interval
 from caretally.functions.text import WHITE_SPACE, is_white_space
 
 # Only the shape; the cast that follows knows which dates and times exist.
@@ -67,7 +66,7 @@ def parse_timestamp(text: Column, source_zone: str = "UTC") -> Column:
     wall_clock = written.try_cast("timestamp_ntz")
 
     offset_minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.when(sign == "-", -offset_minutes).otherwise(offset_minutes) * interval(MINUTE)
+    offset = F.when(sign == "-", -offset_minutes).otherwise(offset_minutes) * F.expr("INTERVAL 1 MINUTE")
     utc = F.when(has_offset, wall_clock - offset)
     if source_zone != "UTC":
         is_local = (length > _DATE_LENGTH) & ~text.endswith("Z")

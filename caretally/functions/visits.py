@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.exact import HOUR, MINUTE, elapsed, interval
+from caretally.functions.exact import HOUR, MINUTE, day_of, elapsed, epoch_micros, hour_of
 from caretally.functions.text import has_content
 
 START = "start_datetime"
@@ -41,7 +41,7 @@ def is_missed() -> Column:
 
 def is_late(grace_minutes: float = GRACE_MINUTES) -> Column:
     """Clock-in came after the grace period; null for a missed visit."""
-    return F.col(CLOCK_IN) > F.col(START) + interval(round(grace_minutes * MINUTE))
+    return arrival_delay() > round(grace_minutes * MINUTE)
 
 
 def is_cancelled() -> Column:
@@ -91,7 +91,7 @@ def overtime(worked: Column, full_week_hours: float = FULL_WEEK_HOURS) -> Column
 
 
 def visit_day() -> Column:
-    return F.col(START).cast("date")
+    return day_of(epoch_micros(START))
 
 
 def visit_week() -> Column:
@@ -118,7 +118,7 @@ def starts_before(day: date) -> Column:
 
 def day_period() -> Column:
     """The part of the day in which the visit was scheduled to start."""
-    hour = F.hour(START)
+    hour = hour_of(epoch_micros(START))
     periods = [F.when(hour.between(first, last), name) for name, (first, last) in DAY_PERIODS.items()]
     return F.coalesce(*periods, F.lit(NIGHT_PERIOD))
 

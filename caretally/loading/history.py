@@ -12,7 +12,7 @@ from caretally.operators.cleaning import STANDARD, CleaningRules, clean
 from caretally.operators.keys import first_per_key
 from caretally.schema import CAREGIVERS
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import materialize
+from caretally.workspace import materialize, scratch_scope
 
 HISTORY = "caregiver_history"
 TRACKED = ("agency_id", "status", "applicant_status")
@@ -21,6 +21,7 @@ _SCHEMA = "profile_id string, valid_from date, valid_to date, " + ", ".join(f"{n
 _MERGED_EXPORTS = f"{HISTORY}/exports"
 
 
+@scratch_scope()
 def record_history(store: Store, records: DataFrame, rules: CleaningRules = STANDARD) -> None:
     """Merge caregiver exports into the table `caregiver_history`, oldest first.
 

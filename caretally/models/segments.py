@@ -17,6 +17,7 @@ FEATURES = ("missed_share", "late_share", "documented_share", "mean_hours")
 def working_patterns(visits: DataFrame) -> DataFrame:
     """Per caregiver: the shares of missed, late and documented visits, and the mean hours of valid ones."""
     visit_count = F.count("*")
+    mean_duration = F.try_divide(exact_sum("duration").cast("double"), F.count("duration"))
     return (
         visits.withColumn("duration", F.when(visit.is_valid(), visit.duration()))
         .groupBy("caregiver_id")
@@ -24,7 +25,7 @@ def working_patterns(visits: DataFrame) -> DataFrame:
             (F.count_if(visit.is_missed()) / visit_count).alias("missed_share"),
             (F.count_if(visit.is_late()) / visit_count).alias("late_share"),
             (F.count_if(visit.is_documented()) / visit_count).alias("documented_share"),
-            F.zeroifnull(F.try_divide(in_hours(exact_sum("duration")), F.count("duration"))).alias("mean_hours"),
+            in_hours(F.zeroifnull(mean_duration)).alias("mean_hours"),
         )
     )
 

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.exact import epoch_micros, interval, whole_quotient
+from caretally.functions.exact import day_of, epoch_micros, floor_quotient
 from caretally.operators.running import SLICE_ROWS, totals_before
 
-_LAST_DAY = "CAST(ends - INTERVAL 1 MICROSECOND AS DATE)"
-
 
 def overlap_counts(spans: DataFrame, keys: Sequence[str], span_id: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """For each span, the number of others in its group that it `overlaps`. Touching is not overlapping.
@@ -37,18 +35,18 @@ def without_overlap(spans: DataFrame, keys: Sequence[str], span_id: str, slice_r
 
 def split_by_week(spans: DataFrame) -> DataFrame:
     """Cut spans at every Monday midnight, and add each piece's `week_start`."""
-    weeks = F.expr(f"sequence(0, datediff({_LAST_DAY}, first_week) DIV 7)")
+    mondays = F.sequence(F.lit(0), F.datediff(_last_day(), "first_week"), F.lit(7))
     return (
-        spans.withColumn("first_week", F.trunc(F.col("begins").cast("date"), "week"))
-        .withColumn("nth", F.explode(weeks))
-        .withColumn("week_start", F.date_add("first_week", (F.col("nth") * 7).cast("int")))
+        spans.withColumn("first_week", F.trunc(_first_day(), "week"))
+        .withColumn("days_on", F.explode(mondays))
+        .withColumn("week_start", F.date_add("first_week", "days_on"))
         .withColumns(
             {
                 "begins": F.greatest("begins", F.col("week_start").cast("timestamp_ntz")),
                 "ends": F.least("ends", F.date_add("week_start", 7).cast("timestamp_ntz")),
             }
         )
-        .drop("first_week", "nth")
+        .drop("first_week", "days_on")
     )
 
 
@@ -57,7 +55,7 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], span_id: str, slice_rows:
     # A step of nothing at each midnight inside a span gives every day a reading, even a quiet one.
     # Spans are first reduced to the furthest day reached from each day, so long ones expand only once.
     midnights = (
-        spans.select(*keys, F.col("begins").cast("date").alias("first_day"), F.expr(_LAST_DAY).alias("last_day"))
+        spans.select(*keys, _first_day().alias("first_day"), _last_day().alias("last_day"))
         .where(F.col("first_day") < F.col("last_day"))
         .groupBy(*keys, "first_day")
         .agg(F.datediff(F.max("last_day"), "first_day").alias("nights"))
@@ -83,17 +81,24 @@ def sessions(spans: DataFrame, keys: Sequence[str], gap: int, weight: str) -> Da
     """
     # Spans that begin within one gap-wide cell of the time line always share a session. Merging them
     # first leaves the window a few rows per day, however many spans a group has.
-    offset = epoch_micros("begins")
-    cell = whole_quotient(offset - F.pmod(offset, F.lit(gap)), gap)
+    cell = floor_quotient(epoch_micros("begins"), gap)
     merged = [F.min("begins").alias("begins"), F.max("ends").alias("ends"), F.sum(weight).alias(weight)]
     in_order = Window.partitionBy(*keys).orderBy("begins")
-    latest_end = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    latest_end = F.max(epoch_micros("ends")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.groupBy(*keys, cell.alias("cell"))
         .agg(*merged)
-        .withColumn("follows_gap", F.col("begins") >= latest_end + interval(gap))
+        .withColumn("follows_gap", epoch_micros("begins") >= latest_end + gap)
         .withColumn("session", F.count_if("follows_gap").over(in_order))
         .groupBy(*keys, "session")
         .agg(*merged)
         .drop("session")
     )
+
+
+def _first_day() -> Column:
+    return day_of(epoch_micros("begins"))
+
+
+def _last_day() -> Column:
+    return day_of(epoch_micros("ends") - 1)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.session import shuffle_partitions
+
 SLICE_ROWS = 1_000
 """The mean size of a slice, until the number of cuts reaches its bound."""
 
@@ -66,8 +68,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sli
     The cuts are rows picked by hash, so a group is cut in proportion to its size however its values
     are spread, and a retried task picks the same ones. They decide where work runs, never the result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = min(partitions * CUTS_PER_PARTITION - 1, MAX_CUTS)
+    max_cuts = min(shuffle_partitions(rows.sparkSession) * CUTS_PER_PARTITION - 1, MAX_CUTS)
     placed = rows.withColumn("_position", F.struct(*order))
     # Each drawn row competes for one of `max_cuts` places, which bounds what is broadcast.
     cuts = (

@@ -8,34 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.exact import whole_quotient
+from caretally.operators.running import totals_before
 from caretally.workspace import materialize
 
-BUCKET_BITS = 12
+BUCKET_BITS = 6
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int = 0) -> DataFrame:
     """Draw n / `one_in` rows, rounded up, from each stratum of n, and add that n as `stratum_rows`.
 
     The rows whose unique `row_id` hashes lowest are drawn, so neither row order nor partitioning
-    matters. Counting hashes in 4,096 buckets shows which buckets reach the quota; only their rows are
-    shuffled, and each bucket is ranked by itself.
+    matters. Counting hashes in 64 buckets shows which buckets it takes to fill the quota, and only
+    their rows are ranked.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), row_id)).withColumn(
-        "_bucket", F.shiftright("_draw", 64 - BUCKET_BITS)
-    )
-    place, stratum = [*strata, "_bucket"], Window.partitionBy(*strata)
-    in_earlier_buckets = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    open_buckets = (
-        drawn.groupBy(*place)
+    draw = F.xxhash64(F.lit(seed), row_id)
+    drawn = rows.withColumns({"_draw": draw, "_bucket": F.shiftright(draw, 64 - BUCKET_BITS), "_rows": F.lit(1)})
+    stratum = Window.partitionBy(*strata)
+    quota = whole_quotient(F.col("stratum_rows") + one_in - 1, one_in)
+    last_buckets = (
+        drawn.groupBy(*strata, "_bucket")
         .count()
         .withColumn("stratum_rows", F.sum("count").over(stratum))
-        .withColumn("_room", whole_quotient(F.col("stratum_rows") + one_in - 1, one_in) - in_earlier_buckets)
-        .where(F.col("_room") > 0)
-        .drop("count")
-    )
-    return (
-        drawn.join(materialize(open_buckets, "sample-buckets"), place)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*place).orderBy("_draw", row_id)))
-        .where(F.col("_rank") <= F.col("_room"))
-        .select(*rows.columns, "stratum_rows")
+        .withColumn("_reached", F.sum("count").over(stratum.orderBy("_bucket")))
+        .where(F.col("_reached") >= quota)
+        .groupBy(*strata, "stratum_rows")
+        .agg(F.min("_bucket").alias("_last_bucket"))
     )
+    candidates = drawn.join(materialize(last_buckets, "sample-buckets"), list(strata)).where("_bucket <= _last_bucket")
+    ranked = totals_before(materialize(candidates, "sample-candidates"), strata, ["_draw", row_id], sums=["_rows"])
+    return ranked.where(F.col("_rows_before") < quota).select(*rows.columns, "stratum_rows")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.keys import touched_by
+from caretally.session import shuffle_partitions
 from caretally.workspace import materialize
 
 CROWDED_ABOVE = 256
@@ -107,8 +108,7 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _shortened_forms(texts: DataFrame, max_edits: int) -> DataFrame:
     # Each text is about to become a hundred rows or more, so they are spread over all tasks first.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = texts.repartition(partitions, "text_id").withColumn("start", F.lit(1))
+    forms = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id").withColumn("start", F.lit(1))
     for _ in range(max_edits):
         # Deleting left to right, and only the first of equal neighbours, avoids most repeats.
         # The place after the end deletes nothing.

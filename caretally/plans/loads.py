@@ -17,7 +17,7 @@ from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.database import configured_or_trial_database
 from caretally.sources.store import Store
 from caretally.sources.tables import DataFolder
-from caretally.workspace import concurrently, materialize
+from caretally.workspace import concurrently, materialize, scratch_scope
 
 
 def load_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,7 @@ def load_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CARELOGS.name)
 
 
+@scratch_scope()
 def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each export and table in the standard load, with the cause of every refusal."""
     data = DataFolder(spark, data_dir)
@@ -44,6 +45,7 @@ def export_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.export_receipts(store.snapshot())
 
 
+@scratch_scope()
 def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts for loading the earliest export into an empty store, and for loading it again."""
     data = DataFolder(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
-from caretally.functions.exact import HOUR, interval
+from caretally.functions.exact import HOUR, elapsed
 from caretally.functions.text import is_too_long
 from caretally.operators.integrity import caregiver_claims, is_offending_claim
 from caretally.operators.intervals import overlap_counts
@@ -58,7 +58,7 @@ def visit_time_audit(visits: DataFrame, left_running_hours: int = 12) -> DataFra
         "no_clock_in": clock_in.isNull() & clock_out.isNotNull(),
         "duration_not_positive": clock_out <= clock_in,
         "clock_in_after_end": clock_in > end,
-        "clock_left_running": clock_out > end + interval(left_running_hours * HOUR),
+        "clock_left_running": elapsed(visit.END, visit.CLOCK_OUT) > left_running_hours * HOUR,
     }
     return one_row_per_label(visits, "finding", findings).select("carelog_id", "finding", "caregiver_id", "agency_id")
 

@@ -13,6 +13,7 @@ from caretally.functions.exact import in_minutes
 from caretally.operators.sampling import stratified_sample
 from caretally.reports.common import valid_visits
 from caretally.reports.durations import duration_category
+from caretally.session import shuffle_partitions
 from caretally.workspace import materialize
 
 HLL_PRECISION = 14
@@ -27,7 +28,7 @@ def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) ->
     percents = (10, 50, 90)
     percentiles = F.percentile_approx("duration", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (
-        valid_visits(visits)
+        _in_one_wave(valid_visits(visits))
         .rollup("agency_id")
         .agg(
             F.when(F.grouping("agency_id") == 0, "agency").otherwise("all").alias("level"),
@@ -47,7 +48,7 @@ def approx_duration_outliers(visits: DataFrame, low: int = 10, high: int = 90, r
     """Valid visits outside estimated `low` and `high` percentiles, which one pass of a sketch provides."""
     valid = valid_visits(visits)
     estimates = F.percentile_approx("duration", [low / 100, high / 100], math.ceil(1 / rank_error))
-    shortest, longest = valid.agg(estimates).first()[0] or (None, None)
+    shortest, longest = _in_one_wave(valid).agg(estimates).first()[0] or (None, None)
     return valid.where(~F.col("duration").between(shortest, longest)).select(
         "carelog_id",
         "caregiver_id",
@@ -115,3 +116,9 @@ def audit_sample(visits: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     completed = visits.where(visit.is_completed()).select("carelog_id", "agency_id", "caregiver_id", visit.START)
     sample = stratified_sample(completed, ["agency_id"], "carelog_id", one_in, seed)
     return sample.withColumnRenamed("stratum_rows", "agency_visits")
+
+
+def _in_one_wave(rows: DataFrame) -> DataFrame:
+    """One partition per core. A single task merges all their sketches, so these must not grow with the table."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they decide how well skew and long-running streams are handled.
+# No result depends on these; they decide how well skew, long-running streams and series of loads are handled.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +17,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,3 +26,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or join a session. Leave `master` out under spark-submit, which names the cluster."""
     builder = SparkSession.builder.appName("caretally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over, which is a measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

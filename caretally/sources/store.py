@@ -107,14 +107,18 @@ class Store:
         self.spark = spark
         self.path = Location(spark, path).qualified()
         self._versions = Location(spark, f"{self.path}/_versions")
-        self._latest: Snapshot | None = None
+        self._latest = Snapshot(spark)
 
     def snapshot(self) -> Snapshot:
         """The current version. It stays readable, and the same, whatever is committed later."""
-        known = self._latest or self._load(max(map(int, filter(str.isdigit, self._versions.children())), default=0))
-        version = known.version
-        while self._manifest(version + 1).exists():
-            version += 1
+        # Versions have no gaps, so growing steps find the last one without listing them all.
+        known = self._latest
+        version, step = known.version, 1
+        while step:
+            if self._manifest(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         self._latest = latest = known if version == known.version else self._load(version)
         return latest
 
@@ -164,8 +168,6 @@ class Store:
         return self._versions / f"{version:010d}/manifest.json"
 
     def _load(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot(self.spark)
         manifest = json.loads(self._manifest(version).read_text())
         tables = {name: TableState(**table) for name, table in manifest["tables"].items()}
         return Snapshot(self.spark, version, tables, manifest["marks"])

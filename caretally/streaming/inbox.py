@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from caretally.sources.files import Location
-from caretally.workspace import concurrently, scratch_folder
+from caretally.workspace import concurrently, scratch_folder, scratch_scope
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -25,6 +25,7 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@scratch_scope()
 def replay(tables: Sequence[DataFrame], delivery: Column, job: Callable[..., DataStreamWriter], runs: int = 2) -> None:
     """Backfill a streaming job by sending every row of stored tables through inboxes, unchanged.
 

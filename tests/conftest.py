@@ -31,7 +31,7 @@ def spark(event_log: Path) -> SparkSession:
         "spark.driver.memory": "6g",
         # Tests run thousands of short jobs, for which the JVM's quick compiler is the better one.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_log),

@@ -39,6 +39,16 @@ def test_elapsed_time_is_exact_and_ignores_clock_changes(spark, pairs):
     ]
 
 
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(st.datetimes(), min_size=1, max_size=200))
+@example([datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.min, datetime.max])
+def test_days_and_hours_agree_with_the_calendar(spark, moments):
+    micros = exact.epoch_micros("moment")
+    rows = small_table(spark, list(zip(moments)), "moment timestamp_ntz")
+    found = rows.select(exact.day_of(micros), exact.hour_of(micros)).collect()
+    assert found == [(moment.date(), moment.hour) for moment in moments]
+
+
 def test_sums_of_microseconds_may_exceed_64_bits(spark):
     values = [2**62 + 1] * 9 + [-1_500_001, None]
     rows = small_table(spark, [(value,) for value in values], "micros bigint")

@@ -1,7 +1,7 @@
 """No plan may send a hot key's rows to one task, even if nothing is small enough to broadcast.
 
-The thresholds of adaptive execution are scaled down with the tables. What each task read comes from
-Spark's event log.
+The byte sizes by which Spark packs files and adapts its plans are scaled down with the tables. What
+each task read comes from Spark's event log.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ PLANS = plans.catalog()
 LARGE_CLUSTER = {
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.openCostInBytes": "8k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
