@@ -20,6 +20,8 @@ GRACE_MINUTES = 30
 FULL_WEEK_HOURS = 40
 CANCELLED_STATUSES = (0, -1)
 
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 # The parts of a day, by the first and last hour in which a visit may be scheduled to start.
 DAY_PERIODS = {"Morning (6-11)": (6, 11), "Afternoon (12-17)": (12, 17), "Evening (18-22)": (18, 22)}
 NIGHT_PERIOD = "Night/Early (23-5)"
@@ -103,6 +105,10 @@ def visit_month() -> Column:
     return F.trunc(visit_day(), "month")
 
 
+def day_name() -> Column:
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(visit_day()))
+
+
 def is_weekend() -> Column:
     return F.weekday(visit_day()) >= 5
 

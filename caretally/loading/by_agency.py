@@ -15,50 +15,51 @@ from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
 from caretally.operators.keys import absent_from, first_per_key
 from caretally.operators.rows import union_all
-from caretally.schema import CAREGIVERS, TABLES, Table
+from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.store import Store, Transaction
 from caretally.workspace import concurrently, materialize
 
+_LOAD = ["export_date", "agency_id"]
+
 
 @dataclass(frozen=True)
 class _Checked:
+    """One writer's loads of a table, written but not committed."""
+
     transaction: Transaction
     inserted: DataFrame
     receipts: DataFrame
 
 
 def load_agencies(
-    store: Store,
-    inputs: Mapping[Table, DataFrame],
-    order: Sequence[str],
-    writers: int = 2,
-    rules: CleaningRules = STANDARD,
+    store: Store, exports: Mapping[Table, DataFrame], writers: int = 2, rules: CleaningRules = STANDARD
 ) -> DataFrame:
-    """Load each agency's records as its own all-or-nothing load, and return a receipt per agency and table.
+    """Load each agency's part of each export all or nothing, and return a receipt per such load and table.
 
-    The agencies are dealt to `writers`, which check and write side by side; each handles all of its
-    agencies in the same Spark jobs. A writer commits only if no other, in this application or any
-    other, took one of its keys meanwhile, and otherwise checks again. Where two agencies send the same
-    key it is stored once, and where they claim one caregiver_id for different profiles one is refused.
+    The agencies are dealt to `writers`, which check and write side by side, caregivers before visits.
+    Each handles all of its loads in the same Spark jobs. It commits only if no other writer, in this
+    application or any other, took one of its keys meanwhile, and otherwise checks again. Where two
+    loads bring the same key it is stored once, and where they claim one caregiver_id for different
+    profiles at least one is refused.
     """
     create_tables(store)
 
     def offer(table: Table) -> DataFrame:
-        return reduce_to_keys(inputs[table], table, order, ["agency_id"], rules)
+        return reduce_to_keys(exports[table], table, EXPORT_ORDER, _LOAD, rules)
 
     dealt_to = F.pmod(F.xxhash64("agency_id"), F.lit(writers))
     receipts: dict[Table, DataFrame] = {}
     for table, keyed in zip(TABLES, concurrently(store.spark, offer, TABLES)):
         shares = [keyed.where(dealt_to == writer) for writer in range(writers)]
-        receipts[table] = _load_side_by_side(store, table, shares, order, receipts.get(table.parent))
+        receipts[table] = _load_side_by_side(store, table, shares, receipts.get(table.parent))
     return union_all(receipts.values())
 
 
 def _load_side_by_side(
-    store: Store, table: Table, shares: Sequence[DataFrame], order: Sequence[str], parent_receipts: DataFrame | None
+    store: Store, table: Table, shares: Sequence[DataFrame], parent_receipts: DataFrame | None
 ) -> DataFrame:
     def check(share: DataFrame) -> _Checked:
-        return _check(store.begin(), table, share, order, parent_receipts)
+        return _check(store.begin(), table, share, parent_receipts)
 
     receipts = []
     # Commits are quick and taken in a fixed order, so that a rerun picks the same winners.
@@ -69,19 +70,17 @@ def _load_side_by_side(
     return union_all(receipts)
 
 
-def _check(
-    transaction: Transaction, table: Table, keyed: DataFrame, order: Sequence[str], parent_receipts: DataFrame | None
-) -> _Checked:
-    """Decide every agency's outcome, and write the new rows of those that load."""
-    agencies = materialize(_agency_accounts(keyed, parent_receipts), "agency-accounts")
-    sound = agencies.where(~F.col("is_skipped") & (F.col("rows_invalid") == 0))
-    new_rows = absent_from(surviving(keyed), stored_keys(transaction, table), table.key)
-    ids = new_rows.select("agency_id", table.key, "caregiver_id", *order).join(sound, "agency_id", "left_semi")
-    offences = _key_offences(materialize(ids, "agency-ids"), table, order, transaction.read(CAREGIVERS.name))
+def _check(transaction: Transaction, table: Table, keyed: DataFrame, parent_receipts: DataFrame | None) -> _Checked:
+    """Decide every load's outcome from the ids alone, and write the new rows of those that go in."""
+    loads = materialize(_accounts(keyed, parent_receipts), "agency-accounts")
+    sound = loads.where(~F.col("is_skipped") & (F.col("rows_invalid") == 0))
+    ids = surviving(keyed).select(*_LOAD, "row_no", table.key, "caregiver_id")
+    new_ids = absent_from(ids, stored_keys(transaction, table), table.key).join(sound, _LOAD, "left_semi")
+    new_ids = materialize(new_ids, "agency-ids")
 
     cause = F.when(~F.col("is_skipped"), F.coalesce("example_violation", "offence"))
-    verdicts = agencies.join(offences, "agency_id", "left").select(
-        "agency_id",
+    verdicts = loads.join(_key_offences(new_ids, table, transaction.read(CAREGIVERS.name)), _LOAD, "left").select(
+        *_LOAD,
         F.lit(table.name).alias("table_name"),
         (F.col("rows_read") - F.col("rows_dropped")).alias("rows_offered"),
         F.when(F.col("is_skipped"), SKIPPED).when(cause.isNotNull(), REFUSED).otherwise(LOADED).alias("outcome"),
@@ -89,33 +88,35 @@ def _check(
     )
     verdicts = materialize(verdicts, "agency-verdicts")
 
-    accepted = new_rows.join(verdicts.where(F.col("outcome") == LOADED), "agency_id", "left_semi")
-    inserted = transaction.append(table.name, first_per_key(accepted, [table.key], order))
-    counts = inserted.groupBy("agency_id").agg(F.count("*").alias("rows_inserted"))
-    return _Checked(transaction, inserted, verdicts.join(counts, "agency_id", "left").fillna({"rows_inserted": 0}))
+    accepted = new_ids.join(verdicts.where(F.col("outcome") == LOADED), _LOAD, "left_semi")
+    winners = first_per_key(accepted, [table.key], EXPORT_ORDER)
+    inserted = transaction.append(table.name, keyed.join(winners, list(EXPORT_ORDER), "left_semi"))
+    counts = winners.groupBy(*_LOAD).agg(F.count("*").alias("rows_inserted"))
+    return _Checked(transaction, inserted, verdicts.join(counts, _LOAD, "left").fillna({"rows_inserted": 0}))
 
 
-def _agency_accounts(keyed: DataFrame, parent_receipts: DataFrame | None) -> DataFrame:
-    """The counts of each agency's records, and whether it `is_skipped` because its caregivers were refused."""
-    accounts = keyed.groupBy("agency_id").agg(*account())
+def _accounts(keyed: DataFrame, parent_receipts: DataFrame | None) -> DataFrame:
+    """The counts of each load's records, and whether it `is_skipped` because its caregivers were refused."""
+    accounts = keyed.groupBy(*_LOAD).agg(*account())
     if parent_receipts is None:
         return accounts.withColumn("is_skipped", F.lit(False))
-    parents = parent_receipts.select(F.col("agency_id").alias("parent"), "outcome")
+    # As part of a struct, a missing agency_id matches itself.
+    parents = parent_receipts.select(F.struct(*_LOAD).alias("parent"), "outcome")
     return (
-        accounts.join(parents, F.col("agency_id").eqNullSafe(F.col("parent")), "left")
+        accounts.join(parents, F.struct(*_LOAD) == F.col("parent"), "left")
         .withColumn("is_skipped", F.col("outcome").eqNullSafe(REFUSED))
         .drop("parent", "outcome")
     )
 
 
-def _key_offences(ids: DataFrame, table: Table, order: Sequence[str], caregivers: DataFrame) -> DataFrame:
-    """Per agency with a new row that breaks the unique or the foreign key: an example of the `offence`.
+def _key_offences(new_ids: DataFrame, table: Table, caregivers: DataFrame) -> DataFrame:
+    """Per load with a new row that breaks the unique or the foreign key: an example of the `offence`.
 
     Of several new profiles with one caregiver_id, the earliest may have it.
     """
-    claims = caregiver_claims(ids, caregivers, F.min_by(table.key, F.struct(*order)).alias("earliest"))
-    offending = ids.join(materialize(claims.where(is_offending_claim(table)), "offending-claims"), "caregiver_id")
+    claims = caregiver_claims(new_ids, caregivers, F.min_by(table.key, F.struct(*EXPORT_ORDER)).alias("earliest"))
+    offending = new_ids.join(materialize(claims.where(is_offending_claim(table)), "offending-claims"), "caregiver_id")
     if table.unique:
         offending = offending.where(F.col("is_stored") | (F.col(table.key) != F.col("earliest")))
     offence = F.format_string(f"new row(s) {describe_offence(table)}, such as '%s'", F.min("caregiver_id"))
-    return offending.groupBy("agency_id").agg(offence.alias("offence"))
+    return offending.groupBy(*_LOAD).agg(offence.alias("offence"))

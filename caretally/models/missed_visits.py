@@ -56,12 +56,8 @@ def fit_miss_model(visits: DataFrame, caregivers: DataFrame) -> MissModel:
     """Learn from past visits. A caregiver belongs to their employer, or if unknown to a booking agency."""
     record = materialize(
         _with_slot(visits)
-        .groupBy("caregiver_id", *_SLOT)
-        .agg(
-            F.count("*").alias("visits"),
-            F.count_if(visit.is_missed()).alias("missed"),
-            F.min("agency_id").alias("booked_by"),
-        ),
+        .groupBy("caregiver_id", F.col("agency_id").alias("booked_by"), *_SLOT)
+        .agg(F.count("*").alias("visits"), F.count_if(visit.is_missed()).alias("missed")),
         "attendance-record",
     )
     overall = record.agg(F.zeroifnull(F.try_divide(F.sum("missed"), F.sum("visits")))).first()[0]

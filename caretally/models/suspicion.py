@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import MINUTE, whole_quotient
-from caretally.operators.rows import labels_that_apply
+from caretally.operators.rows import labels_that_apply, sort_computed
 from caretally.quality.stored import overlapping_visits
 from caretally.reports.documentation import normalized_note
 from caretally.workspace import materialize
@@ -58,7 +58,7 @@ def suspicious_visit_scores(visits: DataFrame, caregivers: DataFrame) -> DataFra
             sum(map(F.col, capped)).alias("score"),
             labels_that_apply({name: F.col(f"{name}_score") >= REASON_SURPRISE for name in signals}).alias("reasons"),
         )
-        .orderBy(F.desc("score"), "carelog_id")
+        .transform(sort_computed, F.desc("score"), "carelog_id")
     )
 
 

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from caretally.operators.keys import with_match_flag
 from caretally.schema import Table
+from caretally.workspace import materialize
+
+
+def unknown_caregivers(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
+    """The caregiver_ids that visits name but no profile has.
+
+    There are normally few, so that visits can be joined to them, unlike to all known ids, without a shuffle.
+    """
+    named = visits.select("caregiver_id").distinct()
+    return materialize(named.join(caregivers, "caregiver_id", "left_anti"), "unknown-caregivers")
 
 
 def caregiver_claims(new_rows: DataFrame, caregivers: DataFrame, *aggregates: Column) -> DataFrame:

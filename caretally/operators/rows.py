@@ -1,4 +1,4 @@
-"""Row-wise helpers that need no shuffle."""
+"""Small helpers for building, filtering, labelling and sorting rows."""
 
 from __future__ import annotations
 
@@ -41,3 +41,12 @@ def one_row_per_label(rows: DataFrame, name: str, rules: Mapping[str, Column]) -
     """Repeat each row for every rule that it meets, with that rule's label in column `name`."""
     labels = F.array(*[F.when(condition, label) for label, condition in rules.items()])
     return rows.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
+
+
+def sort_computed(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that were costly to compute, such as the few that come out of a large join.
+
+    A global sort reads its input twice, the first time to choose its ranges. Behind a shuffle of their
+    own, only the finished rows are read again.
+    """
+    return rows.hint("rebalance").orderBy(*order)

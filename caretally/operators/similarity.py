@@ -24,7 +24,7 @@ from caretally.session import shuffle_partitions
 from caretally.workspace import materialize
 
 CROWDED_ABOVE = 256
-"""A segment that more texts of a block have than this is no longer a useful signature."""
+"""If more texts of a block share a segment, their shortened forms cost less. The result is the same."""
 
 TILE_ROWS = 1_000
 """Rows that share a text are paired in tiles of about this many, so no task pairs them all."""
@@ -44,9 +44,9 @@ def similar_pairs(
     shared_blocks = materialize(rows.groupBy(*block).count().where(F.col("count") > 1), "shared-blocks")
     rows = materialize(touched_by(rows, shared_blocks, block), "block-members")
     distinct = rows.groupBy(*block, text).agg(F.count("*").alias("copies"))
-    texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()), "texts")
-    texts = texts.withColumn("tiles", F.ceil(F.col("copies") / tile_rows))
-    hashed = texts.select("text_id", F.xxhash64(*block).alias("block"), F.col(text).alias("text"))
+    described = distinct.withColumns({"text_id": F.monotonically_increasing_id(), "letters": _letter_bits(text)})
+    texts = materialize(described, "texts").withColumn("tiles", F.ceil(F.col("copies") / tile_rows))
+    hashed = texts.select("text_id", F.xxhash64(*block).alias("block"), F.col(text).alias("text"), "letters")
     repeated = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(0))
 
     def side(name: str) -> DataFrame:
@@ -80,8 +80,7 @@ def _close_texts(texts: DataFrame, max_edits: int, crowded_above: int) -> DataFr
         forms = _shortened_forms(in_crowds, max_edits)
         candidates = forms.toDF("signature", "id_a").join(forms.toDF("signature", "id_b").hint("merge"), "signature")
         candidates = candidates.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
-        spelled = texts.select("text_id", "text")
-        candidates = candidates.join(spelled.toDF("id_a", "a"), "id_a").join(spelled.toDF("id_b", "b"), "id_b")
+        candidates = candidates.join(_as_side(texts, "a"), "id_a").join(_as_side(texts, "b"), "id_b")
         pairs = pairs.union(_verified(candidates, max_edits))
     return pairs.distinct()
 
@@ -122,18 +121,26 @@ def _shortened_forms(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
     # The hint stops a broadcast, which the planner would choose by the size before the signatures were made.
-    columns = ("signature", "text_id", "text")
-    right = right.select(*columns).toDF("signature", "id_b", "b").hint("merge")
-    return left.select(*columns).toDF("signature", "id_a", "a").join(right, "signature")
+    return _as_side(left, "a", "signature").join(_as_side(right, "b", "signature").hint("merge"), "signature")
+
+
+def _as_side(texts: DataFrame, side: str, *others: str) -> DataFrame:
+    return texts.selectExpr(*others, f"text_id AS id_{side}", f"text AS {side}", f"letters AS letters_{side}")
+
+
+def _letter_bits(text: str) -> Column:
+    """The set of a text's characters, folded into 64 bits. An edit changes at most two of them."""
+    return F.expr(f"aggregate(split(`{text}`, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))")
 
 
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
+    may_be_close = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * max_edits
     return (
         candidates.where(F.col("id_a") != F.col("id_b"))
         .select(
             F.least("id_a", "id_b").alias("text_a"),
             F.greatest("id_a", "id_b").alias("text_b"),
-            F.levenshtein("a", "b", max_edits).alias("distance"),
+            F.when(may_be_close, F.levenshtein("a", "b", max_edits)).alias("distance"),
         )
         .where(F.col("distance") >= 0)
     )

@@ -99,9 +99,9 @@ def csv_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_agency_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt per agency and table, after loading all agencies' records side by side."""
+    """A receipt per export, agency and table, after running all of those loads side by side."""
     data = DataFolder(spark, data_dir)
-    return by_agency.load_agencies(trial_store(spark, data), data.exports, EXPORT_ORDER)
+    return by_agency.load_agencies(trial_store(spark, data), data.exports)
 
 
 def load_and_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from caretally.functions.visits import CLOCK_IN, CLOCK_OUT, START
 from caretally.loading.common import trial_store
@@ -14,8 +16,6 @@ from caretally.sources.tables import DataFolder
 from caretally.streaming import loads, monitors
 from caretally.streaming.inbox import replay
 
-_MONITORED_COLUMNS = ("carelog_id", "agency_id", "caregiver_id", START, CLOCK_IN, CLOCK_OUT, "status")
-
 
 def stream_load_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits table after a continuous load of all exports."""
@@ -52,35 +52,34 @@ def stream_reliability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every missed, late or cancelled visit."""
     data, store = DataFolder(spark, data_dir), trial_store(spark)
     job = partial(monitors.raise_reliability_alerts, caregivers=data.caregivers, store=store)
-    replay([_visit_feed(data)], _arbitrary_half(), job)
+    _replay_visits(data, ["carelog_id", "caregiver_id", START, CLOCK_IN, "status"], job)
     return store.read(monitors.RELIABILITY_ALERTS)
 
 
 def stream_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance per agency and day, late visits included."""
     data, store = DataFolder(spark, data_dir), trial_store(spark)
-    replay([_visit_feed(data)], _arbitrary_half(), partial(monitors.track_daily_attendance, store=store))
+    job = partial(monitors.track_daily_attendance, store=store)
+    _replay_visits(data, ["agency_id", START, CLOCK_IN, CLOCK_OUT, "status"], job)
     return store.read(monitors.DAILY_ATTENDANCE)
 
 
 def stream_overtime_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of caregiver weeks over 40 hours."""
     data, store = DataFolder(spark, data_dir), trial_store(spark)
-    replay([_visit_feed(data)], _arbitrary_half(), partial(monitors.track_overtime_weeks, store=store))
+    job = partial(monitors.track_overtime_weeks, store=store)
+    _replay_visits(data, ["caregiver_id", START, CLOCK_IN, CLOCK_OUT], job)
     return store.read(monitors.OVERTIME_WEEKS)
 
 
 def stream_work_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caregiver's stretches of work without eight hours of rest."""
     data, store = DataFolder(spark, data_dir), trial_store(spark)
-    replay([_visit_feed(data)], _arbitrary_half(), partial(monitors.track_work_stretches, store=store))
+    job = partial(monitors.track_work_stretches, store=store)
+    _replay_visits(data, ["caregiver_id", CLOCK_IN, CLOCK_OUT], job)
     return store.read(monitors.WORK_STRETCHES)
 
 
-def _visit_feed(data: DataFolder) -> DataFrame:
-    return data.visits.select(*_MONITORED_COLUMNS)
-
-
-def _arbitrary_half() -> Column:
-    """Deal all visits into two deliveries regardless of their times, so that the second is full of late ones."""
-    return F.xxhash64(CARELOGS.key) >= 0
+def _replay_visits(data: DataFolder, columns: Sequence[str], job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Send all visits in two deliveries regardless of their times, so that the second is full of late ones."""
+    replay([data.visits.select(*columns)], F.xxhash64(*columns) >= 0, job)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caretally.functions import visits as visit
 from caretally.functions.exact import HOUR, elapsed
 from caretally.functions.text import is_too_long
-from caretally.operators.integrity import caregiver_claims, is_offending_claim
+from caretally.operators.integrity import unknown_caregivers
 from caretally.operators.intervals import overlap_counts
 from caretally.operators.rows import one_row_per_label, union_all
 from caretally.reports.common import clocked_spans
@@ -41,8 +41,8 @@ def _key_checks(rows: DataFrame, table: Table, caregivers: DataFrame) -> Iterato
         repeated = rows.groupBy(column).agg(F.count(column).alias("copies")).where(F.col("copies") > 1)
         yield repeated.agg(*_check_result("unique", column, F.sum("copies")))
     if table.parent:
-        unknown = caregiver_claims(rows.dropna(subset="caregiver_id"), caregivers.select("caregiver_id").distinct())
-        yield unknown.where(is_offending_claim(table)).agg(*_check_result("known", "caregiver_id", F.sum("claims")))
+        orphans = rows.join(unknown_caregivers(rows, caregivers), "caregiver_id")
+        yield orphans.agg(*_check_result("known", "caregiver_id", F.count("*")))
 
 
 def _check_result(rule: str, column: str, violations: Column) -> list[Column]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from caretally.functions import visits as visit
 from caretally.functions.exact import MINUTE, in_minutes, rounded_percent
 from caretally.operators.percentiles import percentiles_per_group
+from caretally.operators.rows import sort_computed
 from caretally.reports.common import IDENTITY, with_identity
+from caretally.workspace import materialize
 
 
 def visit_completion(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def visit_completion(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     return (
         with_identity(counts, caregivers)
         .select(*IDENTITY, "completed_visits", "total_visits", rate.alias("completion_rate_percent"))
-        .orderBy(F.desc("completed_visits"), "caregiver_id")
+        .transform(sort_computed, F.desc("completed_visits"), "caregiver_id")
     )
 
 
@@ -38,10 +40,11 @@ def reliability_issues(
         .where(F.col("total_reliability_issues") > 0)
     )
     rate = rounded_percent(F.col("total_reliability_issues"), F.col("total_scheduled_visits"))
+    worst_first = F.desc("total_reliability_issues"), F.desc("reliability_issue_rate_percent")
     return (
         with_identity(counts, caregivers)
         .select(*IDENTITY, *counts.columns[1:], rate.alias("reliability_issue_rate_percent"))
-        .orderBy(F.desc("total_reliability_issues"), F.desc("reliability_issue_rate_percent"), "caregiver_id")
+        .transform(sort_computed, *worst_first, "caregiver_id")
     )
 
 
@@ -98,7 +101,7 @@ def top_caregivers_per_agency(visits: DataFrame, caregivers: DataFrame, places:
         .groupBy("caregiver_id", visit.visit_month().alias("visit_month"))
         .agg(F.count("*").alias("completed_visits"))
     )
-    scores = with_identity(monthly, caregivers)
+    scores = materialize(with_identity(monthly, caregivers), "monthly-scores")
     # Distinct scores are ranked, not caregivers, so a large agency full of ties stays a small window.
     score = ["agency_id", "visit_month", "completed_visits"]
     best_first = Window.partitionBy("agency_id", "visit_month").orderBy(F.desc("completed_visits"))

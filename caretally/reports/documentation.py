@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import rounded_percent, rounded_ratio
-from caretally.operators.rows import where_computed
+from caretally.operators.rows import sort_computed, where_computed
 from caretally.reports.common import IDENTITY, with_identity
 
 # The thresholds for a good grade, and the text that the audit looks for.
@@ -47,6 +47,7 @@ def documentation_grades(
 ) -> DataFrame:
     """Grade caregivers by the share of visits with a note and by the mean note length over all visits."""
     totals = visits.groupBy("caregiver_id").agg(F.count("*").alias("total_visits"), *note_totals())
+    best_first = F.desc("documentation_consistency_percent"), F.desc("avg_documentation_length")
     return (
         with_identity(totals, caregivers)
         .select(
@@ -57,7 +58,7 @@ def documentation_grades(
             rounded_ratio(F.col("characters"), F.col("total_visits")).alias("avg_documentation_length"),
             documentation_grade(consistent_percent, detailed_length).alias("documentation_quality_category"),
         )
-        .orderBy(F.desc("documentation_consistency_percent"), F.desc("avg_documentation_length"), "caregiver_id")
+        .transform(sort_computed, *best_first, "caregiver_id")
     )
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import HOUR, MINUTE, exact_sum, in_hours, in_minutes, rounded_ratio
+from caretally.operators.integrity import unknown_caregivers
 from caretally.operators.percentiles import distribution, percentiles_per_group
+from caretally.operators.rows import sort_computed
 from caretally.reports.common import IDENTITY, valid_visits, with_duration, with_identity
 from caretally.workspace import materialize
 
@@ -42,7 +44,7 @@ def visit_duration(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
             (F.col("total_visits") - F.col("completed")).alias("missing_timestamps"),
             (F.col("completed") - F.col("valid")).alias("inconsistent_timestamps"),
         )
-        .orderBy(F.desc("avg_actual_duration_minutes"), "caregiver_id")
+        .transform(sort_computed, F.desc("avg_actual_duration_minutes"), "caregiver_id")
     )
 
 
@@ -66,7 +68,7 @@ def duration_outliers(visits: DataFrame, caregivers: DataFrame, low: int = 10, h
             visit.START,
             rounded_ratio(F.lit(Decimal(system.total)), system.count, MINUTE).alias("system_avg_duration"),
         )
-        .orderBy("actual_duration_minutes", "carelog_id")
+        .transform(sort_computed, "actual_duration_minutes", "carelog_id")
     )
 
 
@@ -97,23 +99,14 @@ def schedule_profile(visits: DataFrame, caregivers: DataFrame, long_visit_hours:
 
     Completed visits of known caregivers count, zero and negative durations included.
     """
-    per_caregiver = (
-        with_duration(visits.where(visit.is_completed()))
-        .groupBy("caregiver_id", F.weekday(visit.visit_day()).alias("weekday"), visit.day_period().alias("time_period"))
-        .agg(
-            F.count("*").alias("visits"),
-            exact_sum("duration").alias("worked"),
-            F.count_if(F.col("duration") > long_visit_hours * HOUR).alias("long_visits"),
-        )
-    )
-    weekdays = F.lit(["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"])
     return (
-        per_caregiver.join(caregivers, "caregiver_id", "left_semi")
-        .groupBy(F.get(weekdays, "weekday").alias("day_of_week"), "time_period")
+        with_duration(visits.where(visit.is_completed()))
+        .join(unknown_caregivers(visits, caregivers), "caregiver_id", "left_anti")
+        .groupBy(visit.day_name().alias("day_of_week"), visit.day_period().alias("time_period"))
         .agg(
-            F.sum("visits").alias("total_visits"),
-            rounded_ratio(F.sum("worked"), F.sum("visits"), HOUR).alias("avg_visit_duration_hours"),
-            F.sum("long_visits").alias(f"long_visits_over_{long_visit_hours}hrs"),
+            F.count("*").alias("total_visits"),
+            rounded_ratio(exact_sum("duration"), F.count("*"), HOUR).alias("avg_visit_duration_hours"),
+            F.count_if(F.col("duration") > long_visit_hours * HOUR).alias(f"long_visits_over_{long_visit_hours}hrs"),
         )
         .orderBy("day_of_week", "time_period")
     )

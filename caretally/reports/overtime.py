@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
-from caretally.functions.exact import (
-    HOUR,
-    WIDE_INTEGER,
-    elapsed,
-    in_hours,
-    rounded_percent,
-    rounded_ratio,
-)
+from caretally.functions.exact import HOUR, WIDE_INTEGER, elapsed, in_hours, rounded_percent, rounded_ratio
 from caretally.functions.visits import FULL_WEEK_HOURS, overtime
 from caretally.operators.intervals import split_by_week, without_overlap
+from caretally.operators.rows import sort_computed
 from caretally.operators.running import totals_before
 from caretally.reports.common import IDENTITY, caregiver_weeks, clocked_spans, with_identity
 from caretally.workspace import materialize
@@ -50,7 +44,7 @@ def weekly_overtime(visits: DataFrame, caregivers: DataFrame, full_week_hours: f
             rounded_ratio(F.col("busiest"), unit=HOUR).alias("max_weekly_hours"),
             rounded_ratio(F.col("overtime"), unit=HOUR).alias("total_overtime_hours"),
         )
-        .orderBy(F.desc("total_overtime_hours"), F.desc("overtime_frequency_percent"), "caregiver_id")
+        .transform(sort_computed, F.desc("total_overtime_hours"), F.desc("overtime_frequency_percent"), "caregiver_id")
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.exact import in_hours
 from caretally.functions.text import has_content
 from caretally.functions.visits import FULL_WEEK_HOURS, overtime
 from caretally.operators.graphs import connected_components
+from caretally.operators.keys import touched_by
 from caretally.operators.similarity import similar_pairs
 from caretally.reports.common import caregiver_weeks
 from caretally.workspace import materialize
@@ -46,13 +47,11 @@ def linked_profiles(caregivers: DataFrame, placeholder_above: int = PLACEHOLDER_
         .select("caregiver_id", F.explode(F.array(email, phone)).alias("contact"))
         .where(F.col("contact").isNotNull())
     )
-    # Linking every holder to the lowest one joins them as well as all pairs would.
-    shared = (
-        contacts.groupBy("contact")
-        .agg(F.count("*").alias("holders"), F.min("caregiver_id").alias("b"))
-        .where(F.col("holders").between(2, placeholder_above))
-    )
-    links = contacts.join(materialize(shared, "shared-contacts"), "contact").withColumnRenamed("caregiver_id", "a")
+    shared = contacts.groupBy("contact").count().where(F.col("count").between(2, placeholder_above))
+    holders = materialize(touched_by(contacts, materialize(shared, "shared-contacts"), ["contact"]), "holders")
+    # Linking a contact's few holders to the lowest one joins them as well as all pairs would.
+    lowest = F.min("caregiver_id").over(Window.partitionBy("contact"))
+    links = holders.select(F.col("caregiver_id").alias("a"), lowest.alias("b"))
     labelled = connected_components(links).withColumnRenamed("node", "caregiver_id")
     members = materialize(labelled.join(caregivers.select("caregiver_id", "agency_id"), "caregiver_id"), "members")
     persons = members.groupBy("component").agg(

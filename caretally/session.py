@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they decide how well skew, long-running streams and series of loads are handled.
+# No result depends on these; they decide how well joins, long streams and series of loads run.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -35,11 +35,11 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Blank records are skipped. Bad quotes, a repeated header name or a record with more fields than
     its header raise `UnreadableInput` here and now, as does a missing input.
     """
-    lines = materialize(_with_width(_scan_lines(spark, path)), "csv-lines")
+    lines = materialize(_scan_lines(spark, path), "csv-lines")
     splits = materialize(_describe_splits(lines), "csv-splits")
     records = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
     if not splits.where("opens_quotes").isEmpty():
-        records = materialize(_with_width(_join_broken_records(records)), "csv-records")
+        records = materialize(_join_broken_records(records), "csv-records")
     records = records.where(F.col("width") != _BLANK).select(*FILE_ORDER, "text", "width")
 
     files = materialize(_check_files(records, table), "csv-headers")
@@ -59,7 +59,7 @@ def write_csv(records: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's `text` and `ending`, and whether it ends in quotes when begun `outside` or `inside` them."""
+    """Each line's `text`, `ending` and `width`, and whether it ends in quotes when begun `outside` or `inside`."""
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True) if Location(spark, path).exists() else None
     if scan is None or not scan.inputFiles():
         raise UnreadableInput(f"No CSV input at {path}")
@@ -84,16 +84,16 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("id"),
             text,
             F.when(to_come > 0, "\r").when(F.col("is_crlf"), "\r\n").otherwise("\n").alias("ending"),
+            _width(text).alias("width"),
             (has_quote & csv.ends_in_quotes(text)).alias("outside"),
             (~has_quote | csv.ends_in_quotes(F.concat(F.lit('"'), text))).alias("inside"),
         )
     )
 
 
-def _with_width(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    width = F.when(csv.is_blank(text), _BLANK).when(~csv.is_well_quoted(text), _BADLY_QUOTED)
-    return records.withColumn("width", width.otherwise(csv.count_fields(text)))
+def _width(record: Column) -> Column:
+    uncounted = F.when(csv.is_blank(record), _BLANK).when(~csv.is_well_quoted(record), _BADLY_QUOTED)
+    return uncounted.otherwise(csv.count_fields(record))
 
 
 def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -156,8 +156,10 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         _with_quote_state(lines.withColumn("home", home), in_order)
         .withColumns({"first_line": first_line, "text": piece})
         .groupBy("first_line", "file", "home")
-        .agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("pieces"))
-        .select("file", F.col("first_line").alias("line"), F.array_join("pieces.text", "").alias("text"))
+        .agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("pieces"), F.max("width").alias("width"))
+        .withColumn("text", F.array_join("pieces.text", ""))
+        .withColumn("width", F.when(F.size("pieces") > 1, _width(F.col("text"))).otherwise(F.col("width")))
+        .select("file", F.col("first_line").alias("line"), "text", "width")
     )
 
 

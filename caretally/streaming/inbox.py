@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from caretally.sources.files import Location
-from caretally.workspace import concurrently, scratch_folder, scratch_scope
+from caretally.operators.rows import union_all
+from caretally.workspace import scratch_folder, scratch_scope, side_by_side
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -29,25 +30,14 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(tables: Sequence[DataFrame], delivery: Column, job: Callable[..., DataStreamWriter], runs: int = 2) -> None:
     """Backfill a streaming job by sending every row of stored tables through inboxes, unchanged.
 
-    Rows with the same `delivery` arrive together, in the order of its text. The deliveries are spread
-    over `runs` runs, each of which starts the job anew from its saved progress. `job` takes a stream
-    per table.
+    Rows with the same `delivery`, which has a few values and no nulls, arrive together and in its
+    order. The deliveries are spread over `runs` runs, each of which starts the job anew from its saved
+    progress. `job` takes a stream per table.
     """
     spark = tables[0].sparkSession
-    roots = [Location(spark, scratch_folder(spark, "replay")) for _ in tables]
-
-    def lay_out(at: int) -> set[str]:
-        held = roots[at] / "held"
-        tables[at].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held.path)
-        (roots[at] / "inbox").make_folder()
-        return {name for name in held.children() if name.startswith("delivery=")}
-
-    laid_out = concurrently(spark, lay_out, range(len(tables)))
-    deliveries = sorted(set().union(*laid_out))
+    inboxes = [(rows, scratch_folder(spark, "inbox")) for rows in tables]
+    deliveries = sorted(value for (value,) in union_all(rows.select(delivery) for rows in tables).distinct().collect())
     for run in range(runs):
-        due = deliveries[run * len(deliveries) // runs : (run + 1) * len(deliveries) // runs]
-        for root, names in zip(roots, laid_out):
-            for name in names.intersection(due):
-                if not (root / "held" / name).rename(root / "inbox" / name):
-                    raise OSError(f"Could not deliver {name} to {root.path}/inbox")
-        catch_up(job(*[read_inbox(spark, f"{root.path}/inbox", rows.schema) for root, rows in zip(roots, tables)]))
+        is_due = delivery.isin(deliveries[run * len(deliveries) // runs : (run + 1) * len(deliveries) // runs])
+        side_by_side(spark, *[partial(rows.where(is_due).write.parquet, f"{path}/{run}") for rows, path in inboxes])
+        catch_up(job(*[read_inbox(spark, path, rows.schema) for rows, path in inboxes]))

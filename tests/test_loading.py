@@ -15,7 +15,7 @@ from caretally.loading.offers import prepare_offer
 from caretally.loading.tolerant import load_with_quarantine, retry_quarantined
 from caretally.loading.uploads import load_uploads
 from caretally.loading.upsert import upsert_visits
-from caretally.operators.cleaning import LENIENT
+from caretally.operators.cleaning import LENIENT, clean, cut_to_limits
 from caretally.operators.rows import small_table
 from caretally.quality.stored import store_integrity
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
@@ -140,7 +140,7 @@ def test_agencies_load_independently(store, inputs, writers):
         *sent_by("good", visit_record, ("v1", "c1"), ("v-old", "nobody")),
         *sent_by("clash", visit_record, ("v3", "old")),
     ]
-    receipts = load_agencies(store, inputs(caregivers, visits), EXPORT_ORDER, writers).collect()
+    receipts = load_agencies(store, inputs(caregivers, visits), writers).collect()
     outcomes = {(receipt.table_name, receipt.agency_id): receipt.outcome for receipt in receipts}
     assert sorted(outcomes.pop(("caregivers", rival)) for rival in ("rival-1", "rival-2")) == ["loaded", "refused"]
     assert outcomes == {
@@ -157,6 +157,21 @@ def test_agencies_load_independently(store, inputs, writers):
     assert sum(receipt.rows_inserted for receipt in receipts) == 5
 
 
+def test_every_agency_export_is_stored_whole_or_not_at_all(spark, store, odd_folder):
+    data = DataFolder(spark, odd_folder)
+    receipts = load_agencies(store, data.exports).collect()
+    assert store_integrity(store.read("carelogs"), store.read("caregivers")).where("violations > 0").isEmpty()
+    assert {receipt.outcome for receipt in receipts if receipt.agency_id == "a"} == {"loaded", "refused", "skipped"}
+    for table, records in data.exports.items():
+        own = [receipt for receipt in receipts if receipt.table_name == table.name]
+        loaded = {(receipt.export_date, receipt.agency_id) for receipt in own if receipt.outcome == "loaded"}
+        offered = rows_of(cut_to_limits(clean(records, table), table), "export_date", "agency_id", table.key)
+        expected = {key for day, agency, key in offered if (day, agency) in loaded}
+        assert set(keys(store, table)) - {"p-old", "v-old"} == expected
+        assert sum(receipt.rows_inserted for receipt in own) == len(expected) > 0
+        assert sum(receipt.rows_offered for receipt in own) == len(offered)
+
+
 def test_bad_records_are_quarantined_once_with_their_raw_fields(store, inputs):
     records = inputs(
         [caregiver_record("p1", "c1"), caregiver_record("p2", "c1"), caregiver_record(" ", "c3")],

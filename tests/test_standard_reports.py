@@ -10,6 +10,7 @@ from caretally.reports import attendance, documentation, durations, overtime
 from caretally.reports.publishing import STANDARD_REPORTS, publish_reports
 from caretally.schema import CAREGIVERS, CARELOGS
 from caretally.sources.store import Store
+from caretally.sources.tables import DataFolder
 from tests.support import MONDAY, caregiver, frame, rows_of, visit
 
 # All names are made up for the test.
@@ -88,6 +89,16 @@ def test_report_gives_the_hand_worked_rows_in_order(visits, caregivers, name):
     assert list(map(tuple, STANDARD_REPORTS[name](visits, caregivers).collect())) == EXPECTED[name]
 
 
+@pytest.mark.parametrize("name", STANDARD_REPORTS)
+def test_report_scans_each_table_once_and_reads_notes_only_if_it_is_about_them(spark, odd_folder, capsys, name):
+    data = DataFolder(spark, odd_folder)
+    STANDARD_REPORTS[name](data.visits, data.caregivers).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert len(scans) == (1 if name == "documentation_audit" else 2)
+    assert all(scan.count(",") < 5 for scan in scans)
+    assert any("documentation" in scan for scan in scans) == name.startswith("documentation")
+
+
 def test_thresholds_can_be_changed(visits, caregivers):
     assert rows_of(attendance.reliability_issues(visits, caregivers, grace_minutes=29), "late_arrivals") == [(0,), (2,)]
     assert rows_of(overtime.weekly_overtime(visits, caregivers, 43.5), "total_overtime_hours") == [(0.5,)]
