@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally import plans
 from caretally.loading import layout
-from caretally.loading.csv_job import read_inputs, run_loads
-from caretally.loading.database_job import load_records
+from caretally.loading.csv_job import RunReport, read_inputs, run_loads
 from caretally.loading.strict import export_receipts
 from caretally.loading.tolerant import fate_counts, load_with_quarantine, retry_quarantined
 from caretally.loading.uploads import load_uploads
@@ -22,7 +21,7 @@ from caretally.reports.publishing import STANDARD_REPORTS, load_and_publish, pub
 from caretally.schema import CAREGIVERS, CARELOGS
 from caretally.session import get_session
 from caretally.sources.csv_files import FILE_ORDER, UnreadableInput
-from caretally.sources.database import Database, LoadRefused
+from caretally.sources.database import Database, NoDatabase
 from caretally.sources.store import MissingTable, Store
 from caretally.sources.tables import DataFolder
 from caretally.streaming.inbox import catch_up, read_inbox
@@ -39,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return arguments.command(get_session(arguments.master), arguments) or 0
-    except (UnreadableInput, LoadRefused, MissingTable) as error:
+    except (UnreadableInput, MissingTable, NoDatabase) as error:
         print(f"FAILED: {error}", file=sys.stderr)
         return 1
 
@@ -52,16 +51,12 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
             fates = load_with_quarantine(Store(spark, arguments.store), records, FILE_ORDER, _rules(arguments))
             fate_counts(fates).orderBy("table_name", "fate").show()
         return 0
-    reports = run_loads(spark, arguments.input, arguments.store, _rules(arguments))
-    print(*reports, sep="\n\n")
-    return int(any(report.failure for report in reports))
+    return _print_reports(run_loads(spark, arguments.input, arguments.store, _rules(arguments)))
 
 
-def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Load a folder that holds caregivers.csv and carelogs.csv into a relational database."""
-    inserted = load_records(_database(spark), read_inputs(spark, arguments.input), FILE_ORDER, _rules(arguments))
-    for name, rows in inserted.items():
-        print(f"{name}: {rows:,} inserted")
+def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load folders that hold caregivers.csv and carelogs.csv into the relational database, in the order given."""
+    return _print_reports(run_loads(spark, arguments.input, _database(spark), _rules(arguments)))
 
 
 def _load_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -145,6 +140,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(plans.catalog()[arguments.plan](spark, arguments.data), arguments)
 
 
+def _print_reports(reports: Sequence[RunReport]) -> int:
+    print(*reports, sep="\n\n")
+    return int(any(report.failure for report in reports))
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, store, cleaning)
     load.add_argument("input", nargs="+")
     load.add_argument("--quarantine", action="store_true", help="set bad records aside instead of refusing the table")
-    add("load-database", _load_database, cleaning).add_argument("input")
+    add("load-database", _load_database, cleaning).add_argument("input", nargs="+")
     add("load-stream", _load_stream, store, cleaning).add_argument("inbox")
     add("load-uploads", _load_uploads, data, store, cleaning, output)
     add("upsert", _upsert, data, store, cleaning)

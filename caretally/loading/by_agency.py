@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, stored_keys
-from caretally.loading.offers import account, reduce_to_keys, surviving
-from caretally.loading.strict import LOADED, REFUSED, SKIPPED
+from caretally.loading.common import commit_insert, create_tables, for_each_table, stored_keys
+from caretally.loading.offers import LOADED, REFUSED, SKIPPED, account, reduce_to_keys, surviving
 from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
 from caretally.operators.keys import absent_from, first_per_key
 from caretally.operators.rows import union_all
-from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
+from caretally.schema import CAREGIVERS, EXPORT_ORDER, Table
 from caretally.sources.store import Store, Transaction
 from caretally.workspace import concurrently, materialize
 
@@ -43,13 +42,12 @@ def load_agencies(
     profiles at least one is refused.
     """
     create_tables(store)
-
-    def offer(table: Table) -> DataFrame:
-        return reduce_to_keys(exports[table], table, EXPORT_ORDER, _LOAD, rules)
-
+    offered = for_each_table(
+        store.spark, lambda table: reduce_to_keys(exports[table], table, EXPORT_ORDER, _LOAD, rules)
+    )
     dealt_to = F.pmod(F.xxhash64("agency_id"), F.lit(writers))
     receipts: dict[Table, DataFrame] = {}
-    for table, keyed in zip(TABLES, concurrently(store.spark, offer, TABLES)):
+    for table, keyed in offered.items():
         shares = [keyed.where(dealt_to == writer) for writer in range(writers)]
         receipts[table] = _load_side_by_side(store, table, shares, receipts.get(table.parent))
     return union_all(receipts.values())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Container
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.operators.keys import touched_by
@@ -9,7 +11,15 @@ from caretally.operators.rows import union_all
 from caretally.schema import TABLES, Table
 from caretally.sources.store import Store, Transaction, WriteConflict
 from caretally.sources.tables import DataFolder
-from caretally.workspace import scratch_folder
+from caretally.workspace import Result, concurrently, scratch_folder
+
+
+def for_each_table(
+    spark: SparkSession, job: Callable[[Table], Result], only: Container[Table] = TABLES
+) -> dict[Table, Result]:
+    """Run a job for both tables, or `only` some, side by side. The results come in load order."""
+    tables = [table for table in TABLES if table in only]
+    return dict(zip(tables, concurrently(spark, job, tables)))
 
 
 def create_tables(store: Store, start_from: DataFolder | None = None) -> None:

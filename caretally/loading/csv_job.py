@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.loading.common import create_tables
-from caretally.loading.offers import Offer, prepare_offer
-from caretally.loading.strict import REFUSED, Receipt, load_offers
+from caretally.loading.common import create_tables, for_each_table
+from caretally.loading.database_job import insert_offers
+from caretally.loading.offers import REFUSED, Offer, Receipt, prepare_offers
+from caretally.loading.strict import load_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.schema import TABLES, Table
-from caretally.sources.csv_files import FILE_ORDER, UnreadableInput, read_csv
+from caretally.sources.csv_files import FILE_ORDER, read_csv, read_csv_inputs
+from caretally.sources.database import Database
 from caretally.sources.store import Store
-from caretally.workspace import concurrently, scratch_scope
+from caretally.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -63,56 +64,68 @@ class RunReport:
 
 def read_inputs(spark: SparkSession, input_folder: str) -> dict[Table, DataFrame]:
     """The text records of both inputs. Each is `<table>.csv`, a file or a folder of files."""
-    records = concurrently(spark, lambda table: read_csv(spark, f"{input_folder}/{table.name}.csv", table), TABLES)
-    return dict(zip(TABLES, records))
+    return for_each_table(spark, lambda table: read_csv(spark, _input_path(input_folder, table), table))
 
 
-def run_load(spark: SparkSession, input_folder: str, store_path: str, rules: CleaningRules = STANDARD) -> RunReport:
+def run_load(
+    spark: SparkSession, input_folder: str, target: str | Database, rules: CleaningRules = STANDARD
+) -> RunReport:
     """Read and clean both inputs, then load caregivers and visits, each all or nothing.
 
-    A missing or malformed input ends the run before the store is touched. Running the same input
-    again adds nothing. Bad data does not raise: look at the report's `failure`.
+    `target` is the folder of a store, or a database; its tables are created if they are absent. A
+    missing or malformed input ends the run before the target is touched. Running the same input again
+    adds nothing. Bad data does not raise: look at the report's `failure`.
     """
-    return run_loads(spark, [input_folder], store_path, rules)[0]
+    return run_loads(spark, [input_folder], target, rules)[0]
 
 
 @scratch_scope()
 def run_loads(
-    spark: SparkSession, input_folders: Sequence[str], store_path: str, rules: CleaningRules = STANDARD
+    spark: SparkSession, input_folders: Sequence[str], target: str | Database, rules: CleaningRules = STANDARD
 ) -> list[RunReport]:
     """One `run_load` per folder, in the order given. A failed run does not stop the later ones.
 
-    Reading and cleaning do not depend on the store, so they are done for all folders side by side.
+    Reading and cleaning do not depend on the store, so they are done for all folders at once, and every
+    report gives the whole time of those two stages.
     """
-    prepared = concurrently(spark, partial(_prepare, spark, rules), input_folders)
-    for folder, (report, offers) in zip(input_folders, prepared):
-        if not report.failure:
-            _load(Store(spark, store_path), offers, report)
+    shared = RunReport()
+    with shared.stage("read"):
+        paths = {table: [_input_path(folder, table) for folder in input_folders] for table in TABLES}
+        inputs = for_each_table(spark, lambda table: read_csv_inputs(spark, paths[table], table))
+    with shared.stage("clean"):
+        offers = for_each_table(
+            spark, lambda table: prepare_offers(inputs[table].records, table, FILE_ORDER, "input", rules)
+        )
+    reports = []
+    for number, folder in enumerate(input_folders):
+        problems = [read.problems[number] for read in inputs.values() if number in read.problems]
+        report = RunReport(stage_seconds=dict(shared.stage_seconds), failure="; ".join(problems) or None)
+        if not problems:
+            own_offers = {table: offers[table].get(number, Offer(table)) for table in TABLES}
+            _load(target if isinstance(target, Database) else Store(spark, target), own_offers, report)
         log.info("Load of %s\n%s", folder, report)
-    return [report for report, _ in prepared]
+        reports.append(report)
+    return reports
 
 
-def _prepare(spark: SparkSession, rules: CleaningRules, input_folder: str) -> tuple[RunReport, dict[Table, Offer]]:
-    report = RunReport()
-    try:
-        with report.stage("read"):
-            records = read_inputs(spark, input_folder)
-    except UnreadableInput as error:
-        report.failure = str(error)
-        return report, {}
-    with report.stage("clean"):
-        offers = concurrently(spark, lambda table: prepare_offer(records[table], table, FILE_ORDER, rules), TABLES)
-    return report, dict(zip(TABLES, offers))
+def _input_path(input_folder: str, table: Table) -> str:
+    return f"{input_folder}/{table.name}.csv"
 
 
-def _load(store: Store, offers: dict[Table, Offer], report: RunReport) -> None:
+def _load(target: Store | Database, offers: Mapping[Table, Offer], report: RunReport) -> None:
     with report.stage("create tables"):
-        create_tables(store)
-    loads = load_offers(store, offers)
+        if isinstance(target, Database):
+            target.create_tables()
+            loads = insert_offers(target, offers)
+        else:
+            create_tables(target)
+            loads = load_offers(target, offers)
     for table in TABLES:
         with report.stage(f"load {table.name}"):
             receipt = next(loads)
-            report.receipts.append(receipt)
-            report.rows_stored[table.name] = store.read(table.name).count()
+        report.receipts.append(receipt)
         if receipt.outcome == REFUSED:
             report.failure = f"{table.name}: {receipt.cause}"
+    with report.stage("count"):
+        sizes = for_each_table(target.spark, lambda table: target.count(table.name))
+        report.rows_stored = {table.name: size for table, size in sizes.items()}

@@ -13,6 +13,24 @@ from caretally.operators.cleaning import STANDARD, CleaningRules, cut_to_limits,
 from caretally.schema import Table
 from caretally.workspace import materialize
 
+LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What became of one input. Visits are skipped if their caregivers were refused; `cause` explains a refusal."""
+
+    table_name: str
+    rows_read: int
+    rows_dropped: int
+    outcome: str
+    rows_inserted: int = 0
+    cause: str | None = None
+
+    @property
+    def rows_offered(self) -> int:
+        return self.rows_read - self.rows_dropped
+
 
 @dataclass(frozen=True)
 class Offer:
@@ -32,6 +50,9 @@ class Offer:
             return None
         return f"{self.rows_invalid} row(s) do not fit their columns, such as {self.example_violation}"
 
+    def receipt(self, outcome: str, rows_inserted: int = 0, cause: str | None = None) -> Receipt:
+        return Receipt(self.table.name, self.rows_read, self.rows_dropped, outcome, rows_inserted, cause)
+
 
 def prepare_offer(records: DataFrame, table: Table, order: Sequence[str], rules: CleaningRules = STANDARD) -> Offer:
     """Clean one input. Among the surviving records of a key, the first in `order` is offered."""

@@ -9,43 +9,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, astuple, dataclass
+from contextlib import suppress
+from dataclasses import asdict, astuple
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, stored_keys
-from caretally.loading.offers import Offer, prepare_offers
+from caretally.loading.common import commit_insert, create_tables, for_each_table, stored_keys
+from caretally.loading.offers import LOADED, REFUSED, SKIPPED, Offer, Receipt, prepare_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
-from caretally.operators.keys import absent_from
+from caretally.operators.keys import touched_by
 from caretally.operators.rows import small_table
 from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
-from caretally.sources.store import Snapshot, Store
-from caretally.workspace import concurrently, scratch_scope
-
-LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
+from caretally.sources.store import Snapshot, Store, WriteConflict
+from caretally.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """What became of one input. `cause` says why it was refused or skipped."""
-
-    table_name: str
-    rows_read: int
-    rows_dropped: int
-    outcome: str
-    rows_inserted: int = 0
-    cause: str | None = None
-
-    @property
-    def rows_offered(self) -> int:
-        return self.rows_read - self.rows_dropped
-
-
 class PendingLoad:
     """An offer that has been checked against the store. Nobody sees its rows until `commit`.
 
@@ -62,26 +45,29 @@ class PendingLoad:
         while not self._try_commit():
             self._check()
         if self.receipt.cause:
-            log.warning("%s %s: %s", self.label or self.offer.table.name, self.receipt.outcome, self.receipt.cause)
+            log.warning("%s refused: %s", self.label or self.offer.table.name, self.receipt.cause)
         return self.receipt
 
     def _check(self) -> None:
-        offer, table = self.offer, self.offer.table
         self._transaction, self._new_rows = self.store.begin(), None
-        outcome, inserted, cause = LOADED, 0, None
         if self.skip:
-            outcome, cause = SKIPPED, "the caregivers of this export were refused"
-        elif offer.objection:
-            outcome, cause = REFUSED, offer.objection
-        elif offer.rows is not None:
-            new_rows = absent_from(offer.rows, stored_keys(self._transaction, table), table.key)
+            self.receipt = self.offer.receipt(SKIPPED)
+        elif self.offer.objection:
+            self.receipt = self.offer.receipt(REFUSED, cause=self.offer.objection)
+        elif self.offer.rows is None:
+            self.receipt = self.offer.receipt(LOADED)
+        else:
+            self.receipt = self._write_if_keys_hold(self.offer.rows, self.offer.table)
+
+    def _write_if_keys_hold(self, rows: DataFrame, table: Table) -> Receipt:
+        known = touched_by(stored_keys(self._transaction, table), rows, [table.key])
+        new_rows = rows.join(materialize(known, "known-keys"), table.key, "left_anti")
+        count, cause = _check_caregiver_ids(new_rows, table, self._transaction.read(CAREGIVERS.name))
+        if cause:
+            return self.offer.receipt(REFUSED, cause=cause)
+        if count:
             self._new_rows = self._transaction.append(table.name, new_rows)
-            inserted, cause = _check_caregiver_ids(self._new_rows, table, self._transaction.read(CAREGIVERS.name))
-            if cause:
-                self._transaction.abandon()
-                self._transaction, self._new_rows = self.store.begin(), None
-                outcome, inserted = REFUSED, 0
-        self.receipt = Receipt(table.name, offer.rows_read, offer.rows_dropped, outcome, inserted, cause)
+        return self.offer.receipt(LOADED, count)
 
     def _try_commit(self) -> bool:
         settled = self.store.snapshot().marks.get(self.label)
@@ -93,8 +79,10 @@ class PendingLoad:
             self._transaction.mark(self.label, asdict(self.receipt))
         if self._new_rows is not None:
             return commit_insert(self._transaction, self.offer.table, self._new_rows)
-        self._transaction.commit()
-        return True
+        with suppress(WriteConflict):
+            self._transaction.commit()
+            return True
+        return False
 
 
 def _check_caregiver_ids(new_rows: DataFrame, table: Table, caregivers: DataFrame) -> tuple[int, str | None]:
@@ -132,21 +120,20 @@ def pending_exports(
     All that a restart needs is in the store: settled exports, refused ones too, are not read again.
     """
     create_tables(store)
-    tables = [table for table in TABLES if table in exports]
 
     def unsettled(table: Table) -> dict[date, Offer]:
         settled = list(settled_exports(store.snapshot(), table))
         records = exports[table].where(~F.col("export_date").isin(settled))
         return prepare_offers(records, table, EXPORT_ORDER, "export_date", rules)
 
-    offers = dict(zip(tables, concurrently(store.spark, unsettled, tables)))
+    offers = for_each_table(store.spark, unsettled, only=exports)
     for day in sorted({day for by_day in offers.values() for day in by_day}):
-        for table in tables:
+        for table, by_day in offers.items():
             snapshot = store.snapshot()
             if day not in settled_exports(snapshot, table):
                 parent = settled_exports(snapshot, table.parent).get(day) if table.parent else None
                 skip = parent is not None and parent.outcome == REFUSED
-                yield PendingLoad(store, offers[table].get(day, Offer(table)), export_label(table, day), skip)
+                yield PendingLoad(store, by_day.get(day, Offer(table)), export_label(table, day), skip)
 
 
 def export_label(table: Table, day: date) -> str:

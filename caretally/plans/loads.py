@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.visits import START, visit_month
 from caretally.loading import by_agency, database_job, history, layout, strict, tolerant, uploads, upsert, weekly_hours
-from caretally.loading.common import archive_name, create_tables, trial_store
+from caretally.loading.common import archive_name, create_tables, for_each_table, trial_store
 from caretally.loading.offers import prepare_offer
 from caretally.operators.cleaning import LENIENT, clean
 from caretally.operators.rows import small_table, union_all
@@ -17,7 +17,7 @@ from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.database import configured_or_trial_database
 from caretally.sources.store import Store
 from caretally.sources.tables import DataFolder
-from caretally.workspace import concurrently, materialize, scratch_scope
+from caretally.workspace import materialize, scratch_scope
 
 
 def load_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts for loading the earliest export into an empty store, and for loading it again."""
     data = DataFolder(spark, data_dir)
     is_earliest = F.col("export_date") == _export_dates(data).agg(F.min("export_date")).first()[0]
-    offers = concurrently(
-        spark, lambda table: prepare_offer(data.exported(table).where(is_earliest), table, EXPORT_ORDER), TABLES
+    offers = for_each_table(
+        spark, lambda table: prepare_offer(data.exported(table).where(is_earliest), table, EXPORT_ORDER)
     )
     store, rows = trial_store(spark), []
     for run_no in (1, 2):
         create_tables(store)
-        for receipt in strict.load_offers(store, dict(zip(TABLES, offers))):
+        for receipt in strict.load_offers(store, offers):
             account = receipt.rows_offered, receipt.outcome, receipt.rows_inserted
             rows.append((run_no, receipt.table_name, *account, store.read(receipt.table_name).count()))
     counts = "rows_offered bigint, outcome string, rows_inserted bigint, rows_stored bigint"

@@ -10,10 +10,14 @@ then over the lines of each split, finds the lines that belong together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretally.functions import csv
+from caretally.operators.rows import small_table, union_all
 from caretally.schema import Table
 from caretally.sources.csv_uploads import bind_by_header
 from caretally.sources.files import Location
@@ -21,6 +25,9 @@ from caretally.workspace import materialize
 
 FILE_ORDER = ("file", "line")
 
+_FILE = ["input", "file"]
+_SCAN_SCHEMA = "input int, file string, split bigint, value string"
+
 # The widths of records whose fields are not counted.
 _BLANK, _BADLY_QUOTED = 0, -1
 
@@ -29,25 +36,39 @@ class UnreadableInput(ValueError):
     """A CSV input is missing or malformed."""
 
 
+class CsvInputs(NamedTuple):
+    """The `records` of a series of inputs, and what is wrong with those that cannot be used, by number."""
+
+    records: DataFrame
+    problems: dict[int, str]
+
+
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The text records in a file or folder of files, with the `file` and `line` on which each begins.
 
     Blank records are skipped. Bad quotes, a repeated header name or a record with more fields than
     its header raise `UnreadableInput` here and now, as does a missing input.
     """
-    lines = materialize(_scan_lines(spark, path), "csv-lines")
-    splits = materialize(_describe_splits(lines), "csv-splits")
-    records = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
-    if not splits.where("opens_quotes").isEmpty():
-        records = materialize(_join_broken_records(records), "csv-records")
-    records = records.where(F.col("width") != _BLANK).select(*FILE_ORDER, "text", "width")
+    records, problems = read_csv_inputs(spark, [path], table)
+    if problems:
+        raise UnreadableInput(problems[0])
+    return records.drop("input")
+
+
+def read_csv_inputs(spark: SparkSession, paths: Sequence[str], table: Table) -> CsvInputs:
+    """Like `read_csv` for many inputs in the same Spark jobs. Column `input` is the place in `paths`."""
+    scans = {number: _scan(spark, path, number) for number, path in enumerate(paths)}
+    problems = {number: f"No CSV input at {paths[number]}" for number, scan in scans.items() if scan is None}
+    present = [scan for scan in scans.values() if scan is not None]
+    records = _whole_records(union_all(present or [small_table(spark, [], _SCAN_SCHEMA)]))
 
     files = materialize(_check_files(records, table), "csv-headers")
-    malformed = files.where(F.col("verdict") != csv.OK).orderBy("file").first()
-    if malformed:
-        raise UnreadableInput(f"Malformed CSV ({malformed.verdict}): {malformed.file}")
-    body = records.join(files, "file").where(F.col("line") > F.col("header_line"))
-    return bind_by_header(body, table, FILE_ORDER)
+    is_ok = F.col("verdict") == csv.OK
+    first_malformed = files.where(~is_ok).groupBy("input").agg(F.min("file"), F.min_by("verdict", "file"))
+    for number, file, verdict in first_malformed.collect():
+        problems[number] = f"Malformed CSV ({verdict}): {file}"
+    body = records.join(files.where(is_ok), _FILE).where(F.col("line") > F.col("header_line"))
+    return CsvInputs(bind_by_header(body, table, ("input", *FILE_ORDER)), problems)
 
 
 def write_csv(records: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -58,28 +79,42 @@ def write_csv(records: DataFrame, path: str, partition_by: str | None = None) ->
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's `text`, `ending` and `width`, and whether it ends in quotes when begun `outside` or `inside`."""
+def _scan(spark: SparkSession, path: str, number: int) -> DataFrame | None:
+    """The text between an input's line feeds, with the `file` and `split` that it is in; None without a file."""
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True) if Location(spark, path).exists() else None
     if scan is None or not scan.inputFiles():
-        raise UnreadableInput(f"No CSV input at {path}")
+        return None
+    origin = f"{number} AS input", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    return scan.selectExpr(*origin, "value")
+
+
+def _whole_records(scan: DataFrame) -> DataFrame:
+    """The `text` and `width` of every record that is not blank, headers included."""
+    lines = materialize(_lines(scan), "csv-lines")
+    splits = materialize(_describe_splits(lines), "csv-splits")
+    records = lines.join(splits, [*_FILE, "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
+    if not splits.where("opens_quotes").isEmpty():
+        # A quote that never closes would gather the rest of its file in one record. A stand-in takes that file's place.
+        unclosed = splits.where("never_closes").selectExpr(*_FILE, f"{_BADLY_QUOTED} AS width")
+        joined = _join_broken_records(records.where(~F.col("never_closes")))
+        records = materialize(joined.unionByName(unclosed, allowMissingColumns=True), "csv-records")
+    return records.where(F.col("width") != _BLANK).select(*_FILE, "line", "text", "width")
+
+
+def _lines(scan: DataFrame) -> DataFrame:
+    """Each line's `text`, `ending` and `width`, and whether it ends in quotes when begun `outside` or `inside`."""
     # The scan only breaks at LF, because its other line ends could not be told apart afterwards.
     value, text = F.col("value"), F.col("text")
     pieces = F.when(value.contains("\r"), F.split(value, "\r")).otherwise(F.array(value))
     to_come = F.col("last") - F.col("nth")
     has_quote = text.contains('"')
     return (
-        scan.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            value.endswith("\r").alias("is_crlf"),
-            pieces.alias("pieces"),
-        )
+        scan.withColumns({"is_crlf": value.endswith("\r"), "pieces": pieces})
         .withColumn("last", F.size("pieces") - 1 - F.col("is_crlf").cast("int"))
-        .select("file", "split", "is_crlf", "last", F.posexplode_outer("pieces").alias("nth", "text"))
+        .select(*_FILE, "split", "is_crlf", "last", F.posexplode_outer("pieces").alias("nth", "text"))
         .where(to_come >= 0)
         .select(
-            "file",
+            *_FILE,
             "split",
             F.monotonically_increasing_id().alias("id"),
             text,
@@ -97,7 +132,7 @@ def _width(record: Column) -> Column:
 
 
 def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `begins_inside` to consecutive pieces of a file, of which the first begins outside quotes.
+    """Add `begins_inside` and `ends_inside` to consecutive pieces of a file. The first begins outside quotes.
 
     A piece that ends the same way however it begins settles the state. Any other piece either keeps
     the state or flips it, so only the flips since the last settling piece matter.
@@ -108,13 +143,14 @@ def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
         pieces.withColumn("flips", F.count_if(F.col("outside") & ~F.col("inside")).over(earlier))
         .withColumn("settled", F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)))
         .withColumn("begins_inside", (F.col("settled") + F.col("flips")).bitwiseAND(1) == 1)
+        .withColumn("ends_inside", F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside")))
     )
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: how to number its lines, and which of them finish a record of an earlier split."""
+    """Per split, known by its `first_id`: how to number its lines, and which finish an earlier split's record."""
     outside, inside = F.col("outside"), F.col("inside")
-    summary = lines.groupBy("file", "split").agg(
+    summary = lines.groupBy(*_FILE, "split").agg(
         F.count("*").alias("lines"),
         F.min("id").alias("first_id"),
         F.bool_or(outside).alias("opens_quotes"),
@@ -131,35 +167,36 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
             "inside": F.coalesce("last_settling.outside", F.lit(True)) != flipped,
         }
     )
-    in_order = Window.partitionBy("file").orderBy("split")
+    in_order = Window.partitionBy(*_FILE).orderBy("split")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     may_begin_record = ~F.col("begins_inside") | F.col("first_exit").isNotNull()
     last_id = F.col("first_id") + F.col("lines") - 1
     return _with_quote_state(as_one_piece, in_order).select(
-        "file",
+        *_FILE,
         "split",
+        "first_id",
         "opens_quotes",
+        F.max_by("ends_inside", "split").over(Window.partitionBy(*_FILE)).alias("never_closes"),
         (F.sum("lines").over(in_order) - last_id).alias("id_to_line"),
         F.when(F.col("begins_inside"), F.coalesce("first_exit", last_id)).alias("continues_until"),
-        F.max(F.when(may_begin_record, F.col("split"))).over(earlier).alias("continues_split"),
+        F.last(F.when(may_begin_record, F.col("first_id")), ignorenulls=True).over(earlier).alias("continues_split"),
     )
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Put records with quoted line breaks back together, one split's worth of records per group."""
-    home = F.when(F.col("id") <= F.col("continues_until"), F.col("continues_split")).otherwise(F.col("split"))
-    in_order = Window.partitionBy("file", "home").orderBy("line")
+    home = F.when(F.col("id") <= F.col("continues_until"), F.col("continues_split")).otherwise(F.col("first_id"))
+    in_order = Window.partitionBy("home").orderBy("line")
     first_line = F.max(F.when(~F.col("begins_inside"), F.col("line"))).over(in_order)
-    goes_on = F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
-    piece = F.when(goes_on, F.concat("text", "ending")).otherwise(F.col("text"))
+    piece = F.when(F.col("ends_inside"), F.concat("text", "ending")).otherwise(F.col("text"))
     return (
         _with_quote_state(lines.withColumn("home", home), in_order)
         .withColumns({"first_line": first_line, "text": piece})
-        .groupBy("first_line", "file", "home")
+        .groupBy("first_line", "home", *_FILE)
         .agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("pieces"), F.max("width").alias("width"))
         .withColumn("text", F.array_join("pieces.text", ""))
         .withColumn("width", F.when(F.size("pieces") > 1, _width(F.col("text"))).otherwise(F.col("width")))
-        .select("file", F.col("first_line").alias("line"), "text", "width")
+        .select(*_FILE, F.col("first_line").alias("line"), "text", "width")
     )
 
 
@@ -167,7 +204,7 @@ def _check_files(records: DataFrame, table: Table) -> DataFrame:
     """Per file that has a record: its verdict, and where its header puts the table's columns."""
     well_quoted = ~F.array_contains("widths", _BADLY_QUOTED)
     return (
-        records.groupBy("file")
+        records.groupBy(*_FILE)
         .agg(
             F.min("line").alias("header_line"),
             F.min_by("text", "line").alias("header"),
@@ -175,7 +212,7 @@ def _check_files(records: DataFrame, table: Table) -> DataFrame:
         )
         .withColumn("names", csv.split_values(F.col("header")))
         .select(
-            "file",
+            *_FILE,
             "header_line",
             csv.verdict(well_quoted, F.col("names"), F.array_max("widths")).alias("verdict"),
             csv.column_places(F.col("names"), table.columns).alias("places"),

@@ -32,6 +32,10 @@ class LoadRefused(ValueError):
     """The database turned a load down because a row breaks a constraint. The table is unchanged."""
 
 
+class NoDatabase(LookupError):
+    """The settings do not name a database that can be used."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A PostgreSQL or Derby database. Its JDBC jar must be on Spark's class path."""
@@ -51,6 +55,8 @@ class Database:
     @classmethod
     def from_environment(cls, spark: SparkSession) -> Database:
         """The PostgreSQL database named by DATABASE_HOST, _PORT, _NAME, _USER and _PASSWORD."""
+        if unset := [name for name in ("DATABASE_HOST", "DATABASE_NAME") if name not in os.environ]:
+            raise NoDatabase(f"Set {' and '.join(unset)}, or {_SETTING_PREFIX}url.")
         address = f"{os.environ['DATABASE_HOST']}:{os.environ.get('DATABASE_PORT', '5432')}"
         url = f"jdbc:postgresql://{address}/{os.environ['DATABASE_NAME']}?reWriteBatchedInserts=true"
         return cls(spark, url, os.environ.get("DATABASE_USER"), os.environ.get("DATABASE_PASSWORD"))
@@ -86,6 +92,11 @@ class Database:
         shares = self._dialect.read_shares(table, self._connections)
         return reader.jdbc(self.url, table.name, predicates=shares).select(*table.columns).toDF(*table.columns)
 
+    def count(self, name: str) -> int:
+        """A table's number of rows, counted by the database."""
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self._credentials)
+        return reader.option("query", f"SELECT count(*) AS stored FROM {name}").load().first()[0]
+
     @property
     def _dialect(self) -> Dialect:
         return dialect_for(self.url)
@@ -116,7 +127,7 @@ class Database:
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """An embedded Derby database for trying loads out. Only a single-process (local) session can use it."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"Executors cannot reach an embedded database. Set {_SETTING_PREFIX}url.")
+        raise NoDatabase(f"Executors cannot reach an embedded database. Set {_SETTING_PREFIX}url.")
     folder = scratch_folder(spark, "database").removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     url = f"jdbc:derby:{folder}/tables"

@@ -125,6 +125,9 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def count(self, name: str) -> int:
+        return self.read(name).count()
+
     def begin(self) -> Transaction:
         return Transaction(self, self.snapshot())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def input_folder(tmp_path: Path, **files: str) -> str:
-    (tmp_path / "input").mkdir()
+    (tmp_path / "input").mkdir(parents=True)
     for name, content in files.items():
         (tmp_path / "input" / f"{name}.csv").write_bytes(content.encode())
     return str(tmp_path / "input")
@@ -65,6 +66,16 @@ def test_an_unreadable_input_stops_the_run_before_any_write(spark, tmp_path, cap
     assert Store(spark, str(tmp_path / "store")).snapshot().version == 0
 
 
+def test_an_unreadable_input_does_not_stop_the_next_one(store, tmp_path, capsys):
+    other_staff = CAREGIVERS_CSV.replace("p1", "p9").replace("c1", "c9")
+    broken = input_folder(tmp_path / "broken", caregivers=other_staff, carelogs=VISITS_CSV + '"cut')
+    sound = input_folder(tmp_path / "sound", caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV)
+    assert main(["load", str(tmp_path / "absent"), broken, sound, "--store", store.path]) == 1
+    reports = capsys.readouterr().out.split("\n\n")
+    assert all(word in report for word, report in zip(["No CSV input", "bad_quote", "succeeded"], reports, strict=True))
+    assert rows_of(store.read("caregivers"), "profile_id") == [("p1",)]
+
+
 def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
     visits = [visit_record("v1", "c1", status="7"), visit_record("v3", "c1", start_datetime="09/01/2025")]
     files = [{"file_id": 1, "kind": "caregivers", "content": CAREGIVERS_CSV}]
@@ -77,6 +88,10 @@ def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
     assert "ok" in output_of("load-uploads", "--data", data)
     assert "weekly_overtime" in output_of("publish", str(tmp_path / "reports"), "--exports", data)
     assert "2025-03-17" in output_of("receipts")
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(Path(data, "carelogs_raw.parquet"), tmp_path / "inbox")
+    output_of("load-stream", str(tmp_path / "inbox"))
+    assert rows_of(store.read("carelogs_quarantine"), "carelog_id") == [("v3",)]
     output_of("upsert", "--data", data)
     assert output_of("unused") == ""
     assert "inserted" in output_of("retry", "--lenient")
@@ -91,7 +106,13 @@ def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
 def test_loading_and_reporting_on_a_database(spark, configure, tmp_path, capsys):
     with trial_database(spark) as database:
         configure({"spark.caretally.database.url": database.url})
-        assert main(["load-database", input_folder(tmp_path, caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV)]) == 0
+        refused = input_folder(tmp_path / "refused", caregivers=CAREGIVERS_CSV, carelogs=ORPHAN_CSV)
+        sound = input_folder(tmp_path / "sound", caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV)
+        assert main(["load-database", refused, sound]) == 1
+        first, second = capsys.readouterr().out.split("\n\n")
+        assert "carelogs: refused; 3 read, 1 dropped, 2 offered, 0 inserted, 0 stored" in first
+        assert "caregivers: loaded; 2 read, 0 dropped, 2 offered, 0 inserted, 1 stored" in second
+        assert "rows/s" in second and "succeeded" in second
         assert main(["report", "reliability_issues", "--database"]) == 0
     assert "Ann Lee" in capsys.readouterr().out
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from caretally.operators.rows import small_table
 from caretally.schema import CARELOGS, Field, Table
-from caretally.sources.csv_files import FILE_ORDER, UnreadableInput, read_csv, write_csv
+from caretally.sources.csv_files import FILE_ORDER, UnreadableInput, read_csv, read_csv_inputs, write_csv
 from caretally.sources.csv_uploads import file_verdicts, parse_uploads, upload_records
 from caretally.sources.tables import UPLOADS_SCHEMA, DataFolder
 from tests.support import rows_of
@@ -112,6 +112,22 @@ def test_a_malformed_file_is_an_error(spark, tmp_path, content, verdict):
         read_csv(spark, str(tmp_path), PAIRS)
 
 
+def test_files_of_arbitrary_text_in_tiny_splits(spark, configure, tmp_path):
+    random = Random(8)
+    contents = ["a,b\n" + "".join(random.choices(PIECES, k=random.randrange(14))) for _ in range(60)]
+    paths = [tmp_path / f"{nth}.csv" for nth in range(len(contents))]
+    for path, content in zip(paths, contents):
+        path.write_bytes(content.encode())
+    configure({"spark.sql.files.maxPartitionBytes": 5, "spark.sql.files.maxPartitionNum": 1})
+    records, problems = read_csv_inputs(spark, list(map(str, paths)), PAIRS)
+    expected = [parse_plainly(content, PAIRS) for content in contents]
+    assert problems.keys() == {nth for nth, (verdict, _) in enumerate(expected) if verdict != "ok"}
+    assert all(expected[nth][0] in problem for nth, problem in problems.items())
+    assert records.orderBy("input", "line").select("input", "a", "b").collect() == [
+        (nth, *record) for nth, (_, found) in enumerate(expected) for record in found
+    ]
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     for path in (tmp_path / "absent.csv", tmp_path):
         with pytest.raises(UnreadableInput, match="No CSV input"):

@@ -7,7 +7,8 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from caretally.loading.database_job import load_database, load_records
+from caretally.loading.database_job import insert_offers, load_database
+from caretally.loading.offers import prepare_offer
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, TABLES
 from caretally.sources.database import Database, LoadRefused, trial_database
 from caretally.sources.dialects import dialect_for
@@ -54,8 +55,11 @@ def test_text_records_are_cleaned_and_checked_first(spark, database):
         CAREGIVERS: exported(spark, CAREGIVERS, [caregiver_record("p", "first"), caregiver_record("p", "second")]),
         CARELOGS: exported(spark, CARELOGS, [visit_record("v", "first"), visit_record("v", "first", status="?")]),
     }
-    with pytest.raises(LoadRefused, match="bad_integer in status"):
-        load_records(database, inputs, EXPORT_ORDER)
+    database.create_tables()
+    offers = {table: prepare_offer(records, table, EXPORT_ORDER) for table, records in inputs.items()}
+    staff, visits = insert_offers(database, offers)
+    assert (staff.outcome, staff.rows_inserted, visits.outcome) == ("loaded", 1, "refused")
+    assert "bad_integer in status" in visits.cause
     assert rows_of(database.read(CAREGIVERS), "caregiver_id") == [("first",)]
 
 
