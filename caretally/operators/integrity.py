@@ -19,6 +19,12 @@ def unknown_caregivers(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     return materialize(named.join(caregivers, "caregiver_id", "left_anti"), "unknown-caregivers")
 
 
+def without_orphans(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
+    """The visits of known caregivers. Where the foreign key holds, that takes no join at all."""
+    unknown = unknown_caregivers(visits, caregivers)
+    return visits if unknown.isEmpty() else visits.join(unknown, "caregiver_id", "left_anti")
+
+
 def caregiver_claims(new_rows: DataFrame, caregivers: DataFrame, *aggregates: Column) -> DataFrame:
     """Per caregiver_id on the new rows: its number of `claims`, whether it `is_stored`, and any `aggregates`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import HOUR, MINUTE, exact_sum, in_hours, in_minutes, rounded_ratio
-from caretally.operators.integrity import unknown_caregivers
+from caretally.operators.integrity import without_orphans
 from caretally.operators.percentiles import distribution, percentiles_per_group
 from caretally.operators.rows import sort_computed
 from caretally.reports.common import IDENTITY, valid_visits, with_duration, with_identity
@@ -100,8 +100,8 @@ def schedule_profile(visits: DataFrame, caregivers: DataFrame, long_visit_hours:
     Completed visits of known caregivers count, zero and negative durations included.
     """
     return (
-        with_duration(visits.where(visit.is_completed()))
-        .join(unknown_caregivers(visits, caregivers), "caregiver_id", "left_anti")
+        with_duration(without_orphans(visits, caregivers))
+        .where(visit.is_completed())
         .groupBy(visit.day_name().alias("day_of_week"), visit.day_period().alias("time_period"))
         .agg(
             F.count("*").alias("total_visits"),

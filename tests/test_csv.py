@@ -112,13 +112,15 @@ def test_a_malformed_file_is_an_error(spark, tmp_path, content, verdict):
         read_csv(spark, str(tmp_path), PAIRS)
 
 
-def test_files_of_arbitrary_text_in_tiny_splits(spark, configure, tmp_path):
-    random = Random(8)
-    contents = ["a,b\n" + "".join(random.choices(PIECES, k=random.randrange(14))) for _ in range(60)]
+def test_files_that_are_split_in_the_middle_of_arbitrary_text(spark, configure, tmp_path):
+    random, split_bytes = Random(8), 4096
+    texts = ["".join(random.choices(PIECES, k=random.randrange(14))) for _ in range(60)]
+    # A blank record moves each text onto the boundary between two splits.
+    contents = ["a,b\n".ljust(split_bytes - random.randint(1, len(text) + 1)) + "\n" + text for text in texts]
     paths = [tmp_path / f"{nth}.csv" for nth in range(len(contents))]
     for path, content in zip(paths, contents):
         path.write_bytes(content.encode())
-    configure({"spark.sql.files.maxPartitionBytes": 5, "spark.sql.files.maxPartitionNum": 1})
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 1})
     records, problems = read_csv_inputs(spark, list(map(str, paths)), PAIRS)
     expected = [parse_plainly(content, PAIRS) for content in contents]
     assert problems.keys() == {nth for nth, (verdict, _) in enumerate(expected) if verdict != "ok"}
