@@ -10,13 +10,15 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.sources.files import Location
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -68,6 +70,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a job so that its result is materialized and all its other scratch folders are freed at once."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, job(*args, **kwargs), job.__name__.strip("_"))
+
+    return run
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for each item at the same time, and return the results in the items' order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
