@@ -60,7 +60,7 @@ class Graph:
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> Graph:
     """Insert distinct vectors in the order given, which should be random. Every node can be reached from the entries."""
-    points = _lifted(vectors)
+    points = _inverted(vectors)
     graph = Graph(points, np.full((len(points), settings.degree + settings.slack), -1), np.arange(1))
     half_norms, done = (points**2).sum(axis=1) / 2, 1
     while done < len(points):
@@ -89,8 +89,9 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, se
             pick = np.where(cover[rows] < limit, distance[rows], np.inf).argmin(axis=1)
             kept[rows, count[rows]] = proposed[rows, pick]
             count[rows] += 1
-            from_pick = distance[rows] + distance[rows, pick, None] - 2 * products[rows, pick]
-            cover[rows] = np.maximum(cover[rows], distance[rows] / from_pick.clip(min=1e-30))
+            from_node = distance[rows]
+            from_pick = from_node + distance[rows, pick, None] - 2 * products[rows, pick]
+            cover[rows] = np.maximum(cover[rows], from_node / np.maximum(from_pick, 1e-6 * from_node + 1e-30))
             cover[rows, pick] = np.inf
     return kept
 
@@ -120,12 +121,13 @@ def _unreachable(graph: Graph) -> np.ndarray:
     return np.flatnonzero(missing)
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that makes all norms equal, so that the largest inner product is also the smallest distance."""
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Divide each vector by its squared norm (Zhou et al., 2019), which changes nothing if all norms are equal.
+
+    Long vectors win most inner products. Inverted, they lie close together in the middle, where all edges lead.
+    """
     scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1)
-    height = np.sqrt(squares.max() - squares)
-    return np.column_stack([scaled, height - np.median(height)]).astype(np.float32)
+    return (scaled / (scaled**2).sum(axis=1, keepdims=True).clip(min=1e-24)).astype(np.float32)
 
 
 def _entry(cost: np.ndarray, node: np.ndarray) -> np.ndarray:
