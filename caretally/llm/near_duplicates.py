@@ -95,7 +95,7 @@ def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bloc
     )
     numbered = grouped.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "lowest.*")
     nodes = materialize(numbered, "nodes")
-    candidates = _prune_buckets(_place_nodes(nodes, similarity, block_nodes), similarity, block_nodes)
+    candidates = _prune_buckets(_bucket_members(nodes, similarity, block_nodes), similarity)
     links = materialize(_verify(docs, nodes, candidates, similarity), "links")
 
     degrees = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
@@ -111,27 +111,31 @@ def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bloc
     )
 
 
-def _place_nodes(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """For the nodes that share any bucket: their `signature`, those `buckets`, and their `block` for verifying."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """A row per `node` and `bucket` that it shares: the bucket's number of `sides`, its own `side`, and its `block`."""
     width = similarity.band_hashes * HASH_BYTES
-    bands = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
-    members = bands.select("node", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("value"))
-    # A bucket is named after its members, so the many bands that hold the same few nodes are searched once.
-    buckets = members.groupBy("value").agg(
-        F.count("*").alias("size"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("bucket")
+    values = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
+    bands = nodes.select("node", F.explode(F.array(*values)).alias("value"))
+    # A bucket is named after its lowest node, and nodes are numbered at random. Bands with much the same members, such
+    # as all those of a group of near copies, thus merge and are searched once, while unrelated ones rarely do.
+    shared = bands.groupBy("value").agg(F.min("node").alias("bucket"), F.count("*").alias("size")).where("size > 1")
+    joined = bands.join(materialize(shared.drop("size"), "shared-bands"), "value")
+    placed = joined.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.min("bucket").alias("home"))
+    placed = materialize(placed.join(nodes.select("node", "bytes", "signature"), "node"), "placed-nodes")
+    members = placed.withColumn("bucket", F.explode("buckets"))
+
+    sides = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("bytes") / BLOCK_TEXT_BYTES))
+    crowded = materialize(members.groupBy("bucket").agg(sides.alias("sides")).where("sides > 1"), "crowded-buckets")
+    cut = members.join(crowded, "bucket", "left").join(crowded.toDF("home", "home_sides"), "home", "left")
+    draw = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
+    return cut.fillna(1, ["sides", "home_sides"]).select(
+        *["bucket", "node", "signature", "sides"],
+        F.floor(draw * F.col("sides")).alias("side"),
+        F.xxhash64("home", F.floor(draw * F.col("home_sides"))).alias("block"),
     )
-    shared = members.join(materialize(buckets.where(F.col("size") > 1), "buckets"), "value")
-    homes = shared.groupBy("node").agg(
-        F.min("lowest").alias("home"), F.collect_set(F.struct("bucket", "size")).alias("buckets")
-    )
-    homes = materialize(homes.join(nodes.select("node", "bytes", "signature"), "node"), "homes")
-    slices = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("bytes") / BLOCK_TEXT_BYTES))
-    crowded = materialize(homes.groupBy("home").agg(slices.alias("slices")).where(F.col("slices") > 1), "crowded-homes")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("slices")))
-    return homes.join(crowded, "home", "left").select("node", "signature", "buckets", block.alias("block"))
 
 
-def _prune_buckets(placed: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _prune_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     """For each `node` with a pair that survives pruning: its `block`, and all blocks of its `partners`."""
 
     def prune(tile: pa.Table) -> pa.Table:
@@ -145,15 +149,10 @@ def _prune_buckets(placed: DataFrame, similarity: Similarity, block_nodes: int)
             a, b = similarity.prune(signatures, (a[is_open], b[is_open]))
             has_partner[a, block_of[b]] = has_partner[b, block_of[a]] = True
         row, column = np.nonzero(has_partner)
-        return pa.table({"node": tile["node"].to_numpy()[row], "block": blocks[block_of[row]], "partner": blocks[column]})
+        return tile.select(["node", "block"]).take(row).append_column("partner", pa.array(blocks[column]))
 
-    slices = F.ceil(F.col("size") / block_nodes)
-    members = placed.select("node", "signature", "block", F.inline("buckets")).select(
-        *["bucket", "node", "signature", "block"],
-        F.pmod(F.xxhash64("node"), slices).alias("side"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other_side"),
-    )
-    found = members.groupBy("bucket", *_tile()).applyInArrow(prune, "node bigint, block bigint, partner bigint")
+    tiles = members.withColumn("other_side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+    found = tiles.groupBy("bucket", *_tile()).applyInArrow(prune, "node bigint, block bigint, partner bigint")
     return found.groupBy("node", "block").agg(F.collect_set("partner").alias("partners"))
 
 
