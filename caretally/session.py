@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+"""What a failed Spark job or JVM call raises."""
+
 # No result depends on these; they decide how well joins, long streams and series of loads run.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +34,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def describe_error(error: Exception) -> str:
+    """The first line of one of the `JOB_ERRORS`, without its stack trace."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over, which is a measure of the cluster's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def safe_name(value: Column) -> Column:
+    """A name that is safe on any file system, and that differs for null, '', other cases and other spellings."""
+    text = value.cast("string")
+    return F.coalesce(F.when(text.rlike(r"\A[a-z0-9-]{1,63}\z"), text), F.sha2(text, 256), F.lit("no_value"))
 
 
 class Location:
@@ -26,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches(self) -> bool:
+        """Whether anything exists at this path, read as a glob."""
+        return bool(self._system.globStatus(self._path))
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is absent."""
         if not self.exists():

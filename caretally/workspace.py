@@ -11,10 +11,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
-from typing import ParamSpec, TypeVar
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caretally.sources.files import Location
 
@@ -58,18 +58,32 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into the shared space, and read them back.
 
     This cuts the lineage and gives the planner the true size, so a later join broadcasts these
-    rows only if they are small and can have its skewed partitions split if they are not.
+    rows only if they are small and can have its skewed partitions split if they are not. A filter on
+    column `partition_by`, a number or a date, opens only the files that it needs.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, with an aggregate of the rows that is worked out while they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, aggregate.alias("value")), purpose), observation.get["value"]
+
+
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep rows on the executors until the `scratch_scope` ends. This suits rows that are cheap to make again."""
+    if scope := _scope.get():
+        scope.callback(rows.unpersist)
+    return rows.persist()
+
+
 def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Decorate a job so that its result is materialized and all its other scratch folders are freed at once."""
 

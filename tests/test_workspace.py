@@ -15,7 +15,7 @@ from caretally.quality.stored import overlapping_visits
 from caretally.schema import EXPORT_ORDER
 from caretally.sources.files import Location
 from caretally.sources.tables import DataFolder
-from caretally.workspace import concurrently, materialize, scratch_scope, shared_folder
+from caretally.workspace import concurrently, keeps_only_result, materialize, scratch_scope, shared_folder
 from tests.support import differences, run_sql
 
 
@@ -45,6 +45,19 @@ def test_a_scope_frees_what_was_made_in_it_and_nothing_else(spark):
     assert before.exists() and written(5).exists()
 
 
+def test_a_job_can_keep_its_result_and_free_the_rest(spark):
+    @keeps_only_result
+    def doubled() -> DataFrame:
+        numbers = materialize(spark.range(3), "numbers")
+        intermediates.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    intermediates = []
+    result = doubled()
+    assert not any(Location(spark, path).exists() for path in intermediates)
+    assert sorted(row.id for row in result.collect()) == [0, 2, 4]
+
+
 def dying_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks that fail the first time after they have passed their rows on."""
 
