@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.loading.merging import by_bucket, merge
 from caretally.operators.cleaning import STANDARD, CleaningRules, clean
 from caretally.operators.keys import first_per_key
 from caretally.schema import CAREGIVERS
@@ -18,6 +19,8 @@ HISTORY = "caregiver_history"
 TRACKED = ("agency_id", "status", "applicant_status")
 
 _SCHEMA = "profile_id string, valid_from date, valid_to date, " + ", ".join(f"{name} string" for name in TRACKED)
+# A closed version never changes, so it moves to the partition of its last day, which is never written again.
+_PARTITION_BY = f"coalesce(CAST(valid_to AS STRING), concat('current-', {by_bucket('profile_id')}))"
 _MERGED_EXPORTS = f"{HISTORY}/exports"
 
 
@@ -29,7 +32,8 @@ def record_history(store: Store, records: DataFrame, rules: CleaningRules = STAN
     current version has no `valid_to`. Exports that were merged before are skipped. History is only
     added to, so an unseen export older than the last merged one is an error.
     """
-    store.transact(lambda transaction: transaction.create(HISTORY, _SCHEMA, ["profile_id", "valid_from"]))
+    key = ["profile_id", "valid_from"]
+    store.transact(lambda transaction: transaction.create(HISTORY, _SCHEMA, key, _PARTITION_BY))
     merged = [date.fromisoformat(day) for day in store.snapshot().marks.get(_MERGED_EXPORTS, [])]
     unseen = records.where(~F.col("export_date").isin(merged) & (F.col("profile_id") != ""))
     states = clean(unseen, CAREGIVERS, rules).select("export_date", "profile_id", "row_no", *TRACKED)
@@ -53,5 +57,5 @@ def _merge_export(transaction: Transaction, states: DataFrame, day: date) -> Non
     )
     closed_and_opened = "stack(2, valid_from, day, before, day, NULL, now) AS (valid_from, valid_to, state)"
     versions = changed.selectExpr("profile_id", closed_and_opened).where(F.col("valid_from").isNotNull())
-    transaction.merge(HISTORY, versions.select("profile_id", "valid_from", "valid_to", "state.*"))
+    merge(transaction, HISTORY, versions.select("profile_id", "valid_from", "valid_to", "state.*"))
     transaction.mark(_MERGED_EXPORTS, [*merged, day.isoformat()])

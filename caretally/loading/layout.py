@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.visits import START, starts_before, visit_day
 from caretally.loading.common import archive_name
+from caretally.loading.merging import by_week
 from caretally.schema import CARELOGS, Table
 from caretally.sources.store import Store, Transaction
 from caretally.workspace import concurrently
@@ -45,7 +46,8 @@ def archive_old_visits(store: Store, retention_days: int = RETENTION_DAYS) -> No
     """Move visits to `carelogs_archive`, by month, if they began over `retention_days` before the latest.
 
     The archive gains them and the current table loses them in one commit, so a stop at any point
-    leaves every visit in exactly one of the two. With nothing to move, nothing is written.
+    leaves every visit in exactly one of the two. With nothing to move, nothing is written. A table
+    without partitions is divided by week, so that later moves rewrite only the weeks they take from.
     """
     archive = archive_name(CARELOGS)
 
@@ -56,12 +58,13 @@ def archive_old_visits(store: Store, retention_days: int = RETENTION_DAYS) -> No
         if first_day is not None and first_day < cutoff:
             is_old = starts_before(cutoff)
             transaction.set_schema(archive, visits.schema.toDDL())
-            transaction.append(archive, visits.where(is_old))
-            transaction.replace(CARELOGS.name, visits.where(~is_old))
+            transaction.divide(CARELOGS.name, by_week(START))
+            touched = transaction.partitions_of(CARELOGS.name, transaction.append(archive, visits.where(is_old)))
+            transaction.replace(CARELOGS.name, transaction.read(CARELOGS.name, touched).where(~is_old), touched)
 
     store.transact(move)
 
 
 def compact(store: Store, name: str) -> None:
-    """Rewrite a table as well-sized files with its merges applied, which makes it quicker to read."""
+    """Rewrite a table as well-sized files, which makes it quicker to read."""
     store.transact(lambda transaction: transaction.replace(name, transaction.read(name).hint("rebalance")))

@@ -3,35 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from caretally.functions.visits import START
 from caretally.loading.common import archive_name, create_tables
+from caretally.loading.merging import by_week, merge, replacing
 from caretally.loading.quarantine import reject_orphans, screen, set_aside, usable
 from caretally.operators.cleaning import STANDARD, CleaningRules
-from caretally.operators.keys import absent_from, latest_per_key
+from caretally.operators.keys import absent_from, touched_by
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import scratch_scope, side_by_side
+from caretally.workspace import materialize, scratch_scope, side_by_side
+
+SOURCE = ("source_export", "source_row_no")
 
 
 @scratch_scope()
 def upsert_visits(store: Store, records: DataFrame, rules: CleaningRules = STANDARD) -> None:
     """Merge exported visits into the store: each visit's latest usable record replaces its whole row.
 
-    The table gains `source_row_no`, the record that a row came from. Unusable records are quarantined
-    in the same commit. Archived visits are closed and stay as they are.
+    The table gains `source_export` and `source_row_no`, the record that a row came from. Only a later
+    record replaces that row, so exports may be merged in any order and any number of times. A table
+    without partitions is divided by week the first time; after that only the weeks that change are
+    written. Unusable records are quarantined in the same commit. Archived visits stay as they are.
     """
     create_tables(store)
 
-    def merge(transaction: Transaction) -> None:
+    def upsert(transaction: Transaction) -> None:
         screened = reject_orphans(screen(records, CARELOGS, rules), transaction.read(CAREGIVERS.name))
-        latest = latest_per_key(usable(screened), [CARELOGS.key], EXPORT_ORDER)
-        if archive_name(CARELOGS) in transaction.base.tables:
-            latest = absent_from(latest, transaction.read(archive_name(CARELOGS)), CARELOGS.key)
-        transaction.set_schema(CARELOGS.name, f"{CARELOGS.schema}, source_row_no bigint")
+        transaction.set_schema(CARELOGS.name, f"{CARELOGS.schema}, source_export date, source_row_no bigint")
+        transaction.divide(CARELOGS.name, by_week(START))
         side_by_side(
             store.spark,
-            lambda: transaction.merge(CARELOGS.name, latest.withColumnRenamed("row_no", "source_row_no")),
+            lambda: merge(transaction, CARELOGS.name, _newer_versions(transaction, usable(screened))),
             lambda: set_aside(transaction, screened, CARELOGS, EXPORT_ORDER),
         )
 
-    store.transact(merge)
+    store.transact(upsert)
+
+
+def _newer_versions(transaction: Transaction, visits: DataFrame) -> DataFrame:
+    """The changes that these records make, which are chosen from their keys and positions alone."""
+    key, visits = CARELOGS.key, visits.withColumnsRenamed(dict(zip(EXPORT_ORDER, SOURCE)))
+    latest = visits.groupBy(key).agg(F.max(F.struct(*SOURCE)).alias("latest"))
+    if archive_name(CARELOGS) in transaction.base.tables:
+        latest = absent_from(latest, transaction.read(archive_name(CARELOGS)), key)
+    stored = touched_by(transaction.read(CARELOGS.name), latest, [key]).select(key, "agency_id", START, *SOURCE)
+    # A row without a source has nulls there, which sort before any position.
+    newer = materialize(latest.join(stored, key, "left").where(F.col("latest") > F.struct(*SOURCE)), "newer-visits")
+    winners = visits.join(newer.select("latest.*"), list(SOURCE), "left_semi")
+    return replacing(newer.where(F.col(START).isNotNull()).drop("latest"), winners)

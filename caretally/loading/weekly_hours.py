@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from caretally.functions.exact import WIDE_INTEGER, in_hours
 from caretally.functions.visits import CLOCK_IN, CLOCK_OUT, START
-from caretally.operators.keys import touched_by
 from caretally.reports.common import caregiver_weeks
 from caretally.schema import CARELOGS
 from caretally.sources.store import Store, Transaction
@@ -26,7 +25,7 @@ def build_summary(store: Store, visits: DataFrame) -> None:
     """Summarise `visits` from scratch, in place of any earlier summary."""
 
     def build(transaction: Transaction) -> None:
-        transaction.create(SUMMARY, _SUMMARY_SCHEMA, _WEEK)
+        transaction.create(SUMMARY, _SUMMARY_SCHEMA, _WEEK, partition_by="week_start")
         transaction.replace(SUMMARY, caregiver_weeks(visits).withColumn("added_visits", F.lit(0)))
         if ADDED_VISITS in transaction.base.tables:
             transaction.replace(ADDED_VISITS, visits.where(F.lit(False)))
@@ -45,9 +44,10 @@ def add_visits(store: Store, new_visits: DataFrame) -> None:
         uncounted = new_visits.join(transaction.read(ADDED_VISITS), "carelog_id", "left_anti")
         added = transaction.append(ADDED_VISITS, uncounted.where(F.col("caregiver_id").isNotNull()))
         increments = caregiver_weeks(added).withColumn("added_visits", F.col("visits"))
-        both = touched_by(transaction.read(SUMMARY), increments, _WEEK).unionByName(increments)
+        weeks = transaction.partitions_of(SUMMARY, increments)
+        both = transaction.read(SUMMARY, weeks).unionByName(increments)
         totals = [F.sum(name).alias(name) for name in ("visits", "added_visits", "worked")]
-        transaction.merge(SUMMARY, both.groupBy(*_WEEK).agg(*totals))
+        transaction.replace(SUMMARY, both.groupBy(*_WEEK).agg(*totals), weeks)
 
     store.transact(add)
 

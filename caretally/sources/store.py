@@ -4,40 +4,35 @@ A plain Parquet append shows its files one by one and cannot be taken back. So e
 to a new folder, and only counts once a small numbered manifest lists that folder:
 
     <store>/_versions/0000000007/manifest.json
-    <store>/carelogs/<write id>/part-*.parquet
+    <store>/carelogs/<write id>/[partition=<name>/]part-*.parquet
 
 Readers see exactly one manifest, and a stopped job leaves nothing visible. Of two writers that race
 for a number only one gets it, provided that the file system renames folders atomically, as HDFS does.
-Spark does all reading and writing, and committed files are never changed or removed.
+Reading a table is a plain scan of the listed folders. Committed files are never changed or removed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretally.operators.keys import latest_per_key
-from caretally.sources.files import Location, OwnFolder
+from caretally.sources.files import Location, OwnFolder, safe_name
 
-DELETED = "_deleted"
-"""A boolean column that makes a merged row remove its key from the table."""
-
-MAX_MERGES = 8
-"""How many merges are kept apart before they are written out as one."""
+UNDIVIDED = ""
+"""The partition of rows that were not written by partition."""
 
 MAX_ATTEMPTS = 10
 
 Result = TypeVar("Result")
 
-_MERGE_COLUMNS = f"_version bigint, {DELETED} boolean"
 _PARTITION = "partition"
 
 
@@ -51,18 +46,19 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class TableState:
-    """Where a table's rows lie.
-
-    Rows in `merges` take the place of earlier ones with the same `key`. `replaced` lists the partitions
-    that no longer count, each as `<write id>/partition=<name>`.
-    """
+    """A table's definition, and the folders that hold each of its partitions."""
 
     schema: str
     key: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    merges: list[str] = field(default_factory=list)
-    replaced: list[str] = field(default_factory=list)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        return self.folders_of(self.partitions)
+
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        return [folder for name in partitions for folder in self.partitions.get(name, [])]
 
 
 @dataclass(frozen=True)
@@ -75,24 +71,17 @@ class Snapshot:
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        table = self.table(name)
-        rows = _scan(self.spark, table.schema, table.folders, table.replaced)
-        if not table.merges:
-            return rows
-        merged = _merged_rows(self.spark, table)
-        untouched = rows.join(merged.select(*table.key), table.key, "left_anti").select(*rows.columns)
-        return untouched.unionByName(merged.where(~F.col(DELETED)).select(*rows.columns))
+        return _scan(self.spark, self.table(name).schema, self.table(name).folders)
 
     def read_partition(self, name: str, value: Any) -> DataFrame:
         """The rows of one partition. No other partition's files are listed or opened."""
         table = self.table(name)
-        return _scan(self.spark, table.schema, _partition_folders(self.spark, table, _subfolder(self.spark, value)))
+        return _scan(self.spark, table.schema, table.folders_of([_partition_name(self.spark, value)]))
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The rows that were written to a table after an earlier snapshot was taken."""
+        """The rows that were written, or written anew, to a table after an earlier snapshot was taken."""
         now, before = self.table(name), earlier.table(name)
-        folders = {*now.folders, *now.merges} - {*before.folders, *before.merges}
-        return _scan(self.spark, now.schema, sorted(folders), now.replaced)
+        return _scan(self.spark, now.schema, sorted({*now.folders} - {*before.folders}))
 
     def table(self, name: str) -> TableState:
         if name not in self.tables:
@@ -152,9 +141,11 @@ class Store:
         They are only listed, because a running job may still read them or be about to commit them.
         """
         tables = self.snapshot().tables
-        used = {folder for table in tables.values() for folder in (*table.folders, *table.merges)}
-        homes = [Location(self.spark, f"{self.path}/{name}") for name in tables]
-        return sorted({f"{home.path}/{child}" for home in homes for child in home.children()} - used)
+        used = {folder for table in tables.values() for folder in table.folders}
+        homes = {f"{self.path}/{name}" for name in tables}
+        homes |= {home for folder in used if (home := folder.rpartition("/")[0]).startswith(f"{self.path}/")}
+        found = {f"{home}/{name}" for home in homes for name in Location(self.spark, home).children() if name[0] != "_"}
+        return sorted(found - used - homes)
 
     def publish(self, snapshot: Snapshot) -> bool:
         """Make a snapshot current, unless another writer has taken its version number."""
@@ -196,56 +187,45 @@ class Transaction:
         `partition_by` is a SQL expression whose values get a folder each. `adopt` names existing
         Parquet data to start from, which is then read where it lies instead of being copied.
         """
-        folders = [Location(self.store.spark, adopt).qualified()] if adopt else []
+        partitions = {UNDIVIDED: [Location(self.store.spark, adopt).qualified()]} if adopt else {}
         if name not in self.base.tables:
-            self._created[name] = TableState(schema, list(key), partition_by, folders)
+            self._created[name] = TableState(schema, list(key), partition_by, partitions)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it was when the transaction began. A change to it by another writer is a conflict."""
-        return Snapshot(self.store.spark, tables={name: self._state(name)}).read(name)
+    def table(self, name: str) -> TableState:
+        """A table's folders when the transaction began. A change to it by another writer is now a conflict."""
+        self._used.add(name)
+        before = self._created.get(name) or self.base.table(name)
+        return replace(self._applied_to(self.base)[name], partitions=before.partitions)
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """All or some partitions of a table as it was when the transaction began."""
+        table = self.table(name)
+        folders = table.folders if partitions is None else table.folders_of(partitions)
+        return _scan(self.store.spark, table.schema, folders)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The partitions in which the table may hold these rows."""
+        labels = rows.select(safe_name(F.expr(self.table(name).partition_by or "NULL"))).distinct().collect()
+        return [UNDIVIDED, *(label for (label,) in labels)] if labels else []
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows under keys that the table has never held, and return them as written."""
-        written = self._write(name, rows).path
-        self._edits.append((name, lambda table: replace(table, folders=[*table.folders, written])))
-        return _scan(self.store.spark, self._state(name).schema, [written])
+        return _scan(self.store.spark, self.table(name).schema, self._swap(name, rows, partitions=()))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Swap all of a table's rows."""
-        written = self._write(name, rows).path
-        self._edits.append((name, lambda table: replace(table, folders=[written], merges=[], replaced=[])))
+    def replace(self, name: str, rows: DataFrame, partitions: Collection[str] | None = None) -> list[str]:
+        """Take all or some partitions out of a table, add `rows` wherever they belong, and return their folders."""
+        return self._swap(name, rows, partitions)
 
     def replace_partition(self, name: str, value: Any, rows: DataFrame) -> None:
         """Swap one partition's rows, which may be none, and leave all other partitions alone."""
-        spark = self.store.spark
-        subfolder, written = _subfolder(spark, value), self._write(name, rows)
-        if any(child != subfolder for child in written.children() if not child.startswith(("_", "."))):
+        partition = _partition_name(self.store.spark, value)
+        if {*self.partitions_of(name, rows)} - {partition, UNDIVIDED}:
             raise ValueError(f"Some rows do not belong to partition {value!r} of {name}.")
-        earlier = [_partition_id(folder) for folder in _partition_folders(spark, self._state(name), subfolder)]
-
-        def swap(table: TableState) -> TableState:
-            return replace(table, folders=[*table.folders, written.path], replaced=table.replaced + earlier)
-
-        self._edits.append((name, swap))
-
-    def merge(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace rows by key, at most one per key; see also `DELETED`.
+        self.replace(name, rows, [partition])
 
-        Only these rows are written, so the cost follows the size of the change and not of the table.
-        """
-        state = self._state(name)
-        if not state.key or state.partition_by:
-            raise ValueError(f"Only a table with a key and without partitions can be merged into, not {name}.")
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        rows = rows.withColumns({"_version": F.lit(self.base.version + 1), DELETED: deleted})
-        rows = _conform(rows, f"{state.schema}, {_MERGE_COLUMNS}")
-        earlier = state.merges
-        if len(earlier) >= MAX_MERGES:
-            rows = latest_per_key(rows.unionByName(_merged_rows(self.store.spark, state)), state.key, ["_version"])
-            earlier = []
-        written = self._new_folder(name).path
-        rows.write.parquet(written)
-        self._edits.append((name, lambda table: replace(table, merges=[*earlier, written])))
+    def divide(self, name: str, partition_by: str) -> None:
+        """Partition what is written to a table from now on, unless it has a partitioning already."""
+        self._edits.append((name, lambda table: replace(table, partition_by=table.partition_by or partition_by)))
 
     def set_schema(self, name: str, schema: str) -> None:
         """Change a table's columns. Rows written earlier have null in the ones that are new."""
@@ -285,63 +265,36 @@ class Transaction:
             tables[name] = edit(tables[name])
         return tables
 
-    def _state(self, name: str) -> TableState:
-        self._used.add(name)
-        before = self._created.get(name) or self.base.table(name)
-        return replace(before, schema=self._applied_to(self.base)[name].schema)
+    def _swap(self, name: str, rows: DataFrame, partitions: Collection[str] | None) -> list[str]:
+        written = self._write(name, rows)
+
+        def swap(table: TableState) -> TableState:
+            kept = {} if partitions is None else {p: own for p, own in table.partitions.items() if p not in partitions}
+            return replace(table, partitions=kept | {p: [*kept.get(p, []), folder] for p, folder in written.items()})
 
-    def _new_folder(self, name: str) -> OwnFolder:
-        folder = Location(self.store.spark, f"{self.store.path}/{name}").new_folder()
+        self._edits.append((name, swap))
+        return list(written.values())
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and return where each partition's rows lie."""
+        table, folder = self.table(name), Location(self.store.spark, f"{self.store.path}/{name}").new_folder()
         self._unpublished.append(folder)
-        return folder
-
-    def _write(self, name: str, rows: DataFrame) -> Location:
-        state, folder = self._state(name), self._new_folder(name)
-        rows = _conform(rows, state.schema)
-        if state.partition_by:
-            # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-            labelled = rows.withColumn(_PARTITION, _safe_name(F.expr(state.partition_by)))
-            labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
-        else:
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if not table.partition_by:
             rows.write.parquet(folder.path)
-        return folder
+            return {UNDIVIDED: folder.path}
+        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+        labelled = rows.withColumn(_PARTITION, safe_name(F.expr(table.partition_by)))
+        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+        return {child.partition("=")[2]: f"{folder.path}/{child}" for child in folder.children() if "=" in child}
 
 
-def _scan(spark: SparkSession, schema: str, folders: Sequence[str], replaced: Sequence[str] = ()) -> DataFrame:
+def _scan(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     if not folders:
         # The filter tells the optimizer that this is empty, so that joins with it disappear.
         return spark.createDataFrame([], schema).where(F.lit(False))
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
-    if not replaced:
-        return rows
-    # Spark applies a filter on file paths while it lists the files, so replaced ones are never opened.
-    partition_id = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
-    return rows.where(~partition_id.isin(*replaced))
-
-
-def _merged_rows(spark: SparkSession, table: TableState) -> DataFrame:
-    rows = _scan(spark, f"{table.schema}, {_MERGE_COLUMNS}", table.merges)
-    return rows if len(table.merges) == 1 else latest_per_key(rows, table.key, ["_version"])
-
-
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.to(StructType.fromDDL(schema))
-
-
-def _safe_name(value: Column) -> Column:
-    """A name that is safe on any file system, and that differs for '', other cases and other spellings."""
-    text = value.cast("string")
-    return F.when(text.rlike(r"\A[a-z0-9-]{1,63}\z"), text).otherwise(F.sha2(text, 256))
-
-
-def _subfolder(spark: SparkSession, value: Any) -> str:
-    return f"{_PARTITION}={spark.sql('VALUES 0').select(_safe_name(F.lit(value))).first()[0]}"
-
-
-def _partition_id(folder: str) -> str:
-    return "/".join(folder.split("/")[-2:])
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def _partition_folders(spark: SparkSession, table: TableState, subfolder: str) -> list[str]:
-    folders = [f"{folder}/{subfolder}" for folder in table.folders]
-    return [path for path in folders if _partition_id(path) not in table.replaced and Location(spark, path).exists()]
+def _partition_name(spark: SparkSession, value: Any) -> str:
+    return spark.sql("VALUES 0").select(safe_name(F.lit(value))).first()[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caretally.loading.common import create_tables, stored_keys
+from caretally.loading.merging import KEY_BUCKETS, by_bucket, merge
 from caretally.loading.quarantine import reject_orphans, screen, set_aside, usable
 from caretally.operators.cleaning import STANDARD, CleaningRules, inspect
 from caretally.operators.keys import absent_from, first_per_key, latest_per_key, touched_by
@@ -50,26 +51,32 @@ def load_visits(records: DataFrame, store: Store, rules: CleaningRules = STANDAR
 
 
 def track_roster(
-    records: DataFrame, store: Store, start_from: str | None = None, rules: CleaningRules = STANDARD
+    records: DataFrame,
+    store: Store,
+    start_from: str | None = None,
+    rules: CleaningRules = STANDARD,
+    buckets: int = KEY_BUCKETS,
 ) -> DataStreamWriter:
     """Keep the table `roster`, in which each profile's latest usable record wins, whenever it arrives.
 
     `start_from` names a Parquet table of caregivers to begin with. Each row keeps the position of its
-    record (`last_export`, `last_row_no`), against which late arrivals are compared.
+    record (`last_export`, `last_row_no`), against which late arrivals are compared. A new roster is
+    divided into `buckets` by key, and a batch rewrites those in which a profile changes.
     """
     key, schema = [CAREGIVERS.key], f"{CAREGIVERS.schema}, last_export date, last_row_no bigint"
-    store.transact(lambda transaction: transaction.create(ROSTER, schema, key, adopt=start_from))
+    partition_by = by_bucket(CAREGIVERS.key, buckets)
+    store.transact(lambda transaction: transaction.create(ROSTER, schema, key, partition_by, adopt=start_from))
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
+    def update(transaction: Transaction, batch: DataFrame) -> None:
         latest = materialize(latest_per_key(batch, key, ["last_export", "last_row_no"]), "latest-profiles")
         position = F.struct("last_export", "last_row_no")
         current = touched_by(transaction.read(ROSTER), latest, key).select(*key, position.alias("current"))
         newer = latest.join(current, key, "left").where(F.col("current").isNull() | (position > F.col("current")))
-        transaction.merge(ROSTER, newer)
+        merge(transaction, ROSTER, newer)
 
     profiles = usable(screen(records, CAREGIVERS, rules))
     profiles = profiles.withColumnsRenamed({"export_date": "last_export", "row_no": "last_row_no"})
-    return apply_once(profiles, store, ROSTER, merge)
+    return apply_once(profiles, store, ROSTER, update)
 
 
 def hold_orphan_visits(
@@ -89,7 +96,7 @@ def hold_orphan_visits(
 
     def create(transaction: Transaction) -> None:
         visit = "row_no bigint, carelog_id string, caregiver_id string, export_date date"
-        transaction.create(HELD_VISITS, f"{visit}, outcome string, released_on date", ["row_no"])
+        transaction.create(HELD_VISITS, f"{visit}, outcome string, released_on date", ["row_no"], "export_date")
         transaction.create(CAREGIVER_ARRIVALS, "caregiver_id string, arrived date")
 
     def settle(transaction: Transaction, batch: DataFrame) -> None:
@@ -106,7 +113,7 @@ def hold_orphan_visits(
         held = transaction.read(HELD_VISITS).where(F.col("outcome") != RELEASED)
         undecided = held.unionByName(unknown.where("is_visit").select(*_HELD_VISIT), allowMissingColumns=True)
         arrivals = earlier.unionByName(newcomers)
-        transaction.merge(HELD_VISITS, _new_outcomes(undecided, arrivals, latest_export, wait_days))
+        merge(transaction, HELD_VISITS, _new_outcomes(undecided, arrivals, latest_export, wait_days))
 
     store.transact(create)
     # A dropped record names nobody, but its export date still moves the clock on.

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caretally.functions import visits as visit
-from caretally.functions.exact import HOUR, exact_sum, in_hours, in_minutes
+from caretally.functions.exact import HOUR, elapsed, exact_sum, in_hours, in_minutes
+from caretally.loading.merging import REMOVED, by_week, merge, replacing
 from caretally.operators.intervals import sessions
-from caretally.operators.keys import touched_by
 from caretally.operators.rows import one_row_per_label
 from caretally.quality.exports import export_quality
 from caretally.reports.attendance import daily_attendance
 from caretally.reports.common import IDENTITY, caregiver_weeks, clocked_spans, with_identity
-from caretally.sources.store import DELETED, Store, Transaction
+from caretally.sources.store import Store, Transaction
 from caretally.streaming.sinks import apply_once, keep_up_to_date
 from caretally.workspace import materialize
 
@@ -31,12 +31,13 @@ WORK_STRETCHES = "work_stretches"
 
 def track_daily_attendance(visits: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `daily_attendance`: each agency's completed, missed, late and cancelled visits per day."""
-    return keep_up_to_date(daily_attendance(visits), store, DAILY_ATTENDANCE, ["agency_id", "visit_day"])
+    key = ["agency_id", "visit_day"]
+    return keep_up_to_date(daily_attendance(visits), store, DAILY_ATTENDANCE, key, by_week("visit_day"))
 
 
 def track_export_quality(records: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `export_quality`, which flags agencies whose exports hold too many unusable visits."""
-    return keep_up_to_date(export_quality(records), store, EXPORT_QUALITY, ["export_date", "agency_id"])
+    return keep_up_to_date(export_quality(records), store, EXPORT_QUALITY, ["export_date", "agency_id"], "export_date")
 
 
 def track_overtime_weeks(
@@ -55,10 +56,10 @@ def track_overtime_weeks(
             "visits",
             in_hours(F.col("worked")).alias("weekly_hours"),
             in_hours(excess).alias("overtime_hours"),
-            (excess == 0).alias(DELETED),
+            (excess == 0).alias(REMOVED),
         )
     )
-    return keep_up_to_date(weeks, store, OVERTIME_WEEKS, ["caregiver_id", "week_start"])
+    return keep_up_to_date(weeks, store, OVERTIME_WEEKS, ["caregiver_id", "week_start"], "week_start")
 
 
 def reliability_alerts(
@@ -87,26 +88,21 @@ def raise_reliability_alerts(visits: DataFrame, caregivers: DataFrame, store: St
 def track_work_stretches(visits: DataFrame, store: Store, rest_hours: float = 8) -> DataStreamWriter:
     """Keep the table `work_stretches`: each caregiver's runs of valid visits without a proper rest.
 
-    The table itself is the state. A batch's stretches are joined with the stored ones of the same
-    caregivers, so a late visit can bridge two of any age, and only what changed is written.
+    The table itself is the state. A batch's stretches are joined with the stored ones that lie within
+    a rest of them, so a late visit can bridge two of any age, and only the weeks that change are written.
     """
     schema = "caregiver_id string, stretch_start timestamp_ntz, stretch_end timestamp_ntz, visits bigint"
-    store.transact(lambda transaction: transaction.create(WORK_STRETCHES, schema, ["caregiver_id", "stretch_start"]))
+    key = ["caregiver_id", "stretch_start"]
+    store.transact(lambda transaction: transaction.create(WORK_STRETCHES, schema, key, by_week("stretch_start")))
     rest = round(rest_hours * HOUR)
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
+    def extend(transaction: Transaction, batch: DataFrame) -> None:
         arrived = materialize(sessions(batch, ["caregiver_id"], rest, "visits"), "new-stretches")
-        stored = transaction.read(WORK_STRETCHES).toDF(*arrived.columns)
-        before = touched_by(stored, arrived, ["caregiver_id"])
-        after = sessions(before.unionByName(arrived), ["caregiver_id"], rest, "visits")
-        counted_before = before.select("caregiver_id", "begins", F.col("visits").alias("visits_before"))
-        changed = (
-            after.join(counted_before, ["caregiver_id", "begins"], "full")
-            .where(~F.col("visits").eqNullSafe(F.col("visits_before")))
-            .withColumn(DELETED, F.col("visits").isNull())
-            .withColumnsRenamed({"begins": "stretch_start", "ends": "stretch_end"})
-        )
-        transaction.merge(WORK_STRETCHES, changed)
+        stored = transaction.read(WORK_STRETCHES)
+        is_near = (elapsed("stretch_end", "begins") < rest) & (elapsed("ends", "stretch_start") < rest)
+        near = stored.join(arrived, (stored.caregiver_id == arrived.caregiver_id) & is_near, "left_semi")
+        joined = sessions(arrived.union(near), ["caregiver_id"], rest, "visits")
+        merge(transaction, WORK_STRETCHES, replacing(near, joined.toDF(*stored.columns)))
 
     spans = clocked_spans(visits, "caregiver_id").withColumn("visits", F.lit(1))
-    return apply_once(spans, store, WORK_STRETCHES, merge)
+    return apply_once(spans, store, WORK_STRETCHES, extend)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from caretally.sources.store import DELETED, Store, Transaction
+from caretally.loading.merging import REMOVED, merge
+from caretally.sources.store import Store, Transaction
 from caretally.workspace import scratch_scope
 
 
@@ -37,8 +38,10 @@ def apply_once(
     return stream.writeStream.foreachBatch(on_batch).outputMode("update").option("checkpointLocation", checkpoint)
 
 
-def keep_up_to_date(aggregate: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that keeps table `name` equal to a streaming aggregate, writing only the groups that change."""
-    schema = aggregate.drop(DELETED).schema.toNullable().toDDL()
-    store.transact(lambda transaction: transaction.create(name, schema, key))
-    return apply_once(aggregate, store, name, lambda transaction, changed: transaction.merge(name, changed))
+def keep_up_to_date(
+    aggregate: DataFrame, store: Store, name: str, key: Sequence[str], partition_by: str
+) -> DataStreamWriter:
+    """A writer that keeps table `name` equal to a streaming aggregate, writing only the partitions that change."""
+    schema = aggregate.drop(REMOVED).schema.toNullable().toDDL()
+    store.transact(lambda transaction: transaction.create(name, schema, key, partition_by))
+    return apply_once(aggregate, store, name, lambda transaction, changed: merge(transaction, name, changed))

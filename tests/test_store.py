@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.loading import layout
+from caretally.loading.merging import REMOVED, merge, replacing
 from caretally.operators.rows import small_table
-from caretally.sources import store as store_module
-from caretally.sources.store import DELETED, MissingTable, Store, WriteConflict
+from caretally.sources.store import MissingTable, Store, WriteConflict
 from tests.support import rows_of
 
 SCHEMA = "key string, value int"
@@ -78,22 +78,35 @@ def test_racing_commits_are_all_kept(spark, store):
     assert (store.snapshot().version, len(store.snapshot().marks)) == (24, 24)
 
 
-def test_merges_replace_and_delete_by_key_also_once_folded(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_MERGES", 2)
-    store.transact(lambda transaction: transaction.append("pairs", pairs(("a", 0), ("b", 0), ("c", 0))))
-    expected = {"a": 0, "b": 0, "c": 0}
-    for value, (key, deleted) in enumerate([("a", False), ("b", True), ("d", False), ("a", True), ("a", False)], 1):
-        change = small_table(spark, [(key, value, deleted)], f"{SCHEMA}, {DELETED} boolean")
+def test_a_long_series_of_merges_never_rewrites_an_untouched_partition(spark, store):
+    store.transact(lambda transaction: transaction.create("pairs", SCHEMA, ["key"], partition_by="left(key, 1)"))
+    expected = {}
+    for batch in range(24):
+        partition, before = "abcde"[batch % 5], store.snapshot().tables["pairs"].partitions
+        changes = [(f"{partition}{batch % 3}", batch, None), (f"{partition}{(batch + 1) % 3}", None, True)]
         transaction = store.begin()
-        transaction.merge("pairs", change)
-        assert len(transaction.commit().tables["pairs"].merges) <= 2
-        expected[key] = value
-        if deleted:
-            del expected[key]
-        assert rows_of(store.read("pairs")) == sorted(expected.items())
-    layout.compact(store, "pairs")
-    assert not store.snapshot().tables["pairs"].merges
+        merge(transaction, "pairs", small_table(spark, changes, f"{SCHEMA}, {REMOVED} boolean"))
+        after = transaction.commit().tables["pairs"].partitions
+        assert [name for name in after if after[name] != before.get(name)] == [partition]
+        assert before.keys() <= after.keys() and len(after[partition]) == 1
+        expected[changes[0][0]] = batch
+        expected.pop(changes[1][0], None)
     assert rows_of(store.read("pairs")) == sorted(expected.items())
+    assert store.read("pairs")._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def test_a_merge_divides_undivided_rows_and_can_move_a_row_between_partitions(store, pairs):
+    def move(transaction):
+        transaction.divide("pairs", "value")
+        merge(transaction, "pairs", pairs(("a", 2)))
+
+    store.transact(lambda transaction: transaction.append("pairs", pairs(("a", 1), ("b", 1), ("c", 3))))
+    store.transact(move)
+    divided = store.snapshot().tables["pairs"].partitions
+    store.transact(lambda transaction: merge(transaction, "pairs", replacing(pairs(("b", 1)), pairs(("b", 4)))))
+    assert rows_of(store.read("pairs")) == [("a", 2), ("b", 4), ("c", 3)]
+    assert (sorted(divided), sorted(store.snapshot().tables["pairs"].partitions)) == (["1", "2", "3"], ["2", "3", "4"])
+    assert divided["1"][0] in store.unused_folders() and len(store.unused_folders()) == 2
 
 
 def test_partitions_keep_their_exact_values_and_are_replaced_alone(spark, store):
