@@ -2,119 +2,157 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, for_each_table, stored_keys
-from caretally.loading.offers import LOADED, REFUSED, SKIPPED, account, reduce_to_keys, surviving
+from caretally.loading.common import commit_insert, create_tables, for_each_table
+from caretally.loading.offers import LOADED, REFUSED, SKIPPED, StoredIds, account, screen_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
-from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
-from caretally.operators.keys import absent_from, first_per_key
-from caretally.operators.rows import union_all
-from caretally.schema import CAREGIVERS, EXPORT_ORDER, Table
+from caretally.operators.integrity import describe_offence, is_offending_claim, with_stored_flag
+from caretally.operators.keys import first_per_key
+from caretally.operators.rows import small_table, union_all
+from caretally.schema import EXPORT_ORDER, Table
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import concurrently, materialize
+from caretally.workspace import concurrently, keeps_only_result, materialize, side_by_side
 
 _LOAD = ["export_date", "agency_id"]
+_RECEIPTS = (
+    "export_date date, agency_id string, table_name string, rows_offered bigint, outcome string, cause string, "
+    "rows_inserted bigint"
+)
+
+
+@dataclass(frozen=True)
+class _Series:
+    """All loads of one table: their cleaned `records`, the `ids` of each load's first record per key, and counts."""
+
+    table: Table
+    records: DataFrame
+    ids: DataFrame
+    loads: DataFrame
+    stored: StoredIds
 
 
 @dataclass(frozen=True)
 class _Checked:
-    """One writer's loads of a table, written but not committed."""
+    """One writer's loads of a table, written but not committed. Those `waiting` have to be checked again."""
 
     transaction: Transaction
-    inserted: DataFrame
+    inserted: DataFrame | None
     receipts: DataFrame
+    waiting: DataFrame | None
 
 
+@keeps_only_result
 def load_agencies(
     store: Store, exports: Mapping[Table, DataFrame], writers: int = 2, rules: CleaningRules = STANDARD
 ) -> DataFrame:
     """Load each agency's part of each export all or nothing, and return a receipt per such load and table.
 
-    The agencies are dealt to `writers`, which check and write side by side, caregivers before visits.
-    Each handles all of its loads in the same Spark jobs. It commits only if no other writer, in this
-    application or any other, took one of its keys meanwhile, and otherwise checks again. Where two
-    loads bring the same key it is stored once, and where they claim one caregiver_id for different
-    profiles at least one is refused.
+    Exports are settled in date order, caregivers before visits. Within that, the agencies are dealt to
+    `writers`, which check and write side by side, each handling all of its loads in the same Spark jobs.
+    A writer commits only if no other, in this application or any other, took one of its keys meanwhile,
+    and otherwise checks again. The outcome is that of the standard load applied to the agencies one
+    after another, in some order: a load is only ever refused for what is in it or in the store.
     """
     create_tables(store)
-    offered = for_each_table(
-        store.spark, lambda table: reduce_to_keys(exports[table], table, EXPORT_ORDER, _LOAD, rules)
-    )
+    series = for_each_table(store.spark, lambda table: _prepare(exports[table], table, rules))
+    days = union_all(one.loads.select("export_date") for one in series.values()).distinct().collect()
     dealt_to = F.pmod(F.xxhash64("agency_id"), F.lit(writers))
-    receipts: dict[Table, DataFrame] = {}
-    for table, keyed in offered.items():
-        shares = [keyed.where(dealt_to == writer) for writer in range(writers)]
-        receipts[table] = _load_side_by_side(store, table, shares, receipts.get(table.parent))
-    return union_all(receipts.values())
+    receipts = [small_table(store.spark, [], _RECEIPTS)]
+    for (day,) in sorted(days):
+        for table, one in series.items():
+            loads = _with_skips(one.loads.where(F.col("export_date") == day), receipts[-1] if table.parent else None)
+            shares = [loads.where(dealt_to == writer) for writer in range(writers)]
+            receipts.append(union_all(_load_side_by_side(store, one, F.col("export_date") == day, shares)))
+    return union_all(receipts)
 
 
-def _load_side_by_side(
-    store: Store, table: Table, shares: Sequence[DataFrame], parent_receipts: DataFrame | None
-) -> DataFrame:
-    def check(share: DataFrame) -> _Checked:
-        return _check(store.begin(), table, share, parent_receipts)
-
-    receipts = []
-    # Commits are quick and taken in a fixed order, so that a rerun picks the same winners.
-    for share, checked in zip(shares, concurrently(store.spark, check, shares)):
-        while not commit_insert(checked.transaction, table, checked.inserted):
-            checked = check(share)
-        receipts.append(checked.receipts)
-    return union_all(receipts)
+def _prepare(records: DataFrame, table: Table, rules: CleaningRules) -> _Series:
+    screened = screen_offers(records, table, EXPORT_ORDER, "export_date", rules)
+    ids = screened.where("survives").select(*_LOAD, "position", table.key, "caregiver_id")
+    ids, loads = side_by_side(
+        records.sparkSession,
+        lambda: materialize(first_per_key(ids, [*_LOAD, table.key], ["position"]), "agency-ids", "export_date"),
+        lambda: materialize(screened.groupBy(*_LOAD).agg(*account()), "agency-accounts"),
+    )
+    return _Series(table, screened, ids, loads, StoredIds(table, ids))
 
 
-def _check(transaction: Transaction, table: Table, keyed: DataFrame, parent_receipts: DataFrame | None) -> _Checked:
-    """Decide every load's outcome from the ids alone, and write the new rows of those that go in."""
-    loads = materialize(_accounts(keyed, parent_receipts), "agency-accounts")
+def _with_skips(loads: DataFrame, parent_receipts: DataFrame | None) -> DataFrame:
+    """Add whether each load `is_skipped` because its caregivers were refused."""
+    if parent_receipts is None:
+        return loads.withColumn("is_skipped", F.lit(False))
+    # As part of a struct, a missing agency_id matches itself.
+    refused = parent_receipts.where(F.col("outcome") == REFUSED).select(F.struct("agency_id").alias("parent"))
+    marked = loads.join(refused, F.struct("agency_id") == F.col("parent"), "left")
+    return marked.withColumn("is_skipped", F.col("parent").isNotNull()).drop("parent")
+
+
+def _load_side_by_side(store: Store, series: _Series, is_due: Column, shares: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Settle all loads of the shares, and give their receipts. Every pass settles at least one load."""
+    while shares:
+        checks = concurrently(store.spark, lambda loads: _check(store.begin(), series, is_due, loads), shares)
+        unsettled = []
+        # Commits are quick and taken in a fixed order, so that a rerun picks the same winners.
+        for loads, checked in zip(shares, checks):
+            if checked.inserted is None or commit_insert(checked.transaction, series.table, checked.inserted):
+                yield checked.receipts
+                loads = checked.waiting
+            if loads is not None:
+                unsettled.append(loads)
+        shares = unsettled
+
+
+def _check(transaction: Transaction, series: _Series, is_due: Column, loads: DataFrame) -> _Checked:
+    """Decide the loads' outcomes from the ids alone, and write the new rows of those that go in."""
+    table, (stored_keys, stored_caregivers) = series.table, series.stored.find(transaction)
     sound = loads.where(~F.col("is_skipped") & (F.col("rows_invalid") == 0))
-    ids = surviving(keyed).select(*_LOAD, "row_no", table.key, "caregiver_id")
-    new_ids = absent_from(ids, stored_keys(transaction, table), table.key).join(sound, _LOAD, "left_semi")
-    new_ids = materialize(new_ids, "agency-ids")
+    new_ids = series.ids.where(is_due).join(stored_keys, table.key, "left_anti").join(sound, "agency_id", "left_semi")
+    new_ids = materialize(new_ids.withColumn("turn", F.struct(F.xxhash64("agency_id"), "agency_id")), "new-agency-ids")
 
     cause = F.when(~F.col("is_skipped"), F.coalesce("example_violation", "offence"))
-    verdicts = loads.join(_key_offences(new_ids, table, transaction.read(CAREGIVERS.name)), _LOAD, "left").select(
+    outcome = F.when(F.col("is_skipped"), SKIPPED).when(cause.isNotNull(), REFUSED)
+    verdicts = loads.join(_key_verdicts(new_ids, table, stored_caregivers), "agency_id", "left").select(
+        *loads.columns, outcome.when(~F.col("waits").eqNullSafe(True), LOADED).alias("outcome"), cause.alias("cause")
+    )
+    verdicts = materialize(verdicts, "agency-verdicts")
+    outcomes = {outcome for (outcome,) in verdicts.select("outcome").distinct().collect()}
+
+    accepted = new_ids.join(verdicts.where(F.col("outcome") == LOADED), "agency_id", "left_semi")
+    winners = accepted.groupBy(table.key).agg(F.min_by("position", "turn").alias("position"))
+    rows = series.records.where(is_due).join(winners, "position", "left_semi")
+    inserted = transaction.append(table.name, rows) if LOADED in outcomes else None
+    counts = (rows.where(F.lit(False)) if inserted is None else inserted).groupBy("agency_id").count()
+    receipts = verdicts.where(F.col("outcome").isNotNull()).join(counts, "agency_id", "left").select(
         *_LOAD,
         F.lit(table.name).alias("table_name"),
         (F.col("rows_read") - F.col("rows_dropped")).alias("rows_offered"),
-        F.when(F.col("is_skipped"), SKIPPED).when(cause.isNotNull(), REFUSED).otherwise(LOADED).alias("outcome"),
-        cause.alias("cause"),
-    )
-    verdicts = materialize(verdicts, "agency-verdicts")
-
-    accepted = new_ids.join(verdicts.where(F.col("outcome") == LOADED), _LOAD, "left_semi")
-    winners = first_per_key(accepted, [table.key], EXPORT_ORDER)
-    inserted = transaction.append(table.name, keyed.join(winners, list(EXPORT_ORDER), "left_semi"))
-    counts = winners.groupBy(*_LOAD).agg(F.count("*").alias("rows_inserted"))
-    return _Checked(transaction, inserted, verdicts.join(counts, _LOAD, "left").fillna({"rows_inserted": 0}))
-
-
-def _accounts(keyed: DataFrame, parent_receipts: DataFrame | None) -> DataFrame:
-    """The counts of each load's records, and whether it `is_skipped` because its caregivers were refused."""
-    accounts = keyed.groupBy(*_LOAD).agg(*account())
-    if parent_receipts is None:
-        return accounts.withColumn("is_skipped", F.lit(False))
-    # As part of a struct, a missing agency_id matches itself.
-    parents = parent_receipts.select(F.struct(*_LOAD).alias("parent"), "outcome")
-    return (
-        accounts.join(parents, F.struct(*_LOAD) == F.col("parent"), "left")
-        .withColumn("is_skipped", F.col("outcome").eqNullSafe(REFUSED))
-        .drop("parent", "outcome")
+        "outcome",
+        "cause",
+        F.zeroifnull("count").alias("rows_inserted"),
     )
+    waiting = verdicts.where(F.col("outcome").isNull()).select(*loads.columns) if None in outcomes else None
+    return _Checked(transaction, inserted, receipts, waiting)
 
 
-def _key_offences(new_ids: DataFrame, table: Table, caregivers: DataFrame) -> DataFrame:
-    """Per load with a new row that breaks the unique or the foreign key: an example of the `offence`.
+def _key_verdicts(new_ids: DataFrame, table: Table, stored_caregivers: DataFrame) -> DataFrame:
+    """Per agency: an example of any `offence` against the unique or the foreign key, and whether it `waits`.
 
-    Of several new profiles with one caregiver_id, the earliest may have it.
+    A load waits if one whose turn is earlier claims one of its caregiver_ids for another profile. Whether that
+    claim holds is known once the earlier load has been settled.
     """
-    claims = caregiver_claims(new_ids, caregivers, F.min_by(table.key, F.struct(*EXPORT_ORDER)).alias("earliest"))
-    offending = new_ids.join(materialize(claims.where(is_offending_claim(table)), "offending-claims"), "caregiver_id")
+    claims = new_ids.groupBy("agency_id", "caregiver_id").agg(
+        F.count("*").alias("claims"), F.min(F.struct("turn", F.col(table.key).alias("key"))).alias("claimant")
+    )
+    waits = F.lit(False)
     if table.unique:
-        offending = offending.where(F.col("is_stored") | (F.col(table.key) != F.col("earliest")))
-    offence = F.format_string(f"new row(s) {describe_offence(table)}, such as '%s'", F.min("caregiver_id"))
-    return offending.groupBy(*_LOAD).agg(offence.alias("offence"))
+        claims = claims.join(claims.groupBy("caregiver_id").agg(F.min("claimant").alias("earliest")), "caregiver_id")
+        waits = F.col("claimant.key") != F.col("earliest.key")
+    claims = with_stored_flag(claims, stored_caregivers)
+    example = F.min(F.when(is_offending_claim(table), F.col("caregiver_id")))
+    offence = F.concat(F.lit(f"new row(s) {describe_offence(table)}, such as '"), example, F.lit("'"))
+    return claims.groupBy("agency_id").agg(offence.alias("offence"), F.bool_or(waits).alias("waits"))

@@ -16,7 +16,8 @@ from caretally.loading.offers import REFUSED, Offer, Receipt, prepare_offers
 from caretally.loading.strict import load_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.schema import TABLES, Table
-from caretally.sources.csv_files import FILE_ORDER, read_csv, read_csv_inputs
+from caretally.session import JOB_ERRORS, describe_error
+from caretally.sources.csv_files import read_csv, read_csv_inputs
 from caretally.sources.database import Database
 from caretally.sources.store import Store
 from caretally.workspace import scratch_scope
@@ -85,8 +86,8 @@ def run_loads(
 ) -> list[RunReport]:
     """One `run_load` per folder, in the order given. A failed run does not stop the later ones.
 
-    Reading and cleaning do not depend on the store, so they are done for all folders at once, and every
-    report gives the whole time of those two stages.
+    Reading and cleaning do not depend on the store, so they are done for all folders at once. Each run
+    is charged its share of that time, by its number of records, so the runs' times add up to the whole.
     """
     shared = RunReport()
     with shared.stage("read"):
@@ -94,15 +95,22 @@ def run_loads(
         inputs = for_each_table(spark, lambda table: read_csv_inputs(spark, paths[table], table))
     with shared.stage("clean"):
         offers = for_each_table(
-            spark, lambda table: prepare_offers(inputs[table].records, table, FILE_ORDER, "input", rules)
+            spark, lambda table: prepare_offers(inputs[table].records, table, ["position"], "input", rules)
         )
-    reports = []
+    runs = [{table: offers[table].get(nth, Offer(table)) for table in TABLES} for nth in range(len(input_folders))]
+    # One is added so that a run without records is charged something too.
+    sizes = [1 + sum(offer.rows_read for offer in run.values()) for run in runs]
+    destination, reports = _Destination(target if isinstance(target, Database) else Store(spark, target)), []
     for number, folder in enumerate(input_folders):
         problems = [read.problems[number] for read in inputs.values() if number in read.problems]
-        report = RunReport(stage_seconds=dict(shared.stage_seconds), failure="; ".join(problems) or None)
-        if not problems:
-            own_offers = {table: offers[table].get(number, Offer(table)) for table in TABLES}
-            _load(target if isinstance(target, Database) else Store(spark, target), own_offers, report)
+        own_seconds = {stage: spent * sizes[number] / sum(sizes) for stage, spent in shared.stage_seconds.items()}
+        report = RunReport(stage_seconds=own_seconds, failure="; ".join(problems) or None)
+        try:
+            if not problems:
+                destination.load(runs[number], report)
+        except JOB_ERRORS as error:
+            log.exception("Load of %s stopped", folder)
+            report.failure = describe_error(error)
         log.info("Load of %s\n%s", folder, report)
         reports.append(report)
     return reports
@@ -112,20 +120,24 @@ def _input_path(input_folder: str, table: Table) -> str:
     return f"{input_folder}/{table.name}.csv"
 
 
-def _load(target: Store | Database, offers: Mapping[Table, Offer], report: RunReport) -> None:
-    with report.stage("create tables"):
-        if isinstance(target, Database):
-            target.create_tables()
-            loads = insert_offers(target, offers)
-        else:
-            create_tables(target)
-            loads = load_offers(target, offers)
-    for table in TABLES:
-        with report.stage(f"load {table.name}"):
-            receipt = next(loads)
-        report.receipts.append(receipt)
-        if receipt.outcome == REFUSED:
-            report.failure = f"{table.name}: {receipt.cause}"
-    with report.stage("count"):
-        sizes = for_each_table(target.spark, lambda table: target.count(table.name))
-        report.rows_stored = {table.name: size for table, size in sizes.items()}
+@dataclass
+class _Destination:
+    """The target of a series of runs. Its tables are counted once, and then grow by what each run inserts."""
+
+    target: Store | Database
+    sizes: dict[Table, int] = field(default_factory=dict)
+
+    def load(self, offers: Mapping[Table, Offer], report: RunReport) -> None:
+        target, is_database = self.target, isinstance(self.target, Database)
+        with report.stage("create tables"):
+            target.create_tables() if is_database else create_tables(target)
+            self.sizes = self.sizes or for_each_table(target.spark, lambda table: target.count(table.name))
+        loads = insert_offers(target, offers) if is_database else load_offers(target, offers)
+        for table in TABLES:
+            with report.stage(f"load {table.name}"):
+                receipt = next(loads)
+            self.sizes[table] += receipt.rows_inserted
+            report.receipts.append(receipt)
+            report.rows_stored[table.name] = self.sizes[table]
+            if receipt.outcome == REFUSED:
+                report.failure = f"{table.name}: {receipt.cause}"

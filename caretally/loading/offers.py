@@ -1,17 +1,25 @@
-"""The half of a load that needs no store: clean the records and keep the first row of each key."""
+"""The first half of a load: clean the records, and find the keys that are repeated or stored already.
+
+The cleaned rows are written once. Everything else is decided from their ids, so while the repeated and
+stored keys are few enough to broadcast, the rows themselves are never shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.loading.common import stored_keys
 from caretally.operators.cleaning import STANDARD, CleaningRules, cut_to_limits, inspect
-from caretally.schema import Table
-from caretally.workspace import materialize
+from caretally.operators.keys import touched_by
+from caretally.schema import CAREGIVERS, Table
+from caretally.sources.store import Snapshot, Transaction
+from caretally.workspace import concurrently, materialize, side_by_side
 
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
@@ -32,16 +40,61 @@ class Receipt:
         return self.rows_read - self.rows_dropped
 
 
+class StoredIds:
+    """Which of the keys and caregiver_ids of a series of inputs the store holds.
+
+    The stored tables are scanned once for the whole series. After that, only rows added since are read.
+    """
+
+    def __init__(self, table: Table, offered: DataFrame):
+        self._table, self._offered = table, offered
+        self._columns = [(table.name, table.key), (CAREGIVERS.name, "caregiver_id")]
+        self._scanned: Snapshot | None = None
+        self._found: list[DataFrame] = []
+        self._lock = Lock()
+
+    def find(self, transaction: Transaction) -> list[DataFrame]:
+        """Stored keys, and stored caregiver_ids. They hold each value once and include all that were offered."""
+        now, spark = transaction.base, transaction.store.spark
+        with self._lock:
+            if not self._only_grew(transaction):
+                stored = stored_keys(transaction, self._table), transaction.read(CAREGIVERS.name).select("caregiver_id")
+                self._scanned, self._found = now, concurrently(spark, self._offered_among, stored)
+            return [
+                found.union(now.written_since(self._scanned, name).select(column))
+                for found, (name, column) in zip(self._found, self._columns)
+            ]
+
+    def _only_grew(self, transaction: Transaction) -> bool:
+        return self._scanned is not None and all(
+            {*self._scanned.table(name).folders} <= {*transaction.table(name).folders} for name, _ in self._columns
+        )
+
+    def _offered_among(self, stored: DataFrame) -> DataFrame:
+        return materialize(touched_by(stored, self._offered.select(stored.columns).distinct(), stored.columns), "known")
+
+
 @dataclass(frozen=True)
 class Offer:
-    """What one input offers a table: a cleaned row per key, and the account of all of its records."""
+    """What one input offers a table: the account of all its records, and the `survivors` of cleaning, if any.
+
+    `repeated` has the `position` of the first survivor of each key that has several.
+    """
 
     table: Table
-    rows: DataFrame | None = None
     rows_read: int = 0
     rows_dropped: int = 0
     rows_invalid: int = 0
     example_violation: str | None = None
+    survivors: DataFrame | None = None
+    repeated: DataFrame | None = None
+    stored: StoredIds | None = None
+
+    def first_rows(self, except_keys: DataFrame | None = None) -> DataFrame:
+        """The first survivor of every key, or of every key that is not among `except_keys`."""
+        barred = self.repeated if except_keys is None else self.repeated.unionByName(except_keys, True)
+        is_barred = (F.col(self.table.key) == F.col("barred_key")) & ~F.col("position").eqNullSafe(F.col("exempt"))
+        return self.survivors.join(barred.toDF("barred_key", "exempt"), is_barred, "left_anti")
 
     @property
     def objection(self) -> str | None:
@@ -56,56 +109,50 @@ class Offer:
 
 def prepare_offer(records: DataFrame, table: Table, order: Sequence[str], rules: CleaningRules = STANDARD) -> Offer:
     """Clean one input. Among the surviving records of a key, the first in `order` is offered."""
-    keyed = reduce_to_keys(records, table, order, [], rules)
-    return _offer(table, keyed, keyed.agg(*account()).first())
+    return prepare_offers(records.withColumn("input", F.lit(0)), table, order, "input", rules).get(0, Offer(table))
 
 
 def prepare_offers(
     records: DataFrame, table: Table, order: Sequence[str], by: str, rules: CleaningRules = STANDARD
 ) -> dict[Any, Offer]:
-    """Clean a series of inputs in one pass. Column `by` tells them apart and has a value per input."""
-    keyed = reduce_to_keys(records, table, order, [by], rules)
-    accounts = keyed.groupBy(by).agg(*account()).collect()
-    return {totals[by]: _offer(table, keyed.where(F.col(by) == totals[by]), totals) for totals in accounts}
+    """Clean a series of inputs in one pass. Column `by` tells them apart and has a number or a date per input."""
+    screened = screen_offers(records, table, order, by, rules)
+    survivors = screened.where("survives")
+    keys = survivors.groupBy(by, table.key).agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+    accounts, repeated = side_by_side(
+        records.sparkSession,
+        screened.groupBy(by).agg(*account()).collect,
+        lambda: materialize(keys.where(F.col("copies") > 1).drop("copies"), "repeated-keys"),
+    )
+    stored, offers = StoredIds(table, survivors), {}
+    for name, *counts in accounts:
+        own = F.col(by) == name
+        offers[name] = Offer(table, *counts, survivors.where(own), repeated.where(own).drop(by), stored)
+    return offers
 
 
-def reduce_to_keys(
-    records: DataFrame, table: Table, order: Sequence[str], by: Sequence[str], rules: CleaningRules
-) -> DataFrame:
-    """A written row per input and key: the first surviving record, if any, and counts of all of them.
+def screen_offers(records: DataFrame, table: Table, order: Sequence[str], by: str, rules: CleaningRules) -> DataFrame:
+    """Every record, typed and written by input, with its `position` there, whether it `survives`, and any `violation`.
 
-    Repeats are checked before they are discarded, because even a repeat can make a load fail.
+    Repeats are checked like all others, because even a repeat can make a load fail.
     """
-    group = [*by, table.key]
-    carried = [name for name in dict.fromkeys([*table.columns, *order]) if name not in group]
+    within = [name for name in order if name != by]
     survives = F.col("dropped").isNull()
-    violation = F.when(survives, F.expr("concat(violations[0].reason, ' in ', violations[0].column_name)"))
-    keyed = (
-        cut_to_limits(inspect(records, table, rules), table)
-        .select(*group, *carried, survives.alias("survives"), violation.alias("violation"))
-        .groupBy(*group)
-        .agg(
-            F.min_by(F.struct(*carried), F.when(F.col("survives"), F.struct(*order))).alias("first"),
-            F.count("*").alias("rows_read"),
-            F.count_if(~F.col("survives")).alias("rows_dropped"),
-            F.count("violation").alias("rows_invalid"),
-            F.min("violation").alias("example_violation"),
-        )
+    screened = cut_to_limits(inspect(records, table, rules), table).select(
+        by,
+        *table.columns,
+        (F.struct(*within) if len(within) > 1 else F.col(within[0])).alias("position"),
+        survives.alias("survives"),
+        F.when(survives, F.expr("concat(violations[0].reason, ' in ', violations[0].column_name)")).alias("violation"),
     )
-    return materialize(keyed.select("*", "first.*").drop("first"), f"{table.name}-offered")
+    return materialize(screened, f"{table.name}-offered", partition_by=by)
 
 
 def account() -> list[Column]:
-    """Aggregates that total the counts of `reduce_to_keys`."""
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_read", "rows_dropped", "rows_invalid")]
-    return [*counts, F.min("example_violation").alias("example_violation")]
-
-
-def surviving(keyed: DataFrame) -> DataFrame:
-    """The rows of `reduce_to_keys` for which some record survived cleaning."""
-    return keyed.where(F.col("rows_dropped") < F.col("rows_read"))
-
-
-def _offer(table: Table, keyed: DataFrame, totals: Row) -> Offer:
-    rows = surviving(keyed).select(*table.columns) if totals.rows_dropped < totals.rows_read else None
-    return Offer(table, rows, totals.rows_read, totals.rows_dropped, totals.rows_invalid, totals.example_violation)
+    """Aggregates that count the records of `screen_offers`, in the order of the fields of `Offer`."""
+    return [
+        F.count("*").alias("rows_read"),
+        F.count_if(~F.col("survives")).alias("rows_dropped"),
+        F.count("violation").alias("rows_invalid"),
+        F.min("violation").alias("example_violation"),
+    ]

@@ -16,15 +16,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.loading.common import commit_insert, create_tables, for_each_table, stored_keys
+from caretally.loading.common import commit_insert, create_tables, for_each_table
 from caretally.loading.offers import LOADED, REFUSED, SKIPPED, Offer, Receipt, prepare_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
-from caretally.operators.integrity import caregiver_claims, describe_offence, is_offending_claim
-from caretally.operators.keys import touched_by
+from caretally.operators.integrity import describe_offence, is_offending_claim, with_stored_flag
 from caretally.operators.rows import small_table
-from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
+from caretally.schema import EXPORT_ORDER, TABLES, Table
 from caretally.sources.store import Snapshot, Store, WriteConflict
-from caretally.workspace import materialize, scratch_scope
+from caretally.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -54,15 +53,15 @@ class PendingLoad:
             self.receipt = self.offer.receipt(SKIPPED)
         elif self.offer.objection:
             self.receipt = self.offer.receipt(REFUSED, cause=self.offer.objection)
-        elif self.offer.rows is None:
+        elif self.offer.rows_read == self.offer.rows_dropped:
             self.receipt = self.offer.receipt(LOADED)
         else:
-            self.receipt = self._write_if_keys_hold(self.offer.rows, self.offer.table)
+            self.receipt = self._write_if_keys_hold(self.offer.table)
 
-    def _write_if_keys_hold(self, rows: DataFrame, table: Table) -> Receipt:
-        known = touched_by(stored_keys(self._transaction, table), rows, [table.key])
-        new_rows = rows.join(materialize(known, "known-keys"), table.key, "left_anti")
-        count, cause = _check_caregiver_ids(new_rows, table, self._transaction.read(CAREGIVERS.name))
+    def _write_if_keys_hold(self, table: Table) -> Receipt:
+        stored_keys, stored_caregivers = self.offer.stored.find(self._transaction)
+        new_rows = self.offer.first_rows(except_keys=stored_keys)
+        count, cause = _check_caregiver_ids(new_rows, table, stored_caregivers)
         if cause:
             return self.offer.receipt(REFUSED, cause=cause)
         if count:
@@ -85,10 +84,11 @@ class PendingLoad:
         return False
 
 
-def _check_caregiver_ids(new_rows: DataFrame, table: Table, caregivers: DataFrame) -> tuple[int, str | None]:
+def _check_caregiver_ids(new_rows: DataFrame, table: Table, stored_ids: DataFrame) -> tuple[int, str | None]:
     """Count the new rows, and describe those that break the unique or the foreign key."""
     offends = is_offending_claim(table)
-    totals = caregiver_claims(new_rows, caregivers).agg(
+    claims = new_rows.groupBy("caregiver_id").agg(F.count("*").alias("claims"))
+    totals = with_stored_flag(claims, stored_ids).agg(
         F.zeroifnull(F.sum("claims")),
         F.sum(F.when(offends, F.col("claims"))),
         F.min(F.when(offends, F.col("caregiver_id"))),

@@ -34,6 +34,12 @@ def caregiver_claims(new_rows: DataFrame, caregivers: DataFrame, *aggregates: Co
     return with_match_flag(claims, caregivers, "caregiver_id", "is_stored")
 
 
+def with_stored_flag(claims: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Add whether each claim's caregiver_id `is_stored`, given distinct stored ids that include all claimed ones."""
+    flagged = claims.join(stored_ids.withColumn("is_stored", F.lit(True)), "caregiver_id", "left")
+    return flagged.withColumn("is_stored", F.col("is_stored").isNotNull())
+
+
 def is_offending_claim(table: Table) -> Column:
     """Whether a row of `caregiver_claims` breaks a key: a profile needs a free id, and a visit a known one."""
     return F.col("is_stored") | (F.col("claims") > 1) if table.unique else ~F.col("is_stored")

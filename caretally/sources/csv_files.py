@@ -5,12 +5,13 @@ whole file in one task. It also lets bad quotes pass, and binds all files by the
 
 So files are read as lines, which Spark splits freely. Each line tells how it would end, inside or
 outside quotes, for either way of beginning. Chaining those answers over the splits of a file, and
-then over the lines of each split, finds the lines that belong together.
+then over the lines of each split, finds the lines that belong together. Only their text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from caretally.functions import csv
 from caretally.operators.rows import small_table, union_all
 from caretally.schema import Table
+from caretally.session import JOB_ERRORS, describe_error
 from caretally.sources.csv_uploads import bind_by_header
 from caretally.sources.files import Location
-from caretally.workspace import materialize
+from caretally.workspace import cached, materialize, materialize_observing
 
 FILE_ORDER = ("file", "line")
 
-_FILE = ["input", "file"]
+_FILE = ["input", "file_offset"]
+_SPLIT = ["input", "file", "split"]
 _SCAN_SCHEMA = "input int, file string, split bigint, value string"
 
 # The widths of records whose fields are not counted.
@@ -44,31 +47,33 @@ class CsvInputs(NamedTuple):
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The text records in a file or folder of files, with the `file` and `line` on which each begins.
+    """The text records in a file, a folder or a glob of them, with the `file` and `line` on which each begins.
 
     Blank records are skipped. Bad quotes, a repeated header name or a record with more fields than
-    its header raise `UnreadableInput` here and now, as does a missing input.
+    its header raise `UnreadableInput` here and now, as does a missing or damaged input.
     """
     records, problems = read_csv_inputs(spark, [path], table)
     if problems:
         raise UnreadableInput(problems[0])
-    return records.drop("input")
+    return records.drop("input", "position")
 
 
 def read_csv_inputs(spark: SparkSession, paths: Sequence[str], table: Table) -> CsvInputs:
-    """Like `read_csv` for many inputs in the same Spark jobs. Column `input` is the place in `paths`."""
-    scans = {number: _scan(spark, path, number) for number, path in enumerate(paths)}
-    problems = {number: f"No CSV input at {paths[number]}" for number, scan in scans.items() if scan is None}
-    present = [scan for scan in scans.values() if scan is not None]
-    records = _whole_records(union_all(present or [small_table(spark, [], _SCAN_SCHEMA)]))
+    """Like `read_csv` for many inputs in the same Spark jobs. One input's problem does not affect the others.
 
-    files = materialize(_check_files(records, table), "csv-headers")
-    is_ok = F.col("verdict") == csv.OK
-    first_malformed = files.where(~is_ok).groupBy("input").agg(F.min("file"), F.min_by("verdict", "file"))
-    for number, file, verdict in first_malformed.collect():
-        problems[number] = f"Malformed CSV ({verdict}): {file}"
-    body = records.join(files.where(is_ok), _FILE).where(F.col("line") > F.col("header_line"))
-    return CsvInputs(bind_by_header(body, table, ("input", *FILE_ORDER)), problems)
+    Column `input` is the place in `paths`, and `position` numbers the lines of all that input's files.
+    """
+    scans = {number: scan for number, path in enumerate(paths) if (scan := _scan(spark, path, number)) is not None}
+    problems = {number: f"No CSV input at {path}" for number, path in enumerate(paths) if number not in scans}
+    try:
+        records, malformed = _parse(spark, scans.values(), table)
+    except JOB_ERRORS:
+        causes = {number: cause for number, scan in scans.items() if (cause := _read_error(scan))}
+        if not causes:
+            raise
+        problems |= {number: f"Cannot read {paths[number]}: {cause}" for number, cause in causes.items()}
+        records, malformed = _parse(spark, [scan for number, scan in scans.items() if number not in causes], table)
+    return CsvInputs(records, problems | malformed)
 
 
 def write_csv(records: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -81,47 +86,70 @@ def write_csv(records: DataFrame, path: str, partition_by: str | None = None) ->
 
 def _scan(spark: SparkSession, path: str, number: int) -> DataFrame | None:
     """The text between an input's line feeds, with the `file` and `split` that it is in; None without a file."""
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True) if Location(spark, path).exists() else None
+    # The unique option keeps Spark from taking the cached lines of an earlier read for those of this one.
+    reader = spark.read.option("readId", uuid.uuid4().hex)
+    scan = reader.text(path, lineSep="\n", recursiveFileLookup=True) if Location(spark, path).matches() else None
     if scan is None or not scan.inputFiles():
         return None
     origin = f"{number} AS input", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
     return scan.selectExpr(*origin, "value")
 
 
+def _read_error(scan: DataFrame) -> str | None:
+    try:
+        scan.write.format("noop").mode("append").save()
+    except JOB_ERRORS as error:
+        return describe_error(error)
+    return None
+
+
+def _parse(spark: SparkSession, scans: Collection[DataFrame], table: Table) -> CsvInputs:
+    records = _whole_records(union_all(scans or [small_table(spark, [], _SCAN_SCHEMA)]))
+    is_ok = F.col("verdict") == csv.OK
+    files, any_malformed = materialize_observing(_check_files(records, table), "csv-headers", F.bool_or(~is_ok))
+    problems = {}
+    if any_malformed:
+        first_malformed = files.where(~is_ok).groupBy("input").agg(F.min("file"), F.min_by("verdict", "file"))
+        problems = {number: f"Malformed CSV ({verdict}): {file}" for number, file, verdict in first_malformed.collect()}
+    body = records.drop("file").join(files.where(is_ok), _FILE).where(F.col("position") > F.col("header_position"))
+    numbered = body.withColumn("line", F.col("position") - F.col("file_offset"))
+    return CsvInputs(bind_by_header(numbered, table, ("input", "position", *FILE_ORDER)), problems)
+
+
 def _whole_records(scan: DataFrame) -> DataFrame:
     """The `text` and `width` of every record that is not blank, headers included."""
-    lines = materialize(_lines(scan), "csv-lines")
-    splits = materialize(_describe_splits(lines), "csv-splits")
-    records = lines.join(splits, [*_FILE, "split"]).withColumn("line", F.col("id") + F.col("id_to_line"))
-    if not splits.where("opens_quotes").isEmpty():
-        # A quote that never closes would gather the rest of its file in one record. A stand-in takes that file's place.
-        unclosed = splits.where("never_closes").selectExpr(*_FILE, f"{_BADLY_QUOTED} AS width")
-        joined = _join_broken_records(records.where(~F.col("never_closes")))
-        records = materialize(joined.unionByName(unclosed, allowMissingColumns=True), "csv-records")
-    return records.where(F.col("width") != _BLANK).select(*_FILE, "line", "text", "width")
+    lines = cached(_lines(scan))
+    splits, opens_quotes = materialize_observing(_describe_splits(lines), "csv-splits", F.bool_or("opens_quotes"))
+    records = lines.join(splits, _SPLIT).withColumn("position", F.col("id") + F.col("id_to_position"))
+    if opens_quotes:
+        records = _join_broken_records(records)
+    return records.where(F.col("width") != _BLANK).select(*_FILE, "file", "position", "text", "width")
 
 
 def _lines(scan: DataFrame) -> DataFrame:
-    """Each line's `text`, `ending` and `width`, and whether it ends in quotes when begun `outside` or `inside`."""
+    """Each line's `text`, `ending` and `width`, and whether it ends in quotes when begun `outside` or `inside`.
+
+    A line that ends a record begun earlier `closes_well` if nothing is wrong with its quotes.
+    """
     # The scan only breaks at LF, because its other line ends could not be told apart afterwards.
     value, text = F.col("value"), F.col("text")
     pieces = F.when(value.contains("\r"), F.split(value, "\r")).otherwise(F.array(value))
     to_come = F.col("last") - F.col("nth")
-    has_quote = text.contains('"')
+    has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
     return (
         scan.withColumns({"is_crlf": value.endswith("\r"), "pieces": pieces})
         .withColumn("last", F.size("pieces") - 1 - F.col("is_crlf").cast("int"))
-        .select(*_FILE, "split", "is_crlf", "last", F.posexplode_outer("pieces").alias("nth", "text"))
+        .select(*_SPLIT, "is_crlf", "last", F.posexplode_outer("pieces").alias("nth", "text"))
         .where(to_come >= 0)
         .select(
-            *_FILE,
-            "split",
+            *_SPLIT,
             F.monotonically_increasing_id().alias("id"),
             text,
             F.when(to_come > 0, "\r").when(F.col("is_crlf"), "\r\n").otherwise("\n").alias("ending"),
             _width(text).alias("width"),
             (has_quote & csv.ends_in_quotes(text)).alias("outside"),
-            (~has_quote | csv.ends_in_quotes(F.concat(F.lit('"'), text))).alias("inside"),
+            (~has_quote | csv.ends_in_quotes(continued)).alias("inside"),
+            (has_quote & csv.is_well_quoted(continued)).alias("closes_well"),
         )
     )
 
@@ -131,90 +159,96 @@ def _width(record: Column) -> Column:
     return uncounted.otherwise(csv.count_fields(record))
 
 
-def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `begins_inside` and `ends_inside` to consecutive pieces of a file. The first begins outside quotes.
+def _with_quote_state(pieces: DataFrame, in_order: WindowSpec, first_begins_inside: Column) -> DataFrame:
+    """Add `begins_inside` and `ends_inside` to consecutive pieces of a file.
 
     A piece that ends the same way however it begins settles the state. Any other piece either keeps
     the state or flips it, so only the flips since the last settling piece matter.
     """
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.when(F.col("outside") == F.col("inside"), F.col("outside").cast("int") - F.col("flips"))
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), first_begins_inside.cast("int"))
     return (
         pieces.withColumn("flips", F.count_if(F.col("outside") & ~F.col("inside")).over(earlier))
-        .withColumn("settled", F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)))
-        .withColumn("begins_inside", (F.col("settled") + F.col("flips")).bitwiseAND(1) == 1)
+        .withColumn("begins_inside", (last_settled + F.col("flips")).bitwiseAND(1) == 1)
         .withColumn("ends_inside", F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside")))
     )
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split, known by its `first_id`: how to number its lines, and which finish an earlier split's record."""
+    """Per split: how to number its lines, whether it begins in quotes, and the `next_exit` from quotes after it."""
     outside, inside = F.col("outside"), F.col("inside")
-    summary = lines.groupBy(*_FILE, "split").agg(
+    summary = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
-        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
         F.bool_or(outside).alias("opens_quotes"),
-        F.min(F.when(~inside, F.col("id"))).alias("first_exit"),
+        F.min(F.when(~inside, F.struct("id", "closes_well"))).alias("first_exit"),
         F.max(F.when(outside == inside, F.struct("id", "outside"))).alias("last_settling"),
         F.collect_list(F.when(outside & ~inside, F.col("id"))).alias("flipping"),
     )
     is_settled = F.col("last_settling").isNotNull()
     later_flips = F.filter("flipping", lambda line: ~is_settled | (line > F.col("last_settling.id")))
     flipped = F.size(later_flips).bitwiseAND(1) == 1
+    lines_so_far = F.sum("lines").over(Window.partitionBy("input").orderBy("file", "split"))
+    in_file = Window.partitionBy("input", "file").orderBy("split")
     as_one_piece = summary.withColumns(
         {
             "outside": F.coalesce("last_settling.outside", F.lit(False)) != flipped,
             "inside": F.coalesce("last_settling.outside", F.lit(True)) != flipped,
+            "id_to_position": lines_so_far - F.col("last_id"),
+            "file_offset": lines_so_far - F.sum("lines").over(in_file),
         }
     )
-    in_order = Window.partitionBy(*_FILE).orderBy("split")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    may_begin_record = ~F.col("begins_inside") | F.col("first_exit").isNotNull()
-    last_id = F.col("first_id") + F.col("lines") - 1
-    return _with_quote_state(as_one_piece, in_order).select(
-        *_FILE,
-        "split",
-        "first_id",
-        "opens_quotes",
-        F.max_by("ends_inside", "split").over(Window.partitionBy(*_FILE)).alias("never_closes"),
-        (F.sum("lines").over(in_order) - last_id).alias("id_to_line"),
-        F.when(F.col("begins_inside"), F.coalesce("first_exit", last_id)).alias("continues_until"),
-        F.last(F.when(may_begin_record, F.col("first_id")), ignorenulls=True).over(earlier).alias("continues_split"),
+    later = Window.partitionBy("input", "file").orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
+    exit_position = (F.col("first_exit.id") + F.col("id_to_position")).alias("position")
+    own_exit = F.when(F.col("first_exit").isNotNull(), F.struct(exit_position, "first_exit.closes_well"))
+    return _with_quote_state(as_one_piece, in_file, F.lit(False)).select(
+        *[*_SPLIT, "last_id", "id_to_position", "file_offset", "opens_quotes"],
+        F.col("begins_inside").alias("split_begins_inside"),
+        F.last(own_exit, ignorenulls=True).over(later).alias("next_exit"),
     )
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Put records with quoted line breaks back together, one split's worth of records per group."""
-    home = F.when(F.col("id") <= F.col("continues_until"), F.col("continues_split")).otherwise(F.col("first_id"))
-    in_order = Window.partitionBy("home").orderBy("line")
-    first_line = F.max(F.when(~F.col("begins_inside"), F.col("line"))).over(in_order)
-    piece = F.when(F.col("ends_inside"), F.concat("text", "ending")).otherwise(F.col("text"))
-    return (
-        _with_quote_state(lines.withColumn("home", home), in_order)
-        .withColumns({"first_line": first_line, "text": piece})
-        .groupBy("first_line", "home", *_FILE)
-        .agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("pieces"), F.max("width").alias("width"))
-        .withColumn("text", F.array_join("pieces.text", ""))
-        .withColumn("width", F.when(F.size("pieces") > 1, _width(F.col("text"))).otherwise(F.col("width")))
-        .select(*_FILE, F.col("first_line").alias("line"), "text", "width")
+    """Put records with quoted line breaks back together.
+
+    Lines are only gathered up to a quote that closes well. The line of a stray quote stays on its own,
+    where it counts as badly quoted, however far away the next quote is.
+    """
+    in_split = Window.partitionBy("last_id").orderBy("position")
+    closing = F.coalesce(F.lead(F.struct("position", "closes_well")).over(in_split), "next_exit")
+    parts = (
+        _with_quote_state(lines.where("outside OR NOT inside"), in_split, F.col("split_begins_inside"))
+        .where("begins_inside != ends_inside")
+        .withColumn("closing", closing)
+        .where("ends_inside AND closing.closes_well")
+        .selectExpr("input", "position AS begins", "explode(sequence(position, closing.position)) AS position")
+    )
+    parts, line = materialize(parts, "csv-broken-lines"), ["input", "position"]
+    text = F.array_join(F.expr("transform(pieces, (piece, i) -> concat_ws('', get(pieces, i - 1).ending, piece.text))"), "")
+    joined = (
+        lines.join(parts, line)
+        .groupBy(*_FILE, "file", "begins")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "text", "ending"))).alias("pieces"))
+        .select(*_FILE, "file", F.col("begins").alias("position"), text.alias("text"))
+        .withColumn("width", _width(F.col("text")))
     )
+    return lines.join(parts, line, "left_anti").select(*joined.columns).union(joined)
 
 
 def _check_files(records: DataFrame, table: Table) -> DataFrame:
     """Per file that has a record: its verdict, and where its header puts the table's columns."""
-    well_quoted = ~F.array_contains("widths", _BADLY_QUOTED)
     return (
-        records.groupBy(*_FILE)
+        records.groupBy(*_FILE, "file")
         .agg(
-            F.min("line").alias("header_line"),
-            F.min_by("text", "line").alias("header"),
+            F.min("position").alias("header_position"),
+            F.min_by("text", "position").alias("header"),
             F.collect_set("width").alias("widths"),
         )
-        .withColumn("names", csv.split_values(F.col("header")))
+        .withColumns({"names": csv.split_values(F.col("header")), "bad": F.array_contains("widths", _BADLY_QUOTED)})
         .select(
-            *_FILE,
-            "header_line",
-            csv.verdict(well_quoted, F.col("names"), F.array_max("widths")).alias("verdict"),
+            *[*_FILE, "file", "header_position"],
+            csv.verdict(~F.col("bad"), F.col("names"), F.array_max("widths")).alias("verdict"),
             csv.column_places(F.col("names"), table.columns).alias("places"),
         )
     )
