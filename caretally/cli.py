@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally import plans
 from caretally.loading import layout
 from caretally.loading.csv_job import RunReport, read_inputs, run_loads
+from caretally.loading.extracts import EXTRACTS, write_extracts
+from caretally.loading.replica import refresh_replica
 from caretally.loading.strict import export_receipts
 from caretally.loading.tolerant import fate_counts, load_with_quarantine, retry_quarantined
 from caretally.loading.uploads import load_uploads
@@ -26,6 +28,7 @@ from caretally.sources.store import MissingTable, Store
 from caretally.sources.tables import DataFolder
 from caretally.streaming.inbox import catch_up, read_inbox
 from caretally.streaming.loads import load_visits
+from caretally.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,9 +50,10 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Load folders that hold caregivers.csv and carelogs.csv into a store, in the order given."""
     if arguments.quarantine:
         for folder in arguments.input:
-            records = read_inputs(spark, folder)
-            fates = load_with_quarantine(Store(spark, arguments.store), records, FILE_ORDER, _rules(arguments))
-            fate_counts(fates).orderBy("table_name", "fate").show()
+            with scratch_scope():
+                records = read_inputs(spark, folder)
+                fates = load_with_quarantine(Store(spark, arguments.store), records, FILE_ORDER, _rules(arguments))
+                fate_counts(fates).orderBy("table_name", "fate").show()
         return 0
     return _print_reports(run_loads(spark, arguments.input, arguments.store, _rules(arguments)))
 
@@ -94,7 +98,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         snapshot = Store(spark, arguments.store).snapshot()
         tables = [snapshot.read(table.name) for table in (CARELOGS, CAREGIVERS)]
     else:
-        tables = [_database(spark).read(table) for table in (CARELOGS, CAREGIVERS)]
+        tables = [_database(spark).fetch(table) for table in (CARELOGS, CAREGIVERS)]
     _deliver(STANDARD_REPORTS[arguments.name](*tables), arguments)
 
 
@@ -114,6 +118,20 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
         publish_reports(Store(spark, arguments.store).snapshot(), Store(spark, arguments.reports)).show()
 
 
+def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring a store's copy of the relational database up to date."""
+    for name, rows in refresh_replica(_database(spark), Store(spark, arguments.store)).items():
+        print(f"{name}: {rows:,} added")
+
+
+def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write each franchisor's caregivers and visits as a folder that the load command accepts."""
+    snapshot, target = Store(spark, arguments.store).snapshot(), Store(spark, arguments.extracts)
+    orphans = write_extracts(snapshot.read(CARELOGS.name), snapshot.read(CAREGIVERS.name), target)
+    target.read(EXTRACTS).show(truncate=False)
+    print(f"{orphans:,} visit(s) of unknown caregivers set aside")
+
+
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show or export a table of a store, such as a quarantine or a published report."""
     _deliver(Store(spark, arguments.store).read(arguments.table), arguments)
@@ -199,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     publish = add("publish", _publish, store)
     publish.add_argument("reports", help="the folder of the published reports")
     publish.add_argument("--exports", help="a folder with caregivers_raw.parquet and carelogs_raw.parquet")
+    add("replicate", _replicate, store)
+    add("extract", _extract, store).add_argument("extracts", help="the folder of the extracts")
     add("read", _read, store, output).add_argument("table")
     add("archive", _archive, store).add_argument("--retention-days", type=int, default=layout.RETENTION_DAYS)
     add("compact", _compact, store).add_argument("table")

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions import csv
 from caretally.loading.tolerant import ALREADY_STORED, DUPLICATE, INSERTED, load_with_quarantine
 from caretally.operators.cleaning import STANDARD, CleaningRules
-from caretally.schema import TABLES
+from caretally.schema import TABLES, Table
 from caretally.sources.csv_uploads import UPLOAD_ORDER, malformed_files, parse_uploads, upload_records
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import materialize
+from caretally.workspace import keeps_only_result, materialize_observing
 
 MALFORMED_UPLOADS = "malformed_uploads"
 
+log = logging.getLogger(__name__)
+
+
+def read_uploads(store: Store, uploads: DataFrame, table: Table) -> DataFrame:
+    """The text records of the uploads meant for `table`. Every malformed file is set aside in the store instead."""
+    return upload_records(_parse_once(store, uploads.where(F.col("kind") == table.name)), table)
+
 
+@keeps_only_result
 def load_uploads(store: Store, uploads: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Load all uploads as one tolerant batch, earlier files first, and return a receipt per file.
 
     Files of an unknown kind are ignored. A malformed file gives no records and is set aside whole.
     """
-    uploads = uploads.where(F.col("kind").isin([table.name for table in TABLES]))
-    parsed = materialize(parse_uploads(uploads), "uploads")
-    set_malformed_aside(store, parsed)
+    parsed = _parse_once(store, uploads.where(F.col("kind").isin([table.name for table in TABLES])))
     fates = load_with_quarantine(store, {table: upload_records(parsed, table) for table in TABLES}, UPLOAD_ORDER, rules)
     fate = F.col("fate")
     counts = fates.groupBy("file_id").agg(
@@ -34,8 +43,9 @@ def load_uploads(store: Store, uploads: DataFrame, rules: CleaningRules = STANDA
     return parsed.select("file_id", "kind", "verdict").join(counts, "file_id", "left").fillna(0)
 
 
-def set_malformed_aside(store: Store, parsed: DataFrame) -> None:
-    """Keep the unreadable files, with their verdict and whole text, in the table `malformed_uploads`."""
+def _parse_once(store: Store, uploads: DataFrame) -> DataFrame:
+    """The parsed files. The unreadable ones are kept, with verdict and whole text, in the table `malformed_uploads`."""
+    parsed, left_out = materialize_observing(parse_uploads(uploads), "uploads", F.count_if(F.col("verdict") != csv.OK))
 
     def keep(transaction: Transaction) -> None:
         transaction.create(MALFORMED_UPLOADS, "file_id bigint, kind string, verdict string, content string")
@@ -43,3 +53,6 @@ def set_malformed_aside(store: Store, parsed: DataFrame) -> None:
         transaction.append(MALFORMED_UPLOADS, unseen)
 
     store.transact(keep)
+    if left_out:
+        log.warning("%d malformed file(s) set aside in table %s of %s", left_out, MALFORMED_UPLOADS, store.path)
+    return parsed

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.loading.common import trial_store
+from caretally.loading.uploads import read_uploads
 from caretally.operators.cleaning import LENIENT, CleaningRules, clean
 from caretally.operators.rows import union_all
-from caretally.quality import exports, values
+from caretally.quality import drift, exports, values
 from caretally.schema import CAREGIVERS, CARELOGS, Table
-from caretally.sources.csv_uploads import file_verdicts, parse_uploads, read_uploads
+from caretally.sources.csv_uploads import file_verdicts, parse_uploads
 from caretally.sources.tables import DataFolder
 
 SOURCE_ZONE = "America/New_York"
@@ -24,12 +26,12 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of all readable caregiver uploads."""
-    return read_uploads(DataFolder(spark, data_dir).uploads, CAREGIVERS)
+    return read_uploads(trial_store(spark), DataFolder(spark, data_dir).uploads, CAREGIVERS)
 
 
 def csv_read_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records of all readable visit uploads."""
-    return read_uploads(DataFolder(spark, data_dir).uploads, CARELOGS)
+    return read_uploads(trial_store(spark), DataFolder(spark, data_dir).uploads, CARELOGS)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +104,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the exports would add to the store."""
     data = DataFolder(spark, data_dir)
-    cleaned = clean(data.exported(CARELOGS), CARELOGS).drop("bad_integer")
-    return exports.new_rows(cleaned, data.visits, CARELOGS).drop("export_date")
+    return exports.rows_to_insert(data.exported(CARELOGS), data.visits, CARELOGS)
 
 
 def caregiver_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +125,12 @@ def skipped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.skipped_corrections(data.exported(CARELOGS), data.visits, CARELOGS)
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each agency's exports of visits differ from its stored history, in volume, codes and hours."""
+    data = DataFolder(spark, data_dir)
+    return drift.export_drift(data.exported(CARELOGS), data.visits)
+
+
 def _for_both_tables(data: DataFolder, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
     return union_all(
         check(records, table).select(F.lit(table.name).alias("table_name"), "*")

@@ -6,18 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.visits import START, visit_month
-from caretally.loading import by_agency, database_job, history, layout, strict, tolerant, uploads, upsert, weekly_hours
+from caretally.loading import (
+    by_agency,
+    database_job,
+    extracts,
+    history,
+    layout,
+    strict,
+    tolerant,
+    uploads,
+    upsert,
+    weekly_hours,
+)
 from caretally.loading.common import archive_name, create_tables, for_each_table, trial_store
 from caretally.loading.offers import prepare_offer
+from caretally.loading.quarantine import set_orphans_aside
+from caretally.loading.replica import refresh_replica
 from caretally.operators.cleaning import LENIENT, clean
 from caretally.operators.rows import small_table, union_all
 from caretally.quality.exports import new_rows
 from caretally.reports.publishing import load_and_publish
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.database import configured_or_trial_database
-from caretally.sources.store import Store
+from caretally.sources.store import Snapshot, Store
 from caretally.sources.tables import DataFolder
-from caretally.workspace import materialize, scratch_scope
+from caretally.workspace import keeps_only_result, scratch_scope
 
 
 def load_caregivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +76,7 @@ def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"run_no int, table_name string, {counts}")
 
 
+@keeps_only_result
 def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: abandon the last visit load before its commit, resume, and count the rows per agency."""
     data = DataFolder(spark, data_dir)
@@ -115,22 +129,40 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the configured one, or else an embedded one that needs a local session.
     """
-    data = DataFolder(spark, data_dir)
-    store = trial_store(spark, data)
-    before = store.snapshot()
-    tolerant.load_with_quarantine(store, data.exports, EXPORT_ORDER)
-    new_caregivers, new_visits = (store.snapshot().written_since(before, table.name) for table in TABLES)
+    with configured_or_trial_database(spark) as database:
+        for caregivers, visits in _database_offers(DataFolder(spark, data_dir)):
+            database_job.load_database(database, caregivers, visits)
+        return database_job.database_digest(database)
 
-    def stored_visits_of(caregivers: DataFrame) -> DataFrame:
-        # The foreign key admits a stored visit only once its caregiver is in the database.
-        return data.visits.join(caregivers, "caregiver_id", "left_semi")
 
+def replicate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per agency in a copy of the database, after a refresh that follows each load of `database_load`."""
+    replica, counts = trial_store(spark), []
+    create_tables(replica)
     with configured_or_trial_database(spark) as database:
-        database_job.load_database(database, data.caregivers, stored_visits_of(data.caregivers))
-        offered_visits = new_visits.unionByName(stored_visits_of(new_caregivers))
-        for _ in range(2):
-            database_job.load_database(database, new_caregivers, offered_visits)
-        return materialize(database_job.database_digest(database), "database-digest")
+        for refresh_no, (caregivers, visits) in enumerate(_database_offers(DataFolder(spark, data_dir)), 1):
+            database_job.load_database(database, caregivers, visits)
+            before = replica.snapshot()
+            refresh_replica(database, replica)
+            counts += [_copied_by_agency(replica.snapshot(), before, table, refresh_no) for table in TABLES]
+    return union_all(counts)
+
+
+def franchisor_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of each franchisor's CSV extract, as read back from the files."""
+    data, target = DataFolder(spark, data_dir), trial_store(spark)
+    extracts.write_extracts(data.visits, data.caregivers, target)
+
+    @keeps_only_result
+    def read_back(table: Table) -> DataFrame:
+        return extracts.read_extracts(target, table).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("record_key"),
+            F.col("extracted_for").alias("franchisor_id"),
+            F.concat_ws("|", *table.columns).alias("field_values"),
+        )
+
+    return union_all(for_each_table(spark, read_back).values())
 
 
 def upsert_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +171,7 @@ def upsert_carelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data)
     tolerant.load_with_quarantine(store, {CAREGIVERS: data.exported(CAREGIVERS)}, EXPORT_ORDER)
     upsert.upsert_visits(store, data.exported(CARELOGS))
-    return store.read(CARELOGS.name)
+    return store.read(CARELOGS.name).drop("source_export")
 
 
 def caregiver_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +213,33 @@ def archive_old_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visit_spans(visits.withColumn("visit_month", visit_month()), "tier", "visit_month")
 
 
+def _database_offers(data: DataFolder) -> list[tuple[DataFrame, DataFrame]]:
+    """Caregivers and visits for three loads: the stored rows, then twice those that a tolerant load would add.
+
+    The foreign key admits a stored visit only along with its caregiver. If that never comes, the visit is quarantined.
+    """
+    store = trial_store(data.spark, data)
+    before = store.snapshot()
+    with scratch_scope():
+        tolerant.load_with_quarantine(store, data.exports, EXPORT_ORDER)
+        store.transact(lambda loaded: set_orphans_aside(loaded, data.visits, loaded.read(CAREGIVERS.name)))
+    new_caregivers, new_visits = (store.snapshot().written_since(before, table.name) for table in TABLES)
+    known, waiting = (data.visits.join(staff, "caregiver_id", "left_semi") for staff in (data.caregivers, new_caregivers))
+    return [(data.caregivers, known), *[(new_caregivers, new_visits.unionByName(waiting))] * 2]
+
+
+def _copied_by_agency(after: Snapshot, before: Snapshot, table: Table, refresh_no: int) -> DataFrame:
+    note = F.length("documentation") if "documentation" in table.columns else F.lit(0)
+    stored = after.read(table.name).select("agency_id", note.alias("note"), F.lit(True).alias("is_stored"))
+    added = after.written_since(before, table.name).select("agency_id", F.lit(0), F.lit(False))
+    labels = F.lit(refresh_no).alias("refresh_no"), F.lit(table.name).alias("table_name")
+    return stored.union(added).groupBy(*labels, "agency_id").agg(
+        F.count_if("is_stored").alias("rows_stored"),
+        F.zeroifnull(F.sum("note")).alias("note_characters"),
+        F.count_if(~F.col("is_stored")).alias("rows_added"),
+    )
+
+
 def _export_dates(data: DataFolder) -> DataFrame:
     return union_all(records.select("export_date") for records in data.exports.values())
 

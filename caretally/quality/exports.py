@@ -54,6 +54,13 @@ def new_rows(cleaned: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return first_per_key(keyed, [table.key], EXPORT_ORDER).join(stored, table.key, "left_anti").select(*cleaned.columns)
 
 
+def rows_to_insert(records: DataFrame, stored: DataFrame, table: Table, rules: CleaningRules = STANDARD) -> DataFrame:
+    """`new_rows` with all their columns. They are chosen by key and position, so no losing record's text is sorted."""
+    winners = new_rows(clean(records, table, rules).select(table.key, *EXPORT_ORDER), stored, table)
+    chosen = touched_by(records, materialize(winners.drop(table.key), "winning-records"), EXPORT_ORDER)
+    return inspect(chosen, table, rules).select("row_no", *table.columns)
+
+
 def caregiver_id_clashes(records: DataFrame, caregivers: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """New profiles whose caregiver_id belongs to a stored profile or is claimed by another new one."""
     cleaned = clean(records, CAREGIVERS, rules).select("profile_id", "caregiver_id", *EXPORT_ORDER)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +13,6 @@ UPLOAD_ORDER = ("file_id", "record_no")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-log = logging.getLogger(__name__)
-
-
-def read_uploads(uploads: DataFrame, table: Table) -> DataFrame:
-    """The text records of the uploads meant for `table`. Malformed files are left out, with a warning.
-
-    The warning gives their number and an example per verdict; `malformed_files` lists them all.
-    """
-    parsed = parse_uploads(uploads.where(F.col("kind") == table.name))
-    left_out = malformed_files(parsed).groupBy("verdict").agg(F.count("*"), F.min("file_id"))
-    for verdict, files, example in sorted(left_out.collect()):
-        log.warning("Left out %d %s file(s) as malformed (%s), such as file %d", files, table.name, verdict, example)
-    return upload_records(parsed, table)
-
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Per file: its `verdict`, its header's `names`, and the records of its `body` if it is 'ok'.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.schema import TABLES, Table
 from caretally.sources.dialects import Dialect, dialect_for
-from caretally.workspace import scratch_folder
+from caretally.workspace import materialize
 
 BATCH_ROWS = 1_000
 MAX_CONNECTIONS = 20
@@ -86,11 +87,15 @@ class Database:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, fetched over several connections at once."""
+    def fetch(self, table: Table) -> DataFrame:
+        """Copy the table's rows to the scratch space, over several connections at once, and read them there.
+
+        Spark runs the scans of a plan side by side. Scans left in a plan could thus together open any number
+        of connections, while tables fetched one after the other never need more than `max_connections`.
+        """
         reader = self.spark.read.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True, **self._credentials)
-        shares = self._dialect.read_shares(table, self._connections)
-        return reader.jdbc(self.url, table.name, predicates=shares).select(*table.columns).toDF(*table.columns)
+        scan = reader.jdbc(self.url, table.name, predicates=self._dialect.read_shares(table, self._connections))
+        return materialize(scan.select(*table.columns).toDF(*table.columns), f"{table.name}-fetched")
 
     def count(self, name: str) -> int:
         """A table's number of rows, counted by the database."""
@@ -128,16 +133,17 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     """An embedded Derby database for trying loads out. Only a single-process (local) session can use it."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise NoDatabase(f"Executors cannot reach an embedded database. Set {_SETTING_PREFIX}url.")
-    folder = scratch_folder(spark, "database").removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    url = f"jdbc:derby:{folder}/tables"
-    _connect(spark, f"{url};create=true", {}).close()
-    try:
-        yield Database(spark, url)
-    finally:
-        # Derby confirms a shutdown by raising an error.
-        with suppress(Py4JJavaError):
-            _connect(spark, f"{url};shutdown=true", {})
+    # Derby needs this machine's own disk, which the shared scratch space need not be.
+    with tempfile.TemporaryDirectory(prefix="caretally-database-") as folder:
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        url = f"jdbc:derby:{folder}/tables"
+        _connect(spark, f"{url};create=true", {}).close()
+        try:
+            yield Database(spark, url)
+        finally:
+            # Derby confirms a shutdown by raising an error.
+            with suppress(Py4JJavaError):
+                _connect(spark, f"{url};shutdown=true", {})
 
 
 def configured_or_trial_database(spark: SparkSession) -> AbstractContextManager[Database]:

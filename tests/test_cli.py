@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 
 from caretally.cli import main
+from caretally.loading.csv_job import run_loads
 from caretally.sources.database import trial_database
 from caretally.sources.store import Store
 from tests.support import numbered, rows_of, visit_record, write_folder
@@ -76,6 +79,36 @@ def test_an_unreadable_input_does_not_stop_the_next_one(store, tmp_path, capsys)
     assert rows_of(store.read("caregivers"), "profile_id") == [("p1",)]
 
 
+def test_a_damaged_file_fails_only_its_own_run(store, tmp_path, capsys):
+    damaged = input_folder(tmp_path / "damaged", caregivers=CAREGIVERS_CSV.replace("p1", "p9"))
+    Path(damaged, "carelogs.csv").mkdir()
+    # The archive is cut short on purpose.
+    Path(damaged, "carelogs.csv", "part.csv.gz").write_bytes(gzip.compress(VISITS_CSV.encode())[:-20])
+    sound = input_folder(tmp_path / "sound", caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV)
+    assert main(["load", damaged, sound, "--store", store.path]) == 1
+    first, second = capsys.readouterr().out.split("\n\n")
+    assert "FAILED: Cannot read" in first and "part.csv.gz" in first and "succeeded" in second
+    assert rows_of(store.read("caregivers"), "profile_id") == [("p1",)]
+
+
+def test_the_times_of_a_series_of_runs_add_up_to_its_wall_time(spark, store, tmp_path):
+    folder, began = input_folder(tmp_path, caregivers=CAREGIVERS_CSV, carelogs=VISITS_CSV), time.perf_counter()
+    reports = run_loads(spark, [folder] * 3, store.path)
+    assert 0.9 < sum(report.seconds for report in reports) / (time.perf_counter() - began) <= 1
+
+
+def test_an_extract_loads_as_it_is_and_is_replaced_by_the_next(spark, store, tmp_path):
+    folder = input_folder(tmp_path, caregivers=CAREGIVERS_CSV + "c3,p3,b,\n", carelogs=VISITS_CSV)
+    extracts, copy = (Store(spark, str(tmp_path / name)) for name in ("extracts", "copy"))
+    assert main(["load", folder, "--store", store.path]) == 0
+    for _ in range(2):
+        assert main(["extract", extracts.path, "--store", store.path]) == 0
+    franchisors, folders = zip(*rows_of(extracts.read("extracts")))
+    assert franchisors == ("", "f")
+    assert main(["load", *folders, "--store", copy.path]) == 0
+    assert all(rows_of(copy.read(name)) == rows_of(store.read(name)) for name in ("caregivers", "carelogs"))
+
+
 def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
     visits = [visit_record("v1", "c1", status="7"), visit_record("v3", "c1", start_datetime="09/01/2025")]
     files = [{"file_id": 1, "kind": "caregivers", "content": CAREGIVERS_CSV}]
@@ -92,8 +125,8 @@ def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):
     shutil.copy(Path(data, "carelogs_raw.parquet"), tmp_path / "inbox")
     output_of("load-stream", str(tmp_path / "inbox"))
     assert rows_of(store.read("carelogs_quarantine"), "carelog_id") == [("v3",)]
-    output_of("upsert", "--data", data)
     assert output_of("unused") == ""
+    output_of("upsert", "--data", data)
     assert "inserted" in output_of("retry", "--lenient")
     output_of("compact", "carelogs")
     output_of("archive")
@@ -113,6 +146,8 @@ def test_loading_and_reporting_on_a_database(spark, configure, tmp_path, capsys)
         assert "carelogs: refused; 3 read, 1 dropped, 2 offered, 0 inserted, 0 stored" in first
         assert "caregivers: loaded; 2 read, 0 dropped, 2 offered, 0 inserted, 1 stored" in second
         assert "rows/s" in second and "succeeded" in second
+        assert main(["replicate", "--store", str(tmp_path / "replica")]) == 0
+        assert "carelogs: 1 added" in capsys.readouterr().out
         assert main(["report", "reliability_issues", "--database"]) == 0
     assert "Ann Lee" in capsys.readouterr().out
 

@@ -6,9 +6,13 @@ from datetime import date, datetime
 
 import duckdb
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import DataFrameReader
 
-from caretally.loading.database_job import insert_offers, load_database
+from caretally.loading.database_job import database_digest, insert_offers, load_database
 from caretally.loading.offers import prepare_offer
+from caretally.loading.quarantine import ORPHANED_VISITS, set_orphans_aside
+from caretally.loading.replica import refresh_replica
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER, TABLES
 from caretally.sources.database import Database, LoadRefused, trial_database
 from caretally.sources.dialects import dialect_for
@@ -35,8 +39,8 @@ def test_values_survive_unchanged_and_known_keys_are_skipped(spark, database):
     resent = frame(spark, CARELOGS.schema, [visit("v", "nobody")])
     assert load_database(database, caregivers, resent) == {"caregivers": 0, "carelogs": 0}
     for table, rows in zip(TABLES, (caregivers, visits)):
-        assert database.read(table).dtypes == rows.dtypes
-        assert rows_of(database.read(table)) == rows_of(rows)
+        assert database.fetch(table).dtypes == rows.dtypes
+        assert rows_of(database.fetch(table)) == rows_of(rows)
 
 
 def test_one_bad_row_refuses_its_whole_table(spark, database):
@@ -47,7 +51,7 @@ def test_one_bad_row_refuses_its_whole_table(spark, database):
     for bad in (caregiver("c", profile_id="other"), caregiver("e", agency_id=None)):
         with pytest.raises(LoadRefused, match="caregivers"):
             database.insert(CAREGIVERS, frame(spark, CAREGIVERS.schema, [caregiver("d"), bad]))
-    assert [database.read(table).count() for table in TABLES] == [1, 0]
+    assert [database.fetch(table).count() for table in TABLES] == [1, 0]
 
 
 def test_text_records_are_cleaned_and_checked_first(spark, database):
@@ -60,7 +64,54 @@ def test_text_records_are_cleaned_and_checked_first(spark, database):
     staff, visits = insert_offers(database, offers)
     assert (staff.outcome, staff.rows_inserted, visits.outcome) == ("loaded", 1, "refused")
     assert "bad_integer in status" in visits.cause
-    assert rows_of(database.read(CAREGIVERS), "caregiver_id") == [("first",)]
+    assert rows_of(database.fetch(CAREGIVERS), "caregiver_id") == [("first",)]
+
+
+def test_a_replica_never_holds_a_visit_without_its_caregiver(spark, database, store, monkeypatch):
+    def load(name: str) -> None:
+        rows = frame(spark, CAREGIVERS.schema, [caregiver(name)]), frame(spark, CARELOGS.schema, [visit(name, name)])
+        load_database(database, *rows)
+
+    def fetch_then_load(*arguments, fetch=Database.fetch):
+        fetched = fetch(*arguments)
+        load("in between")
+        return fetched
+
+    load("first")
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "fetch", fetch_then_load)
+        assert refresh_replica(database, store) == {"caregivers": 2, "carelogs": 1}
+    assert refresh_replica(database, store) == {"caregivers": 0, "carelogs": 1}
+    assert all(rows_of(store.read(table.name)) == rows_of(database.fetch(table)) for table in TABLES)
+
+
+def test_a_large_cluster_opens_at_most_twenty_connections_at_a_time(spark, monkeypatch):
+    """No database is needed: each scan is stood in for by as many tasks as it would open connections."""
+    opened, closed = [], spark.sparkContext.accumulator(0)
+
+    def close_connection(batches):
+        closed.add(1)
+        yield from ()
+
+    def scan(reader, url, name, predicates):
+        assert closed.value == sum(opened)
+        opened.append(len(predicates))
+        (table,) = (table for table in TABLES if table.name == name)
+        return spark.range(len(predicates), numPartitions=len(predicates)).mapInArrow(close_connection, table.schema)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    monkeypatch.setattr(DataFrameReader, "jdbc", scan)
+    database_digest(Database(spark, "jdbc:postgresql://db.example/care")).collect()
+    assert (opened, closed.value) == ([20, 20], 40)
+
+
+def test_every_visit_that_the_foreign_key_bars_is_quarantined_and_counted(spark, store, caplog):
+    visits = frame(spark, CARELOGS.schema, [visit("v1", "c"), visit("v2", "C", documentation="kept"), visit("v3", "")])
+    staff = frame(spark, CAREGIVERS.schema, [caregiver("c")])
+    for _ in range(2):
+        assert store.transact(lambda transaction: set_orphans_aside(transaction, visits, staff)) == 2
+    assert rows_of(store.read(ORPHANED_VISITS)) == [(*row, "orphan") for row in rows_of(visits)[1:]]
+    assert "2 visit(s) of unknown caregivers" in caplog.text
 
 
 def test_settings_come_from_configuration_and_stay_out_of_logs(spark, configure, monkeypatch):

@@ -10,10 +10,10 @@ import pytest
 
 from caretally.loading import history, layout, strict, weekly_hours
 from caretally.loading.by_agency import load_agencies
-from caretally.loading.common import create_tables
+from caretally.loading.common import create_tables, trial_store
 from caretally.loading.offers import prepare_offer
 from caretally.loading.tolerant import load_with_quarantine, retry_quarantined
-from caretally.loading.uploads import load_uploads
+from caretally.loading.uploads import load_uploads, read_uploads
 from caretally.loading.upsert import upsert_visits
 from caretally.operators.cleaning import LENIENT, clean, cut_to_limits
 from caretally.operators.rows import small_table
@@ -21,6 +21,7 @@ from caretally.quality.stored import store_integrity
 from caretally.schema import CAREGIVERS, CARELOGS, EXPORT_ORDER
 from caretally.sources.store import Store, Transaction
 from caretally.sources.tables import UPLOADS_SCHEMA, DataFolder
+from caretally.workspace import side_by_side
 from tests.support import (
     EXPORTS,
     MONDAY,
@@ -157,6 +158,58 @@ def test_agencies_load_independently(store, inputs, writers):
     assert sum(receipt.rows_inserted for receipt in receipts) == 5
 
 
+def test_one_agency_gets_the_outcomes_of_the_standard_load_at_once_or_export_by_export(spark, store, tmp_path, inputs):
+    exports = inputs(
+        [
+            *in_export(0, caregiver_record("refused", "x"), caregiver_record("clash", "old")),
+            *in_export(1, caregiver_record("p1", "x")),
+            *in_export(4, caregiver_record("p2", "late")),
+        ],
+        [
+            *in_export(1, visit_record("v1", "x")),
+            *in_export(2, visit_record("v1", "nobody"), visit_record("v2", "x")),
+            *in_export(3, visit_record("too-early", "late")),
+        ],
+    )
+    expected = [
+        (EXPORTS[0], "caregivers", "refused", 0),
+        # The refused load holds no claim on x.
+        (EXPORTS[1], "caregivers", "loaded", 1),
+        (EXPORTS[1], "carelogs", "loaded", 1),
+        # A stored visit is skipped before its caregiver is checked.
+        (EXPORTS[2], "carelogs", "loaded", 1),
+        # A caregiver who comes later does not count.
+        (EXPORTS[3], "carelogs", "refused", 0),
+        (EXPORTS[4], "caregivers", "loaded", 1),
+    ]
+    columns = "export_date", "table_name", "outcome", "rows_inserted"
+    stepwise, standard = (trial_store(spark, DataFolder(spark, str(tmp_path / "data"))) for _ in range(2))
+
+    def one_export(day) -> list[tuple]:
+        own = {table: records.where(records.export_date == day) for table, records in exports.items()}
+        return rows_of(load_agencies(stepwise, own, writers=1), *columns)
+
+    at_once, one_by_one, _ = side_by_side(
+        spark,
+        lambda: rows_of(load_agencies(store, exports), *columns),
+        lambda: [receipt for day in EXPORTS for receipt in one_export(day)],
+        lambda: strict.load_exports(standard, exports),
+    )
+    assert at_once == one_by_one == expected
+    assert rows_of(strict.export_receipts(standard.snapshot()).where("rows_read > 0"), *columns) == expected
+    for loaded in (store, stepwise, standard):
+        assert (keys(loaded, CAREGIVERS), keys(loaded, CARELOGS)) == (["p-old", "p1", "p2"], ["v-old", "v1", "v2"])
+
+
+def test_a_refused_agency_holds_no_claim_against_another_in_the_same_export(store, inputs):
+    # Whichever way the turns fall, some of the sound loads come after the refused one.
+    refused = [caregiver_record(f"r{name}", name, agency_id="refused") for name in ["old", *"abcdefgh"]]
+    sound = [caregiver_record(name, name, agency_id=name) for name in "abcdefgh"]
+    receipts = load_agencies(store, inputs(refused + sound), writers=1)
+    assert rows_of(receipts.where("outcome != 'loaded'"), "agency_id") == [("refused",)]
+    assert keys(store, CAREGIVERS) == [*"abcdefgh", "p-old"]
+
+
 def test_every_agency_export_is_stored_whole_or_not_at_all(spark, store, odd_folder):
     data = DataFolder(spark, odd_folder)
     receipts = load_agencies(store, data.exports).collect()
@@ -251,6 +304,30 @@ def test_malformed_uploads_are_kept_whole_and_a_second_upload_adds_nothing(spark
     assert rows_of(store.read("caregivers_quarantine"), "source", "position") == [("1", 2), ("2", 2)]
 
 
+def test_reading_uploads_reports_every_file_that_is_left_out(spark, store, caplog):
+    # The files are damaged on purpose.
+    damaged = {"bad_quote": 'a\n"cut', "duplicate_header": "a,a\n", "extra_fields": "a\n1,2\n"}
+    files = [(nth, "carelogs", content) for nth, content in enumerate([*damaged.values()] * 3 + ["carelog_id\nv\n"])]
+    records = read_uploads(store, small_table(spark, [*files, (99, "caregivers", '"')], UPLOADS_SCHEMA), CARELOGS)
+    assert rows_of(records, "file_id", "carelog_id") == [(9, "v")]
+    assert rows_of(store.read("malformed_uploads"), "file_id", "verdict") == list(enumerate([*damaged] * 3))
+    assert f"9 malformed file(s) set aside in table malformed_uploads of {store.path}" in caplog.text
+
+
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
+def test_an_old_export_never_undoes_a_correction(spark, store, order):
+    sent = [
+        visit_record("v", "old", documentation="open", row_no=9),
+        visit_record("v", "old", documentation="closed", start_datetime="2025-03-03", export_date=EXPORTS[1]),
+    ]
+    untouched_week = set()
+    for nth in order:
+        upsert_visits(store, exported(spark, CARELOGS, [sent[nth]]))
+        untouched_week.update(store.snapshot().tables["carelogs"].partitions[MONDAY.date().isoformat()])
+    assert rows_of(store.read("carelogs"), "carelog_id", "documentation") == [("v", "closed"), ("v-old", None)]
+    assert len(untouched_week) == 1
+
+
 def test_an_upsert_can_be_repeated_and_followed_by_a_plain_load(spark, store, inputs):
     records = [*[visit_record("v-old", "old", status=status) for status in "12"], visit_record("v-old", "?")]
     for _ in range(2):
