@@ -52,25 +52,30 @@ def split_by_week(spans: DataFrame) -> DataFrame:
 
 def daily_peaks(spans: DataFrame, keys: Sequence[str], span_id: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per group and `day` that a span touches: the `peak` number open at once, first reached at `peak_at`."""
-    # A step of nothing at each midnight inside a span gives every day a reading, even a quiet one.
-    # Spans are first reduced to the furthest day reached from each day, so long ones expand only once.
-    midnights = (
-        spans.select(*keys, _first_day().alias("first_day"), _last_day().alias("last_day"))
-        .where(F.col("first_day") < F.col("last_day"))
-        .groupBy(*keys, "first_day")
-        .agg(F.datediff(F.max("last_day"), "first_day").alias("nights"))
-        .withColumn("night", F.explode(F.sequence(F.lit(1), "nights")))
-        .select(*keys, "night", F.date_add("first_day", "night").cast("timestamp_ntz"), F.lit(0))
-    )
     edges = spans.select(*keys, F.hash(span_id).alias("tie"), F.expr("stack(2, begins, 1, ends, -1) AS (at, step)"))
     # Within one instant the ends come first, so no reading after them overshoots.
-    levels = totals_before(edges.union(midnights), keys, ["at", "step", "tie"], sums=["step"], slice_rows=slice_rows)
-    open_spans = F.col("step_before") + F.col("step")
+    levels = totals_before(edges, keys, ["at", "step", "tie"], sums=["step"], slice_rows=slice_rows)
+    opens, midnight = F.col("step") > 0, F.col("day").cast("timestamp_ntz")
+    in_order = Window.partitionBy(*keys).orderBy("day")
+    eventful_days = (
+        levels.withColumn("day", F.col("at").cast("date"))
+        .groupBy(*keys, "day")
+        .agg(
+            F.min(F.when(opens, _reading(F.col("step_before") + 1, F.col("at")))).alias("best"),
+            F.sum("step").alias("change"),
+            F.count_if(~opens & (F.col("at") == midnight)).alias("over_at_midnight"),
+        )
+        .withColumns({"left_open": F.sum("change").over(in_order), "next_day": F.lead("day").over(in_order)})
+    )
+    # Whatever is left open at the end of a day stays so through the quiet days that follow.
+    quiet_days = F.when(F.col("left_open") > 0, F.datediff("next_day", "day") - 1).otherwise(0)
+    from_yesterday = _reading(F.col("left_open") - F.col("change") - F.col("over_at_midnight"), midnight)
+    best = F.when(F.col("days_on") == 0, F.least("best", from_yesterday)).otherwise(_reading(F.col("left_open"), midnight))
     return (
-        levels.where(F.col("step") >= 0)
-        .groupBy(*keys, F.col("at").cast("date").alias("day"))
-        .agg(F.min(F.struct((-open_spans).alias("most_first"), "at")).alias("best"))
-        .select(*keys, "day", (-F.col("best.most_first")).alias("peak"), F.col("best.at").alias("peak_at"))
+        eventful_days.withColumn("days_on", F.explode(F.sequence(F.lit(0), quiet_days)))
+        .withColumn("day", F.date_add("day", "days_on"))
+        .select(*keys, "day", (-best["most_first"]).alias("peak"), best["at"].alias("peak_at"))
+        .where(F.col("peak") > 0)
     )
 
 
@@ -96,8 +101,13 @@ def sessions(spans: DataFrame, keys: Sequence[str], gap: int, weight: str) -> Da
     )
 
 
+def _reading(open_spans: Column, at: Column) -> Column:
+    """Readings sort with the most open spans first, and then the earliest."""
+    return F.struct((-open_spans).alias("most_first"), at.alias("at"))
+
+
 def _first_day() -> Column:
-    return day_of(epoch_micros("begins"))
+    return F.col("begins").cast("date")
 
 
 def _last_day() -> Column:

@@ -43,19 +43,26 @@ def totals_before(
         # Always 0, but not a literal, which Catalyst would fold into a join without a condition.
         rows, keys = rows.withColumn("_group", F.hash(*order).bitwiseAND(0)), ["_group"]
     sliced = slice_groups(rows, keys, order, slice_rows)
-    place = [*keys, "_slice"]
+    place, read = [*keys, "_slice", "_is_cut"], [*keys, *order, *measures]
+    # If the totals read the very columns that the window does, Spark feeds both from one shuffle. Wider rows
+    # would be shuffled twice, so their totals are taken from a scan of their own.
+    if {*rows.columns} <= {*read}:
+        sliced = sliced.repartition(*place)
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    cut_rows = F.count(F.when(F.col("_is_cut"), F.hash(*read)))
+    # Joining on the bare keys would add a null filter to one side only, and the shuffles would differ.
+    as_one = F.struct(*place).alias("_place")
     carried = (
-        sliced.where("_is_cut")
-        .groupBy(*place)
-        .agg(*[total(name).alias(name) for name, total in measures.items()])
-        .select(*place, *[total(name).over(earlier_slices).alias(f"_{name}") for name, total in measures.items()])
+        sliced.groupBy(*place)
+        .agg(cut_rows.alias("_cut_rows"), *[total(name).alias(name) for name, total in measures.items()])
+        .where(F.col("_cut_rows") > 0)
+        .select(as_one, *[total(name).over(earlier_slices).alias(f"_{name}") for name, total in measures.items()])
     )
     earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns({f"{name}_before": total(name).over(earlier_rows) for name, total in measures.items()})
     # Only groups that were cut carry anything over: at most two rows per cut.
-    return local.join(F.broadcast(carried), place, "left").select(
+    return local.select("*", as_one).join(F.broadcast(carried), "_place", "left").select(
         *columns,
         *[(F.zeroifnull(f"_{name}") + F.zeroifnull(f"{name}_before")).alias(f"{name}_before") for name in sums],
         *[F.greatest(f"_{name}", f"{name}_before").alias(f"{name}_before") for name in maxima],

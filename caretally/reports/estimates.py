@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
@@ -13,7 +14,6 @@ from caretally.functions.exact import in_minutes
 from caretally.operators.sampling import stratified_sample
 from caretally.reports.common import valid_visits
 from caretally.reports.durations import duration_category
-from caretally.session import shuffle_partitions
 from caretally.workspace import materialize
 
 HLL_PRECISION = 14
@@ -26,14 +26,13 @@ SKETCHED_PARTS = 256
 def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The 10th, 50th and 90th percentile of visit length per booking agency and overall, in one pass."""
     percents = (10, 50, 90)
-    percentiles = F.percentile_approx("duration", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (
-        _in_one_wave(valid_visits(visits))
+        _duration_sketches(valid_visits(visits), ["agency_id"], rank_error)
         .rollup("agency_id")
         .agg(
             F.when(F.grouping("agency_id") == 0, "agency").otherwise("all").alias("level"),
-            F.count("*").alias("valid_visits"),
-            percentiles.alias("estimates"),
+            F.sum("visits").alias("valid_visits"),
+            _merged_percentiles(percents, rank_error).alias("estimates"),
         )
         .select(
             "level",
@@ -47,8 +46,8 @@ def approx_duration_percentiles(visits: DataFrame, rank_error: float = 0.002) ->
 def approx_duration_outliers(visits: DataFrame, low: int = 10, high: int = 90, rank_error: float = 0.0002) -> DataFrame:
     """Valid visits outside estimated `low` and `high` percentiles, which one pass of a sketch provides."""
     valid = valid_visits(visits)
-    estimates = F.percentile_approx("duration", [low / 100, high / 100], math.ceil(1 / rank_error))
-    shortest, longest = _in_one_wave(valid).agg(estimates).first()[0] or (None, None)
+    estimates = _duration_sketches(valid, [], rank_error).agg(_merged_percentiles([low, high], rank_error))
+    shortest, longest = estimates.first()[0] or (None, None)
     return valid.where(~F.col("duration").between(shortest, longest)).select(
         "carelog_id",
         "caregiver_id",
@@ -94,7 +93,7 @@ def stock_notes(visits: DataFrame, min_share: float = 0.002) -> DataFrame:
     # half of `min_share`, so the note is among that part's top 2 / `min_share`.
     wanted = math.ceil(2 / min_share)
     candidates = (
-        notes.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCHED_PARTS)))
+        notes.groupBy(_sketched_part())
         .agg(F.expr(f"approx_top_k(hash, {wanted}, {4 * wanted}) AS frequent"))
         .select(F.explode("frequent.item").alias("hash"), F.lit(True).alias("is_candidate"))
         .distinct()
@@ -118,7 +117,21 @@ def audit_sample(visits: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     return sample.withColumnRenamed("stratum_rows", "agency_visits")
 
 
-def _in_one_wave(rows: DataFrame) -> DataFrame:
-    """One partition per core. A single task merges all their sketches, so these must not grow with the table."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def _sketched_part() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(SKETCHED_PARTS)).alias("part")
+
+
+def _duration_sketches(valid: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
+    """A KLL `sketch` per group and part. Every task of the scan makes its own, and they are merged in two levels."""
+    sketch = F.kll_sketch_agg_bigint("duration", _sketch_size(rank_error))
+    return valid.groupBy(*keys, _sketched_part()).agg(F.count("*").alias("visits"), sketch.alias("sketch"))
+
+
+def _merged_percentiles(percents: Sequence[int], rank_error: float) -> Column:
+    merged = F.kll_merge_agg_bigint("sketch", _sketch_size(rank_error))
+    return F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit([p / 100 for p in percents])))
+
+
+def _sketch_size(rank_error: float) -> int:
+    """A sketch of size k misses a rank by more than 4 / k well under once in a thousand times."""
+    return math.ceil(4 / rank_error)

@@ -6,17 +6,22 @@ each task read comes from Spark's event log.
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretally import plans
+from caretally.loading.common import trial_store
+from caretally.loading.csv_job import run_load
+from caretally.schema import TABLES
+from caretally.sources.csv_files import write_csv
+from caretally.sources.tables import DataFolder
+from caretally.workspace import scratch_folder
+from tests.event_log import Stages, task_metrics
 from tests.skewed_tables import write_skewed_folder
 from tests.support import sample_folder
 
-PLANS = plans.catalog()
 LARGE_CLUSTER = {
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,47 +39,38 @@ LARGEST_SHARE = 0.2
 FEW_ROWS = 2_000
 """Less than the hot key of the smallest table has. A task that reads no more is of no concern."""
 
-_PLAN = "caretally.test.plan"
+
+def csv_load(spark, data_dir: str) -> None:
+    """The load job on the stored rows as CSV files, in which a third of the visits are copies of one."""
+    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "csv")
+    key = F.when(F.pmod(F.hash("carelog_id"), F.lit(3)) == 0, "repeated").otherwise(F.col("carelog_id"))
+    for table, rows in zip(TABLES, (data.caregivers, data.visits.withColumn("carelog_id", key))):
+        write_csv(rows, f"{folder}/{table.name}.csv")
+    assert run_load(spark, folder, trial_store(spark).path).receipts[0].rows_inserted
+
+
+PLANS = plans.catalog() | {"csv_load": csv_load}
 
 
 @pytest.fixture(scope="module")
-def rows_per_task(request, spark, event_log, tmp_path_factory) -> dict[str, dict[str, list[int]]]:
-    """For each selected plan and each of its stages, the shuffled rows that the tasks read."""
+def stages_by_plan(request, spark, event_log, tmp_path_factory) -> dict[str, Stages]:
     folder = write_skewed_folder(tmp_path_factory.mktemp("skewed"), sample_folder("sf0.1"))
     session = spark.newSession()
     for name, value in LARGE_CLUSTER.items():
         session.conf.set(name, value)
-
-    def run(name: str) -> None:
-        session.sparkContext.setLocalProperty(_PLAN, name)
-        PLANS[name](session, folder).write.format("noop").mode("append").save()
-
-    selected = [item.callspec.params["name"] for item in request.session.items if "rows_per_task" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, selected))
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-
-    stages, found = {}, defaultdict(lambda: defaultdict(list))
-    with next(event_log.glob("local-*")).open() as lines:
-        for event in map(json.loads, (line for line in lines if line.endswith("\n"))):
-            if event["Event"] == "SparkListenerStageSubmitted":
-                stages[event["Stage Info"]["Stage ID"]] = event["Properties"].get(_PLAN), _describe(event["Stage Info"])
-            elif "Task Metrics" in event:
-                plan, stage = stages[event["Stage ID"]]
-                found[plan][stage].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    return found
-
-
-def _describe(stage: dict) -> str:
-    steps = [json.loads(step["Scope"])["name"] for step in stage["RDD Info"] if "Scope" in step]
-    return f"stage {stage['Stage ID']} ({', '.join(sorted(set(steps)))})"
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    return task_metrics(spark, event_log, {name: partial(PLANS[name], session, folder) for name in selected})
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_no_task_receives_a_hot_key_whole(rows_per_task, name):
-    assert rows_per_task[name]
+def test_no_task_receives_a_hot_key_whole(stages_by_plan, name):
+    shuffled = {
+        stage: [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+        for stage, tasks in stages_by_plan[name].items()
+    }
+    assert shuffled
     assert not [
         f"{max(rows)} of {sum(rows)} rows in {stage}"
-        for stage, rows in rows_per_task[name].items()
+        for stage, rows in shuffled.items()
         if max(rows) > max(FEW_ROWS, LARGEST_SHARE * sum(rows))
     ]

@@ -90,7 +90,7 @@ def test_report_gives_the_hand_worked_rows_in_order(visits, caregivers, name):
 
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
-def test_report_scans_each_table_once_and_reads_notes_only_if_it_is_about_them(spark, odd_folder, capsys, name):
+def test_report_reads_few_columns_and_notes_only_if_it_is_about_them(spark, odd_folder, capsys, name):
     data = DataFolder(spark, odd_folder)
     STANDARD_REPORTS[name](data.visits, data.caregivers).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
