@@ -19,17 +19,13 @@ WIDE_INTEGER = "decimal(32,0)"
 
 
 def epoch_micros(timestamp: str) -> Column:
-    """A zoneless timestamp column as microseconds since 1970, whatever the session's time zone.
-
-    A cast would apply that zone. `to_timestamp_ltz` with a format, which it ignores here, applies none.
-    Arithmetic on these numbers is several times faster than Spark's calendar functions.
-    """
-    return F.expr(f"unix_micros(to_timestamp_ltz(`{timestamp}`, 'yyyy'))")
+    """A zoneless timestamp column as microseconds since 1970, whatever the session's time zone."""
+    return _in_micros(F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def elapsed(start: str, end: str) -> Column:
-    """Signed microseconds between two zoneless timestamp columns."""
-    return epoch_micros(end) - epoch_micros(start)
+    """Signed microseconds between two zoneless timestamp columns. Subtracting them involves no time zone."""
+    return _in_micros(F.col(end) - F.col(start))
 
 
 def day_of(micros: Column) -> Column:
@@ -37,11 +33,6 @@ def day_of(micros: Column) -> Column:
     return F.date_from_unix_date(floor_quotient(micros, DAY).cast("int"))
 
 
-def hour_of(micros: Column) -> Column:
-    """The hour of the day in which `epoch_micros` fall."""
-    return whole_quotient(F.pmod(micros, F.lit(DAY)), HOUR)
-
-
 def exact_sum(micros: str) -> Column:
     """Aggregate: the sum of a column of microseconds, 0 if there is none.
 
@@ -83,3 +74,7 @@ def rounded_ratio(numerator: Column, denominator: Column | int = 1, unit: int =
 
 def rounded_percent(part: Column, whole: Column) -> Column:
     return rounded_ratio(part * 100, whole)
+
+
+def _in_micros(interval: Column) -> Column:
+    return whole_quotient(interval, F.expr("INTERVAL '0.000001' SECOND"))

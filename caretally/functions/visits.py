@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.exact import HOUR, MINUTE, day_of, elapsed, epoch_micros, hour_of
+from caretally.functions.exact import HOUR, MINUTE, elapsed
 from caretally.functions.text import has_content
 
 START = "start_datetime"
@@ -93,7 +93,7 @@ def overtime(worked: Column, full_week_hours: float = FULL_WEEK_HOURS) -> Column
 
 
 def visit_day() -> Column:
-    return day_of(epoch_micros(START))
+    return F.col(START).cast("date")
 
 
 def visit_week() -> Column:
@@ -124,7 +124,7 @@ def starts_before(day: date) -> Column:
 
 def day_period() -> Column:
     """The part of the day in which the visit was scheduled to start."""
-    hour = hour_of(epoch_micros(START))
+    hour = F.hour(START)
     periods = [F.when(hour.between(first, last), name) for name, (first, last) in DAY_PERIODS.items()]
     return F.coalesce(*periods, F.lit(NIGHT_PERIOD))
 

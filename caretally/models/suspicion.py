@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import MINUTE, whole_quotient
-from caretally.operators.rows import labels_that_apply, sort_computed
+from caretally.operators.rows import labels_that_apply
 from caretally.quality.stored import overlapping_visits
 from caretally.reports.documentation import normalized_note
-from caretally.workspace import materialize
+from caretally.workspace import keeps_only_result, materialize
 
 MAX_SURPRISE = 8.0
 """No one signal scores more, so several oddities outrank a single clock that was left running."""
@@ -38,6 +38,11 @@ _FLAGS = ("copied_schedule", "broken_clock", "pasted_note", "overlap", "other_em
 
 def suspicious_visit_scores(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     """Every visit with a clock time, most suspicious first, with its `score` and the `reasons` for it."""
+    return _scores(visits, caregivers).orderBy(F.desc("score"), "carelog_id")
+
+
+@keeps_only_result
+def _scores(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     facts = materialize(_facts(visits, caregivers), "visit-facts")
     habits = materialize(_caregiver_habits(facts), "caregiver-habits")
     customs = materialize(_agency_customs(facts), "agency-customs")
@@ -58,7 +63,6 @@ def suspicious_visit_scores(visits: DataFrame, caregivers: DataFrame) -> DataFra
             sum(map(F.col, capped)).alias("score"),
             labels_that_apply({name: F.col(f"{name}_score") >= REASON_SURPRISE for name in signals}).alias("reasons"),
         )
-        .transform(sort_computed, F.desc("score"), "carelog_id")
     )
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.rows import union_all
-from caretally.workspace import materialize
+from caretally.workspace import keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that links (a, b) to another: a `component` label that all connected nodes share.
 
@@ -43,6 +44,7 @@ def _drawn(column: str, draw: int) -> Column:
     return F.struct(F.xxhash64(F.lit(draw), column).alias("hash"), F.col(column).alias("name"))
 
 
+@keeps_only_result
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """For each `node` that has a `parent`: the `root` that its links lead to, the `depth` and a `status`.
 

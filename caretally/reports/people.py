@@ -12,7 +12,7 @@ from caretally.operators.graphs import connected_components
 from caretally.operators.keys import touched_by
 from caretally.operators.similarity import similar_pairs
 from caretally.reports.common import caregiver_weeks
-from caretally.workspace import materialize
+from caretally.workspace import keeps_only_result, materialize
 
 PLACEHOLDER_ABOVE = 10
 """A contact on more profiles than this is an office line or a filler, not a person's own."""
@@ -34,6 +34,7 @@ def similar_profiles(caregivers: DataFrame, max_edits: int = 2) -> DataFrame:
     )
 
 
+@keeps_only_result
 def linked_profiles(caregivers: DataFrame, placeholder_above: int = PLACEHOLDER_ABOVE) -> DataFrame:
     """The profiles that share an email address or phone number with another, through chains of any length.
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caretally.functions import exact, parsing
+from caretally.functions.visits import START, is_night, visit_day
 from caretally.operators.rows import small_table
 
 
@@ -43,10 +44,9 @@ def test_elapsed_time_is_exact_and_ignores_clock_changes(spark, pairs):
 @given(st.lists(st.datetimes(), min_size=1, max_size=200))
 @example([datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.min, datetime.max])
 def test_days_and_hours_agree_with_the_calendar(spark, moments):
-    micros = exact.epoch_micros("moment")
-    rows = small_table(spark, list(zip(moments)), "moment timestamp_ntz")
-    found = rows.select(exact.day_of(micros), exact.hour_of(micros)).collect()
-    assert found == [(moment.date(), moment.hour) for moment in moments]
+    rows = small_table(spark, list(zip(moments)), f"{START} timestamp_ntz")
+    found = rows.select(exact.day_of(exact.epoch_micros(START)), visit_day(), is_night()).collect()
+    assert found == [(moment.date(), moment.date(), not 6 <= moment.hour <= 22) for moment in moments]
 
 
 def test_sums_of_microseconds_may_exceed_64_bits(spark):
