@@ -153,7 +153,8 @@ class _Models:
                 "steps": steps,
             }
             cells = {name: pack(values, np.append(firsts, len(steps))) for name, values in runs.items()}
-            yield pa.record_batch({"block": pa.repeat(row["block"][0], len(firsts)), "shard": block.shard[firsts], **cells})
+            sender = pa.repeat(row["block"][0], len(firsts))
+            yield pa.record_batch({"block": sender, "shard": block.shard[firsts], **cells})
 
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = _Block(row, self.order, self.id_bits, self.shards), answers.sort_by("shard")

@@ -69,7 +69,11 @@ class LanguageModel:
 
 @scratch_scope()
 def fit_languages(
-    docs: DataFrame, per_language: int = 2_000, landmarks: int = 256, ridge: float = 0.01, spectrum: Spectrum = Spectrum()
+    docs: DataFrame,
+    per_language: int = 2_000,
+    landmarks: int = 256,
+    ridge: float = 0.01,
+    spectrum: Spectrum = Spectrum(),
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of at most `per_language` documents of each language.
 

@@ -75,8 +75,8 @@ def mix_sources(
 @keeps_only_result
 def _plan_sources(drawn: DataFrame, source_weight: Column, share: float, max_epochs: float) -> DataFrame:
     """Per source: its size and target, its complete `epochs`, and the `last_turn` that the fractional epoch takes."""
-    sizes = materialize(drawn.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one")), "sources")
-    ranked = totals_before(sizes, [], ["origin"], sums=["one"]).withColumns(
+    sizes = drawn.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one"))
+    ranked = totals_before(materialize(sizes, "sources"), [], ["origin"], sums=["one"]).withColumns(
         {"source": F.when(~F.col("origin.is_null"), F.col("origin.name")), "source_rank": F.col("one_before")}
     )
     weighted = ranked.select(

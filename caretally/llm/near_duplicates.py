@@ -32,7 +32,9 @@ BLOCK_TEXT_BYTES = 4 << 20
 
 
 @keeps_only_result
-def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def similarity_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """One row per input row: `doc_id`, `class_id`, `n_links` and `n_copies`.
 
     `n_links` counts the other rows that reach the threshold with this one, a tie included; `n_copies` of them have the
@@ -157,7 +159,7 @@ def _prune_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked `node`: how many `linked_rows` it has there, and the `lowest` node that they connect it to."""
+    """Per tile and linked `node`: its number of `linked_rows` there, and the `lowest` node that they lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")

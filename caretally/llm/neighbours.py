@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caretally.llm.proximity_graph import BATCH, Graph, GraphSettings, build_graph
 from caretally.workspace import keeps_only_result, materialize
@@ -71,7 +72,7 @@ def search_index(
     shards = index.withColumn("block", _each_up_to(blocks - 1))
     asked = asked.withColumn("block", _dealt_into(blocks)).withColumn("shard", _each_up_to(last_shard))
     tile = ["shard", "block", "dimensions"]
-    found = shards.groupBy(tile).cogroup(asked.groupBy(tile)).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = shards.groupBy(tile).cogroup(asked.groupBy(tile)).applyInArrow(search, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -84,7 +85,8 @@ class _ShardSearcher:
         nodes = shard.take(self.first_row)
         self.vectors = _matrix(nodes["embedding"]).astype(np.float64)
         points = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
-        self.graph = Graph(points, _matrix(nodes["edges"]).astype(np.int64), np.flatnonzero(nodes["is_entry"].to_numpy()))
+        entries = np.flatnonzero(nodes["is_entry"].to_numpy())
+        self.graph = Graph(points, _matrix(nodes["edges"]).astype(np.int64), entries)
 
     def nearest(self, block: pa.Table) -> pa.Table:
         query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"]).astype(np.float64)

@@ -59,7 +59,7 @@ class Graph:
 
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> Graph:
-    """Insert distinct vectors in the order given, which should be random. Every node can be reached from the entries."""
+    """Insert distinct vectors in the order given, which should be random. The entries lead to every node."""
     points = _inverted(vectors)
     graph = Graph(points, np.full((len(points), settings.degree + settings.slack), -1), np.arange(1))
     half_norms, done = (points**2).sum(axis=1) / 2, 1

@@ -24,7 +24,13 @@ from caretally.operators.rows import small_table
 
 TOXIC_FROM = 0.3
 QUERY_EVERY = 20
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+# Host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +40,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", written)
 
     kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_table(spark, data_dir, "documents"), recipes.new_ledger(spark)).select(

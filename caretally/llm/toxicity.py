@@ -26,8 +26,21 @@ from caretally.workspace import materialize, scratch_scope
 
 # Harmless phrases that contain a word which is an insult elsewhere.
 EXCEPTIONS = (
-    *("class clown", "clown fish", "circus clown", "dumb waiter", "fool proof", "garbage collect*", "idiot proof"),
-    *("jerk chicken", "knee jerk", "pathetic fallacy", "soap scum", "trash bag*", "trash bin*", "trash can", "trash cans"),
+    "circus clown",
+    "class clown",
+    "clown fish",
+    "dumb waiter",
+    "fool proof",
+    "garbage collect*",
+    "idiot proof",
+    "jerk chicken",
+    "knee jerk",
+    "pathetic fallacy",
+    "soap scum",
+    "trash bag*",
+    "trash bin*",
+    "trash can",
+    "trash cans",
 )
 # Cyrillic and Greek letters, and the Latin ones that they look like.
 HOMOGLYPHS = dict(
@@ -142,7 +155,8 @@ def learn_lexicon(
         for block in text_blocks(batches):
             found = [matcher.hits(text) for text in block["text"].to_pylist()]
             hit_terms = pa.array([list(hits) for hits, _ in found], pa.list_(pa.int32()))
-            hit_rates = pa.array([[per_hit * n for n in hits.values()] for hits, per_hit in found], pa.list_(pa.float32()))
+            scaled = [[per_hit * count for count in hits.values()] for hits, per_hit in found]
+            hit_rates = pa.array(scaled, pa.list_(pa.float32()))
             yield pa.record_batch({"toxic": block["toxic"], "terms": hit_terms, "rates": hit_rates})
 
     features = labelled.mapInArrow(rates, "toxic boolean, terms array<int>, rates array<float>")
@@ -161,7 +175,8 @@ def _propose_terms(labelled: DataFrame, max_terms: int, min_ratio: float = 5.0,
 
     uses = labelled.mapInArrow(count_words, "toxic boolean, words array<string>")
     by_word = uses.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    counts = materialize(by_word.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")), "words")
+    counts = by_word.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+    counts = materialize(counts, "word-counts")
     all_bad, all_good = counts.agg(F.sum("bad"), F.sum("good")).first()
     if not all_bad or not all_good:
         return []

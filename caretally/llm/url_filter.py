@@ -39,7 +39,8 @@ def judge_urls(
     path = F.coalesce("path", F.lit(""))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK) & path.rlike(r"\A(/|\z)"))
     listed = usable.select(F.concat(_lower_ascii(F.col("host")), path).alias("key"), "verdict")
-    shapes = usable.select(F.size(F.split("host", r"\.")), F.length(path)).distinct().limit(MAX_RULE_SHAPES + 1).collect()
+    shape = F.size(F.split("host", r"\.")), F.length(path)
+    shapes = usable.select(*shape).distinct().limit(MAX_RULE_SHAPES + 1).collect()
     if len(shapes) > MAX_RULE_SHAPES:
         raise ValueError(f"The rules come in more than {MAX_RULE_SHAPES} shapes.")
 
@@ -52,9 +53,8 @@ def judge_urls(
     is_rule = build_cascade(listed, parsed.select(F.explode("keys").alias("key")))
     blocks = build_cascade(listed.where(F.col("verdict") == BLOCK), listed)
 
-    judged = parsed.withColumns(
-        {"winner": F.array_position(is_rule.contains(F.col("keys")), True) - 1, "blocks": blocks.contains(F.col("keys"))}
-    )
+    winner = F.array_position(is_rule.contains(F.col("keys")), True) - 1
+    judged = parsed.withColumns({"winner": winner, "blocks": blocks.contains(F.col("keys"))})
     verdict = F.when(F.col("winner") < 0, default).when(F.get("blocks", "winner"), BLOCK).otherwise(ALLOW)
     return judged.select("row.*", "host", "path", F.get("keys", "winner").alias("rule"), verdict.alias("verdict"))
 

@@ -43,7 +43,8 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     targets = np.array([[lang == other for other in model.languages] for _, _, lang in examples], float)
     outputs = (kernel[count:] @ np.linalg.solve(kernel[:count] + 0.01 * np.eye(count), targets)).clip(min=0)
     assert rows_of(identify_languages(documents(spark, enumerate(mixed)), model)) == [
-        (nth, model.languages[row.argmax()], pytest.approx(row.max() / row.sum(), abs=1e-4)) for nth, row in enumerate(outputs)
+        (nth, model.languages[row.argmax()], pytest.approx(row.max() / row.sum(), abs=1e-4))
+        for nth, row in enumerate(outputs)
     ]
 
 
@@ -71,5 +72,6 @@ def test_the_sample_is_bounded_per_label_keeps_rare_labels_and_ignores_partition
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     folder = sample_folder("sf0.01")
-    found = queries.document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    held_out = queries.document_languages(spark, folder).where("held_out")
+    found = held_out.join(read_table(spark, folder, "documents"), "doc_id")
     assert np.mean([lang == predicted for lang, predicted in rows_of(found, "lang", "lang_pred")]) >= 0.99

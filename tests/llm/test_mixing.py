@@ -18,7 +18,8 @@ def targets_plainly(sizes: Counter) -> dict:
     weights, budget, full = dict(zip(names, [5, 2, 1] * len(names))), 1.5 * sizes.total(), {}
     while True:
         others = [name for name in names if name not in full]
-        shares = {name: (budget - sum(full.values())) * weights[name] / sum(map(weights.get, others)) for name in others}
+        per_weight = (budget - sum(full.values())) / sum(map(weights.get, others))
+        shares = {name: per_weight * weights[name] for name in others}
         if not (over := {name: 2 * sizes[name] for name in others if shares[name] > 2 * sizes[name]}):
             return shares | full
         full |= over
@@ -43,7 +44,8 @@ def test_odd_rows_and_a_hot_source_meet_their_targets_whatever_the_partitioning(
     random = Random(17)
     sources = ["hot"] * 6 + [None, "", "Z", "a", "é", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"]
     rows = [(nth, "w " * random.randrange(40), None, random.choice(sources)) for nth in range(8_000)]
-    rows += [(None, None, None, "wordless"), (1, "w " * 50_000, None, "hot"), *[(2, "the same row", None, "same")] * 900]
+    rows += [(None, None, None, "wordless"), (1, "w " * 50_000, None, "hot")]
+    rows += [(2, "the same row", None, "same")] * 900
 
     def mixed(rows, parts):
         docs = documents(spark, rows, parts)
@@ -69,4 +71,5 @@ def test_the_query_meets_every_target(spark):
     folder = sample_folder("sf0.01")
     docs = read_table(spark, folder, "documents")
     mix = queries.source_mix(spark, folder).join(docs, "doc_id")
-    assert_is_the_mix_of(rows_of(docs, "source", "text"), rows_of(mix, "source", "size", "source_size", "target", "taken"))
+    mixed_rows = rows_of(mix, "source", "size", "source_size", "target", "taken")
+    assert_is_the_mix_of(rows_of(docs, "source", "text"), mixed_rows)

@@ -18,7 +18,8 @@ from tests.support import rows_of, sample_folder
 
 def join_plainly(rows: list[tuple]) -> list[tuple]:
     """Compare all pairs, on the words themselves."""
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in (words_of(row[1]) for row in rows)]
+    texts = [words_of(text) for _, text in rows]
+    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in texts]
     classes, links, copies = [{nth} for nth in range(len(rows))], [0] * len(rows), [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
         if 5 * min(len(sets[a]), len(sets[b])) < 4 * max(len(sets[a]), len(sets[b])):
@@ -83,14 +84,16 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     for matches, compared in [(0, 4), (20, 32), (26, 32), (110, 128)]:
         likelihood = grid**matches * (1 - grid) ** (compared - matches)
-        assert Similarity().posterior(matches, compared) == pytest.approx(likelihood[grid >= 0.8].sum() / likelihood.sum())
+        tail = likelihood[grid >= 0.8].sum() / likelihood.sum()
+        assert Similarity().posterior(matches, compared) == pytest.approx(tail)
 
 
 @pytest.mark.parametrize(("shared", "survivors"), [(40, 0), (80, 500)])
 def test_signatures_estimate_the_similarity_and_pruning_drops_only_hopeless_pairs(shared, survivors):
     similarity, own = Similarity(), (100 - shared) // 2
     unions = np.random.default_rng(7).integers(0, 2**64, (500, 100), np.uint64)
-    signatures = signature_matrix(pa.array([similarity.signature(one) for one in (*unions[:, own:], *unions[:, :-own])]))
+    sets = [*unions[:, own:], *unions[:, :-own]]
+    signatures = signature_matrix(pa.array([similarity.signature(one) for one in sets]))
     matches, share = (signatures[:500] == signatures[500:]).sum(axis=1), shared / 100
     assert matches.mean() == pytest.approx(128 * share, rel=0.02)
     assert matches.std() == pytest.approx(math.sqrt(128 * share * (1 - share)), rel=0.1)

@@ -15,7 +15,7 @@ from caretally.workspace import concurrently, materialize
 from tests.llm.support import documents, prose, write_corpus
 from tests.support import rows_of
 
-QUERIES = [query for query in vars(queries).values() if inspect.isfunction(query) and query.__module__ == queries.__name__]
+QUERIES = [one for one in vars(queries).values() if inspect.isfunction(one) and one.__module__ == queries.__name__]
 ODD_DOCUMENTS = [
     (None, None, None, None, None),
     (None, prose(Random(18), 60), "aa", None, 5),
@@ -65,9 +65,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_every_stage_takes_odd_rows(spark, odd_corpus):
     def doc_ids(stage) -> list:
         result = stage(spark, documents(spark, ODD_DOCUMENTS), odd_corpus)
-        return [doc_id for (doc_id,) in rows_of(result.where("start = 0") if "start" in result.columns else result, "doc_id")]
+        firsts = result.where("start = 0") if "start" in result.columns else result
+        return [doc_id for (doc_id,) in rows_of(firsts, "doc_id")]
 
-    good, distinct, redacted, mixed, packed = concurrently(spark, doc_ids, [stage for _, stage in corpus_pipeline.STAGES])
+    good, distinct, redacted, mixed, packed = concurrently(spark, doc_ids, dict(corpus_pipeline.STAGES).values())
     assert good == [None, 2, 3, 3, 3]
     assert distinct == [None, 1, 2, 3]
     assert redacted == packed == [None, None, 1, 2, 3, 3, 3]
@@ -76,9 +77,11 @@ def test_every_stage_takes_odd_rows(spark, odd_corpus):
 
 def test_every_query_takes_odd_rows(spark, odd_corpus):
     sizes = dict(zip(QUERIES, concurrently(spark, lambda query: len(query(spark, odd_corpus).collect()), QUERIES)))
-    assert sizes == dict.fromkeys(QUERIES, len(ODD_DOCUMENTS)) | {queries.nearest_neighbours: 1, queries.url_verdicts: 3}
+    others = {queries.nearest_neighbours: 1, queries.url_verdicts: 3}
+    assert sizes == dict.fromkeys(QUERIES, len(ODD_DOCUMENTS)) | others
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(spark, tmp_path)
-    assert concurrently(spark, lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *QUERIES]) == [[]] * 11
+    results = concurrently(spark, lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *QUERIES])
+    assert results == [[]] * 11

@@ -61,7 +61,8 @@ def test_scores_are_mean_log_ratios_and_reject_only_junk(spark):
     raw = documents(spark, enumerate(clean + junk))
     judged = judge_quality(raw, fit_likelihood_ratio(documents(spark, enumerate(clean[:20])), raw, buckets))
 
-    trusted, seen = (Counter(b for text in texts for b in buckets_plainly(text, buckets)) for texts in (clean[:20], clean + junk))
+    trusted = Counter(bucket for text in clean[:20] for bucket in buckets_plainly(text, buckets))
+    seen = Counter(bucket for text in clean + junk for bucket in buckets_plainly(text, buckets))
     scale = trusted.total() / seen.total()
     for (nth, score, kept), text in zip(rows_of(judged, "doc_id", "log_ratio", "kept"), clean + junk, strict=True):
         ratios = [math.log((trusted[b] + 5) / (seen[b] * scale + 5)) for b in buckets_plainly(text, buckets)]
@@ -78,7 +79,8 @@ def test_without_trusted_or_raw_text_there_is_no_evidence(spark):
 def test_the_query_matches_its_sql_and_the_labels(spark):
     folder = sample_folder("sf0.01")
     judged = queries.quality_verdicts(spark, folder).toArrow()
-    assert differences(judged.select(["doc_id", *MEASURES]), run_corpus_sql(reference_sql.TEXT_MEASURES, folder)) is None
+    expected = run_corpus_sql(reference_sql.TEXT_MEASURES, folder)
+    assert differences(judged.select(["doc_id", *MEASURES]), expected) is None
     good = dict(rows_of(read_table(spark, folder, "labels"), "doc_id", "quality"))
     for row in judged.to_pylist():
         if row["doc_id"] in good:

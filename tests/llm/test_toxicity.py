@@ -15,7 +15,7 @@ from caretally.operators.rows import small_table
 from tests.llm.support import documents, physical_plan, prose
 from tests.support import rows_of, sample_folder
 
-LEXICON = Lexicon({"idiot": 4.0, "loser": 3.0, "trash": 2.0, "stupid*": 3.0, "shut up": 1.0}, ["trash can", "idiot proof"])
+LEXICON = Lexicon({"idiot": 4.0, "trash": 2.0, "stupid*": 3.0, "shut up": 1.0}, ["trash can", "idiot proof"])
 
 
 @pytest.mark.parametrize(
@@ -65,7 +65,8 @@ def test_a_learned_lexicon_catches_unseen_and_disguised_texts(spark):
     def text(insults: list[str]) -> str:
         return " ".join(f"{prose(random, 40)} {random.choice(insults)}" for _ in range(random.randint(2, 6)))
 
-    examples = [(text(["gromp", "vilxa", "vilxo", "vilxu"]), 1) for _ in range(40)] + [(text([""]), 0) for _ in range(150)]
+    examples = [(text(["gromp", "vilxa", "vilxo", "vilxu"]), 1) for _ in range(40)]
+    examples += [(text([""]), 0) for _ in range(150)]
     labelled = small_table(spark, [*examples, (None, 1), ("gromp", None)], "text string, label int")
     lexicon = learn_lexicon(labelled)
     unseen = [text(["GR0MP", "v1lxes"]) for _ in range(20)] + [text([""]) for _ in range(80)]

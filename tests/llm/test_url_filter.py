@@ -40,9 +40,10 @@ def test_ties_and_odd_rules(spark):
 
 
 def test_the_query_matches_its_sql_on_sample_and_odd_urls(spark, tmp_path):
-    hosts = ["net", "NET", ".net", "xnet", "example.net", "a.b.Example.NET", "myexample.net", "example.com", "É.org", ""]
-    hosts += ["example.net:80", "u@example.net", "a." * 50_000 + "net"]
-    paths = ["", "/", "/en", "/en/", "/EN/", "/de/1?q=/en/", "/fr/\n", "?/en/", "#/", "/x/http://a.net/", "/en/" * 50_000]
+    hosts = ["net", "NET", ".net", "xnet", "example.net", "a.b.Example.NET", "myexample.net", "example.com", "É.org"]
+    hosts += ["", "example.net:80", "u@example.net", "a." * 50_000 + "net"]
+    paths = ["", "/", "/en", "/en/", "/EN/", "/de/1?q=/en/", "/fr/\n", "?/en/", "#/", "/x/http://a.net/"]
+    paths += ["/en/" * 50_000]
     urls = [None, "", "example.net/en/", *map("".join, product(["https://", "://"], hosts, paths))]
     odd = write_corpus(spark, tmp_path, pages=[*enumerate(urls), (None, urls[5]), (5, urls[5])])
     for folder in (sample_folder("sf0.01"), odd):
