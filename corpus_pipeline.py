@@ -41,7 +41,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document, under its own id, as often as the mix takes it: never, once or twice."""
     mix = recipes.mixed(docs, DOCUMENT_COLUMNS)
-    return mix.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*DOCUMENT_COLUMNS)
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return mix.withColumn("copy", copy).select(*DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
