@@ -92,7 +92,9 @@ def _with_skips(loads: DataFrame, parent_receipts: DataFrame | None) -> DataFram
     return marked.withColumn("is_skipped", F.col("parent").isNotNull()).drop("parent")
 
 
-def _load_side_by_side(store: Store, series: _Series, is_due: Column, shares: Sequence[DataFrame]) -> Iterator[DataFrame]:
+def _load_side_by_side(
+    store: Store, series: _Series, is_due: Column, shares: Sequence[DataFrame]
+) -> Iterator[DataFrame]:
     """Settle all loads of the shares, and give their receipts. Every pass settles at least one load."""
     while shares:
         checks = concurrently(store.spark, lambda loads: _check(store.begin(), series, is_due, loads), shares)

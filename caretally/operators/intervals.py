@@ -70,7 +70,8 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], span_id: str, slice_rows:
     # Whatever is left open at the end of a day stays so through the quiet days that follow.
     quiet_days = F.when(F.col("left_open") > 0, F.datediff("next_day", "day") - 1).otherwise(0)
     from_yesterday = _reading(F.col("left_open") - F.col("change") - F.col("over_at_midnight"), midnight)
-    best = F.when(F.col("days_on") == 0, F.least("best", from_yesterday)).otherwise(_reading(F.col("left_open"), midnight))
+    all_day = _reading(F.col("left_open"), midnight)
+    best = F.when(F.col("days_on") == 0, F.least("best", from_yesterday)).otherwise(all_day)
     return (
         eventful_days.withColumn("days_on", F.explode(F.sequence(F.lit(0), quiet_days)))
         .withColumn("day", F.date_add("day", "days_on"))

@@ -224,7 +224,8 @@ def _database_offers(data: DataFolder) -> list[tuple[DataFrame, DataFrame]]:
         tolerant.load_with_quarantine(store, data.exports, EXPORT_ORDER)
         store.transact(lambda loaded: set_orphans_aside(loaded, data.visits, loaded.read(CAREGIVERS.name)))
     new_caregivers, new_visits = (store.snapshot().written_since(before, table.name) for table in TABLES)
-    known, waiting = (data.visits.join(staff, "caregiver_id", "left_semi") for staff in (data.caregivers, new_caregivers))
+    known = data.visits.join(data.caregivers, "caregiver_id", "left_semi")
+    waiting = data.visits.join(new_caregivers, "caregiver_id", "left_semi")
     return [(data.caregivers, known), *[(new_caregivers, new_visits.unionByName(waiting))] * 2]
 
 

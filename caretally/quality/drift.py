@@ -16,7 +16,9 @@ _EXPORT = ["export_date", "agency_id"]
 
 
 @keeps_only_result
-def export_drift(records: DataFrame, visits: DataFrame, usual_days: int = 14, rules: CleaningRules = STANDARD) -> DataFrame:
+def export_drift(
+    records: DataFrame, visits: DataFrame, usual_days: int = 14, rules: CleaningRules = STANDARD
+) -> DataFrame:
     """Per export and agency, silent ones included: its `volume`, and how far three distributions have shifted.
 
     The volume is judged against the agency's stored visits of the last `usual_days`. A shift is the total

@@ -225,7 +225,7 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         .selectExpr("input", "position AS begins", "explode(sequence(position, closing.position)) AS position")
     )
     parts, line = materialize(parts, "csv-broken-lines"), ["input", "position"]
-    text = F.array_join(F.expr("transform(pieces, (piece, i) -> concat_ws('', get(pieces, i - 1).ending, piece.text))"), "")
+    text = F.expr("concat_ws('', transform(pieces, (one, i) -> concat_ws('', get(pieces, i - 1).ending, one.text)))")
     joined = (
         lines.join(parts, line)
         .groupBy(*_FILE, "file", "begins")

@@ -11,7 +11,17 @@ import pytest
 
 from caretally import plans
 from caretally.functions.visits import CLOCK_IN, CLOCK_OUT, END
-from tests.support import EXPORTS, MONDAY, caregiver, caregiver_record, numbered, rows_of, visit, visit_record, write_folder
+from tests.support import (
+    EXPORTS,
+    MONDAY,
+    caregiver,
+    caregiver_record,
+    numbered,
+    rows_of,
+    visit,
+    visit_record,
+    write_folder,
+)
 
 MOMENT = timedelta(microseconds=1)
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -34,7 +44,10 @@ def weeks(caregiver_id: str, first: int, *hours: float) -> list[dict]:
 
 
 def notes(caregiver_id: str, *written: tuple[int, str | None]) -> list[dict]:
-    return [visit(f"{caregiver_id}{n}", caregiver_id, at(day), documentation=note) for n, (day, note) in enumerate(written)]
+    return [
+        visit(f"{caregiver_id}{nth}", caregiver_id, at(day), documentation=note)
+        for nth, (day, note) in enumerate(written)
+    ]
 
 
 EXAMPLES = {
@@ -79,7 +92,10 @@ EXAMPLES = {
     ),
     "idle_caregivers": Example(
         {
-            "caregivers": [*(caregiver(name, status="active") for name in ("27", "28", "never")), caregiver("x", status="Active")],
+            "caregivers": [
+                *(caregiver(name, status="active") for name in ("27", "28", "never")),
+                caregiver("x", status="Active"),
+            ],
             "carelogs": [visit("1", "27", at(1)), visit("2", "28", at(0, 23)), visit("3", "never", at(28), None)],
         },
         [("28", "a", JANUARY, 28), ("never", "a", None, None)],
@@ -97,7 +113,7 @@ EXAMPLES = {
     ),
     "onboarding_retention": Example(
         {
-            "caregivers": [caregiver("x", onboarding_date=at(-1)), caregiver("y", onboarding_date=at(-31)), caregiver("z")],
+            "caregivers": [caregiver(name, onboarding_date=day) for name, day in zip("xyz", [at(-1), at(-31), None])],
             "carelogs": [
                 *[visit("november", "x", at(-32)), visit("before", "x", at(-20)), visit("missed", "x", at(31), None)],
                 *[*weeks("x", 0, 1, 1), *weeks("y", 0, 1), *weeks("z", 0, 1), visit("march", "y", at(60))],
@@ -116,14 +132,15 @@ EXAMPLES = {
         {
             "carelogs": [
                 *[visit("9", "x", hours=3), visit("10", "x", hours=40), visit("missed", "x", at(1), None)],
-                *[visit("back", "x", at(2), -5), visit("sunday", "x", at(7) - MOMENT, 2.5), visit("monday", "x", at(7))],
+                *[visit("back", "x", at(2), -5), visit("sunday", "x", at(7) - MOMENT, 2.5)],
+                visit("monday", "x", at(7)),
             ]
         },
         [("9", "x", JANUARY, 43.0, 3.0), ("back", "x", JANUARY, 38.0, -3.0), ("sunday", "x", JANUARY, 40.5, 0.5)],
     ),
     "overtime_concentration": Example(
         {
-            "caregivers": [caregiver("v"), caregiver("w"), caregiver("x", agency_id="b"), caregiver("y"), caregiver("z")],
+            "caregivers": [*map(caregiver, "vwyz"), caregiver("x", agency_id="b")],
             "carelogs": [
                 *[*weeks("v", 0, 50, 10), *weeks("w", 0, 41, 43), *weeks("x", 0, 44), *weeks("y", 0, 42)],
                 *[*weeks("z", 0, 40), *weeks("nobody", 0, 99)],
@@ -173,7 +190,8 @@ EXAMPLES = {
     "copied_notes": Example(
         {
             "carelogs": [
-                *notes("x", (0, "Ate éclair"), (0, " ate\r\n\tÉCLAIR "), (1, "ate  éclair"), (5, "ate éclair"), (6, None)),
+                *notes("x", (0, "Ate éclair"), (0, " ate\r\n\tÉCLAIR "), (1, "ate  éclair"), (5, "ate éclair")),
+                *notes("no notes", *((day, None) for day in range(3))),
                 *notes("two days", (0, "ate éclair"), (0, "ate éclair"), (1, "ate éclair"), (2, "ate éclair.")),
                 *notes("nine characters", *((day, " ate  lunch ") for day in range(3))),
             ]
@@ -193,12 +211,16 @@ EXAMPLES = {
         {
             "carelogs_raw": numbered(
                 [
-                    *(visit_record("v", "x", status=value) for value in [None, "", "", "\t\xa0", "None", "none", "ééééé"]),
+                    *(visit_record("v", "x", status=text) for text in [None, "", "", "\t\xa0"]),
+                    *(visit_record("v", "x", status=text) for text in ["None", "none", "ééééé"]),
                     visit_record("v", "x", status=None, **SECOND),
                 ]
             )
         },
-        [("carelogs", EXPORTS[0], "status", 7, 1, 2, 1, 1, 5, 5), ("carelogs", EXPORTS[1], "status", 1, 1, 0, 0, 0, 0, None)],
+        [
+            ("carelogs", EXPORTS[0], "status", 7, 1, 2, 1, 1, 5, 5),
+            ("carelogs", EXPORTS[1], "status", 1, 1, 0, 0, 0, 0, None),
+        ],
         where="column_name = 'status'",
     ),
     "nulled_values": Example(
@@ -246,7 +268,7 @@ EXAMPLES = {
             "caregivers": [caregiver("x")],
             "caregivers_raw": numbered(
                 caregiver_record(*ids)
-                for ids in [("p-x", "y"), ("a", "x"), ("b", ""), ("c", ""), ("d", "y"), ("d", "x"), ("e", None), ("f", None)]
+                for ids in zip(["p-x", *"abcddef"], ["y", "x", "", "", "y", "x", None, None], strict=True)
             ),
         },
         [("a", 2, "x", "p-x", 1), ("b", 3, "", None, 2), ("c", 4, "", None, 2)],
@@ -256,11 +278,12 @@ EXAMPLES = {
             "caregivers": [caregiver("x")],
             "carelogs": [visit("stored", "x")],
             "caregivers_raw": numbered(
-                [caregiver_record("p", "y", birthday_date="?"), *(caregiver_record("p", "y", **day) for day in (THIRD, SECOND))]
+                caregiver_record("p", "y", **values) for values in ({"birthday_date": "?"}, THIRD, SECOND)
             ),
             "carelogs_raw": numbered(
                 [
-                    *[visit_record("early", "y"), visit_record("same day", "y", **SECOND), visit_record("padded", "x ")],
+                    *[visit_record("early", "y"), visit_record("same day", "y", **SECOND)],
+                    visit_record("padded", "x "),
                     *[visit_record("stored", "nobody"), visit_record("fine", "x"), visit_record("fine", "nobody")],
                     visit_record("unnamed", None),
                 ]
@@ -270,7 +293,7 @@ EXAMPLES = {
     ),
     "skipped_corrections": Example(
         {
-            "carelogs": [visit(name, "x", datetime(2025, 3, 10, 9), None, status=2) for name in ("respelled", "changed")],
+            "carelogs": [visit(key, "x", datetime(2025, 3, 10, 9), None, status=2) for key in ("respelled", "changed")],
             "carelogs_raw": numbered(
                 [
                     visit_record("respelled", "x", start_datetime="2025-03-10T10:00+01:00", status="2.0", **SECOND),
@@ -323,7 +346,8 @@ EXAMPLES = {
             ],
             "carelogs_raw": numbered(
                 [
-                    *[visit_record("v", "x", status="1"), visit_record("v", "x"), visit_record("w", "x", agency_id=None)],
+                    *[visit_record("v", "x", status="1"), visit_record("v", "x")],
+                    visit_record("w", "x", agency_id=None),
                     visit_record("dropped", "x", end_datetime="", **SECOND),
                 ]
             ),
