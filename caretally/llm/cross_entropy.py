@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.text import BLOCK_BYTES, document_id, offsets_of, split_words, text_blocks, text_or_empty
+from caretally.llm.text import (
+    BLOCK_BYTES,
+    MAX_WORD_BYTES,
+    document_id,
+    offsets_of,
+    split_words,
+    text_blocks,
+    text_or_empty,
+)
 from caretally.llm.varint import pack, unpack
 from caretally.session import shuffle_partitions
 from caretally.workspace import keeps_only_result, materialize
@@ -89,6 +97,7 @@ def _vocabulary(texts: DataFrame, size: int) -> pa.Array:
             yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
 
     counts = texts.select("text").mapInArrow(count_words, "word string, uses bigint")
+    counts = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
     frequent = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
     return frequent.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].combine_chunks()
 

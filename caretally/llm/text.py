@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 4 << 20
 """How much text a task works on at a time, which bounds its memory."""
 
+MAX_WORD_BYTES = 200
+"""Longer words join no vocabulary or lexicon, so that the number of their entries also bounds their size."""
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.text import document_id, text_blocks, text_or_empty
+from caretally.llm.text import MAX_WORD_BYTES, document_id, text_blocks, text_or_empty
 from caretally.workspace import materialize, scratch_scope
 
 # Harmless phrases that contain a word which is an insult elsewhere.
@@ -181,7 +181,8 @@ def _propose_terms(labelled: DataFrame, max_terms: int, min_ratio: float = 5.0,
     if not all_bad or not all_good:
         return []
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
-    by_term = counts.withColumn("term", F.explode(F.array("word", *stems))).dropna().groupBy("term")
+    whole = F.when(F.octet_length("word") <= MAX_WORD_BYTES, F.col("word"))
+    by_term = counts.withColumn("term", F.explode(F.array(whole, *stems))).dropna().groupBy("term")
     bad, good, share = F.col("bad"), F.col("good"), all_bad / (all_bad + all_good)
     evidence = sum(F.zeroifnull(n * F.log(n / (bad + good) / p)) for n, p in ((bad, share), (good, 1 - share)))
     proposed = (

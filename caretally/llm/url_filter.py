@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.bloom import build_cascade
+from caretally.llm.text import let
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -60,7 +61,7 @@ def judge_urls(
 
 
 def _keys_longest_first(shapes: Sequence[tuple[int, int]]) -> Column:
-    """For each shape of rule, the one text with which such a rule would fit this `host` and `path`."""
+    """For each shape of rule that can, the one text with which such a rule would fit this `host` and `path`."""
 
     def ranked_key(shape: Column) -> Column:
         suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
@@ -68,7 +69,9 @@ def _keys_longest_first(shapes: Sequence[tuple[int, int]]) -> Column:
         return F.struct(F.length(key), F.length(suffix), key.alias("key"))
 
     known_shapes = F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>")
-    return F.sort_array(F.transform(known_shapes, ranked_key), asc=False)["key"]
+    own_shape = F.array(F.size(F.split("host", r"\.")), F.length("path"))
+    fitting = let(own_shape, lambda own: F.filter(known_shapes, lambda one: (one[0] <= own[0]) & (one[1] <= own[1])))
+    return F.sort_array(F.transform(fitting, ranked_key), asc=False)["key"]
 
 
 def _lower_ascii(text: Column) -> Column:
