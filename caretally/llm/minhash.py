@@ -66,9 +66,13 @@ class Similarity:
             winners = rivals[ranks.argmin(axis=1)]
         return (winners * self._multipliers >> 48).astype("<u2").tobytes()
 
-    def posterior(self, matches: int, compared: int) -> float:
-        """P(similarity >= threshold) under a uniform prior. This tail of a beta distribution is a binomial sum."""
-        return self._posteriors(compared)[matches]
+    def posteriors(self, compared: int) -> list[float]:
+        """P(similarity >= threshold) for each number of matches, under a uniform prior.
+
+        That is the tail of a beta distribution, which for whole numbers is a binomial sum.
+        """
+        trials, t = compared + 1, self.threshold
+        return list(accumulate(math.comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(trials)))
 
     def prune(self, signatures: np.ndarray, pairs: Pairs) -> Pairs:
         """The pairs of rows that may still reach the threshold after all their MinHash values have been compared."""
@@ -99,11 +103,7 @@ class Similarity:
     def _checkpoints(self) -> list[tuple[int, int, int]]:
         """Each run of values to compare, and the fewest matches so far with which a pair goes on."""
         runs = pairwise([*range(0, self.hashes, self.step), self.hashes])
-        return [(start, stop, sum(p < self.tolerance for p in self._posteriors(stop)[:-1])) for start, stop in runs]
-
-    def _posteriors(self, compared: int) -> list[float]:
-        trials, t = compared + 1, self.threshold
-        return list(accumulate(math.comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(trials)))
+        return [(start, stop, sum(p < self.tolerance for p in self.posteriors(stop)[:-1])) for start, stop in runs]
 
 
 def signature_matrix(signatures: pa.ChunkedArray) -> np.ndarray:

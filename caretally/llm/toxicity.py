@@ -194,7 +194,7 @@ def _propose_terms(labelled: DataFrame, max_terms: int, min_ratio: float = 5.0,
 
 
 def _fit_weights(features: pa.Table, count: int, ridge: float, steps: int = 400) -> np.ndarray:
-    """Projected gradient descent with a step size per term (AdaGrad), on the sparse matrix of examples by terms."""
+    """Projected gradient descent with a step size per term, on the sparse matrix of examples by terms."""
     hits = features["terms"].combine_chunks()
     example, term = hits.value_parent_indices().to_numpy(), hits.flatten().to_numpy()
     rate, toxic = features["rates"].combine_chunks().flatten().to_numpy(), features["toxic"].to_numpy()

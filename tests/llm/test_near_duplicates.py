@@ -85,7 +85,7 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
     for matches, compared in [(0, 4), (20, 32), (26, 32), (110, 128)]:
         likelihood = grid**matches * (1 - grid) ** (compared - matches)
         tail = likelihood[grid >= 0.8].sum() / likelihood.sum()
-        assert Similarity().posterior(matches, compared) == pytest.approx(tail)
+        assert Similarity().posteriors(compared)[matches] == pytest.approx(tail)
 
 
 @pytest.mark.parametrize(("shared", "survivors"), [(40, 0), (80, 500)])
