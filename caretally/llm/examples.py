@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.llm.text import text_or_empty
+from caretally.workspace import materialize
 
 MAX_LABELS = 1_000
 
@@ -34,4 +35,5 @@ def sample_per_label(rows: DataFrame, per_label: int) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """The distinct `text` and `label` of at most `per_label` documents per label in `labels` (doc_id, label)."""
     chosen = sample_per_label(labels.select("doc_id", "label").dropna(), per_label)
-    return docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
+    texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    return materialize(texts.select("text", "label").distinct(), "labelled-texts")

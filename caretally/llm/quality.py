@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.text import WORD, let, text_or_empty, words
+from caretally.workspace import materialize, scratch_scope
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = r"[#*$%&|<>]"
 
+MOST_COPIED = 10_000
+"""So many of a table's most copied texts count once. Each other text makes up less than one in so many rows."""
+
 # Punctuation runs are tokens of their own and case is kept, because both say much about quality.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 _PAIR_MULTIPLIER = 40_503
@@ -45,6 +49,7 @@ class LikelihoodRatio:
         return let(hashed_ngrams(text, len(self.weights)), mean)
 
 
+@scratch_scope()
 def fit_likelihood_ratio(
     trusted: DataFrame, raw: DataFrame, buckets: int = 16_384, prior_count: float = 5.0
 ) -> LikelihoodRatio:
@@ -53,9 +58,8 @@ def fit_likelihood_ratio(
     A bucket's ratio is its trusted count over the count expected at the raw rate. `prior_count` is added to both,
     which draws rare buckets towards no evidence. Without trusted or raw text, all weights are 0.
     """
-    texts = trusted.select(text_or_empty(), F.lit(True).alias("is_trusted")).unionByName(
-        raw.select(text_or_empty(), F.lit(False).alias("is_trusted"))
-    )
+    texts = _without_mass_copies(trusted).withColumn("is_trusted", F.lit(True))
+    texts = texts.union(_without_mass_copies(raw).withColumn("is_trusted", F.lit(False)))
     counts = (
         texts.select("is_trusted", F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
         .groupBy("bucket")
@@ -117,6 +121,15 @@ def hashed_ngrams(text: Column, buckets: int) -> Column:
     return let(tokens, with_pairs)
 
 
+def _without_mass_copies(rows: DataFrame) -> DataFrame:
+    """Every text, the most copied only once. Their n-grams would otherwise look like junk for being so common."""
+    texts = rows.select(text_or_empty()).withColumn("hash", F.xxhash64("text"))
+    copied = texts.groupBy("hash").count().where(F.col("count") > 1).orderBy(F.desc("count"), "hash").limit(MOST_COPIED)
+    copied = F.broadcast(materialize(copied, "copied-texts"))
+    once = texts.join(copied, "hash", "left_semi").distinct()
+    return texts.join(copied, "hash", "left_anti").union(once).drop("hash")
+
+
 def _repeated_words(text_words: Column) -> Column:
     """Sorting the three-word windows puts equal ones side by side; their positions then tell the words covered."""
     starts = F.slice(text_words, 1, F.greatest(F.size(text_words) - 2, F.lit(0)))

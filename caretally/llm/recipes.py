@@ -13,7 +13,7 @@ from caretally.llm.mixing import mix_sources, prose_weight, repeating_weights
 from caretally.llm.packing import pack_sequences
 from caretally.llm.quality import fit_likelihood_ratio, judge_quality
 from caretally.sources.store import Store
-from caretally.workspace import scratch_folder
+from caretally.workspace import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -42,8 +42,9 @@ def judged_by_labels(docs: DataFrame, data_dir: str, keep: Sequence[str] = ("doc
     """Judge `docs` against the folder's documents that are labelled as good."""
     documents, labels = (read_table(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
     good = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label") == 1)
-    trusted = labelled_texts(documents, good, EXAMPLES_PER_LABEL)
-    return judge_quality(docs, fit_likelihood_ratio(trusted, docs), keep=keep)
+    with scratch_scope():
+        model = fit_likelihood_ratio(labelled_texts(documents, good, EXAMPLES_PER_LABEL), docs)
+    return judge_quality(docs, model, keep=keep)
 
 
 def mixed(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

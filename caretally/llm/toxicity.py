@@ -145,7 +145,6 @@ def learn_lexicon(
     real terms. Rows without a label are ignored. Without examples of both kinds, the lexicon is empty.
     """
     labelled = examples.where(F.col("label").isNotNull()).select(text_or_empty(), (F.col("label") == 1).alias("toxic"))
-    labelled = materialize(labelled, "toxicity-examples")
     terms = _propose_terms(labelled, max_terms)
     if not terms:
         return Lexicon({}, exceptions)

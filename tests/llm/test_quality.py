@@ -71,6 +71,14 @@ def test_scores_are_mean_log_ratios_and_reject_only_junk(spark):
     assert not PYTHON_OPERATORS.search(physical_plan(judged)) and "Exchange" not in physical_plan(judged)
 
 
+def test_a_clean_text_is_kept_however_often_it_is_copied(spark):
+    random = Random(22)
+    clean = [prose(random, 200) for _ in range(60)]
+    raw = documents(spark, enumerate(clean + clean[-1:] * 300))
+    judged = judge_quality(raw, fit_likelihood_ratio(documents(spark, enumerate(clean[:30])), raw))
+    assert rows_of(judged, "kept") == [(True,)] * 360
+
+
 def test_without_trusted_or_raw_text_there_is_no_evidence(spark):
     some, none = documents(spark, [(1, "a b c"), (2, None)]), documents(spark, [])
     assert fit_likelihood_ratio(none, some, 8) == fit_likelihood_ratio(some, none, 8) == NO_EVIDENCE
