@@ -30,8 +30,8 @@ class Similarity:
 
     Pairs that agree on all `band_hashes` MinHash values of one of the `bands` are candidates. Their values are compared
     `step` at a time, and a pair is dropped once the probability that it reaches the threshold is below `tolerance`.
-    With the defaults, a pair exactly at the threshold is lost about five times in a million, and one at 0.85 about
-    once in a hundred million.
+    With the defaults, a pair exactly at the threshold is lost about once in twenty million times, and one at 0.85 less
+    than once in ten billion.
     """
 
     threshold: float = 0.8
@@ -39,7 +39,7 @@ class Similarity:
     bands: int = 32
     band_hashes: int = 4
     step: int = 32
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     @property
     def hashes(self) -> int:
