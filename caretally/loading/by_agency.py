@@ -16,7 +16,7 @@ from caretally.operators.keys import first_per_key
 from caretally.operators.rows import small_table, union_all
 from caretally.schema import EXPORT_ORDER, Table
 from caretally.sources.store import Store, Transaction
-from caretally.workspace import concurrently, keeps_only_result, materialize, side_by_side
+from caretally.workspace import concurrently, keeps_only_result, materialize, materialize_observing, side_by_side
 
 _LOAD = ["export_date", "agency_id"]
 _RECEIPTS = (
@@ -121,13 +121,13 @@ def _check(transaction: Transaction, series: _Series, is_due: Column, loads: Dat
     verdicts = loads.join(_key_verdicts(new_ids, table, stored_caregivers), "agency_id", "left").select(
         *loads.columns, outcome.when(~F.col("waits").eqNullSafe(True), LOADED).alias("outcome"), cause.alias("cause")
     )
-    verdicts = materialize(verdicts, "agency-verdicts")
-    outcomes = {outcome for (outcome,) in verdicts.select("outcome").distinct().collect()}
+    any_of = F.array(F.bool_or(F.col("outcome") == LOADED), F.bool_or(F.col("outcome").isNull()))
+    verdicts, (any_loaded, any_waiting) = materialize_observing(verdicts, "agency-verdicts", any_of)
 
     accepted = new_ids.join(verdicts.where(F.col("outcome") == LOADED), "agency_id", "left_semi")
     winners = accepted.groupBy(table.key).agg(F.min_by("position", "turn").alias("position"))
     rows = series.records.where(is_due).join(winners, "position", "left_semi")
-    inserted = transaction.append(table.name, rows) if LOADED in outcomes else None
+    inserted = transaction.append(table.name, rows) if any_loaded else None
     counts = (rows.where(F.lit(False)) if inserted is None else inserted).groupBy("agency_id").count()
     receipts = verdicts.where(F.col("outcome").isNotNull()).join(counts, "agency_id", "left").select(
         *_LOAD,
@@ -137,7 +137,7 @@ def _check(transaction: Transaction, series: _Series, is_due: Column, loads: Dat
         "cause",
         F.zeroifnull("count").alias("rows_inserted"),
     )
-    waiting = verdicts.where(F.col("outcome").isNull()).select(*loads.columns) if None in outcomes else None
+    waiting = verdicts.where(F.col("outcome").isNull()).select(*loads.columns) if any_waiting else None
     return _Checked(transaction, inserted, receipts, waiting)
 
 

@@ -47,14 +47,16 @@ def totals_before(
     # If the totals read the very columns that the window does, Spark feeds both from one shuffle. Wider rows
     # would be shuffled twice, so their totals are taken from a scan of their own.
     if {*rows.columns} <= {*read}:
-        sliced = sliced.repartition(*place)
+        sliced = to_total = sliced.repartition(*place)
+    else:
+        to_total = sliced.where("_is_cut")
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     cut_rows = F.count(F.when(F.col("_is_cut"), F.hash(*read)))
     # Joining on the bare keys would add a null filter to one side only, and the shuffles would differ.
     as_one = F.struct(*place).alias("_place")
     carried = (
-        sliced.groupBy(*place)
+        to_total.groupBy(*place)
         .agg(cut_rows.alias("_cut_rows"), *[total(name).alias(name) for name, total in measures.items()])
         .where(F.col("_cut_rows") > 0)
         .select(as_one, *[total(name).over(earlier_slices).alias(f"_{name}") for name, total in measures.items()])

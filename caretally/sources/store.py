@@ -76,7 +76,7 @@ class Snapshot:
     def read_partition(self, name: str, value: Any) -> DataFrame:
         """The rows of one partition. No other partition's files are listed or opened."""
         table = self.table(name)
-        return _scan(self.spark, table.schema, table.folders_of([_partition_name(self.spark, value)]))
+        return _scan(self.spark, table.schema, table.folders_of([_partition_name(self.spark, table, value)]))
 
     def written_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows that were written, or written anew, to a table after an earlier snapshot was taken."""
@@ -218,7 +218,7 @@ class Transaction:
 
     def replace_partition(self, name: str, value: Any, rows: DataFrame) -> None:
         """Swap one partition's rows, which may be none, and leave all other partitions alone."""
-        partition = _partition_name(self.store.spark, value)
+        partition = _partition_name(self.store.spark, self.table(name), value)
         if {*self.partitions_of(name, rows)} - {partition, UNDIVIDED}:
             raise ValueError(f"Some rows do not belong to partition {value!r} of {name}.")
         self.replace(name, rows, [partition])
@@ -296,5 +296,7 @@ def _scan(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def _partition_name(spark: SparkSession, value: Any) -> str:
+def _partition_name(spark: SparkSession, table: TableState, value: Any) -> str:
+    if UNDIVIDED in table.partitions:
+        raise ValueError("The table holds rows that were not written by partition.")
     return spark.sql("VALUES 0").select(safe_name(F.lit(value))).first()[0]

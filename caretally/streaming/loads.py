@@ -70,7 +70,8 @@ def track_roster(
     def update(transaction: Transaction, batch: DataFrame) -> None:
         latest = materialize(latest_per_key(batch, key, ["last_export", "last_row_no"]), "latest-profiles")
         position = F.struct("last_export", "last_row_no")
-        current = touched_by(transaction.read(ROSTER), latest, key).select(*key, position.alias("current"))
+        roster = transaction.read(ROSTER, transaction.partitions_of(ROSTER, latest))
+        current = touched_by(roster, latest, key).select(*key, position.alias("current"))
         newer = latest.join(current, key, "left").where(F.col("current").isNull() | (position > F.col("current")))
         merge(transaction, ROSTER, newer)
 

@@ -6,6 +6,8 @@ numbers per group, never a row per visit.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -98,7 +100,9 @@ def track_work_stretches(visits: DataFrame, store: Store, rest_hours: float = 8)
 
     def extend(transaction: Transaction, batch: DataFrame) -> None:
         arrived = materialize(sessions(batch, ["caregiver_id"], rest, "visits"), "new-stretches")
-        stored = transaction.read(WORK_STRETCHES)
+        # The files of stretches that ended long before the batch's first are skipped by their statistics.
+        earliest = F.lit(arrived.agg(F.min("begins").cast("string")).first()[0]).cast("timestamp_ntz")
+        stored = transaction.read(WORK_STRETCHES).where(F.col("stretch_end") > earliest - timedelta(microseconds=rest))
         is_near = (elapsed("stretch_end", "begins") < rest) & (elapsed("ends", "stretch_start") < rest)
         near = stored.join(arrived, (stored.caregiver_id == arrived.caregiver_id) & is_near, "left_semi")
         joined = sessions(arrived.union(near), ["caregiver_id"], rest, "visits")
