@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import multiprocessing
+import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -11,6 +14,7 @@ from caretally.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import write_folder
 
+SWEEP_TIMEOUT_SECONDS = 3_600
 BULKY_EVENTS = [
     "SparkListenerTaskStart",
     "SparkListenerJobStart",
@@ -26,13 +30,16 @@ def event_log(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="session")
 def spark(event_log: Path) -> SparkSession:
+    return _session(event_log)
+
+
+def _session(event_log: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Tests run thousands of short jobs, for which the JVM's quick compiler is the better one.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_log),
         "spark.eventLog.compress": "false",
@@ -48,6 +55,32 @@ def spark(event_log: Path) -> SparkSession:
     return session
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: "sweep" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_sweeps(request, tmp_path_factory) -> Iterator[dict]:
+    """Start the long runs over all plans in a second process, on the cores that the other tests leave idle."""
+    cases = defaultdict(list)
+    for item in request.session.items:
+        if "sweep" in item.fixturenames:
+            cases[item.module].append(item.callspec.params)
+    home = tmp_path_factory.mktemp("sweeps")
+    with multiprocessing.get_context("spawn").Pool(1, os.nice, (5,)) as pool:
+        yield {module: pool.apply_async(_sweep, (module.run_sweep, home, own)) for module, own in cases.items()}
+
+
+@pytest.fixture(scope="module")
+def sweep(request, started_sweeps):
+    """What the module's `run_sweep` gave for its selected cases. It gets a session and that session's log folder."""
+    return started_sweeps[request.module].get(SWEEP_TIMEOUT_SECONDS)
+
+
+def _sweep(run_sweep: Callable, home: Path, cases: list[dict]) -> object:
+    return run_sweep(_session(home), home, cases)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""

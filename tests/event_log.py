@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.workspace import scratch_scope
+
 Stages = dict[str, list[dict]]
 
 _JOB = "caretally.test.job"
@@ -18,6 +20,7 @@ _JOB = "caretally.test.job"
 def task_metrics(spark: SparkSession, event_log: Path, jobs: Mapping[str, Callable[[], object]]) -> dict[str, Stages]:
     """Run the jobs side by side, and give the metrics of every task of each one's stages."""
 
+    @scratch_scope()
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty(_JOB, name)
         if isinstance(result := jobs[name](), DataFrame):
@@ -35,7 +38,7 @@ def task_metrics(spark: SparkSession, event_log: Path, jobs: Mapping[str, Callab
             elif "Task Metrics" in event and event["Stage ID"] in stages:
                 job, stage = stages[event["Stage ID"]]
                 found[job][stage].append(event["Task Metrics"])
-    return found
+    return {name: dict(found[name]) for name in jobs}
 
 
 def total(stages: Stages, group: str, metric: str) -> int:

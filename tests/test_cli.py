@@ -106,7 +106,9 @@ def test_an_extract_loads_as_it_is_and_is_replaced_by_the_next(spark, store, tmp
     franchisors, folders = zip(*rows_of(extracts.read("extracts")))
     assert franchisors == ("", "f")
     assert main(["load", *folders, "--store", copy.path]) == 0
-    assert all(rows_of(copy.read(name)) == rows_of(store.read(name)) for name in ("caregivers", "carelogs"))
+    assert rows_of(copy.read("carelogs")) == rows_of(store.read("carelogs"))
+    # A null is written as an empty field, which for a caregiver's status is a value.
+    assert rows_of(copy.read("caregivers")) == rows_of(store.read("caregivers").fillna({"status": ""}))
 
 
 def test_the_commands_that_keep_a_store(spark, store, tmp_path, capsys):

@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import traceback
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from caretally import plans
 from caretally.reports.publishing import STANDARD_REPORTS
-from tests.support import differences, run_sql, sample_folder
+from caretally.workspace import scratch_scope
+from tests.odd_tables import odd_tables
+from tests.support import differences, run_sql, sample_folder, write_folder
 
 PLANS = plans.catalog()
 DATASETS = ("sample", "odd", "empty")
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.fixture(scope="module")
-def folders(odd_folder, empty_folder) -> dict[str, str]:
-    return {"sample": sample_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+def run_sweep(spark: SparkSession, home: Path, cases: list[dict]) -> dict[tuple[str, str], dict]:
+    folders = {
+        "sample": sample_folder("sf0.01"),
+        "odd": write_folder(home / "odd", **odd_tables(seed=1)),
+        "empty": write_folder(home / "empty"),
+    }
 
-
-@pytest.fixture(scope="module")
-def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected plans, started together because each alone leaves most cores idle on small tables."""
-
-    def run(name: str, dataset: str):
+    @scratch_scope()
+    def run(name: str, dataset: str) -> dict:
         result = PLANS[name](spark, folders[dataset])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        rows, physical_plan = result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        found = {"rows": rows.num_rows, "physical_plan": physical_plan}
+        if plans.has_sql(name):
+            expected = run_sql(plans.sql(name), folders[dataset])
+            found["differences"] = differences(rows, expected, ordered=name in STANDARD_REPORTS)
+        return found
 
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["dataset"]): pool.submit(run, case["name"], case["dataset"]) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        runs = {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    return {
+        case: {"error": "".join(traceback.format_exception(done.exception()))} if done.exception() else done.result()
+        for case, done in runs.items()
+    }
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_sql_without_cross_joins_or_python(runs, folders, name, dataset):
-    rows, physical_plan = runs[name, dataset].result()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in physical_plan]
+def test_plan_matches_its_sql_without_cross_joins_or_python(sweep, name, dataset):
+    found = sweep[name, dataset]
+    assert "error" not in found, found["error"]
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in found["physical_plan"]]
     if dataset != "empty":
-        assert rows.num_rows > 0
+        assert found["rows"] > 0
     if plans.has_sql(name):
-        assert differences(rows, run_sql(plans.sql(name), folders[dataset]), ordered=name in STANDARD_REPORTS) is None
+        assert found["differences"] is None

@@ -7,6 +7,7 @@ each task read comes from Spark's event log.
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,21 +53,20 @@ def csv_load(spark, data_dir: str) -> None:
 PLANS = plans.catalog() | {"csv_load": csv_load}
 
 
-@pytest.fixture(scope="module")
-def stages_by_plan(request, spark, event_log, tmp_path_factory) -> dict[str, Stages]:
-    folder = write_skewed_folder(tmp_path_factory.mktemp("skewed"), sample_folder("sf0.1"))
+def run_sweep(spark, home: Path, cases: list[dict]) -> dict[str, Stages]:
+    (home / "skewed").mkdir()
+    folder = write_skewed_folder(home / "skewed", sample_folder("sf0.1"))
     session = spark.newSession()
     for name, value in LARGE_CLUSTER.items():
         session.conf.set(name, value)
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    return task_metrics(spark, event_log, {name: partial(PLANS[name], session, folder) for name in selected})
+    return task_metrics(spark, home, {case["name"]: partial(PLANS[case["name"]], session, folder) for case in cases})
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_no_task_receives_a_hot_key_whole(stages_by_plan, name):
+def test_no_task_receives_a_hot_key_whole(sweep, name):
     shuffled = {
         stage: [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
-        for stage, tasks in stages_by_plan[name].items()
+        for stage, tasks in sweep[name].items()
     }
     assert shuffled
     assert not [
