@@ -28,6 +28,7 @@ MOST_COPIED = 10_000
 # Punctuation runs are tokens of their own and case is kept, because both say much about quality.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 _PAIR_MULTIPLIER = 40_503
+_POSITIONS = 2**31
 _UNITS_PER_NAT = 1_000
 
 
@@ -90,6 +91,7 @@ def judge_quality(
     null and repeated ones pass through, and equal texts get equal verdicts. An empty table gives an empty result.
     """
     split = docs.select(F.struct(*keep).alias("row"), text_or_empty()).withColumn("words", words("text"))
+    split = split.withColumn("windows", _windows_by_hash(F.col("words")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     measured = split.select(
         "row",
@@ -97,7 +99,7 @@ def judge_quality(
         F.length(F.concat_ws("", "words")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
+        _repeated_words(F.col("words"), F.col("windows")).cast("bigint").alias("n_repeat_words"),
         model.score(F.col("text")).alias("log_ratio"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -130,13 +132,22 @@ def _without_mass_copies(rows: DataFrame) -> DataFrame:
     return texts.join(copied, "hash", "left_anti").union(once).drop("hash")
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side; their positions then tell the words covered."""
-    starts = F.slice(text_words, 1, F.greatest(F.size(text_words) - 2, F.lit(0)))
-    windows = F.transform(
-        starts,
-        lambda word, i: F.struct(F.concat_ws(" ", word, text_words[i + 1], text_words[i + 2]).alias("text"), i.alias("at")),
-    )
+def _windows_by_hash(text_words: Column) -> Column:
+    """One number per three-word window, its hash above its position. Sorting puts equal windows side by side."""
+    count = F.greatest(F.size(text_words) - 2, F.lit(0))
+    windows = F.arrays_zip(*[F.slice(text_words, first, count) for first in (1, 2, 3)])
+    return F.sort_array(F.transform(windows, lambda window, at: F.hash(window).cast("bigint") * _POSITIONS + at))
+
+
+def _repeated_words(text_words: Column, windows: Column) -> Column:
+    """The words covered by repeated windows. Only the few windows that share a hash are compared as text."""
+    places = F.sequence(F.lit(0), F.size(windows))
+    twins = F.filter(places, lambda i: F.get(windows, i + 1) - F.get(windows, i) < _POSITIONS)
+    suspects = F.array_distinct(F.flatten(F.transform(twins, lambda i: F.array(windows[i], windows[i + 1]))))
+
+    def spelled_out(window: Column) -> Column:
+        at = F.pmod(window, F.lit(_POSITIONS)).cast("int")
+        return F.struct(F.concat_ws(" ", *[text_words[at + step] for step in range(3)]).alias("text"), at.alias("at"))
 
     def repeated_at(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -148,4 +159,4 @@ def _repeated_words(text_words: Column) -> Column:
         new_words = F.transform(positions, lambda at, i: F.least(at - F.get(positions, i - 1), F.lit(3)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    return let(let(F.sort_array(windows), repeated_at), covered)
+    return let(let(F.sort_array(F.transform(suspects, spelled_out)), repeated_at), covered)
