@@ -113,16 +113,27 @@ def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bloc
     )
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """A row per `node` and `bucket` that it shares: the bucket's number of `sides`, its own `side`, and its `block`."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node` that shares a band with another: its `buckets`, and the lowest of them as its `home`.
+
+    A bucket is named after its lowest node, and nodes are numbered at random, so bands with much the same members
+    merge while unrelated ones rarely do. Each bucket then follows that node to its home. The many bands of a group of
+    near copies thus become one bucket, which is searched once.
+    """
     width = similarity.band_hashes * HASH_BYTES
     values = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
     bands = nodes.select("node", F.explode(F.array(*values)).alias("value"))
-    # A bucket is named after its lowest node, and nodes are numbered at random. Bands with much the same members, such
-    # as all those of a group of near copies, thus merge and are searched once, while unrelated ones rarely do.
-    shared = bands.groupBy("value").agg(F.min("node").alias("bucket"), F.count("*").alias("size")).where("size > 1")
+    shared = bands.groupBy("value").agg(F.min("node").alias("lowest"), F.count("*").alias("size")).where("size > 1")
     joined = bands.join(materialize(shared.drop("size"), "shared-bands"), "value")
-    placed = joined.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.min("bucket").alias("home"))
+    named = materialize(joined.groupBy("node").agg(F.collect_set("lowest").alias("names")), "band-names")
+    homes = named.select(F.col("node").alias("name"), F.array_min("names").alias("bucket"))
+    merged = named.select("node", F.explode("names").alias("name")).join(homes, "name")
+    return merged.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.min("bucket").alias("home"))
+
+
+def _bucket_members(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """A row per `node` and `bucket` that it shares: the bucket's number of `sides`, its own `side`, and its `block`."""
+    placed = _shared_buckets(nodes, similarity)
     placed = materialize(placed.join(nodes.select("node", "bytes", "signature"), "node"), "placed-nodes")
     members = placed.withColumn("bucket", F.explode("buckets"))
 
