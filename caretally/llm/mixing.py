@@ -19,6 +19,8 @@ from caretally.workspace import keeps_only_result, materialize
 MIN_QUALITY = 1e-9
 
 _DRAWS = 2**52
+# Slices vary in size, so they are kept small enough for every task to get several, until their number is at its bound.
+_SLICE_ROWS = 16
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -91,10 +93,13 @@ def _plan_sources(drawn: DataFrame, source_weight: Column, share: float, max_epo
     budgets = sources.select("origin", "source_size", target.alias("target"), epochs.alias("epochs"))
 
     # A large source is cut into slices of neighbouring keys, so no task sorts a whole source.
-    in_turn = totals_before(drawn, ["origin"], ["turn"], sums=["size"]).join(budgets, "origin")
-    remainder = F.col("target") - F.col("epochs") * F.col("source_size")
-    chosen = in_turn.where(F.col("size_before") + F.col("size") / 2 < remainder)
-    return budgets.join(chosen.groupBy("origin").agg(F.max("turn").alias("last_turn")), "origin", "left")
+    in_turn = totals_before(drawn, ["origin"], ["turn"], sums=["size"], slice_rows=_SLICE_ROWS)
+    remainders = budgets.selectExpr("origin AS owner", "target - epochs * source_size AS remainder")
+    # A null-safe join pushes no filter into the running totals, whose two halves can then share their shuffle.
+    fits = F.col("origin").eqNullSafe(F.col("owner")) & (F.col("size_before") + F.col("size") / 2 < F.col("remainder"))
+    chosen = in_turn.join(remainders, fits)
+    last_turns = chosen.groupBy(F.col("owner").alias("origin")).agg(F.max("turn").alias("last_turn"))
+    return budgets.join(last_turns, "origin", "left")
 
 
 def _words_per_weight(sources: DataFrame, share: float) -> float:
