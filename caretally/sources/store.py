@@ -292,7 +292,7 @@ class Transaction:
 def _scan(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     if not folders:
         # The filter tells the optimizer that this is empty, so that joins with it disappear.
-        return spark.createDataFrame([], schema).where(F.lit(False))
+        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) WHERE false")
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
