@@ -37,6 +37,11 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     )
 
 
+def without_later_pieces(result):
+    """Packing cuts a long document into pieces, of which the first stands for it."""
+    return result.where("start = 0") if "start" in result.columns else result
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(21)
     texts = [prose(random, 150) for _ in range(40)]
@@ -64,9 +69,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows(spark, odd_corpus):
     def doc_ids(stage) -> list:
-        result = stage(spark, documents(spark, ODD_DOCUMENTS), odd_corpus)
-        firsts = result.where("start = 0") if "start" in result.columns else result
-        return [doc_id for (doc_id,) in rows_of(firsts, "doc_id")]
+        result = without_later_pieces(stage(spark, documents(spark, ODD_DOCUMENTS), odd_corpus))
+        return [doc_id for (doc_id,) in rows_of(result, "doc_id")]
 
     good, distinct, redacted, mixed, packed = concurrently(spark, doc_ids, dict(corpus_pipeline.STAGES).values())
     assert good == [None, 2, 3, 3, 3]
@@ -76,7 +80,10 @@ def test_every_stage_takes_odd_rows(spark, odd_corpus):
 
 
 def test_every_query_takes_odd_rows(spark, odd_corpus):
-    sizes = dict(zip(QUERIES, concurrently(spark, lambda query: len(query(spark, odd_corpus).collect()), QUERIES)))
+    def size(query) -> int:
+        return len(without_later_pieces(query(spark, odd_corpus)).collect())
+
+    sizes = dict(zip(QUERIES, concurrently(spark, size, QUERIES)))
     others = {queries.nearest_neighbours: 1, queries.url_verdicts: 3}
     assert sizes == dict.fromkeys(QUERIES, len(ODD_DOCUMENTS)) | others
 
