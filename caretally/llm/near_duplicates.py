@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.llm.minhash import HASH_BYTES, Pairs, Similarity, lowest_connected, signature_matrix
-from caretally.llm.text import document_id, text_blocks, text_or_empty
+from caretally.llm.text import text_blocks, text_or_empty
 from caretally.operators.graphs import connected_components
 from caretally.workspace import keeps_only_result, materialize
 
@@ -62,7 +62,8 @@ def drop_near_duplicates(
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
     # Spark applies this limit before the shuffle as well, so a much-repeated row does not crowd one task.
     once = rows.withColumn("place", place).where(F.col("place") == 1)
-    return once.join(_first_of_each_class(docs, similarity), "key", "left_semi").select("row.*")
+    # The join uses that same shuffle. A semi join would too, but Spark would move it ahead of the limit.
+    return once.join(_first_of_each_class(docs, similarity), "key").select("row.*")
 
 
 @keeps_only_result
@@ -73,8 +74,9 @@ def _first_of_each_class(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _row_key() -> Column:
     """Finds a row again even if its id is null or shared, and sorts null ids last."""
-    text_hash = F.xxhash64("text").alias("text_hash")
-    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), document_id(), text_hash).alias("key")
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # This is the type that the key has once written. Joining keys of different types would cost another shuffle.
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
