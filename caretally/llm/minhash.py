@@ -91,10 +91,24 @@ class Similarity:
             shared = _shared_by_matrix(sets, pairs)
         else:
             shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(*pairs)], int)
-        sizes, ratio = np.array([len(one) for one in sets]), Fraction(self.threshold).limit_denominator(10**6)
+        sizes, ratio = np.array([len(one) for one in sets]), self._exact_threshold
         linked = shared * ratio.denominator >= (sizes[left] + sizes[right] - shared) * ratio.numerator
         return left[linked], right[linked]
 
+    def links(self, rows: pa.Table, pairs: Pairs) -> Pairs:
+        """Prune pairs of rows by their `signature`, and verify the rest on their `text`."""
+        sets = list(self.shingle_sets(rows["text"].combine_chunks()))
+        return self.verify(sets, self.prune(signature_matrix(rows["signature"]), pairs))
+
+    def is_within_half_distance(self, shingles: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether the Jaccard distance of two sets is at most half of what a link allows."""
+        shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+        return 2 * shared >= (len(shingles) + len(centre) - shared) * (1 + self._exact_threshold)
+
+    @cached_property
+    def _exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         return np.array([xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(self.hashes)], np.uint64)

@@ -2,19 +2,20 @@
 
 1. Documents with equal shingle sets are *copies* and become one node, however many they are.
 2. Nodes that share a band of MinHash values share a bucket.
-3. Within a bucket, signatures are compared a few values at a time, and hopeless pairs are dropped early.
-4. The texts of the remaining nodes are fetched, and their pairs are verified exactly.
-5. Links are counted, and connected nodes form a class.
+3. In a crowded bucket, one linear pass finds *clusters* of nodes that need not be compared; see `crowds`.
+4. For all other pairs of a bucket, signatures are compared a few values at a time, and hopeless pairs dropped early.
+5. The remaining pairs are verified exactly on their texts.
+6. Links are counted, and connected nodes form a class.
 
-Pairs never become rows. Steps 3 and 4 work on *tiles*: one bounded block of nodes against another. A tile reports one
-row per node, so a bucket or a group of near copies of any size is spread over many tasks and loses no link. For step 4
+Pairs never become rows. Steps 4 and 5 work on *tiles*: one bounded block of nodes against another. A tile reports one
+row per node, so a bucket or a group of near copies of any size is spread over many tasks and loses no link. For step 5
 a node belongs to just one block, chosen so that similar nodes mostly share it. Each pair is therefore verified once,
 whichever bands it shares, and a text travels once for each block in which it has a partner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.llm.crowds import cliques, connected_clusters
 from caretally.llm.minhash import HASH_BYTES, Pairs, Similarity, lowest_connected, signature_matrix
 from caretally.llm.text import text_blocks, text_or_empty
 from caretally.operators.graphs import connected_components
+from caretally.operators.rows import small_table
 from caretally.workspace import keeps_only_result, materialize
 
 BLOCK_NODES = 400
 BLOCK_TEXT_BYTES = 4 << 20
 
+_NO_CLUSTER = -1
+
+Clustering = Callable[[DataFrame, Similarity], DataFrame]
+
 
 @keeps_only_result
 def similarity_join(
@@ -45,14 +52,17 @@ def similarity_join(
     a class without any id has a null `class_id`. An empty table gives an empty result.
     """
     sketches = _sketch(docs, similarity)
-    classes = materialize(_classify(docs, sketches, similarity, block_nodes), "classes")
+    classes = materialize(_classify(docs, _nodes(sketches, block_nodes), similarity, cliques), "classes")
     return sketches.join(classes.drop("key"), "fingerprint").select(
         "key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "n_copies"
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), keep: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    keep: Sequence[str] = ("doc_id", "text"),
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """The `keep` columns of exactly one row of each class of `similarity_join`: the one with the lowest `doc_id`.
 
@@ -63,12 +73,12 @@ def drop_near_duplicates(
     # Spark applies this limit before the shuffle as well, so a much-repeated row does not crowd one task.
     once = rows.withColumn("place", place).where(F.col("place") == 1)
     # The join uses that same shuffle. A semi join would too, but Spark would move it ahead of the limit.
-    return once.join(_first_of_each_class(docs, similarity), "key").select("row.*")
+    return once.join(_first_of_each_class(docs, similarity, block_nodes), "key").select("row.*")
 
 
 @keeps_only_result
-def _first_of_each_class(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    classes = _classify(docs, _sketch(docs, similarity), similarity, BLOCK_NODES)
+def _first_of_each_class(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    classes = _classify(docs, _nodes(_sketch(docs, similarity), block_nodes), similarity, connected_clusters)
     return classes.where(F.col("key") == F.col("first")).select("key")
 
 
@@ -92,16 +102,22 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(texts.mapInArrow(sketch, schema), "sketches")
 
 
-def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Per `fingerprint`: its lowest row `key`, the `first` key of its class, `n_links` and `n_copies`."""
+def _nodes(sketches: DataFrame, block_nodes: int) -> DataFrame:
+    """A `node` per `fingerprint`: its `copies`, its lowest `key`, its `signature` and its `load` on a block."""
     grouped = sketches.groupBy("fingerprint").agg(
         F.min(F.struct("key", "bytes", "signature")).alias("lowest"), F.count("*").alias("copies")
     )
-    numbered = grouped.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "lowest.*")
-    nodes = materialize(numbered, "nodes")
-    candidates = _prune_buckets(_bucket_members(nodes, similarity, block_nodes), similarity)
-    links = materialize(_verify(docs, nodes, candidates, similarity), "links")
+    load = F.greatest("lowest.bytes", F.lit(BLOCK_TEXT_BYTES // block_nodes)).alias("load")
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(grouped.select(node, "fingerprint", "copies", "lowest.key", "lowest.signature", load), "nodes")
+
 
+def _classify(docs: DataFrame, nodes: DataFrame, similarity: Similarity, clustering: Clustering) -> DataFrame:
+    """Per `fingerprint`: its lowest row `key`, the `first` key of its class, `n_copies` and `n_links`.
+
+    `n_links` takes every pair of a cluster for a link, so it holds only if the clusters are `cliques`.
+    """
+    links = _links(docs, nodes, similarity, clustering)
     degrees = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
     linked = degrees.join(connected_components(links.selectExpr("node AS a", "lowest AS b")), "node")
     linked = materialize(linked.join(nodes.select("node", "key"), "node"), "linked-nodes")
@@ -115,6 +131,22 @@ def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bloc
     )
 
 
+@keeps_only_result
+def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, clustering: Clustering) -> DataFrame:
+    """Per tile or cluster and `node`: its number of `linked_rows` there, and the `lowest` node that they lead to."""
+    placed = materialize(_shared_buckets(nodes, similarity).join(nodes.drop("fingerprint"), "node"), "placed-nodes")
+    texts = _fetch_texts(docs, placed)
+    crowds = texts.where(F.col("bucket").isNotNull()).withColumn("position", _draw() * F.col("sides"))
+    no_clusters = small_table(docs.sparkSession, [], "node bigint, cluster bigint")
+    clusters = no_clusters if crowds.isEmpty() else clustering(crowds, similarity)
+    clustered = materialize(placed.drop("key").join(clusters, "node", "left"), "clustered-nodes")
+
+    totals = clustered.where(F.col("cluster").isNotNull()).groupBy("cluster")
+    totals = materialize(totals.agg(F.min("node").alias("lowest"), F.sum("copies").alias("rows")), "cluster-totals")
+    within = clustered.join(totals, "cluster").selectExpr("node", "lowest", "rows - copies AS linked_rows")
+    return within.unionByName(_verify(texts, _prune_buckets(_bucket_members(clustered), similarity), similarity))
+
+
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """For each `node` that shares a band with another: its `buckets`, and the lowest of them as its `home`.
 
@@ -133,25 +165,53 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return merged.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.min("bucket").alias("home"))
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """A row per `node` and `bucket` that it shares: the bucket's number of `sides`, its own `side`, and its `block`."""
-    placed = _shared_buckets(nodes, similarity)
-    placed = materialize(placed.join(nodes.select("node", "bytes", "signature"), "node"), "placed-nodes")
-    members = placed.withColumn("bucket", F.explode("buckets"))
-
-    sides = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("bytes") / BLOCK_TEXT_BYTES))
-    crowded = materialize(members.groupBy("bucket").agg(sides.alias("sides")).where("sides > 1"), "crowded-buckets")
-    cut = members.join(crowded, "bucket", "left").join(crowded.toDF("home", "home_sides"), "home", "left")
-    draw = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
-    return cut.fillna(1, ["sides", "home_sides"]).select(
-        *["bucket", "node", "signature", "sides"],
-        F.floor(draw * F.col("sides")).alias("side"),
-        F.xxhash64("home", F.floor(draw * F.col("home_sides"))).alias("block"),
+def _fetch_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each placed `node` with its `text`, and with its largest crowded `bucket` and that one's `sides`, if any."""
+    members = placed.select("node", "load", F.explode("buckets").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(_blocks_for(F.sum("load")).alias("sides")).where("sides > 1")
+    largest = members.join(materialize(crowded, "crowds"), "bucket").groupBy("node")
+    largest = largest.agg(F.max(F.struct("sides", "bucket")).alias("crowd"))
+    wanted = placed.join(largest, "node", "left").select("key", "node", "copies", "signature", "crowd.*")
+    texts = docs.select(_row_key(), text_or_empty()).join(materialize(wanted, "wanted-texts"), "key")
+    return materialize(texts.dropDuplicates(["key"]).drop("key"), "placed-texts")
+
+
+def _bucket_members(clustered: DataFrame) -> DataFrame:
+    """A row per `node` and `bucket` to search: its `side` there, how many sides it must `reach`, and its `block`.
+
+    The largest cluster of a crowded bucket takes the last sides, and those are never tiled against each other.
+    """
+    shares = clustered.withColumn("bucket", F.explode("buckets")).groupBy("bucket", "cluster")
+    loads = shares.agg(F.sum("load").alias("load"))
+    main = F.max(F.when(F.col("cluster").isNotNull(), F.struct("load", "cluster")))
+    totals = loads.groupBy("bucket").agg(F.sum("load").alias("total"), main.alias("main"))
+    crowded = totals.where(F.col("total") > BLOCK_TEXT_BYTES).select(
+        "bucket",
+        F.col("main.cluster").alias("main_cluster"),
+        _blocks_for(F.zeroifnull("main.load")).alias("main_sides"),
+        _blocks_for(F.col("total") - F.zeroifnull("main.load")).alias("open_sides"),
     )
+    crowded = materialize(crowded, "crowded-buckets")
+
+    is_main, open_sides = F.col("cluster") == F.col("main_cluster"), F.coalesce("open_sides", F.lit(1))
+    side = F.when(is_main, open_sides + F.floor(_draw() * F.col("main_sides"))).otherwise(F.floor(_draw() * open_sides))
+    reach = F.when(is_main, open_sides).otherwise(open_sides + F.zeroifnull("main_sides"))
+    at_home = clustered.withColumnRenamed("home", "bucket").join(crowded, "bucket", "left")
+    blocked = at_home.select("node", "cluster", "signature", F.xxhash64("bucket", side).alias("block"), "buckets")
+    members = blocked.withColumn("bucket", F.explode("buckets")).join(crowded, "bucket", "left").where(reach > 0)
+    return members.select("bucket", "node", "cluster", "signature", "block", side.alias("side"), reach.alias("reach"))
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / BLOCK_TEXT_BYTES)
+
+
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32
 
 
 def _prune_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `node` with a pair that survives pruning: its `block`, and all blocks of its `partners`."""
+    """For each `node` with a pair that survives pruning: its `cluster`, its `block`, and those of its `partners`."""
 
     def prune(tile: pa.Table) -> pa.Table:
         signatures, (left, right) = signature_matrix(tile["signature"]), _tile_pairs(tile)
@@ -164,29 +224,29 @@ def _prune_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
             a, b = similarity.prune(signatures, (a[is_open], b[is_open]))
             has_partner[a, block_of[b]] = has_partner[b, block_of[a]] = True
         row, column = np.nonzero(has_partner)
-        return tile.select(["node", "block"]).take(row).append_column("partner", pa.array(blocks[column]))
+        return tile.select(["node", "cluster", "block"]).take(row).append_column("partner", pa.array(blocks[column]))
 
-    tiles = members.withColumn("other_side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-    found = tiles.groupBy("bucket", *_tile()).applyInArrow(prune, "node bigint, block bigint, partner bigint")
-    return found.groupBy("node", "block").agg(F.collect_set("partner").alias("partners"))
+    tiles = members.withColumn("other_side", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+    schema = "node bigint, cluster bigint, block bigint, partner bigint"
+    found = tiles.groupBy("bucket", *_tile()).applyInArrow(prune, schema)
+    return found.groupBy("node", "cluster", "block").agg(F.collect_set("partner").alias("partners"))
 
 
-def _verify(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked `node`: its number of `linked_rows` there, and the `lowest` node that they lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        sets = list(similarity.shingle_sets(tile["text"].combine_chunks()))
-        left, right = similarity.verify(sets, similarity.prune(signature_matrix(tile["signature"]), _tile_pairs(tile)))
+        left, right = similarity.links(tile, _tile_pairs(tile))
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         rows = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         lowest = node[lowest_connected(len(tile), (left, right))]
         return pa.table({"node": node, "lowest": lowest, "linked_rows": rows.astype(np.int64)}).filter(rows > 0)
 
-    wanted = materialize(candidates.join(nodes.select("node", "key", "copies", "signature"), "node"), "candidates")
-    texts = docs.select(_row_key(), text_or_empty()).join(wanted, "key").dropDuplicates(["node"])
-    members = texts.select(
-        "node", "copies", "signature", "text", F.col("block").alias("side"), F.explode("partners").alias("other_side")
+    members = texts.join(materialize(candidates, "candidates"), "node").select(
+        *["node", "cluster", "copies", "signature", "text"],
+        F.col("block").alias("side"),
+        F.explode("partners").alias("other_side"),
     )
     return members.groupBy(*_tile()).applyInArrow(verify, "node bigint, lowest bigint, linked_rows bigint")
 
@@ -196,7 +256,8 @@ def _tile() -> list[Column]:
 
 
 def _tile_pairs(tile: pa.Table) -> Pairs:
-    """Each pair of rows from the tile's two sides once, or each pair within its side if it has only one."""
+    """Each pair from the tile's two sides once, or within its side if it has only one, but none within a cluster."""
     side, other_side = tile["side"].to_numpy(), tile["other_side"].to_numpy()
     order = np.arange(len(tile)) if side[0] == other_side[0] else side
-    return np.nonzero(order[:, None] < order[None, :])
+    cluster = tile["cluster"].fill_null(_NO_CLUSTER).to_numpy()
+    return np.nonzero((order[:, None] < order) & ((cluster[:, None] != cluster) | (cluster == _NO_CLUSTER)))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from caretally.llm import queries
+from caretally.llm.crowds import cliques, connected_clusters
 from caretally.llm.minhash import Similarity, lowest_connected, signature_matrix
 from caretally.llm.near_duplicates import drop_near_duplicates, similarity_join
 from caretally.llm.recipes import read_table
@@ -68,10 +69,44 @@ def test_the_join_matches_all_pairs_however_it_is_tiled(spark, odd_rows, block_n
     assert sorted(rows_of(joined), key=repr) == join_plainly(odd_rows)
 
 
-def test_exactly_one_row_of_each_class_stays(spark, odd_rows):
+@pytest.mark.parametrize("block_nodes", [7, 400])
+def test_exactly_one_row_of_each_class_stays(spark, odd_rows, block_nodes):
     numbered = [(nth, text) for nth, (_, text) in enumerate(odd_rows)]
     expected = [odd_rows[first] for first in {class_id for _, class_id, _, _ in join_plainly(numbered)}]
-    assert sorted(rows_of(drop_near_duplicates(documents(spark, odd_rows))), key=repr) == sorted(expected, key=repr)
+    kept = drop_near_duplicates(documents(spark, odd_rows), block_nodes=block_nodes)
+    assert sorted(rows_of(kept), key=repr) == sorted(expected, key=repr)
+
+
+def test_crowds_with_a_tight_core_a_fringe_and_copies_keep_every_link(spark):
+    random = Random(21)
+    first = prose(random, 250)
+    originals = [first, edited(random, first, 4), prose(random, 150)]
+    texts = [edited(random, text, random.choice([0, 1, 1, 1, 2, 3, 6])) for text in originals for _ in range(200)]
+    rows = list(enumerate([*texts, *random.choices(texts, k=60)]))
+    assert sorted(rows_of(similarity_join(documents(spark, rows), block_nodes=40)), key=repr) == join_plainly(rows)
+
+
+def crowd_of(spark, texts: list[str], sides: int):
+    similarity = Similarity()
+    signatures = map(similarity.signature, similarity.shingle_sets(pa.array(texts)))
+    rows = [(nth, *row, 0, sides, nth * sides / len(texts)) for nth, row in enumerate(zip(texts, signatures))]
+    schema = "node bigint, text string, signature binary, bucket bigint, sides bigint, position double"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_a_clique_ends_exactly_at_half_the_allowed_distance(spark):
+    counted = [f"w{nth}" for nth in range(104)]
+    # The centre has 100 shingles, of which the last two texts hold 90 and 89.
+    texts = [*(" ".join([*counted, f"tail{nth}"]) for nth in range(28)), " ".join(counted[:94]), " ".join(counted[11:])]
+    assert rows_of(cliques(crowd_of(spark, texts, 3), Similarity())) == [(nth, 0) for nth in range(29)]
+
+
+def test_a_loose_crowd_becomes_one_cluster_without_its_strangers(spark):
+    random = Random(22)
+    original = prose(random, 100)
+    texts = [*(edited(random, original, 1) for _ in range(200)), prose(random, 100)]
+    nodes, labels = zip(*rows_of(connected_clusters(crowd_of(spark, texts, 5), Similarity())))
+    assert nodes == tuple(range(200)) and len(set(labels)) == 1
 
 
 def test_the_query_matches_all_pairs(spark):
