@@ -3,7 +3,8 @@
 Two multinomials over hashed unigrams and bigrams are counted, one on trusted texts and one on the whole raw corpus
 (Xie et al., 2023, "Data selection for language models via importance resampling"). A document's score is its mean
 log-likelihood ratio per n-gram. Prose like the trusted texts scores near 0, whatever the corpus's size, and text
-whose n-grams are only common in the raw corpus scores far below. Neither counting nor scoring shuffles any text.
+whose n-grams are only common in the raw corpus scores far below. Copies of a text count once. Scoring shuffles
+nothing, and counting only the texts that may have a copy.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = r"[#*$%&|<>]"
 
-MOST_COPIED = 10_000
-"""So many of a table's most copied texts count once. Each other text makes up less than one in so many rows."""
+COPY_SLOTS = 2**22
+"""The most hash slots that are broadcast to spare uncopied texts a shuffle. No result depends on their number."""
 
 # Punctuation runs are tokens of their own and case is kept, because both say much about quality.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
@@ -59,8 +60,8 @@ def fit_likelihood_ratio(
     A bucket's ratio is its trusted count over the count expected at the raw rate. `prior_count` is added to both,
     which draws rare buckets towards no evidence. Without trusted or raw text, all weights are 0.
     """
-    texts = _without_mass_copies(trusted).withColumn("is_trusted", F.lit(True))
-    texts = texts.union(_without_mass_copies(raw).withColumn("is_trusted", F.lit(False)))
+    texts = distinct_texts(trusted).withColumn("is_trusted", F.lit(True))
+    texts = texts.union(distinct_texts(raw).withColumn("is_trusted", F.lit(False)))
     counts = (
         texts.select("is_trusted", F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
         .groupBy("bucket")
@@ -123,13 +124,17 @@ def hashed_ngrams(text: Column, buckets: int) -> Column:
     return let(tokens, with_pairs)
 
 
-def _without_mass_copies(rows: DataFrame) -> DataFrame:
-    """Every text, the most copied only once. Their n-grams would otherwise look like junk for being so common."""
-    texts = rows.select(text_or_empty()).withColumn("hash", F.xxhash64("text"))
-    copied = texts.groupBy("hash").count().where(F.col("count") > 1).orderBy(F.desc("count"), "hash").limit(MOST_COPIED)
-    copied = F.broadcast(materialize(copied, "copied-texts"))
-    once = texts.join(copied, "hash", "left_semi").distinct()
-    return texts.join(copied, "hash", "left_anti").union(once).drop("hash")
+def distinct_texts(rows: DataFrame, slots: int = COPY_SLOTS) -> DataFrame:
+    """Every `text` once, null being empty. A much-copied text would otherwise look like junk for being so common.
+
+    Hashes tell which of the `slots` hold a copied text, and only the texts of those slots are shuffled and compared.
+    """
+    texts, slot = rows.select(text_or_empty()), F.pmod(F.col("hash"), F.lit(slots)).alias("slot")
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    copied = hashed.groupBy("hash").count().where(F.col("count") > 1).select(slot).distinct()
+    slotted, copied = hashed.select("text", slot), F.broadcast(materialize(copied, "copied-slots"))
+    once = slotted.join(copied, "slot", "left_semi").distinct()
+    return slotted.join(copied, "slot", "left_anti").union(once).drop("slot")
 
 
 def _windows_by_hash(text_words: Column) -> Column:

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from caretally.llm import queries, reference_sql
-from caretally.llm.quality import LikelihoodRatio, fit_likelihood_ratio, judge_quality
+from caretally.llm.quality import LikelihoodRatio, distinct_texts, fit_likelihood_ratio, judge_quality
 from caretally.llm.recipes import read_table
 from tests.llm.support import PYTHON_OPERATORS, documents, physical_plan, prose, run_corpus_sql, words_of
 from tests.support import differences, rows_of, sample_folder
@@ -79,6 +79,13 @@ def test_a_clean_text_is_kept_however_often_it_is_copied(spark):
     assert rows_of(judged, "kept") == [(True,)] * 360
 
 
+def test_each_text_counts_once_however_few_the_slots(spark):
+    texts = [f"text {nth}" for nth in range(40)]
+    rows = documents(spark, enumerate([*texts, *texts[:5] * 3, None, ""]))
+    for slots in (1, 16):
+        assert sorted(rows_of(distinct_texts(rows, slots))) == sorted((text,) for text in ["", *texts])
+
+
 def test_without_trusted_or_raw_text_there_is_no_evidence(spark):
     some, none = documents(spark, [(1, "a b c"), (2, None)]), documents(spark, [])
     assert fit_likelihood_ratio(none, some, 8) == fit_likelihood_ratio(some, none, 8) == NO_EVIDENCE
