@@ -4,20 +4,24 @@ A target model is counted on the target documents and a background model on all
 have one vocabulary, the same order and the same smoothing, and the background's counts are scaled to the target's
 size. A document's score is the mean, over its tokens, of its loss under the target less its loss under the background.
 
-The n-gram counts grow with the corpus, so they are never pruned, collected or broadcast. Documents are encoded in
-*blocks*. Each block sends its distinct n-grams and their counts to the *shards* that own them, so that even the most
-frequent n-gram is one entry per block. Each shard adds them up and answers every block with the totals it asked for.
+The vocabulary and the n-gram counts grow with the corpus, so they are never capped, collected or broadcast. Documents
+are encoded in *blocks*. Each block sends its distinct words and their counts to the *shards* that own them, so that
+even the most frequent word is one entry per block. Each shard adds them up and answers every block with the ids of its
+words. The n-grams of those ids then take the same way, and are answered with their totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.llm.text import (
@@ -34,9 +38,11 @@ from caretally.session import shuffle_partitions
 from caretally.workspace import keeps_only_result, materialize
 
 SHARD_ENTRIES = 2_000_000
-"""At most about this many n-grams reach one shard; the number of shards grows with the corpus."""
+"""At most about this many words or n-grams reach one shard; the number of shards grows with the corpus."""
 
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_NO_WORD, _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2, 3
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MEMBERS = "doc_ids array<bigint>, lengths array<bigint>"
 _COUNTS = "block bigint, shard bigint, background binary, target binary"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
@@ -46,28 +52,23 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 250_000,
     prior_weight: float = 1_000.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `in_target`, `n_tokens`, `target_loss`, `background_loss` and `score`.
 
     `target` lists the `doc_id`s of the target documents. Losses are in nats per token, and a lower score is more like
-    the target. The tokens are a text's words and an end mark. The vocabulary is the `vocabulary_size` most frequent
-    words that occur at least twice, ties going by spelling; both models read any other word as one unknown token. Each
-    order is smoothed towards the next lower one with `prior_weight` pseudo-counts, and unigrams by adding one. A
-    token's own occurrence is left out of the counts that predict it.
+    the target. The tokens are a text's words and an end mark. The vocabulary is every word that occurs at least twice;
+    both models read a word that occurs once as the unknown token. Each order is smoothed towards the next lower one
+    with `prior_weight` pseudo-counts, and unigrams by adding one. A token's own occurrence is left out of the counts
+    that predict it.
 
     Null text is empty and has just the end mark. Texts of any length are scored whole. A null id is never in the
     target, repeated rows all count, and repeated target ids count once. Without target documents all scores are 0.
     An empty table gives an empty result.
     """
-    texts = docs.select(document_id(), text_or_empty())
-    vocabulary = _vocabulary(texts, vocabulary_size)
-    id_bits = (len(vocabulary) + _FIRST_WORD).bit_length()
-    if order * id_bits > 63:
-        raise ValueError(f"A vocabulary of {len(vocabulary)} words is too large for n-grams of order {order}.")
-    blocks = materialize(_encode(texts, vocabulary, block_bytes), "token-blocks")
+    blocks = _token_blocks(docs.select(document_id(), text_or_empty()), block_bytes)
+    vocabulary_size = blocks.agg(F.sum("n_known")).first()[0] or 0
 
     members = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "member"))
     trusted = target.select(F.col("doc_id").alias("target_id")).distinct()
@@ -78,71 +79,153 @@ def cross_entropy_difference(
     )
     marked = materialize(marked, "target-places")
     target_tokens, all_tokens = (n or 0 for n in marked.agg(F.sum("target_tokens"), F.sum("all_tokens")).first())
-    # An odd number of shards makes every word of an n-gram bear on its shard.
-    shards = max(4 * shuffle_partitions(docs.sparkSession), order * all_tokens // SHARD_ENTRIES) | 1
-    models = _Models(order, id_bits, shards, len(vocabulary) + 2, target_tokens, all_tokens, prior_weight)
+    shards = _shard_count(docs.sparkSession, order * all_tokens)
+    models = _Models(order, shards, vocabulary_size + 2, target_tokens, all_tokens, prior_weight)
 
     blocks = blocks.join(marked.select("block", "target_places"), "block")
-    requests = blocks.mapInArrow(models.request, f"{_COUNTS}, steps binary")
-    answers = requests.groupBy("shard").applyInArrow(_add_up, _COUNTS)
+    requests = blocks.mapInArrow(models.request, f"{_COUNTS}, ngrams binary")
+    answers = requests.groupBy("shard").applyInArrow(lambda asked: _add_up(asked, order), _COUNTS)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     losses = scored.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> pa.Array:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = split_words(block["text"])
-            yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
+def _shard_count(spark: SparkSession, entries: int) -> int:
+    return max(4 * shuffle_partitions(spark), entries // SHARD_ENTRIES)
 
-    counts = texts.select("text").mapInArrow(count_words, "word string, uses bigint")
-    counts = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-    frequent = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-    return frequent.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].combine_chunks()
 
+@keeps_only_result
+def _token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row per `block` of documents: their `doc_ids`, their `lengths` in tokens, and all their `tokens`.
+
+    Over all blocks, `n_known` adds up to the size of the vocabulary.
+    """
+    split = texts.mapInArrow(
+        lambda batches: map(_split, text_blocks(batches, block_bytes)),
+        f"{_MEMBERS}, codes binary, words binary, uses binary, n_words bigint",
+    )
+    blocks = materialize(split.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    shards = _shard_count(texts.sparkSession, blocks.agg(F.sum("n_words")).first()[0] or 0)
+    requests = blocks.where(F.col("n_words") > 0).select("block", "words", "uses").mapInArrow(
+        lambda batches: (_request_ids(row, shards) for row in _rows(batches)),
+        "block bigint, shard bigint, words binary, uses binary",
+    )
+    answers = requests.groupBy("shard").applyInArrow(
+        lambda asked: _number_words(asked, shards), "block bigint, shard bigint, ids binary, n_known bigint"
+    )
+    answered = blocks.select("block", "doc_ids", "lengths", "codes").groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(_encode, f"block bigint, {_MEMBERS}, tokens binary, n_known bigint")
 
-def _encode(texts: DataFrame, vocabulary: pa.Array, block_bytes: int) -> DataFrame:
-    """A row per `block` of documents: their `doc_ids`, their `lengths` in tokens, and all their `tokens`."""
-    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            words = split_words(block["text"])
-            ids = pc.add(pc.index_in(words.distinct, known.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-            tokens = np.insert(ids[words.codes], words.offsets[1:], _BOUNDARY)
-            columns = {"doc_ids": block["doc_id"], "lengths": np.diff(words.offsets) + 1}
-            lists = {name: pa.ListArray.from_arrays([0, len(block)], values) for name, values in columns.items()}
-            yield pa.record_batch({**lists, "tokens": pack(tokens, np.array([0, len(tokens)]))})
+def _split(block: pa.RecordBatch) -> pa.RecordBatch:
+    """A block as one row: its distinct `words`, their `uses`, and its texts as `codes`, which are places in `words`.
 
-    blocks = texts.mapInArrow(encode, "doc_ids array<bigint>, lengths array<bigint>, tokens binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    The words are sorted by checksum. A shard owns a range of checksums, so its words are one run of them.
+    """
+    words = split_words(block["text"])
+    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    # A digest stands for a long word, which bounds a shard's size. No word holds a tab, so none is spelt like it.
+    for nth in np.flatnonzero(pc.binary_length(words.distinct).to_numpy() > MAX_WORD_BYTES):
+        spellings[nth] = b"\t" + sha256(spellings[nth]).hexdigest().encode()
+    by_checksum = np.argsort(_checksums(spellings), kind="stable")
+    codes = np.argsort(by_checksum)[words.codes]
+    columns = {"doc_ids": block["doc_id"], "lengths": np.diff(words.offsets) + 1}
+    lists = {name: pa.ListArray.from_arrays([0, len(block)], values) for name, values in columns.items()}
+    cells = {"codes": _cell(codes), "words": [b" ".join(spellings[by_checksum])], "uses": _cell(np.bincount(codes))}
+    return pa.record_batch({**lists, **cells, "n_words": [len(spellings)]})
+
+
+def _request_ids(row: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """Per shard: the block's `words` that it owns, and the block's `uses` of them."""
+    words = row["words"][0].as_py().split(b" ")
+    shard, firsts = np.unique(_checksums(words) * shards >> 32, return_index=True)
+    offsets = np.append(firsts, len(words))
+    runs = [b" ".join(words[start:stop]) for start, stop in pairwise(offsets)]
+    cells = {"words": runs, "uses": pack(unpack(row["uses"])[0], offsets)}
+    return pa.record_batch({"block": pa.repeat(row["block"][0], len(shard)), "shard": shard, **cells})
+
+
+def _number_words(requests: pa.Table, shards: int) -> pa.Table:
+    """Replace each block's words in one shard by their `ids`. The lowest block is also told how many are known.
+
+    The shards take turns at the ids, so they need not know of each other. Frequent words get low ids, which pack
+    small, and ties go by spelling, so a task that runs again gives the same ids.
+    """
+    words = pc.split_pattern(requests["words"].combine_chunks(), " ").flatten().dictionary_encode()
+    word, (uses, offsets) = words.indices.to_numpy(), unpack(requests["uses"])
+    totals = np.bincount(word, uses)
+    counted = pa.table({"uses": totals, "word": words.dictionary})
+    ranking = pc.sort_indices(counted, [("uses", "descending"), ("word", "ascending")]).to_numpy()
+    known = ranking[totals[ranking] > 1]
+    ids = np.full(len(totals), _UNKNOWN)
+    ids[known] = _FIRST_WORD + np.arange(len(known)) * shards + requests["shard"][0].as_py()
+    block = requests["block"].to_numpy()
+    n_known = np.where(block == block.min(), len(known), 0)
+    return pa.table({"block": block, "shard": requests["shard"], "ids": pack(ids[word], offsets), "n_known": n_known})
+
+
+def _encode(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Replace a block's codes by the ids that the shards gave its words, with an end mark after each text."""
+    ids, codes = unpack(answers.sort_by("shard")["ids"])[0], unpack(row["codes"])[0]
+    tokens = np.insert(ids[codes], np.cumsum(row["lengths"][0].values.to_numpy() - 1), _BOUNDARY)
+    kept = {name: row[name] for name in ("block", "doc_ids", "lengths")}
+    return pa.table({**kept, "tokens": _cell(tokens), "n_known": [answers["n_known"].to_numpy().sum()]})
+
+
+def _checksums(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64)
+
+
+def _cell(values: np.ndarray) -> pa.Array:
+    return pack(values, np.array([0, len(values)]))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(nth, 1) for batch in batches for nth in range(len(batch)))
+
+
+def _dense_rank(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Each row's place among the sorted distinct rows of these columns, however many there are."""
+    key = first
+    for column in others:
+        span = int(column.max()) + 1
+        if (int(key.max()) + 1) * span > np.iinfo(np.int64).max:
+            key = _dense_rank(key)
+        key = key * span + column
+    return np.unique(key, return_inverse=True)[1]
 
 
 class _Block:
-    """A block's distinct n-grams, ordered by shard, and for each order the n-gram that ends at each token."""
+    """A block's distinct n-grams, ordered by shard, and for each order the n-gram that ends at each token.
+
+    An n-gram is a row of `order` ids, from its last token backwards. Shorter ones are filled up with `_NO_WORD`.
+    """
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, id_bits: int, shards: int):
+    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, shards: int):
         self.lengths = row["lengths"][0].values.to_numpy()
         self.starts = offsets_of(self.lengths)[:-1]
         self.in_target = np.isin(np.arange(len(self.lengths)), row["target_places"][0].values.to_numpy())
         self.token_in_target = np.repeat(self.in_target, self.lengths)
-        keys, padding = [unpack(row["tokens"])[0]], 0
-        for _ in range(order - 1):
-            context, padding = np.roll(keys[-1], 1), padding << id_bits | _BOUNDARY
-            context[self.starts] = padding
-            keys.append(context << id_bits | keys[0])
-        quotient, shard = np.divmod(np.concatenate(keys), shards)
-        span = quotient.max() + 1
-        distinct, found = np.unique(shard * span + quotient, return_inverse=True)
-        self.shard, self.quotient = np.divmod(distinct, span)
+        tokens = unpack(row["tokens"])[0]
+        ids = np.full((order, order, len(tokens)), _NO_WORD)
+        for back in range(order):
+            ids[back, back:] = tokens
+            tokens = np.roll(tokens, 1)
+            tokens[self.starts] = _BOUNDARY
+        columns, mixed = ids.reshape(order, -1), 0
+        for column in columns:
+            mixed = (mixed + column.view(np.uint64)) * _MIXER
+        shard = (mixed >> 32).view(np.int64) % shards
+        found = _dense_rank(shard, *columns)
+        example = np.empty(found.max() + 1, np.int64)
+        example[found] = np.arange(len(found))
+        self.shard, self.ngrams = shard[example], columns.T[example]
         self.ngram_at = found.reshape(order, -1)
 
 
 @dataclass(frozen=True)
 class _Models:
     order: int
-    id_bits: int
     shards: int
     token_types: int
     target_tokens: int
@@ -150,23 +233,24 @@ class _Models:
     prior_weight: float
 
     def request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block and shard: the block's n-grams, as `steps` between their sorted keys, and its counts of them."""
-        for row in (batch.slice(nth, 1) for batch in batches for nth in range(len(batch))):
-            block = _Block(row, self.order, self.id_bits, self.shards)
+        """Per block and shard: the block's sorted `ngrams`, their first ids as steps, and its counts of them."""
+        for row in _rows(batches):
+            block = _Block(row, self.order, self.shards)
             firsts = np.flatnonzero(np.diff(block.shard, prepend=-1))
-            steps = np.diff(block.quotient, prepend=0)
-            steps[firsts] = block.quotient[firsts]
+            steps = np.diff(block.ngrams[:, 0], prepend=0)
+            steps[firsts] = block.ngrams[firsts, 0]
             runs = {
                 "background": np.bincount(block.ngram_at.ravel()),
                 "target": np.bincount(block.ngram_at[:, block.token_in_target].ravel(), minlength=len(steps)),
-                "steps": steps,
             }
-            cells = {name: pack(values, np.append(firsts, len(steps))) for name, values in runs.items()}
+            offsets = np.append(firsts, len(steps))
+            cells = {name: pack(values, offsets) for name, values in runs.items()}
+            cells["ngrams"] = pack(np.column_stack([steps, block.ngrams[:, 1:]]).ravel(), offsets * self.order)
             sender = pa.repeat(row["block"][0], len(firsts))
             yield pa.record_batch({"block": sender, "shard": block.shard[firsts], **cells})
 
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = _Block(row, self.order, self.id_bits, self.shards), answers.sort_by("shard")
+        block, answers = _Block(row, self.order, self.shards), answers.sort_by("shard")
         target = self._losses(block, unpack(answers["target"])[0], self.target_tokens, block.token_in_target)
         background = self._losses(block, unpack(answers["background"])[0], self.all_tokens, 1)
         described = {"doc_id": row["doc_ids"][0].values, "in_target": block.in_target, "n_tokens": block.lengths}
@@ -186,11 +270,12 @@ class _Models:
         return -np.add.reduceat(np.log(probability), block.starts) / block.lengths
 
 
-def _add_up(requests: pa.Table) -> pa.Table:
+def _add_up(requests: pa.Table, order: int) -> pa.Table:
     """Replace each block's counts in one shard by the totals over all blocks."""
-    steps, offsets = unpack(requests["steps"])
+    values, offsets = unpack(requests["ngrams"])
+    (steps, *earlier), offsets = values.reshape(-1, order).T, offsets // order
     running = offsets_of(steps)
-    ngram = np.unique(running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), return_inverse=True)[1]
+    ngram = _dense_rank(running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), *earlier)
     totals = {name: np.bincount(ngram, unpack(requests[name])[0]).astype(np.int64) for name in ("background", "target")}
     cells = {name: pack(total[ngram], offsets) for name, total in totals.items()}
     return pa.table({"block": requests["block"], "shard": requests["shard"], **cells})

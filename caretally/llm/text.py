@@ -18,7 +18,7 @@ BLOCK_BYTES = 4 << 20
 """How much text a task works on at a time, which bounds its memory."""
 
 MAX_WORD_BYTES = 200
-"""Longer words join no vocabulary or lexicon, so that the number of their entries also bounds their size."""
+"""No vocabulary or lexicon spells out longer words, so that the number of their entries also bounds their size."""
 
 
 def text_or_empty() -> Column:

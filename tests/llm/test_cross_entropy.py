@@ -20,9 +20,9 @@ from tests.support import rows_of, sample_folder
 END, UNKNOWN = " end", " unknown"
 
 
-def score_plainly(rows: list[tuple], target: set[int], order: int, size: int, prior: float) -> list[tuple]:
+def score_plainly(rows: list[tuple], target: set[int], order: int, prior: float) -> list[tuple]:
     uses = Counter(word for _, text in rows for word in words_of(text))
-    known = set(sorted((word for word in uses if uses[word] > 1), key=lambda word: (-uses[word], word))[:size])
+    known = {word for word in uses if uses[word] > 1}
     texts = [[END] * (order - 1) + [w if w in known else UNKNOWN for w in words_of(text)] + [END] for _, text in rows]
     ngrams = [[[tuple(t[at - n : at + 1]) for n in range(order)] for at in range(order - 1, len(t))] for t in texts]
     target_size = sum(len(own) for (doc_id, _), own in zip(rows, ngrams) if doc_id in target)
@@ -45,15 +45,38 @@ def score_plainly(rows: list[tuple], target: set[int], order: int, size: int, pr
     return [(row[0], member, len(own), t, b, t - b) for row, member, own, (t, b) in zip(rows, members, ngrams, both)]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 22), (2, 2_000), (3, 500)])
+@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 22), (2, 2_000), (3, 500), (6, 2_000)])
 def test_losses_match_plain_models_however_the_corpus_is_cut(spark, order, block_bytes):
     random = Random(12)
     texts = [prose(random, random.randrange(80), "aa" if nth % 2 else "bb") for nth in range(60)]
     rows = [(None, texts[1]), *enumerate([*texts, None, "", prose(random, 30_000)]), *[(70, "same same row")] * 2]
     target = {*range(1, 30, 2), 60}
     listed = documents(spark, [(doc_id,) for doc_id in [*target, 1, None, 999]])
-    scored = cross_entropy_difference(documents(spark, rows), listed, order, 150, 20.0, block_bytes)
-    assert rows_of(scored) == [pytest.approx(row) for row in score_plainly(rows, target, order, 150, 20.0)]
+    scored = cross_entropy_difference(documents(spark, rows), listed, order, prior_weight=20.0, block_bytes=block_bytes)
+    assert rows_of(scored) == [pytest.approx(row) for row in score_plainly(rows, target, order, 20.0)]
+
+
+def test_every_repeated_word_is_known_however_many_there_are(spark):
+    random = Random(5)
+    words = [f"twice{nth}" for nth in range(260_000)] * 2 + [f"once{nth}" for nth in range(1_000)]
+    random.shuffle(words)
+    rows = [(nth, " ".join(words[nth::20])) for nth in range(20)]
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, rows[:8]))
+    assert rows_of(scored) == [pytest.approx(row) for row in score_plainly(rows, set(range(8)), 2, 1_000.0)]
+
+
+def test_long_words_are_known_and_told_apart(spark):
+    first, second, single = ("é" * 300 + end for end in "abc")
+    rows = [(1, f"{first} x {first} {second}"), (2, f"{second} x {single}"), (3, f"{first} y")]
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, rows[:1]))
+    assert rows_of(scored) == [pytest.approx(row) for row in score_plainly(rows, {1}, 2, 1_000.0)]
+
+
+@pytest.mark.parametrize("texts", [[None, "", " \n"], ["each word", None, "only once"]])
+def test_a_corpus_without_repeated_words_is_scored(spark, texts):
+    rows = list(enumerate(texts))
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, rows[:1]))
+    assert rows_of(scored) == [pytest.approx(row) for row in score_plainly(rows, {0}, 2, 1_000.0)]
 
 
 def test_without_a_target_all_scores_are_zero(spark):
