@@ -46,7 +46,8 @@ SECRET_COUNTS = """
 SELECT doc_id,
        len(list_filter(
            regexp_extract_all(
-               text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Z0-9+/_.=-]+)', 2),
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2),
            lambda value: length(value) >= 6)) AS n_assign,
        len(list_filter(regexp_extract_all(text, 'AKIA[A-Z0-9]+'), lambda value: length(value) >= 20)) AS n_access,
        len(list_filter(regexp_extract_all(text, '[0-9a-f]+'), lambda value: length(value) >= 24)) AS n_hex
