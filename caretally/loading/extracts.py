@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caretally.loading.common import for_each_table
 from caretally.loading.quarantine import set_orphans_aside
+from caretally.operators.rows import small_table
 from caretally.schema import CAREGIVERS, CARELOGS, TABLES, Field, Table
 from caretally.sources.csv_files import read_csv, write_csv
 from caretally.sources.files import Location, safe_name
@@ -16,6 +17,7 @@ from caretally.workspace import concurrently, scratch_scope
 EXTRACTS = "extracts"
 
 _EDITION = f"{EXTRACTS}/edition"
+_EXTRACTS_SCHEMA = "franchisor_id string, folder string"
 
 
 @scratch_scope()
@@ -28,11 +30,19 @@ def write_extracts(visits: DataFrame, caregivers: DataFrame, target: Store) -> i
     """
     edition = Location(target.spark, f"{target.path}/editions").new_folder()
     staff = caregivers.withColumn("extract", safe_name(F.col("franchisor_id")))
-    rows = {CAREGIVERS: staff, CARELOGS: visits.join(staff.select("caregiver_id", "extract"), "caregiver_id")}
+    assigned = visits.where(F.col("caregiver_id").isNotNull())
+    rows = {CAREGIVERS: staff, CARELOGS: assigned.join(staff.select("caregiver_id", "extract"), "caregiver_id", "left")}
+    # What publishing needs to know is noted while the files are written, so neither table is read again for it.
+    has_extract, noted = F.col("extract").isNotNull(), {table: Observation() for table in TABLES}
+    to_note = {
+        CAREGIVERS: F.collect_set(F.struct("franchisor_id", "extract")).alias("franchisors"),
+        CARELOGS: F.bool_or(~has_extract).alias("any_orphans"),
+    }
 
     def write(table: Table) -> set[str]:
         # Rebalancing gives a small franchisor one file and spreads a large one over many tasks.
         records = rows[table].select("extract", *map(_as_text, table.fields)).hint("rebalance", "extract")
+        records = records.observe(noted[table], to_note[table]).where(has_extract)
         write_csv(records, (edition / f"_{table.name}").path, partition_by="extract")
         return {name.partition("=")[2] for name in (edition / f"_{table.name}").children() if "=" in name}
 
@@ -46,11 +56,12 @@ def write_extracts(visits: DataFrame, caregivers: DataFrame, target: Store) -> i
                 raise OSError(f"Could not move an extract to {place.path}.")
 
     def publish(transaction: Transaction) -> int:
-        folders = staff.select("franchisor_id", F.concat(F.lit(f"{edition.path}/"), "extract").alias("folder"))
-        transaction.create(EXTRACTS, "franchisor_id string, folder string")
-        transaction.replace(EXTRACTS, folders.distinct())
+        folders = [(owner, f"{edition.path}/{extract}") for owner, extract in noted[CAREGIVERS].get["franchisors"]]
+        transaction.create(EXTRACTS, _EXTRACTS_SCHEMA)
+        transaction.replace(EXTRACTS, small_table(target.spark, folders, _EXTRACTS_SCHEMA).coalesce(1))
         transaction.mark(_EDITION, edition.path)
-        return set_orphans_aside(transaction, visits, caregivers)
+        to_search = visits if noted[CARELOGS].get["any_orphans"] else visits.limit(0)
+        return set_orphans_aside(transaction, to_search, caregivers)
 
     written = for_each_table(target.spark, write)
     concurrently(target.spark, assemble, written[CAREGIVERS])

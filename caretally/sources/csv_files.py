@@ -233,6 +233,8 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         .select(*_FILE, "file", F.col("begins").alias("position"), text.alias("text"))
         .withColumn("width", _width(F.col("text")))
     )
+    # Both the check of the files and the caller read these records, which are put together only once.
+    joined = materialize(joined, "csv-broken-records")
     return lines.join(parts, line, "left_anti").select(*joined.columns).union(joined)
 
 

@@ -8,7 +8,11 @@ from functools import partial
 
 from caretally import plans
 from caretally.loading.csv_job import run_load
+from caretally.loading.extracts import write_extracts
 from caretally.reports.publishing import STANDARD_REPORTS
+from caretally.schema import CARELOGS
+from caretally.sources.csv_files import read_csv
+from caretally.sources.tables import DataFolder
 from tests.event_log import task_metrics, total
 from tests.support import MONDAY, caregiver, visit, write_folder
 
@@ -55,3 +59,21 @@ def test_the_csv_load_shuffles_no_ordinary_record_and_gathers_nothing_after_a_st
         assert total(found[name], "Shuffle Write Metrics", "Shuffle Bytes Written") < len(ordinary) / 10
     # Once to the scratch space and once to the store.
     assert total(found["sound"], "Output Metrics", "Bytes Written") < 2.2 * len(ordinary)
+
+
+def test_records_with_line_breaks_are_put_together_once(spark, event_log, tmp_path):
+    # The notes are made-up digests, which do not compress, so each shuffle of them shows in the byte counts.
+    notes = [hashlib.shake_128(b"%d" % nth).hexdigest(1_000) for nth in range(VISITS)]
+    records = "".join(f'f,a,v{nth},c,2025-03-10,2025-03-11,"{note}\nend"\n' for nth, note in enumerate(notes))
+    (path := tmp_path / "carelogs.csv").write_text(VISITS_HEADER + records)
+    found = task_metrics(spark, event_log, {"read": partial(read_csv, spark, str(path), CARELOGS)})
+    assert total(found["read"], "Shuffle Write Metrics", "Shuffle Bytes Written") < 1.5 * len(records)
+
+
+def test_extracts_read_the_visits_once_if_every_caregiver_is_known(spark, event_log, store, tmp_path):
+    staff = [caregiver(f"c{nth}", franchisor_id=f"f{nth % 3}") for nth in range(100)]
+    visits = [visit(f"v{nth}", f"c{nth % 100}") for nth in range(VISITS)]
+    data = DataFolder(spark, write_folder(tmp_path / "data", caregivers=staff, carelogs=visits))
+    found = task_metrics(spark, event_log, {"extract": partial(write_extracts, data.visits, data.caregivers, store)})
+    # The caregivers are read for their own files, and their ids once more to place the visits.
+    assert total(found["extract"], "Input Metrics", "Records Read") == VISITS + 2 * len(staff)
