@@ -43,10 +43,14 @@ def archive_name(table: Table) -> str:
     return f"{table.name}_archive"
 
 
-def stored_keys(transaction: Transaction, table: Table) -> DataFrame:
-    """The keys that a load must skip. Archived rows count, or re-sending them would store them twice."""
+def stored_keys(transaction: Transaction, table: Table, with_unique: bool = False) -> DataFrame:
+    """The keys that a load must skip. Archived rows count, or re-sending them would store them twice.
+
+    `with_unique` adds the table's unique column, if it has one.
+    """
     names = [name for name in (table.name, archive_name(table)) if name in transaction.base.tables]
-    return union_all(transaction.read(name).select(table.key) for name in names)
+    columns = [table.key, table.unique] if with_unique and table.unique else [table.key]
+    return union_all(transaction.read(name).select(*columns) for name in names)
 
 
 def commit_insert(transaction: Transaction, table: Table, inserted: DataFrame) -> bool:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.loading.common import create_tables, for_each_table
 from caretally.loading.database_job import insert_offers
-from caretally.loading.offers import REFUSED, Offer, Receipt, prepare_offers
+from caretally.loading.offers import REFUSED, IdLookup, Offer, Receipt, prepare_offers
 from caretally.loading.strict import load_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
-from caretally.schema import TABLES, Table
+from caretally.schema import CAREGIVERS, TABLES, Table
 from caretally.session import JOB_ERRORS, describe_error
 from caretally.sources.csv_files import read_csv, read_csv_inputs
 from caretally.sources.database import Database
@@ -94,8 +94,9 @@ def run_loads(
         paths = {table: [_input_path(folder, table) for folder in input_folders] for table in TABLES}
         inputs = for_each_table(spark, lambda table: read_csv_inputs(spark, paths[table], table))
     with shared.stage("clean"):
+        caregivers = IdLookup(CAREGIVERS)
         offers = for_each_table(
-            spark, lambda table: prepare_offers(inputs[table].records, table, ["position"], "input", rules)
+            spark, lambda table: prepare_offers(inputs[table].records, table, ["position"], "input", rules, caregivers)
         )
     runs = [{table: offers[table].get(nth, Offer(table)) for table in TABLES} for nth in range(len(input_folders))]
     # One is added so that a run without records is charged something too.

@@ -7,7 +7,7 @@ stored keys are few enough to broadcast, the rows themselves are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from typing import Any
 
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from caretally.loading.common import stored_keys
 from caretally.operators.cleaning import STANDARD, CleaningRules, cut_to_limits, inspect
 from caretally.operators.keys import touched_by
+from caretally.operators.rows import union_all
 from caretally.schema import CAREGIVERS, Table
 from caretally.sources.store import Snapshot, Transaction
-from caretally.workspace import concurrently, materialize, side_by_side
+from caretally.workspace import materialize, side_by_side
 
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
@@ -40,45 +41,88 @@ class Receipt:
         return self.rows_read - self.rows_dropped
 
 
-class StoredIds:
-    """Which of the keys and caregiver_ids of a series of inputs the store holds.
+class IdLookup:
+    """Which of the ids that a series of inputs names are in one stored table.
 
-    The stored tables are scanned once for the whole series. After that, only rows added since are read.
+    The table is scanned once for all inputs and all its id columns. After that, only rows added since are read.
     """
 
-    def __init__(self, table: Table, offered: DataFrame):
-        self._table, self._offered = table, offered
-        self._columns = [(table.name, table.key), (CAREGIVERS.name, "caregiver_id")]
+    def __init__(self, table: Table):
+        self._table = table
+        self._offered: list[DataFrame] = []
         self._scanned: Snapshot | None = None
-        self._found: list[DataFrame] = []
+        self._found: DataFrame | None = None
         self._lock = Lock()
 
-    def find(self, transaction: Transaction) -> list[DataFrame]:
-        """Stored keys, and stored caregiver_ids. They hold each value once and include all that were offered."""
-        now, spark = transaction.base, transaction.store.spark
+    def add(self, offered: DataFrame) -> None:
+        """Look for these ids too. Each column is compared with the table's column of the same name."""
+        with self._lock:
+            self._offered.append(self._one_id_per_row(offered))
+            self._scanned = None
+
+    def find(self, transaction: Transaction, column: str) -> DataFrame:
+        """Stored values of an id column, including all that were offered."""
+        now = transaction.base
         with self._lock:
             if not self._only_grew(transaction):
-                stored = stored_keys(transaction, self._table), transaction.read(CAREGIVERS.name).select("caregiver_id")
-                self._scanned, self._found = now, concurrently(spark, self._offered_among, stored)
-            return [
-                found.union(now.written_since(self._scanned, name).select(column))
-                for found, (name, column) in zip(self._found, self._columns)
-            ]
+                stored = stored_keys(transaction, self._table, with_unique=True)
+                self._scanned, self._found = now, self._offered_among(self._one_id_per_row(stored))
+            found = self._found.where(F.col("place") == self._place(column)).select(F.col("id").alias(column))
+            return found.union(now.written_since(self._scanned, self._table.name).select(column))
 
     def _only_grew(self, transaction: Transaction) -> bool:
-        return self._scanned is not None and all(
-            {*self._scanned.table(name).folders} <= {*transaction.table(name).folders} for name, _ in self._columns
-        )
+        name = self._table.name
+        return self._scanned is not None and {*self._scanned.table(name).folders} <= {*transaction.table(name).folders}
 
     def _offered_among(self, stored: DataFrame) -> DataFrame:
-        return materialize(touched_by(stored, self._offered.select(stored.columns).distinct(), stored.columns), "known")
+        found = touched_by(stored, union_all(self._offered).distinct(), stored.columns)
+        if not self._table.unique:
+            return materialize(found, "known")
+        # Every input asks for one column at a time, so each gets files of its own.
+        return materialize(found.hint("rebalance", "place"), "known", partition_by="place")
+
+    def _one_id_per_row(self, rows: DataFrame) -> DataFrame:
+        """Every `id` in the rows, with the `place` of its column in the table."""
+        cells = [cell for name in rows.columns for cell in (F.col(name), self._place(name))]
+        # Left unstacked, a single column has a constant place, which Spark keeps out of the shuffle.
+        ids = rows.select(F.stack(F.lit(len(rows.columns)), *cells)) if len(rows.columns) > 1 else rows.select(*cells)
+        return ids.toDF("id", "place")
+
+    def _place(self, column: str) -> Column:
+        return F.lit(self._table.columns.index(column))
+
+
+class StoredIds:
+    """Which of the keys and caregiver_ids of a series of inputs the store holds.
+
+    Profiles and visits both name caregivers. If they share the lookup of `caregivers`, one scan serves both.
+    """
+
+    def __init__(self, table: Table, offered: DataFrame, caregivers: IdLookup | None = None):
+        self._key, self._caregivers = table.key, caregivers or IdLookup(CAREGIVERS)
+        if table == CAREGIVERS:
+            self._own = self._caregivers
+            self._own.add(offered.select(table.key, "caregiver_id"))
+        else:
+            self._own = IdLookup(table)
+            self._own.add(offered.select(table.key))
+            self._caregivers.add(offered.select("caregiver_id"))
+
+    def find(self, transaction: Transaction) -> list[DataFrame]:
+        """Stored keys, and stored caregiver_ids. They hold each value once and include all that were offered."""
+        return side_by_side(
+            transaction.store.spark,
+            lambda: self._own.find(transaction, self._key),
+            lambda: self._caregivers.find(transaction, "caregiver_id"),
+        )
 
 
 @dataclass(frozen=True)
 class Offer:
     """What one input offers a table: the account of all its records, and the `survivors` of cleaning, if any.
 
-    `repeated` has the `position` of the first survivor of each key that has several.
+    `repeated` has the `position` of the first survivor of each key that has several. An offer with an
+    `objection` is refused whatever its keys are, so it has only the account.
     """
 
     table: Table
@@ -113,21 +157,29 @@ def prepare_offer(records: DataFrame, table: Table, order: Sequence[str], rules:
 
 
 def prepare_offers(
-    records: DataFrame, table: Table, order: Sequence[str], by: str, rules: CleaningRules = STANDARD
+    records: DataFrame,
+    table: Table,
+    order: Sequence[str],
+    by: str,
+    rules: CleaningRules = STANDARD,
+    caregivers: IdLookup | None = None,
 ) -> dict[Any, Offer]:
-    """Clean a series of inputs in one pass. Column `by` tells them apart and has a number or a date per input."""
+    """Clean a series of inputs in one pass. Column `by` tells them apart and has a number or a date per input.
+
+    The series of both tables may share one lookup of the stored `caregivers`.
+    """
     screened = screen_offers(records, table, order, by, rules)
-    survivors = screened.where("survives")
+    offers = {name: Offer(table, *counts) for name, *counts in screened.groupBy(by).agg(*account()).collect()}
+    loadable = [name for name, offer in offers.items() if not offer.objection]
+    survivors = screened.where(F.col("survives") & F.col(by).isin(loadable))
     keys = survivors.groupBy(by, table.key).agg(F.min("position").alias("position"), F.count("*").alias("copies"))
-    accounts, repeated = side_by_side(
-        records.sparkSession,
-        screened.groupBy(by).agg(*account()).collect,
-        lambda: materialize(keys.where(F.col("copies") > 1).drop("copies"), "repeated-keys"),
-    )
-    stored, offers = StoredIds(table, survivors), {}
-    for name, *counts in accounts:
+    repeated = materialize(keys.where(F.col("copies") > 1).drop("copies"), "repeated-keys")
+    stored = StoredIds(table, survivors, caregivers)
+    for name in loadable:
         own = F.col(by) == name
-        offers[name] = Offer(table, *counts, survivors.where(own), repeated.where(own).drop(by), stored)
+        offers[name] = replace(
+            offers[name], survivors=survivors.where(own), repeated=repeated.where(own).drop(by), stored=stored
+        )
     return offers
 
 

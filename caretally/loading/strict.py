@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.loading.common import commit_insert, create_tables, for_each_table
-from caretally.loading.offers import LOADED, REFUSED, SKIPPED, Offer, Receipt, prepare_offers
+from caretally.loading.offers import LOADED, REFUSED, SKIPPED, IdLookup, Offer, Receipt, prepare_offers
 from caretally.operators.cleaning import STANDARD, CleaningRules
 from caretally.operators.integrity import describe_offence, is_offending_claim, with_stored_flag
 from caretally.operators.rows import small_table
-from caretally.schema import EXPORT_ORDER, TABLES, Table
+from caretally.schema import CAREGIVERS, EXPORT_ORDER, TABLES, Table
 from caretally.sources.store import Snapshot, Store, WriteConflict
 from caretally.workspace import scratch_scope
 
@@ -120,11 +120,12 @@ def pending_exports(
     All that a restart needs is in the store: settled exports, refused ones too, are not read again.
     """
     create_tables(store)
+    caregivers = IdLookup(CAREGIVERS)
 
     def unsettled(table: Table) -> dict[date, Offer]:
         settled = list(settled_exports(store.snapshot(), table))
         records = exports[table].where(~F.col("export_date").isin(settled))
-        return prepare_offers(records, table, EXPORT_ORDER, "export_date", rules)
+        return prepare_offers(records, table, EXPORT_ORDER, "export_date", rules, caregivers)
 
     offers = for_each_table(store.spark, unsettled, only=exports)
     for day in sorted({day for by_day in offers.values() for day in by_day}):

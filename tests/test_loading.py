@@ -87,6 +87,26 @@ def test_each_export_loads_whole_or_not_at_all(store, inputs):
     assert store.unused_folders() == []
 
 
+def test_an_id_is_only_compared_with_its_own_column(spark, tmp_path, inputs):
+    staff = [caregiver("old"), caregiver(None, profile_id="p-unnamed"), caregiver("keyless", profile_id=None)]
+    store = trial_store(spark, DataFolder(spark, write_folder(tmp_path / "odd", caregivers=staff)))
+    caregivers = [
+        *in_export(0, *[caregiver_record("old", "p-old")] * 2, caregiver_record("p-unnamed", "skipped")),
+        *in_export(2, caregiver_record(None, "c2")),
+    ]
+    visits = [
+        *in_export(0, visit_record("old", "p-old"), visit_record("v1", "keyless")),
+        *in_export(1, visit_record("v2", "p-unnamed")),
+        *in_export(3, visit_record("v3", "old"), visit_record("v3", None)),
+        *in_export(4, visit_record("v3", "old"), visit_record("v3", "nobody")),
+    ]
+    receipts = strict.load_exports(store, inputs(caregivers, visits))
+    assert [receipt.outcome for receipt in receipts[::2]] == ["loaded", "loaded", "refused", "loaded", "loaded"]
+    assert [receipt.outcome for receipt in receipts[1::2]] == ["loaded", "refused", "skipped", "refused", "loaded"]
+    assert keys(store, CAREGIVERS) == [None, "old", "p-old", "p-unnamed"]
+    assert keys(store, CARELOGS) == ["old", "v1", "v3"]
+
+
 def test_a_restart_finishes_the_series_without_retrying_settled_exports(spark, store, inputs):
     exports = inputs(
         in_export(1, caregiver_record("p1", "late")),

@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 
 from caretally import plans
+from caretally.loading.common import create_tables
 from caretally.loading.csv_job import run_load
 from caretally.loading.extracts import write_extracts
 from caretally.reports.publishing import STANDARD_REPORTS
@@ -77,3 +78,25 @@ def test_extracts_read_the_visits_once_if_every_caregiver_is_known(spark, event_
     found = task_metrics(spark, event_log, {"extract": partial(write_extracts, data.visits, data.caregivers, store)})
     # The caregivers are read for their own files, and their ids once more to place the visits.
     assert total(found["extract"], "Input Metrics", "Records Read") == VISITS + 2 * len(staff)
+
+
+def test_the_csv_load_looks_up_the_stored_caregivers_once(spark, event_log, store, tmp_path):
+    staff = [caregiver(f"c{nth}") for nth in range(1_000)]
+    create_tables(store, DataFolder(spark, write_folder(tmp_path / "data", caregivers=staff)))
+    (tmp_path / "caregivers.csv").write_text(CAREGIVERS_CSV)
+    (tmp_path / "carelogs.csv").write_text(f"{VISITS_HEADER}f,a,v,c7,2025-03-10,2025-03-11,\n")
+    found = task_metrics(spark, event_log, {"load": partial(run_load, spark, str(tmp_path), store.path)})
+    assert (store.count("caregivers"), store.count("carelogs")) == (len(staff) + 1, 1)
+    # Once for their number, and once for all ids of both inputs.
+    assert total(found["load"], "Input Metrics", "Records Read") // len(staff) == 2
+
+
+def test_the_keys_of_an_input_that_cannot_be_loaded_are_not_read(spark, event_log, store, tmp_path):
+    records = "".join(f"f,a,v{nth},c,2025-03-10,2025-03-11,\n" for nth in range(VISITS))
+    (tmp_path / "caregivers.csv").write_text(CAREGIVERS_CSV)
+    # The last record is made up to have a key that is too long.
+    (tmp_path / "carelogs.csv").write_text(f"{VISITS_HEADER}{records}f,a,{'v' * 256},c,2025-03-10,2025-03-11,\n")
+    found = task_metrics(spark, event_log, {"load": partial(run_load, spark, str(tmp_path), store.path)})
+    assert (store.count("caregivers"), store.count("carelogs")) == (1, 0)
+    # Once as text, and once to account for the cleaned records.
+    assert total(found["load"], "Input Metrics", "Records Read") // VISITS == 2
