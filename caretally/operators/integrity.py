load_and_publish_reports: share the reports' common passes

Symptom: Each of the nine reports read and grouped the stored tables by itself, so publishing scanned the visits twelve times and the caregivers eight times.
Evidence: With 1,164,201 visits and 335,511 caregivers stored, the job read 22,501,049 rows and shuffled 208 MB; two reports built the same caregiver weeks and seven shuffled all caregivers' names.
Fix: Publishing works out the totals per caregiver, the caregiver weeks and the caregivers who have visits once, and hands them to the same report functions. It now scans the visits six times and the caregivers once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 800 s, shuffle 1.88 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.33 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 3508 -> 2652 s, shuffle 14.21 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 13.79 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 999 -> 1123 s, shuffle 1.84 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.31 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 151 -> 168 MB.

@@ -19,9 +19,12 @@ def unknown_caregivers(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
     return materialize(named.join(caregivers, "caregiver_id", "left_anti"), "unknown-caregivers")
 
 
-def without_orphans(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
-    """The visits of known caregivers. Where the foreign key holds, that takes no join at all."""
-    unknown = unknown_caregivers(visits, caregivers)
+def without_orphans(visits: DataFrame, caregivers: DataFrame, named: DataFrame | None = None) -> DataFrame:
+    """The visits of known caregivers. Where the foreign key holds, that takes no join at all.
+
+    A smaller table with every caregiver_id that is `named` by the visits spares them a pass.
+    """
+    unknown = unknown_caregivers(visits if named is None else named, caregivers)
     return visits if unknown.isEmpty() else visits.join(unknown, "caregiver_id", "left_anti")
 
 

@@ -9,15 +9,13 @@ from caretally.functions import visits as visit
 from caretally.functions.exact import MINUTE, in_minutes, rounded_percent
 from caretally.operators.percentiles import percentiles_per_group
 from caretally.operators.rows import sort_computed
-from caretally.reports.common import IDENTITY, with_identity
+from caretally.reports.common import IDENTITY, caregiver_totals, with_identity
 from caretally.workspace import materialize
 
 
-def visit_completion(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
+def visit_completion(visits: DataFrame, caregivers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Rank the caregivers who have visits by how many of them have both clock times."""
-    counts = visits.groupBy("caregiver_id").agg(
-        F.count_if(visit.is_completed()).alias("completed_visits"), F.count("*").alias("total_visits")
-    )
+    counts = caregiver_totals(visits, F.count_if(visit.is_completed()).alias("completed_visits"), totals=totals)
     rate = rounded_percent(F.col("completed_visits"), F.col("total_visits"))
     return (
         with_identity(counts, caregivers)
@@ -27,15 +25,18 @@ def visit_completion(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
 
 
 def reliability_issues(
-    visits: DataFrame, caregivers: DataFrame, grace_minutes: float = visit.GRACE_MINUTES
+    visits: DataFrame,
+    caregivers: DataFrame,
+    grace_minutes: float = visit.GRACE_MINUTES,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Caregivers with a missed visit, a late arrival or a cancellation, worst first.
 
     A cancelled visit that was also missed or late counts twice, so the rate can reach 200%.
     """
     counts = (
-        visits.groupBy("caregiver_id")
-        .agg(F.count("*").alias("total_scheduled_visits"), *visit.issue_counts(grace_minutes))
+        caregiver_totals(visits, *visit.issue_counts(grace_minutes), totals=totals)
+        .withColumnRenamed("total_visits", "total_scheduled_visits")
         .withColumn("total_reliability_issues", visit.total_issues())
         .where(F.col("total_reliability_issues") > 0)
     )

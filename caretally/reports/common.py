@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import visits as visit
 from caretally.functions.exact import exact_sum
+from caretally.operators.keys import touched_by
 
 IDENTITY = ("caregiver_id", "caregiver_name", "agency_id")
 
@@ -21,6 +22,21 @@ def with_identity(rows: DataFrame, caregivers: DataFrame) -> DataFrame:
     return rows.join(identities, "caregiver_id")
 
 
+def identified_in(rows: DataFrame, caregivers: DataFrame) -> DataFrame:
+    """The caregivers that the rows name, with only the columns that `with_identity` reads."""
+    return touched_by(caregivers.select("caregiver_id", "first_name", "last_name", "agency_id"), rows, ["caregiver_id"])
+
+
+def caregiver_totals(visits: DataFrame, *aggregates: Column, totals: DataFrame | None = None) -> DataFrame:
+    """Per caregiver: `total_visits` and any further aggregates.
+
+    Reports that run together can share one pass. They give its result as `totals`, which must hold these
+    aggregates of the same visits, by the same thresholds.
+    """
+    own = visits.groupBy("caregiver_id").agg(F.count("*").alias("total_visits"), *aggregates)
+    return own if totals is None else totals.select(*own.columns)
+
+
 def with_duration(visits: DataFrame) -> DataFrame:
     """Add `duration`, the microseconds from clock-in to clock-out."""
     return visits.withColumn("duration", visit.duration())

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from caretally.functions import visits as visit
 from caretally.functions.exact import rounded_percent, rounded_ratio
 from caretally.operators.rows import sort_computed, where_computed
-from caretally.reports.common import IDENTITY, with_identity
+from caretally.reports.common import IDENTITY, caregiver_totals, with_identity
 
 # The thresholds for a good grade, and the text that the audit looks for.
 CONSISTENT_PERCENT = 80
 DETAILED_LENGTH = 100
+SHORT_BELOW = 10
+LONG_ABOVE = 1000
 REPETITIVE_PHRASES = ("performed performed", "completed completed", "provided provided")
 MARKUP_CHARACTERS = ("<", "&")
 
@@ -44,9 +46,10 @@ def documentation_grades(
     caregivers: DataFrame,
     consistent_percent: int = CONSISTENT_PERCENT,
     detailed_length: int = DETAILED_LENGTH,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Grade caregivers by the share of visits with a note and by the mean note length over all visits."""
-    totals = visits.groupBy("caregiver_id").agg(F.count("*").alias("total_visits"), *note_totals())
+    totals = caregiver_totals(visits, *note_totals(), totals=totals)
     best_first = F.desc("documentation_consistency_percent"), F.desc("avg_documentation_length")
     return (
         with_identity(totals, caregivers)
@@ -62,11 +65,13 @@ def documentation_grades(
     )
 
 
-def documentation_audit(visits: DataFrame, short_below: int = 10, long_above: int = 1000) -> DataFrame:
-    """Count the notes that are empty, short, long, repetitive or hold markup, in a single scan.
+def with_trimmed_length(visits: DataFrame) -> DataFrame:
+    """Add the `trimmed_length` of the note, which is 0 if there is none."""
+    return visits.withColumn("trimmed_length", F.zeroifnull(F.length(F.trim("documentation"))))
 
-    All five rows always appear, and a note may count in several.
-    """
+
+def audit_counts(short_below: int = SHORT_BELOW, long_above: int = LONG_ABOVE) -> list[Column]:
+    """Aggregates over `with_trimmed_length`: the number of notes with each issue, under the issue's label."""
     note, trimmed_length = F.col("documentation"), F.col("trimmed_length")
     rules = {
         "Empty or Missing Documentation": trimmed_length == 0,
@@ -75,11 +80,22 @@ def documentation_audit(visits: DataFrame, short_below: int = 10, long_above: in
         "Suspicious Repetitive Patterns": F.greatest(*map(note.contains, REPETITIVE_PHRASES)),
         "Contains HTML or Special Characters": F.greatest(*map(note.contains, MARKUP_CHARACTERS)),
     }
-    share = rounded_percent(F.col("occurrences"), F.col("visits"))
+    return [F.count_if(rule).alias(label) for label, rule in rules.items()]
+
+
+def documentation_audit(
+    visits: DataFrame, short_below: int = SHORT_BELOW, long_above: int = LONG_ABOVE, totals: DataFrame | None = None
+) -> DataFrame:
+    """Count the notes that are empty, short, long, repetitive or hold markup, in a single scan.
+
+    All five rows always appear, and a note may count in several. Shared `totals` per caregiver are only added up.
+    """
+    counts = with_trimmed_length(visits).agg(F.count("*").alias("total_visits"), *audit_counts(short_below, long_above))
+    if totals is not None:
+        counts = totals.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns])
+    share = rounded_percent(F.col("occurrences"), F.col("total_visits"))
     return (
-        visits.withColumn("trimmed_length", F.zeroifnull(F.length(F.trim(note))))
-        .agg(F.count("*").alias("visits"), *[F.count_if(rule).alias(label) for label, rule in rules.items()])
-        .unpivot("visits", list(rules), "data_quality_issue", "occurrences")
+        counts.unpivot("total_visits", None, "data_quality_issue", "occurrences")
         .select("data_quality_issue", "occurrences", share.alias("percentage_of_total_visits"))
         .orderBy(F.desc("occurrences"), "data_quality_issue")
     )

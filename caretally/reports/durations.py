@@ -12,7 +12,7 @@ from caretally.functions.exact import HOUR, MINUTE, exact_sum, in_hours, in_minu
 from caretally.operators.integrity import without_orphans
 from caretally.operators.percentiles import distribution, percentiles_per_group
 from caretally.operators.rows import sort_computed
-from caretally.reports.common import IDENTITY, valid_visits, with_duration, with_identity
+from caretally.reports.common import IDENTITY, caregiver_totals, valid_visits, with_duration, with_identity
 from caretally.workspace import materialize
 
 
@@ -21,19 +21,23 @@ def duration_category(duration: Column, low: Column | int | None, high: Column |
     return F.when(duration < low, "Significantly Shorter").when(duration > high, "Significantly Longer")
 
 
-def visit_duration(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
+def with_valid_duration(visits: DataFrame) -> DataFrame:
+    """Add the `duration` of valid visits, which is null for all others."""
+    return visits.withColumn("duration", F.when(visit.is_valid(), visit.duration()))
+
+
+def duration_totals() -> list[Column]:
+    """Aggregates over `with_valid_duration`: `completed_visits`, `valid` ones, and the microseconds `worked`."""
+    return [
+        F.count_if(visit.is_completed()).alias("completed_visits"),
+        F.count("duration").alias("valid"),
+        exact_sum("duration").alias("worked"),
+    ]
+
+
+def visit_duration(visits: DataFrame, caregivers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each caregiver's mean length of valid visits, with counts of the visits that could not be measured."""
-    totals = (
-        visits.withColumn("duration", F.when(visit.is_valid(), visit.duration()))
-        .groupBy("caregiver_id")
-        .agg(
-            F.count("*").alias("total_visits"),
-            F.count_if(visit.is_completed()).alias("completed"),
-            F.count("duration").alias("valid"),
-            exact_sum("duration").alias("worked"),
-        )
-        .where(F.col("valid") > 0)
-    )
+    totals = caregiver_totals(with_valid_duration(visits), *duration_totals(), totals=totals).where(F.col("valid") > 0)
     return (
         with_identity(totals, caregivers)
         .select(
@@ -41,8 +45,8 @@ def visit_duration(visits: DataFrame, caregivers: DataFrame) -> DataFrame:
             "total_visits",
             F.col("valid").alias("valid_duration_visits"),
             rounded_ratio(F.col("worked"), F.col("valid"), MINUTE).alias("avg_actual_duration_minutes"),
-            (F.col("total_visits") - F.col("completed")).alias("missing_timestamps"),
-            (F.col("completed") - F.col("valid")).alias("inconsistent_timestamps"),
+            (F.col("total_visits") - F.col("completed_visits")).alias("missing_timestamps"),
+            (F.col("completed_visits") - F.col("valid")).alias("inconsistent_timestamps"),
         )
         .transform(sort_computed, F.desc("avg_actual_duration_minutes"), "caregiver_id")
     )
@@ -94,13 +98,15 @@ def agency_duration_outliers(visits: DataFrame, caregivers: DataFrame, low: int
     )
 
 
-def schedule_profile(visits: DataFrame, caregivers: DataFrame, long_visit_hours: int = 8) -> DataFrame:
+def schedule_profile(
+    visits: DataFrame, caregivers: DataFrame, long_visit_hours: int = 8, totals: DataFrame | None = None
+) -> DataFrame:
     """Count, mean length and number of long visits by weekday and part of the day.
 
     Completed visits of known caregivers count, zero and negative durations included.
     """
     return (
-        with_duration(without_orphans(visits, caregivers))
+        with_duration(without_orphans(visits, caregivers, named=totals))
         .where(visit.is_completed())
         .groupBy(visit.day_name().alias("day_of_week"), visit.day_period().alias("time_period"))
         .agg(

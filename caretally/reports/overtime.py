@@ -15,14 +15,17 @@ from caretally.reports.common import IDENTITY, caregiver_weeks, clocked_spans, w
 from caretally.workspace import materialize
 
 
-def weekly_overtime(visits: DataFrame, caregivers: DataFrame, full_week_hours: float = FULL_WEEK_HOURS) -> DataFrame:
+def weekly_overtime(
+    visits: DataFrame, caregivers: DataFrame, full_week_hours: float = FULL_WEEK_HOURS, weeks: DataFrame | None = None
+) -> DataFrame:
     """Caregivers with a week above full time: how often, and by how much in all.
 
-    A week counts as worked if it has any visit, even one that was never clocked.
+    A week counts as worked if it has any visit, even one that was never clocked. `weeks` are the
+    `caregiver_weeks` of the visits, if these are at hand already.
     """
+    weeks = caregiver_weeks(visits) if weeks is None else weeks
     totals = (
-        caregiver_weeks(visits)
-        .withColumn("overtime", overtime(F.col("worked"), full_week_hours))
+        weeks.withColumn("overtime", overtime(F.col("worked"), full_week_hours))
         .groupBy("caregiver_id")
         .agg(
             F.count("*").alias("weeks"),
@@ -48,14 +51,18 @@ def weekly_overtime(visits: DataFrame, caregivers: DataFrame, full_week_hours: f
     )
 
 
-def agency_overtime(visits: DataFrame, caregivers: DataFrame, full_week_hours: float = FULL_WEEK_HOURS) -> DataFrame:
+def agency_overtime(
+    visits: DataFrame, caregivers: DataFrame, full_week_hours: float = FULL_WEEK_HOURS, weeks: DataFrame | None = None
+) -> DataFrame:
     """Per employing agency: hours per caregiver, and the weeks in which it worked above its capacity.
 
     Capacity is a full week for every caregiver who has a visit at any time, not only in that week.
+    `weeks` are the `caregiver_weeks` of the visits, if these are at hand already.
     """
+    weeks = caregiver_weeks(visits) if weeks is None else weeks
     # Each caregiver is counted in their first week, so headcount and hours come from one aggregate.
     first_week = F.min("week_start").over(Window.partitionBy("caregiver_id"))
-    weeks = caregiver_weeks(visits).withColumn("is_first_week", F.col("week_start") == first_week)
+    weeks = weeks.withColumn("is_first_week", F.col("week_start") == first_week)
     agency_weeks = (
         with_identity(weeks, caregivers)
         .groupBy("agency_id", "week_start")

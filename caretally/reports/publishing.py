@@ -7,21 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.functions.visits import issue_counts
 from caretally.loading.strict import load_exports
 from caretally.operators.rows import union_all
 from caretally.reports import attendance, documentation, durations, overtime
+from caretally.reports.common import caregiver_totals, caregiver_weeks, identified_in
 from caretally.schema import CAREGIVERS, CARELOGS
 from caretally.sources.store import Snapshot, Store
 from caretally.sources.tables import DataFolder
-from caretally.workspace import concurrently
+from caretally.workspace import concurrently, materialize, scratch_scope, side_by_side
 
-STANDARD_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+STANDARD_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "visit_completion": attendance.visit_completion,
     "reliability_issues": attendance.reliability_issues,
     "visit_duration": durations.visit_duration,
     "duration_outliers": durations.duration_outliers,
     "documentation_grades": documentation.documentation_grades,
-    "documentation_audit": lambda visits, _: documentation.documentation_audit(visits),
+    "documentation_audit": lambda visits, _, **options: documentation.documentation_audit(visits, **options),
     "weekly_overtime": overtime.weekly_overtime,
     "agency_overtime": overtime.agency_overtime,
     "schedule_profile": durations.schedule_profile,
@@ -35,16 +37,34 @@ def load_and_publish(spark: SparkSession, input_folder: str, store_path: str, re
     return publish_reports(store.snapshot(), Store(spark, report_path))
 
 
+@scratch_scope()
 def publish_reports(source: Snapshot, target: Store) -> DataFrame:
     """Write every standard report of one snapshot to its own table, and return their row counts.
 
     The new edition takes the place of the last in a single commit, so readers never get a mixture.
+    What the reports have in common is worked out once: totals per caregiver, their weeks, and who has visits.
     """
     visits, caregivers = source.read(CARELOGS.name), source.read(CAREGIVERS.name)
     transaction = target.begin()
+    totals, weeks = side_by_side(
+        target.spark,
+        lambda: materialize(_standard_totals(visits), "caregiver-totals"),
+        lambda: materialize(caregiver_weeks(visits), "caregiver-weeks"),
+    )
+    working = materialize(identified_in(totals, caregivers), "working-caregivers")
+    shared = {
+        "visit_completion": {"totals": totals},
+        "reliability_issues": {"totals": totals},
+        "visit_duration": {"totals": totals},
+        "documentation_grades": {"totals": totals},
+        "documentation_audit": {"totals": totals},
+        "weekly_overtime": {"weeks": weeks},
+        "agency_overtime": {"weeks": weeks},
+        "schedule_profile": {"totals": totals},
+    }
 
     def write(name: str) -> None:
-        report = STANDARD_REPORTS[name](visits, caregivers)
+        report = STANDARD_REPORTS[name](visits, working, **shared.get(name, {}))
         transaction.create(name, report.schema.toNullable().toDDL())
         transaction.replace(name, report)
 
@@ -55,3 +75,14 @@ def publish_reports(source: Snapshot, target: Store) -> DataFrame:
         edition.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name in STANDARD_REPORTS
     )
+
+
+def _standard_totals(visits: DataFrame) -> DataFrame:
+    """Everything that the standard reports count per caregiver, from one pass over the visits."""
+    return caregiver_totals(
+        documentation.with_trimmed_length(durations.with_valid_duration(visits)),
+        *durations.duration_totals(),
+        *issue_counts(),
+        *documentation.note_totals(),
+        *documentation.audit_counts(),
+    )
